@@ -1,0 +1,57 @@
+"""A table that a stream updates by key."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from buyerscore.distributed.latest import latest_per_key
+from buyerscore.schemas import LONG, schema_of
+from buyerscore.sources.stored_table import StoredTable
+from buyerscore.streaming.job import batch_name
+
+
+class KeyedTable:
+    """One row per key: the greatest in ``order``, and among equals the one of the latest batch.
+
+    An upsert writes only the batch's own rows, and reading picks the current row of each key.
+    Once ``max_parts`` batches have piled up they are merged, so a key never has more rows than
+    that and the table is rewritten once per ``max_parts`` batches instead of every time.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        key: Sequence[str],
+        order: Sequence[str] = (),
+        max_parts: int = 24,
+    ) -> None:
+        self.stored = StoredTable(spark, path, schema_of(schema, batch_id=LONG))
+        self._key = list(key)
+        self._order = [*order, "batch_id"]
+        self._max_parts = max_parts
+
+    def upsert(self, rows: DataFrame, batch_id: int) -> None:
+        """Insert or update rows with distinct keys, creating the table if it is absent."""
+        name = batch_name(batch_id)
+        if len(self.stored.latest().parts.keys() - {name}) >= self._max_parts:
+            self.stored.replace(self._current(self.stored.read_without(name)), "merged")
+        self.stored.put(rows.withColumn("batch_id", F.lit(batch_id)), name)
+
+    def read(self) -> DataFrame:
+        """The current row of every key."""
+        return self._current(self.stored.read()).drop("batch_id")
+
+    def read_before(self, batch_id: int, keys: DataFrame) -> DataFrame:
+        """The rows that ``keys`` had before the running batch, even if it is being repeated."""
+        earlier = self.stored.read_without(batch_name(batch_id))
+        wanted = earlier.join(keys.select(*self._key).distinct(), self._key, "left_semi")
+        return self._current(wanted).drop("batch_id")
+
+    def _current(self, rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, self._key, self._order)
