@@ -38,8 +38,11 @@ def frequent_values(df: DataFrame, column: str, min_share: float) -> DataFrame:
             F.expr(f"approx_top_k_accumulate({column}, {_SKETCH_COUNTERS}) AS sketch"),
             F.expr("count(*) AS total"),
         )
-        .selectExpr(
-            f"approx_top_k_combine(sketch, {_SKETCH_COUNTERS}) AS sketch", "sum(total) AS total"
+        # Grouped, the merge is skipped where there is no sketch. Ungrouped, it would fail there.
+        .groupBy(F.lit("all"))
+        .agg(
+            F.expr(f"approx_top_k_combine(sketch, {_SKETCH_COUNTERS}) AS sketch"),
+            F.expr("sum(total) AS total"),
         )
         .selectExpr(
             f"inline(approx_top_k_estimate(sketch, {int(2 / min_share)})) AS ({column}, estimate)",
@@ -82,6 +85,17 @@ class HotKeys:
         return df.withColumn(SALT, F.explode(F.sequence(F.lit(0), last_salt)))
 
 
+def prefilter(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """At least the ``rows`` that match one of ``wanted`` in all its columns.
+
+    If ``wanted`` is measured to be small, the other rows are dropped as they are read. If not,
+    all stay: a join would shuffle them anyway, which the caller's next step does by itself.
+    """
+    if not fits_broadcast(wanted):
+        return rows
+    return rows.join(F.broadcast(wanted), wanted.columns, "left_semi")
+
+
 def lookup_join(
     facts: DataFrame,
     lookup: DataFrame,

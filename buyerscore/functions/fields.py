@@ -16,12 +16,10 @@ def matches_sql(text: str, form: str) -> str:
     return rf"{text} RLIKE r'\A(?:{form})\z'"
 
 
-def typed_field(text: str, kind: T.DataType, form: str) -> Column:
-    """The value of a field, or null if the text breaks the form or names no value of the type."""
+def field_value_sql(text: str, kind: T.DataType) -> str:
+    """The value of a well-formed field. Null if there is none, as for the 30th of February."""
     value = f"substring_index({text}, '.', 1)" if isinstance(kind, T.IntegralType) else text
-    return F.expr(
-        f"CASE WHEN {matches_sql(text, form)} THEN try_cast({value} AS {kind.simpleString()}) END"
-    )
+    return f"try_cast({value} AS {kind.simpleString()})"
 
 
 def canonical_phone(phone: str, digits: int = 10) -> Column:

@@ -13,6 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from buyerscore.distributed.codegen import end_generated_method
 from buyerscore.functions.day_masks import mask_inputs_sql, mean_gap_sql, smallest_gaps_sql
 from buyerscore.operators.shipments import (
     flag_windows,
@@ -117,7 +118,7 @@ def finish_features(totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     }
     for name in sources.keys() - _KNOWN_WITHOUT_PHONE:
         sources[name] = f"IF({KEY} IS NULL, NULL, {sources[name]})"
-    return (
+    return end_generated_method(
         totals.where("last_30_days_shipment > 0")
         .selectExpr(
             "*",

@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from buyerscore.distributed.codegen import end_generated_method
 from buyerscore.functions import measures
 from buyerscore.functions import scoring as rules
 from buyerscore.functions.numbers import nan_to_null
@@ -136,7 +137,7 @@ def score_components(
         for window in windows
         for name, pair in _COMPONENT_FACTORS.items()
     }
-    return inputs.withColumns(factors).withColumns(components)
+    return end_generated_method(inputs.withColumns(factors)).withColumns(components)
 
 
 def score_windows(

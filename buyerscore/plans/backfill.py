@@ -5,16 +5,10 @@ from __future__ import annotations
 from datetime import date, time
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from buyerscore.distributed.concurrency import side_by_side
-from buyerscore.distributed.scratch import materialize
-from buyerscore.operators.history import latest_ratings
 from buyerscore.operators.scoring import past_ratings
 from buyerscore.operators.shipments import shipment_activity
-from buyerscore.operators.snapshots import expire_snapshots
-from buyerscore.run import RECENT_DAYS, daily_runs
-from buyerscore.schemas import HISTORY
+from buyerscore.run import daily_runs
 from buyerscore.scorecard import STANDARD, Scorecard
 from buyerscore.sources.rating_store import RatingStore
 
@@ -34,16 +28,6 @@ def backfill(
     """
     runs = daily_runs(first, last, clock)
     store = RatingStore(shipments.sparkSession, root)
-    label = f"backfill-{first:%Y%m%d}-{last:%Y%m%d}"
-    rated = past_ratings(shipment_activity(shipments), runs, card)
-    ratings = materialize(rated.selectExpr("as_of", *HISTORY.names))
-
-    # A customer's latest rating is from the last run, or from the last day before they lapsed.
-    about_to_lapse = F.datediff("as_of", "last_assigned_date") == RECENT_DAYS
-    final = ratings.where((F.col("as_of") == last) | about_to_lapse)
-    side_by_side(
-        store.spark,
-        lambda: store.history.replace(latest_ratings(final, store.history.read()), label),
-        lambda: store.append_snapshots(expire_snapshots(ratings, runs[-1]), runs, label),
-    )
+    ratings = past_ratings(shipment_activity(shipments), runs, card)
+    store.add_past_runs(ratings, runs, f"backfill-{first:%Y%m%d}-{last:%Y%m%d}")
     return store

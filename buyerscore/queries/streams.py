@@ -71,7 +71,8 @@ def stream_large_move_alerts(
 ) -> DataFrame:
     """Raise an alert whenever a rating moves by 3 or more from one snapshot to the next."""
     job = LargeMoveAlerts(spark, output_root(spark, output))
-    return job.replay(read_input(spark, data_dir, "rating_snapshots"), _in_stamp_order(run))
+    snapshots = read_input(spark, data_dir, "rating_snapshots")
+    return job.replay(snapshots.select(KEY, "updated_at", "customer_rating"), _in_stamp_order(run))
 
 
 def stream_benefit_decisions(

@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
+from buyerscore.distributed.codegen import end_generated_method
 from buyerscore.functions.dates import date_labels, lenient_time
-from buyerscore.functions.fields import DATE_FORM, TIME_FORM, typed_field
+from buyerscore.functions.fields import DATE_FORM, TIME_FORM, field_value_sql, matches_sql
 from buyerscore.schemas import (
     DATE,
     DOUBLE,
@@ -43,6 +44,11 @@ class LineFormat:
         """Whether a line is the header of its file."""
         return F.expr(f"coalesce(startswith(raw_line, '{self.schema.names[0]}|'), false)")
 
+    def line_form(self) -> str:
+        """The pattern of a line whose every field is empty or well formed."""
+        forms = {STRING: "[^|]+", **self.forms}
+        return r"\|".join(f"(?:{forms[field.dataType]})?" for field in self.schema)
+
 
 SHIPMENT_LINES = LineFormat(
     WAYBILLS,
@@ -68,53 +74,59 @@ RATING_LINES = LineFormat(
 
 
 def _split_fields(lines: DataFrame, line_format: LineFormat) -> DataFrame:
-    """Add ``fields``, the ``key_text`` without its quotes, and whether any quote is astray."""
-    if not line_format.key_may_be_quoted:
-        return lines.selectExpr("*", r"split(raw_line, r'\|') AS fields").selectExpr(
-            "*", "get(fields, 0) AS key_text", "false AS stray_quote"
-        )
+    """Add the line without a quoted key as ``bare``, its ``fields``, and the key as plain text."""
+    quoted = F.lit("")
+    if line_format.key_may_be_quoted:
+        quoted = F.regexp_extract("raw_line", _QUOTED_KEY, 0)
     unquoted = """replace(substr(quoted, 2, length(quoted) - 2), '""', '"')"""
     return (
-        lines.withColumn("quoted", F.regexp_extract("raw_line", _QUOTED_KEY, 0))
-        .selectExpr("*", "substr(raw_line, length(quoted) + 1) AS rest")
-        .selectExpr("*", r"split(rest, r'\|') AS fields", """contains(rest, '"') AS stray_quote""")
+        lines.withColumn("quoted", quoted)
+        .selectExpr("*", "IF(quoted = '', raw_line, substr(raw_line, length(quoted) + 1)) AS bare")
+        .selectExpr("*", r"split(bare, r'\|') AS fields")
         .selectExpr("*", f"IF(quoted = '', get(fields, 0), {unquoted}) AS key_text")
     )
 
 
+def _reject_reason(line_format: LineFormat) -> Column:
+    schema = line_format.schema
+    sound = [matches_sql("bare", line_format.line_form())]
+    for position, field in enumerate(schema):
+        if field.dataType in (DATE, TIMESTAMP):
+            text = f"get(fields, {position})"
+            sound.append(f"({text} = '' OR {field_value_sql(text, field.dataType)} IS NOT NULL)")
+    return F.expr(f"""
+        CASE WHEN {line_format.key_may_be_quoted} AND contains(bare, '"') THEN 'bad_quote'
+             WHEN raw_line IS NULL OR size(fields) <> {len(schema)} THEN 'field_count'
+             WHEN key_text = '' THEN 'missing_key'
+             WHEN NOT ({" AND ".join(sound)}) THEN 'bad_value'
+        END""")
+
+
 def check_lines(lines: DataFrame, line_format: LineFormat) -> DataFrame:
     """Every line but the headers, with its text and ``reject_reason`` or else its typed columns.
 
     The reason is the first that applies of ``bad_quote``, ``field_count``, ``missing_key`` and
     ``bad_value``. An empty field is null, and nothing is trimmed.
     """
-    schema = line_format.schema
-    texts = ["key_text", *(f"get(fields, {position})" for position in range(1, len(schema)))]
-    values, faults = {}, []
-    for field, text in zip(schema, texts, strict=True):
-        if field.dataType == STRING:
-            values[field.name] = F.expr(f"nullif({text}, '')")
-        else:
-            values[field.name] = typed_field(text, field.dataType, line_format.forms[field.dataType])
-            faults.append(f"({field.name} IS NULL AND {text} <> '')")
-    reason = f"""
-        CASE WHEN stray_quote THEN 'bad_quote'
-             WHEN raw_line IS NULL OR size(fields) <> {len(schema)} THEN 'field_count'
-             WHEN key_text = '' THEN 'missing_key'
-             WHEN {" OR ".join(faults)} THEN 'bad_value'
-        END"""
-    return (
-        _split_fields(lines.where(~line_format.is_header()), line_format)
-        .withColumns(values)
-        .withColumn("reject_reason", F.expr(reason))
-        .selectExpr(
+    key, *others = line_format.schema.names
+    judged = _split_fields(lines.where(~line_format.is_header()), line_format).withColumn(
+        "reject_reason", _reject_reason(line_format)
+    )
+    kept = end_generated_method(
+        judged.selectExpr(
             "line_id",
             "file_name",
             "IF(reject_reason IS NULL, NULL, raw_line) AS raw_line",
             "reject_reason",
-            *(f"IF(reject_reason IS NULL, {name}, NULL) AS {name}" for name in schema.names),
+            f"IF(reject_reason IS NULL, key_text, NULL) AS {key}",
+            "IF(reject_reason IS NULL, transform(fields, text -> nullif(text, '')), NULL) AS fields",
         )
     )
+    values = [
+        f"{field_value_sql(f'get(fields, {position})', line_format.schema[name].dataType)} AS {name}"
+        for position, name in enumerate(others, start=1)
+    ]
+    return kept.selectExpr(*QUARANTINE.names, key, *values)
 
 
 def accepted_rows(checked: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buyerscore.distributed.concurrency import side_by_side
-from buyerscore.operators.history import restore_history, upsert_history
+from buyerscore.operators.history import latest_ratings, restore_history, upsert_history
 from buyerscore.operators.monitoring import RatingReport
 from buyerscore.operators.snapshots import snapshot_date
 from buyerscore.run import Run
@@ -89,20 +89,30 @@ class RatingStore:
         return self.history.replace(restore_history(self.history.read(), snapshots), "restore")
 
     def append_snapshot(self, daily: DataFrame, run: Run, label: str) -> DataFrame:
-        """Add a run's ratings to the snapshots, expire the old ones and return the table."""
-        return self.append_snapshots(daily.withColumn("as_of", F.lit(run.as_of)), [run], label)
+        """Add a run's ratings to the snapshots, expire the old ones and return the table.
 
-    def append_snapshots(self, ratings: DataFrame, runs: Sequence[Run], label: str) -> DataFrame:
-        """``append_snapshot`` for the ratings of several runs, told apart by ``as_of``.
-
-        Rows from an earlier attempt of these runs are replaced. Only the new rows are written:
+        Rows from an earlier attempt of the run are replaced. Only the new rows are written:
         expired dates leave the table as whole parts, in the same commit.
         """
+        written = self.snapshots.write_parts(daily, _snapshot_part(F.lit(run.as_of)))
+        self._roll_snapshots(written, [run], label)
+        return self.snapshots.read()
+
+    def add_past_runs(self, ratings: DataFrame, runs: Sequence[Run], label: str) -> None:
+        """Store the ratings of several runs, told apart by ``as_of``, in history and snapshots.
+
+        A customer's latest rating goes to the history, unless that holds a later one.
+        """
+        written = self.snapshots.write_parts(ratings, _snapshot_part(F.col("as_of")))
+        rated = self.snapshots.read_parts(written)
+        self.history.replace(latest_ratings(rated, self.history.read()), label)
+        self._roll_snapshots(written, runs, label)
+
+    def _roll_snapshots(self, written: Mapping[str, str], runs: Sequence[Run], label: str) -> None:
         repeated = tuple(f".{run.as_of}" for run in runs)
         stored = self.snapshots.latest().parts
-        parts = {name: folder for name, folder in stored.items() if not name.endswith(repeated)}
-        parts |= self.snapshots.write_parts(ratings, _snapshot_part(F.col("as_of")))
-        return self.snapshots.read(self.snapshots.commit(_unexpired(parts, max(runs)), label))
+        others = {name: folder for name, folder in stored.items() if not name.endswith(repeated)}
+        self.snapshots.commit(_unexpired({**others, **written}, max(runs)), label)
 
     def write_report(self, report: RatingReport, label: str) -> None:
         """Store a report. The summary comes last, so that it vouches for the other tables."""

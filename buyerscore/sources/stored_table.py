@@ -73,16 +73,14 @@ class StoredTable:
         folders = [self.folder / folder for folder in version.parts.values()]
         return self._reader().schema(version.schema).load(folders)
 
-    def read_part(self, name: str) -> DataFrame:
-        """The rows of one part."""
-        version = self.latest()
-        return self.read(version._replace(parts={name: version.parts[name]}))
+    def read_parts(self, parts: Mapping[str, str]) -> DataFrame:
+        """The rows of some written parts, committed or not."""
+        return self.read(self.latest()._replace(parts=parts))
 
     def read_without(self, name: str) -> DataFrame:
         """The rows of all other parts: what a repeated step saw on its first attempt."""
-        version = self.latest()
-        others = {part: folder for part, folder in version.parts.items() if part != name}
-        return self.read(version._replace(parts=others))
+        parts = self.latest().parts
+        return self.read_parts({part: folder for part, folder in parts.items() if part != name})
 
     def create_if_absent(self) -> None:
         """Commit the table without rows unless it exists."""
@@ -93,9 +91,11 @@ class StoredTable:
         """Make ``rows`` the whole table and return them as stored. They may derive from it."""
         return self.read(self.commit({label: self.write(rows)}, label, rows.schema))
 
-    def put(self, rows: DataFrame, name: str) -> None:
-        """Add ``rows`` as a part. A part of that name is replaced, so a retry doubles nothing."""
-        self.commit({**self.latest().parts, name: self.write(rows)}, name, rows.schema)
+    def put(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add ``rows`` as a part and return them as stored. A retry replaces its own part."""
+        part = {name: self.write(rows)}
+        version = self.commit({**self.latest().parts, **part}, name, rows.schema)
+        return self.read(version._replace(parts=part))
 
     def write(self, rows: DataFrame) -> str:
         """Write rows to a new folder, which stays invisible until a commit names it."""

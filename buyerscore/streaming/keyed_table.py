@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from buyerscore.distributed.latest import latest_per_key
+from buyerscore.distributed.skew import prefilter
 from buyerscore.schemas import LONG, schema_of
 from buyerscore.sources.stored_table import StoredTable
 from buyerscore.streaming.job import batch_name
@@ -48,10 +49,9 @@ class KeyedTable:
         return self._current(self.stored.read()).drop("batch_id")
 
     def read_before(self, batch_id: int, keys: DataFrame) -> DataFrame:
-        """The rows that ``keys`` had before the running batch, even if it is being repeated."""
+        """At least the rows of ``keys``, as they were before the batch that is running."""
         earlier = self.stored.read_without(batch_name(batch_id))
-        wanted = earlier.join(keys.select(*self._key).distinct(), self._key, "left_semi")
-        return self._current(wanted).drop("batch_id")
+        return self._current(prefilter(earlier, keys.select(*self._key))).drop("batch_id")
 
     def _current(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, self._key, self._order)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from buyerscore.distributed.skew import lookup_join
+from buyerscore.distributed.skew import prefilter
 from buyerscore.operators.features import finish_features, future_gaps, stamp_run, window_totals
 from buyerscore.operators.scoring import rate_customers
 from buyerscore.operators.shipments import (
@@ -121,9 +121,9 @@ class DailyActivity(StreamJob):
 
     def store_batch(self, batch: DataFrame, batch_id: int) -> None:
         name = batch_name(batch_id)
-        self._ledger.put(_bookings(batch, self._ledger.read_without(name)), name)
-        entries = _entries_of_days(self._ledger.read(), self._ledger.read_part(name))
-        self._totals.upsert(_daily_totals(entries), batch_id)
+        earlier = self._ledger.read_without(name)
+        bookings = self._ledger.put(_bookings(batch, earlier), name)
+        self._totals.upsert(_touched_totals(bookings, earlier), batch_id)
 
     def result(self) -> DataFrame:
         return self._totals.read().where("shipments > 0")
@@ -131,7 +131,7 @@ class DailyActivity(StreamJob):
 
 def _bookings(batch: DataFrame, ledger: DataFrame) -> DataFrame:
     """The ledger entries for the waybills of which ``batch`` brings a newer version."""
-    booked = ledger.where("sign = 1").join(batch.select("awb_id").distinct(), "awb_id", "left_semi")
+    booked = prefilter(ledger.where("sign = 1"), batch.select("awb_id"))
     version = f"struct({', '.join(_VERSION.names)})"
     return (
         batch.unionByName(booked, allowMissingColumns=True)
@@ -147,25 +147,29 @@ def _bookings(batch: DataFrame, ledger: DataFrame) -> DataFrame:
     )
 
 
-def _entries_of_days(ledger: DataFrame, bookings: DataFrame) -> DataFrame:
-    """All ledger entries of the customer days that occur in ``bookings``."""
-    days = bookings.select(*_DAY.names).dropna().distinct()
-    return lookup_join(ledger, days, _DAY.names, "left_semi")
+def _touched_totals(bookings: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The new totals of the customer days that ``bookings`` add to a ledger.
 
-
-def _daily_totals(entries: DataFrame) -> DataFrame:
-    """Totals of ledger entries. Reversals cancel by count, so no amount is ever subtracted."""
+    Reversals cancel by count among entries of equal value, so no amount is ever subtracted and a
+    corrected outlier leaves no rounding error behind.
+    """
     counts = ("shipments", "returned_shipments", "prepaid_shipments")
     return (
-        entries.groupBy(*_DAY.names, "value")
+        bookings.withColumn("touched", F.lit(True))
+        .unionByName(prefilter(ledger, bookings.select(*_DAY.names)), allowMissingColumns=True)
+        .dropna(subset=_DAY.names)
+        .groupBy(*_DAY.names, "value")
         .agg(
+            F.expr("bool_or(touched) AS touched"),
             F.expr("sum(sign) AS shipments"),
             F.expr("sum(sign * returned) AS returned_shipments"),
             F.expr("sum(sign * prepaid) AS prepaid_shipments"),
         )
         .groupBy(*_DAY.names)
         .agg(
+            F.expr("bool_or(touched) AS touched"),
             *(F.sum(name).alias(name) for name in counts),
             F.expr("sum(IF(shipments > 0, shipments * value, NULL)) AS total_value"),
         )
+        .where("touched")
     )
