@@ -54,7 +54,8 @@ def daily_summaries(activity: DataFrame) -> DataFrame:
         .groupBy(F.col("assigned_date").alias("as_of"))
         .agg(
             F.sum("shipments").alias("shipments"),
-            F.hll_sketch_agg(KEY, _REGISTER_BITS).alias("customers"),
+            # Hashed first, because the sketch would skip the empty phone.
+            F.hll_sketch_agg(F.xxhash64(KEY), _REGISTER_BITS).alias("customers"),
         )
     )
 

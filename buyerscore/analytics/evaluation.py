@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from buyerscore.distributed.scratch import materialize
-from buyerscore.distributed.skew import HotKeys, lookup_join
+from buyerscore.distributed.skew import HotKeys, lookup_join, prefilter
 from buyerscore.functions.scoring import volume_segment
 from buyerscore.operators.features import features_from_activity
 from buyerscore.operators.scoring import (
@@ -21,7 +21,7 @@ from buyerscore.operators.scoring import (
     past_ratings,
     without_nan,
 )
-from buyerscore.operators.shipments import customer_activity, known_customers
+from buyerscore.operators.shipments import customer_activity, known_customers, lifetime_window
 from buyerscore.run import Run
 from buyerscore.schemas import KEY
 from buyerscore.scorecard import STANDARD, Scorecard
@@ -74,19 +74,25 @@ def _per_view(views: tuple[str, str], columns: Mapping[str, str]) -> list[Column
 
 
 def late_shipment_impact(shipments: DataFrame, run: Run, card: Scorecard = STANDARD) -> DataFrame:
-    """A past run's ratings with and without the shipments that were loaded after its date."""
-    on_time = f"CAST(loaded_at AS DATE) <= DATE '{run.as_of}'"
-    views = f"explode(IF({on_time}, array('then', 'now'), array('now'))) AS view"
-    rated = apply_scorecard(past_inputs(customer_activity(shipments, views), [run], ["view"]), card)
+    """A past run's ratings with and without the shipments that were loaded after its date.
+
+    Few customers have such shipments, so they are found first and only they are rated.
+    """
+    is_late = f"CAST(loaded_at AS DATE) > DATE '{run.as_of}'"
+    late = materialize(
+        lifetime_window(customer_activity(shipments.where(is_late)), run.as_of)
+        .groupBy(KEY)
+        .agg(F.count("*").alias("late_shipments"))
+    )
+    views = f"explode(IF({is_late}, array('now'), array('then', 'now'))) AS view"
+    activity = customer_activity(prefilter(shipments, late.select(KEY)), views)
     results = {"rating": "customer_rating", "category": "rating_category"}
-    return (
-        rated.groupBy(KEY)
-        .agg(
-            F.expr("sum(IF(view = 'now', shipments_ltv, -shipments_ltv)) AS late_shipments"),
-            *_per_view(("then", "now"), results),
-        )
-        .where("late_shipments > 0")
+    compared = (
+        apply_scorecard(past_inputs(activity, [run], ["view"]), card)
+        .groupBy(KEY)
+        .agg(*_per_view(("then", "now"), results))
     )
+    return late.join(compared, KEY)
 
 
 def correction_impact(

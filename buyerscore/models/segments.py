@@ -25,6 +25,8 @@ _AXES = {
     "recency": "last_30_days_recency",
 }
 
+_FEW_POINTS = 500
+
 _VECTOR = ArrayType(DOUBLE)
 _CENTRES = schema_of(segment=INT, centre=_VECTOR, means=_VECTOR, deviations=_VECTOR)
 
@@ -61,9 +63,10 @@ class SegmentModel:
     def fit(self, features: DataFrame, segments: int = 6, seed: int = 1) -> SegmentModel:
         """Find the centres. They are numbered from the fewest shipments to the most."""
         points = _points(features).drop(KEY)
+        # The last digits of a sum depend on the order of the rows, and must not decide a tie.
         means, deviations = points.select(
-            F.array(*(F.avg(axis) for axis in _AXES)),
-            F.array(*(F.expr(f"IF(min({a}) < max({a}), stddev_pop({a}), 0)") for a in _AXES)),
+            F.array(*(F.round(F.avg(axis), 10) for axis in _AXES)),
+            F.array(*(F.round(F.stddev_pop(axis), 10) for axis in _AXES)),
         ).first()
         weighted, distinct = weighted_examples(points)
         centres = [[0.0] * len(_AXES)]
@@ -71,8 +74,11 @@ class SegmentModel:
             vectors = _standardize(weighted, means, deviations).withColumn(
                 "features", array_to_vector(F.array(*_AXES))
             )
-            fitted = KMeans(k=segments, seed=seed, weightCol="weight", tol=0.01).fit(vectors)
-            centres = sorted(centre.tolist() for centre in fitted.clusterCenters())
+            learner = KMeans(k=min(segments, distinct), seed=seed, weightCol="weight", tol=0.01)
+            if distinct < _FEW_POINTS:
+                # The learner fails if its seeding finds too few centres, so give it more tries.
+                learner.setInitSteps(segments)
+            centres = sorted(centre.tolist() for centre in learner.fit(vectors).clusterCenters())
         rows = [(segment, centre, means, deviations) for segment, centre in enumerate(centres)]
         self._centres.replace(small_table(features.sparkSession, rows, _CENTRES), "fit")
         return self

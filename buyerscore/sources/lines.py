@@ -108,7 +108,7 @@ def check_lines(lines: DataFrame, line_format: LineFormat) -> DataFrame:
     The reason is the first that applies of ``bad_quote``, ``field_count``, ``missing_key`` and
     ``bad_value``. An empty field is null, and nothing is trimmed.
     """
-    key, *others = line_format.schema.names
+    schema = line_format.schema
     judged = _split_fields(lines.where(~line_format.is_header()), line_format).withColumn(
         "reject_reason", _reject_reason(line_format)
     )
@@ -118,15 +118,16 @@ def check_lines(lines: DataFrame, line_format: LineFormat) -> DataFrame:
             "file_name",
             "IF(reject_reason IS NULL, NULL, raw_line) AS raw_line",
             "reject_reason",
-            f"IF(reject_reason IS NULL, key_text, NULL) AS {key}",
+            "IF(reject_reason IS NULL, key_text, NULL) AS key_text",
             "IF(reject_reason IS NULL, transform(fields, text -> nullif(text, '')), NULL) AS fields",
         )
     )
+    texts = ["key_text", *(f"get(fields, {position})" for position in range(1, len(schema)))]
     values = [
-        f"{field_value_sql(f'get(fields, {position})', line_format.schema[name].dataType)} AS {name}"
-        for position, name in enumerate(others, start=1)
+        f"{field_value_sql(text, field.dataType)} AS {field.name}"
+        for text, field in zip(texts, schema, strict=True)
     ]
-    return kept.selectExpr(*QUARANTINE.names, key, *values)
+    return kept.selectExpr(*QUARANTINE.names, *values)
 
 
 def accepted_rows(checked: DataFrame) -> DataFrame:

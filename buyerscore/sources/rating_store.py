@@ -124,6 +124,19 @@ class RatingStore:
         side_by_side(self.spark, *writes.values())
         write_summary()
 
+    def unused_folders(self, keep_versions: int) -> list[str]:
+        """The folders that housekeeping may remove. Call it while no job is writing.
+
+        The history from before the latest run date always stays, as a repeat of that run needs it.
+        """
+        latest_date = self.history.latest("run-*").label.rsplit("-", 2)[0]
+        since = self.history.latest().number - self.history.before(f"{latest_date}-*").number
+        unused = self.history.unused_folders(max(keep_versions, since + 1))
+        others = (self.features, self.ratings, self.snapshots, self.change_tally)
+        for table in (*others, *self.report.values()):
+            unused += table.unused_folders(keep_versions)
+        return unused
+
     def read_report(self) -> RatingReport:
         """The latest report that was stored completely."""
         label = self.report["summary"].latest().label

@@ -12,14 +12,16 @@ from tests.support import session_settings
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", **_LOCAL_SETTINGS})
+    settings = {
+        "spark.driver.memory": "6g",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.ui.showConsoleProgress": "false",
+    }
+    session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
 
-_LOCAL_SETTINGS = {"spark.driver.memory": "6g", "spark.ui.showConsoleProgress": "false"}
-
-
 @pytest.fixture(scope="session")
 def data_root():
     """The folder that holds the data sets sf0.001, sf0.01 and sf0.1."""
