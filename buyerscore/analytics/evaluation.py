@@ -1,27 +1,14 @@
-"""Whether ratings hold up: against later returns, and against late or corrected shipments."""
+"""Whether ratings hold up: against later returns, across segments and under inspection."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from buyerscore.distributed.scratch import materialize
-from buyerscore.distributed.skew import HotKeys, lookup_join, prefilter
 from buyerscore.functions.scoring import volume_segment
-from buyerscore.operators.features import features_from_activity
-from buyerscore.operators.scoring import (
-    PRIOR,
-    RECENT,
-    apply_scorecard,
-    derive_inputs,
-    past_inputs,
-    past_ratings,
-    without_nan,
-)
-from buyerscore.operators.shipments import customer_activity, known_customers, lifetime_window
+from buyerscore.operators.scoring import PRIOR, RECENT, past_ratings
 from buyerscore.run import Run
 from buyerscore.schemas import KEY
 from buyerscore.scorecard import STANDARD, Scorecard
@@ -64,70 +51,6 @@ def backtest(activity: DataFrame, run: Run, card: Scorecard = STANDARD) -> DataF
     )
 
 
-def _per_view(views: tuple[str, str], columns: Mapping[str, str]) -> list[Column]:
-    """Aggregates that put a customer's ratings under two views of the data side by side."""
-    return [
-        F.expr(f"max(IF(view = '{view}', {column}, NULL)) AS {name}_{view}")
-        for view in views
-        for name, column in columns.items()
-    ]
-
-
-def late_shipment_impact(shipments: DataFrame, run: Run, card: Scorecard = STANDARD) -> DataFrame:
-    """A past run's ratings with and without the shipments that were loaded after its date.
-
-    Few customers have such shipments, so they are found first and only they are rated.
-    """
-    is_late = f"CAST(loaded_at AS DATE) > DATE '{run.as_of}'"
-    late = materialize(
-        lifetime_window(customer_activity(shipments.where(is_late)), run.as_of)
-        .groupBy(KEY)
-        .agg(F.count("*").alias("late_shipments"))
-    )
-    views = f"explode(IF({is_late}, array('now'), array('then', 'now'))) AS view"
-    activity = customer_activity(prefilter(shipments, late.select(KEY)), views)
-    results = {"rating": "customer_rating", "category": "rating_category"}
-    compared = (
-        apply_scorecard(past_inputs(activity, [run], ["view"]), card)
-        .groupBy(KEY)
-        .agg(*_per_view(("then", "now"), results))
-    )
-    return late.join(compared, KEY)
-
-
-def correction_impact(
-    shipments: DataFrame, corrections: DataFrame, run: Run, card: Scorecard = STANDARD
-) -> DataFrame:
-    """Rating and limit before and after ``corrections``, for just the customers they touch.
-
-    A correction touches the phone it names and the phones on the rows it replaces. Only their
-    shipments are aggregated.
-    """
-    corrections = materialize(corrections)
-    corrected = corrections.select("awb_id", F.lit(True).alias("is_replaced"))
-    hot_waybills = HotKeys(shipments, "awb_id")
-    replaced = lookup_join(shipments, corrected, "awb_id", "left_semi", hot_waybills)
-    touched = materialize(
-        known_customers(replaced.select(KEY).union(corrections.select(KEY))).distinct()
-    )
-    stored = lookup_join(shipments, touched, KEY, "left_semi")
-    stored = lookup_join(stored, corrected, "awb_id", "left", hot_waybills)
-    views = "explode(IF(is_replaced, array('before'), array('before', 'after'))) AS view"
-    activity = customer_activity(stored, views).union(
-        customer_activity(corrections, "'after' AS view")
-    )
-    features = without_nan(features_from_activity(activity, run, ["view"]))
-    results = {"rating": "customer_rating", "limit": "benefit_limit"}
-    compared = (
-        apply_scorecard(derive_inputs(features, run.as_of), card)
-        .groupBy(KEY)
-        .agg(*_per_view(("before", "after"), results))
-    )
-    return touched.join(compared, KEY, "left").select(
-        KEY, "rating_before", "rating_after", "limit_before", "limit_after"
-    )
-
-
 def volume_segments(ratings: DataFrame, card: Scorecard = STANDARD) -> DataFrame:
     """Ratings compared across the volume segments of the two windows."""
     segments = [

@@ -1,8 +1,8 @@
-"""Why a rating is what it is, why it changed, and what other weights would make of it."""
+"""Why a rating is what it is, why it changed, and what time or other weights would make of it."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from math import comb
 
 from pyspark.sql import DataFrame
@@ -15,10 +15,12 @@ from buyerscore.operators.scoring import (
     WINDOWS,
     apply_scorecard,
     past_inputs,
+    past_ratings,
     score_components,
     score_windows,
     settle_ratings,
 )
+from buyerscore.operators.shipments import lifetime_window
 from buyerscore.run import Run
 from buyerscore.schemas import KEY
 from buyerscore.scorecard import COMPONENTS, STANDARD, Scorecard, Weights
@@ -53,6 +55,19 @@ def reason_codes(inputs: DataFrame, card: Scorecard = STANDARD, count: int = 2)
     )
 
 
+def rating_outlook(
+    activity: DataFrame,
+    run: Run,
+    days_ahead: Sequence[int] = (0, 7, 14, 21, 28),
+    card: Scorecard = STANDARD,
+) -> DataFrame:
+    """The ratings of coming runs if nobody ships again. A lapsed customer has no row."""
+    runs = [run.days_later(days) for days in days_ahead]
+    return past_ratings(lifetime_window(activity, run.as_of), runs, card).selectExpr(
+        KEY, "as_of", "customer_rating", "rating_category", "benefit_limit"
+    )
+
+
 def emphasis_variants(
     base: Weights = Weights(), strong: float = 0.4, weak: float = 0.2
 ) -> dict[str, Weights]:

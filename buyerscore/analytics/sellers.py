@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from buyerscore.distributed.components import connected_components
 from buyerscore.distributed.scratch import materialize, materialize_and_measure
 from buyerscore.distributed.skew import HotKeys, lookup_join
+from buyerscore.functions.numbers import double_sql
 from buyerscore.operators.shipments import (
     as_activity,
     recent_window,
@@ -20,6 +21,9 @@ from buyerscore.scorecard import BAD, FINE, GOOD
 
 SELLER = "company_id"
 
+# Overshooting each refit a little saves passes. Any factor between 0 and 2 converges.
+_OVER_RELAXATION = 1.15
+
 
 def customer_mix(shipments: DataFrame, history: DataFrame, run: Run) -> DataFrame:
     """Per seller, its recent buyers by category and the cash on delivery owed by bad ones."""
@@ -98,32 +102,42 @@ def return_effects(
     pairs, mean = materialize_and_measure(pairs, F.expr("sum(returned) / sum(shipments)"))
     hot = {party: HotKeys(pairs, party) for party in (KEY, SELLER)}
 
-    def fit(party: str, explained: DataFrame) -> DataFrame:
-        residual = F.col("returned") - F.col("shipments") * (F.col("effect") + F.lit(mean))
+    def fit(party: str, other: str, other_effects: DataFrame | None) -> DataFrame:
+        if other_effects is None:
+            explained = pairs.withColumn("effect", F.lit(0.0))
+        else:
+            effects = other_effects.select(other, "effect")
+            explained = lookup_join(pairs, effects, other, "inner", hot[other])
+        residual = f"sum(returned - shipments * ({double_sql(mean)} + effect))"
         return explained.groupBy(party).agg(
-            F.sum("shipments").alias("shipments"),
-            (F.sum("returned") / F.sum("shipments")).alias("raw_return_rate"),
-            (F.sum(residual) / (F.sum("shipments") + shrinkage)).alias("effect"),
-        )
-
-    def with_effects(party: str, effects: DataFrame) -> DataFrame:
-        return lookup_join(pairs, effects.select(party, "effect"), party, "inner", hot[party])
-
-    def labelled(kind: str, party: str, effects: DataFrame) -> DataFrame:
-        key = f"CAST({party} AS STRING) AS party_key"
-        return effects.selectExpr(
-            f"'{kind}' AS party_kind", key, "shipments", "raw_return_rate", "effect"
+            F.expr("sum(shipments) AS shipments"),
+            F.expr("sum(returned) / sum(shipments) AS raw_return_rate"),
+            F.expr(f"{residual} / (sum(shipments) + {double_sql(shrinkage)}) AS effect"),
         )
 
-    sellers = materialize(fit(SELLER, pairs.withColumn("effect", F.lit(0.0))))
+    sellers = None
     for _ in range(max_passes):
-        customers = materialize(fit(KEY, with_effects(SELLER, sellers)))
-        before = sellers.selectExpr(SELLER, "effect AS effect_before")
-        refitted, largest_move = materialize_and_measure(
-            fit(SELLER, with_effects(KEY, customers)).join(before, SELLER),
-            F.expr("coalesce(max(abs(effect - effect_before)), 0)"),
+        customers = materialize(fit(KEY, SELLER, sellers))
+        moved, largest_move = materialize_and_measure(
+            _step_towards(fit(SELLER, KEY, customers), sellers), F.expr("max(abs(move))")
         )
-        if largest_move <= tolerance:
-            return labelled("customer", KEY, customers).union(labelled("seller", SELLER, sellers))
-        sellers = refitted
+        if sellers is not None and (largest_move or 0) <= tolerance:
+            return _as_party("customer", KEY, customers).union(_as_party("seller", SELLER, sellers))
+        sellers = moved
     raise RuntimeError(f"the effects still moved by {largest_move} after {max_passes} passes")
+
+
+def _step_towards(refitted: DataFrame, sellers: DataFrame | None) -> DataFrame:
+    """The sellers' next effects, and the ``move`` that the refit asks of each."""
+    if sellers is None:
+        return refitted.withColumn("move", F.col("effect"))
+    return (
+        refitted.join(sellers.selectExpr(SELLER, "effect AS effect_before"), SELLER)
+        .withColumn("move", F.expr("effect - effect_before"))
+        .withColumn("effect", F.expr(f"effect_before + {double_sql(_OVER_RELAXATION)} * move"))
+    )
+
+
+def _as_party(kind: str, party: str, effects: DataFrame) -> DataFrame:
+    labels = f"'{kind}' AS party_kind", f"CAST({party} AS STRING) AS party_key"
+    return effects.selectExpr(*labels, "shipments", "raw_return_rate", "effect")

@@ -20,6 +20,17 @@ from buyerscore.session import build_session
 from buyerscore.sources.export import export_delimited
 from buyerscore.sources.rating_store import RatingStore
 from buyerscore.sources.tables import read_shipments
+from buyerscore.streaming.intake import BenefitDecisions, FeedIntake
+from buyerscore.streaming.ratings import LargeMoveAlerts, LiveHistory
+from buyerscore.streaming.shipments import ActivitySpells, DailyActivity, LiveRatings
+
+_PLAIN_STREAM_JOBS = {
+    "daily-activity": DailyActivity,
+    "spells": ActivitySpells,
+    "feed": FeedIntake,
+    "history": LiveHistory,
+    "alerts": LargeMoveAlerts,
+}
 
 
 def _shipments(args: Namespace) -> DataFrame:
@@ -61,6 +72,24 @@ def _unused(args: Namespace) -> None:
         print(folder)
 
 
+def _stream(args: Namespace) -> None:
+    """Start or resume a streaming job on a landing folder."""
+    spark = build_session()
+    if args.job == "ratings":
+        if not args.date:
+            raise SystemExit("the ratings job needs --date")
+        job = LiveRatings(spark, args.root, Run(args.date))
+    elif args.job == "decisions":
+        history = args.history and RatingStore(spark, args.history).history
+        if not history or not history.exists():
+            raise SystemExit("the decisions job needs --history, the root of a rating store")
+        job = BenefitDecisions(spark, args.root, history.read)
+    else:
+        job = _PLAIN_STREAM_JOBS[args.job](spark, args.root)
+    job.start(args.landing, args.every).awaitTermination()
+    job.result().show()
+
+
 def _queries(_: Namespace) -> None:
     """List the ready-made queries."""
     for name, query in catalog().items():
@@ -123,6 +152,13 @@ def _parser() -> ArgumentParser:
 
     command(_unused, store).add_argument("--keep-versions", type=int, default=7)
 
+    stream = command(_stream, store)
+    stream.add_argument("job", choices=["ratings", "decisions", *_PLAIN_STREAM_JOBS])
+    stream.add_argument("--landing", required=True, help="folder in which Parquet files arrive")
+    stream.add_argument("--every", help="such as '5 minutes'; without it, catch up and stop")
+    stream.add_argument("--date", type=date.fromisoformat, help="run date, for ratings")
+    stream.add_argument("--history", help="root of the rating store, for decisions")
+
     command(_queries)
 
     query = command(_query)

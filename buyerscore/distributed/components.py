@@ -22,15 +22,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = materialize(
         edges.where("a <> b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low").distinct()
     )
+    has_forks = True
     while True:
-        # Where neither step moves a link, every component has become a star around its least node.
-        stepped = _small_star(_large_star(links))
-        links, moved = materialize_and_measure(stepped, F.count_if("moved"))
-        links = links.drop("moved")
-        if not moved:
+        links, has_chains = _stored_step(_large_star(links))
+        # Once no node has two lower neighbours, large-star steps cannot give it a second one.
+        if has_forks:
+            links, has_forks = _stored_step(_small_star(links))
+        if not has_chains and not has_forks:
             return links.selectExpr("high AS node", "low AS component")
 
 
+def _stored_step(stepped: DataFrame) -> tuple[DataFrame, bool]:
+    """The links after a step, and whether it moved any."""
+    links, moves = materialize_and_measure(stepped, F.count_if("moved"))
+    return links.drop("moved"), moves > 0
+
+
 def _least_neighbours(links: DataFrame) -> DataFrame:
     return links.groupBy("high").agg(F.min("low").alias("least"))
 
@@ -38,10 +45,8 @@ def _least_neighbours(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Move the lower end of each link to that end's least neighbour, if it has a lower one."""
     least = _least_neighbours(links).withColumnRenamed("high", "low")
-    return materialize(
-        lookup_join(links, least, "low").selectExpr(
-            "high", "coalesce(least, low) AS low", "least IS NOT NULL AS moved"
-        )
+    return lookup_join(links, least, "low").selectExpr(
+        "high", "coalesce(least, low) AS low", "least IS NOT NULL AS moved"
     )
 
 
@@ -49,9 +54,7 @@ def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and all of its lower neighbours to the least of them."""
     return (
         lookup_join(links, _least_neighbours(links), "high", "inner")
-        .selectExpr(
-            "IF(low = least, high, low) AS high", "least AS low", "moved OR low <> least AS moved"
-        )
+        .selectExpr("IF(low = least, high, low) AS high", "least AS low", "low <> least AS moved")
         .groupBy("high", "low")
         .agg(F.max("moved").alias("moved"))
     )

@@ -31,6 +31,9 @@ _MAX_BANDS = 4
 _MIN_BAND_SHARE = 0.05
 _MIN_CONTRAST = 2.0
 
+# On these ladders a higher input may only help. On the others it may only hurt.
+_REWARDED_INPUTS = ("volume", "prepaid", "loyalty", "lifetime")
+
 
 def fit_weights(outcomes: DataFrame, card: Scorecard = STANDARD, ridge: float = 1.0) -> DataFrame:
     """Ridge regression of the later kept share, on the rating's scale, on the recent components."""
@@ -52,9 +55,9 @@ def fit_weights(outcomes: DataFrame, card: Scorecard = STANDARD, ridge: float =
     return small_table(outcomes.sparkSession, rows, _WEIGHTS)
 
 
-def never_rising_rates(counts: Sequence[tuple[int, int]]) -> list[float]:
+def never_rising_rates(counts: Sequence[tuple[float, float]]) -> list[float]:
     """For (hits, trials) in order, the closest rates that never rise. Offenders are pooled."""
-    pools: list[tuple[int, int, int]] = []
+    pools: list[tuple[float, float, int]] = []
     for hits, trials in counts:
         width = 1
         while pools and hits * pools[-1][1] > pools[-1][0] * trials:
@@ -85,9 +88,10 @@ def learn_scorecard(outcomes: DataFrame, card: Scorecard = STANDARD) -> Scorecar
 
     Each input is cut where the share of later shipments that customers kept changes most. A
     band's factor is its odds of keeping relative to the best band, and its penalty is the points
-    of kept share that it falls short of that band. An input that tells nothing gets a flat ladder.
-    Every customer counts once, so a shared phone cannot dominate. The category thresholds then
-    move so that about as many customers as before are good and bad.
+    of kept share by which it falls short of the best. Ladders stay monotone, so that better
+    behaviour never costs points, and an input that tells nothing gets a flat one. Every customer
+    counts once, so a shared phone cannot dominate. The category thresholds then move so that about
+    as many customers as before are good and bad.
     """
     outcomes = materialize(outcomes.selectExpr(*RATINGS.names, f"{_KEPT_SHARE} AS kept"))
     is_high = f"{RECENT.shipments} > {card.high_volume_above}"
@@ -103,14 +107,20 @@ def learn_scorecard(outcomes: DataFrame, card: Scorecard = STANDARD) -> Scorecar
         "high_volume_penalty": f"IF({is_high}, {RECENT.return_rate}, NULL)",
         "low_volume_penalty": f"IF({is_high}, NULL, {RECENT.return_rate})",
     }
+    bands = {
+        name: _cut_into_bands(histogram, more_is_better=name in _REWARDED_INPUTS)
+        for name, histogram in _histograms(outcomes, factors | penalties).items()
+    }
+    if not bands:
+        return card
+    most_kept = max(kept.max() for name, (_, kept) in bands.items() if name in penalties)
     ladders = {}
-    for name, histogram in _histograms(outcomes, factors | penalties).items():
-        bounds, kept = _cut_into_bands(histogram)
+    for name, (bounds, kept) in bands.items():
         odds = kept / (1 - kept)
-        values = odds / odds.max() if name in factors else card.scale * (kept.max() - kept)
+        values = odds / odds.max() if name in factors else card.scale * (most_kept - kept)
         lowest, *higher = zip(bounds.tolist(), values.round(2).tolist(), strict=True)
         ladders[name] = Ladder(tuple((">=", *band) for band in reversed(higher)), lowest[1])
-    return _keep_category_sizes(outcomes, replace(card, **ladders)) if ladders else card
+    return _keep_category_sizes(outcomes, replace(card, **ladders))
 
 
 def _histograms(outcomes: DataFrame, inputs: dict[str, str]) -> dict[str, np.ndarray]:
@@ -130,11 +140,14 @@ def _histograms(outcomes: DataFrame, inputs: dict[str, str]) -> dict[str, np.nda
     return {name: np.array(histogram) for name, histogram in cells.collect()}
 
 
-def _cut_into_bands(histogram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _cut_into_bands(histogram: np.ndarray, more_is_better: bool) -> tuple[np.ndarray, np.ndarray]:
     """The lower bounds and smoothed kept shares of the bands that explain most of the variance."""
     least, customers, kept, kept_squared = histogram.T
     total = customers.sum()
     variance = max(kept_squared.sum() / total - (kept.sum() / total) ** 2, 1e-9)
+    best_first = slice(None, None, -1 if more_is_better else 1)
+    cells = list(zip(kept, customers, strict=True))
+    kept = customers * never_rising_rates(cells[best_first])[best_first]
 
     def gain(start: int, cut: int, stop: int) -> float:
         left, right = customers[start:cut].sum(), customers[cut:stop].sum()

@@ -13,7 +13,7 @@ from buyerscore.distributed.codegen import end_generated_method
 from buyerscore.functions import measures
 from buyerscore.functions import scoring as rules
 from buyerscore.functions.numbers import nan_to_null
-from buyerscore.operators.features import past_features
+from buyerscore.operators.features import features_from_activity, past_features
 from buyerscore.operators.shipments import known_customers
 from buyerscore.run import Run
 from buyerscore.schemas import FEATURES, KEY, RATINGS, conform
@@ -222,6 +222,14 @@ def rate_customers(features: DataFrame, run: Run, card: Scorecard = STANDARD) ->
     return rating_columns(apply_scorecard(scorecard_inputs(features, run), card))
 
 
+def rate_activity(
+    activity: DataFrame, run: Run, card: Scorecard = STANDARD, by: Sequence[str] = ()
+) -> DataFrame:
+    """A run's ratings with their working columns, for each value of the columns ``by``."""
+    features = without_nan(features_from_activity(known_customers(activity), run, by))
+    return apply_scorecard(derive_inputs(features, run.as_of), card)
+
+
 def past_inputs(activity: DataFrame, runs: Sequence[Run], by: Sequence[str] = ()) -> DataFrame:
     """The scorecard's inputs per ``as_of``, as they stood on each run's date."""
     return derive_inputs(without_nan(past_features(activity, runs, by)), F.col("as_of"))

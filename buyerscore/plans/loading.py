@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from buyerscore.distributed.concurrency import side_by_side
 from buyerscore.distributed.scratch import materialize
 from buyerscore.operators.quality import feature_defects, list_defects
-from buyerscore.operators.waybills import apply_corrections, winning_corrections
+from buyerscore.operators.waybills import winning_corrections
 from buyerscore.run import Run
 from buyerscore.schemas import FEATURES, require_schema
 from buyerscore.sources.lines import (
@@ -19,6 +19,7 @@ from buyerscore.sources.lines import (
     check_lines,
     rejected_lines,
 )
+from buyerscore.sources.shipment_store import ShipmentStore
 from buyerscore.sources.stored_table import StoredTable
 
 
@@ -36,17 +37,17 @@ def load_lines(
 
 
 def merge_feed(
-    feed: DataFrame, shipments: StoredTable, quarantine: StoredTable, loaded_at: datetime
+    feed: DataFrame, shipments: ShipmentStore, quarantine: StoredTable, loaded_at: datetime
 ) -> DataFrame:
     """Apply a feed's new and corrected waybills to the shipment table and return the table."""
     checked = materialize(check_lines(feed, SHIPMENT_LINES))
     label = f"feed-{loaded_at:%Y%m%d-%H%M%S}"
     corrections, _ = side_by_side(
-        shipments.spark,
+        feed.sparkSession,
         lambda: materialize(winning_corrections(accepted_rows(checked))),
         lambda: quarantine.put(rejected_lines(checked), label),
     )
-    return shipments.replace(apply_corrections(shipments.read(), corrections, loaded_at), label)
+    return shipments.correct(corrections, loaded_at, label)
 
 
 def screen_features(

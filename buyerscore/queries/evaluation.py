@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from buyerscore.analytics import evaluation, explanations
+from buyerscore.analytics import evaluation, explanations, impact
 from buyerscore.operators.waybills import winning_corrections
 from buyerscore.queries.context import DEFAULT_RUN, read_activity
 from buyerscore.run import Run
@@ -20,7 +20,7 @@ def backtest_ratings(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN)
 def late_shipment_impact(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """How the shipments that were loaded after a run would have changed its ratings."""
     shipments = read_input(spark, data_dir, "shipments")
-    return evaluation.late_shipment_impact(shipments, run.previous_month_end())
+    return impact.late_shipment_impact(shipments, run.previous_month_end())
 
 
 def rerate_corrected_customers(
@@ -29,7 +29,22 @@ def rerate_corrected_customers(
     """Rate again just the customers whom the feed's corrections touch, and show what changes."""
     checked = check_lines(read_input(spark, data_dir, "shipment_feed"), SHIPMENT_LINES)
     corrections = winning_corrections(accepted_rows(checked))
-    return evaluation.correction_impact(read_input(spark, data_dir, "shipments"), corrections, run)
+    return impact.correction_impact(read_input(spark, data_dir, "shipments"), corrections, run)
+
+
+def repeat_shipment_impact(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
+    """How ratings and limits would change if every waybill counted once, in its latest version."""
+    return impact.repeat_impact(read_input(spark, data_dir, "shipments"), run)
+
+
+def rate_merged_spellings(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
+    """How ratings and limits would change if all spellings of a number were one customer."""
+    return impact.spelling_impact(read_input(spark, data_dir, "shipments"), run)
+
+
+def rating_outlook(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
+    """Each active customer's rating and limit over the next four weeks if they stop shipping."""
+    return explanations.rating_outlook(read_activity(spark, data_dir), run)
 
 
 def explain_rating_changes(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:

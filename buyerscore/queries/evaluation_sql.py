@@ -1,10 +1,12 @@
 """The evaluation queries, in DuckDB's SQL."""
 
-from buyerscore.queries.loading_sql import MERGE_SHIPMENT_FEED, WINNING_LINES
+from buyerscore.queries.customers_sql import GROUP_PHONE_SPELLINGS
+from buyerscore.queries.loading_sql import DEDUPE_SHIPMENTS, MERGE_SHIPMENT_FEED, WINNING_LINES
 from buyerscore.queries.shared_sql import (
     ACTIVITY,
     LAST_MONTH_END,
     RATINGS_WITH_OUTCOMES,
+    TODAY,
     number,
     rated_on,
     rated_today,
@@ -29,18 +31,53 @@ LATE_SHIPMENT_IMPACT = f"""
     JOIN {rated_on(f"[{LAST_MONTH_END}]")} AS later USING (customer_phone)
     LEFT JOIN {rated_on(f"[{LAST_MONTH_END}]", _LOADED_IN_TIME)} AS earlier USING (customer_phone)"""
 
-RERATE_CORRECTED_CUSTOMERS = f"""
-    WITH corrections AS {WINNING_LINES},
-    corrected AS MATERIALIZED ({MERGE_SHIPMENT_FEED}),
-    touched AS (
+
+def _before_and_after(touched: str, corrected: str) -> str:
+    return f"""
+        WITH corrected AS MATERIALIZED ({corrected})
+        SELECT customer_phone,
+               old.customer_rating AS rating_before, new.customer_rating AS rating_after,
+               old.benefit_limit AS limit_before, new.benefit_limit AS limit_after
+        FROM ({touched})
+        LEFT JOIN {rated_today()} AS old USING (customer_phone)
+        LEFT JOIN {rated_today("corrected")} AS new USING (customer_phone)
+        WHERE customer_phone IS NOT NULL"""
+
+
+RERATE_CORRECTED_CUSTOMERS = _before_and_after(
+    f"""WITH corrections AS {WINNING_LINES}
         SELECT customer_phone FROM corrections
-        UNION SELECT customer_phone FROM shipments SEMI JOIN corrections USING (awb_id))
-    SELECT customer_phone, old.customer_rating AS rating_before, new.customer_rating AS rating_after,
-           old.benefit_limit AS limit_before, new.benefit_limit AS limit_after
-    FROM touched
-    LEFT JOIN {rated_today()} AS old USING (customer_phone)
-    LEFT JOIN {rated_today("corrected")} AS new USING (customer_phone)
-    WHERE customer_phone IS NOT NULL"""
+        UNION SELECT customer_phone FROM shipments SEMI JOIN corrections USING (awb_id)""",
+    MERGE_SHIPMENT_FEED,
+)
+
+REPEAT_SHIPMENT_IMPACT = _before_and_after(
+    "SELECT DISTINCT customer_phone FROM shipments QUALIFY count(*) OVER (PARTITION BY awb_id) > 1",
+    DEDUPE_SHIPMENTS,
+)
+
+RATE_MERGED_SPELLINGS = f"""
+    WITH spellings AS MATERIALIZED (
+        SELECT customer_phone,
+               arg_max(customer_phone, is_main::INT) OVER (PARTITION BY canonical_phone)
+                   AS main_phone
+        FROM ({GROUP_PHONE_SPELLINGS})),
+    respelled AS MATERIALIZED (
+        SELECT * REPLACE (main_phone AS customer_phone)
+        FROM shipments JOIN spellings USING (customer_phone))
+    SELECT spellings.*,
+           merged.customer_rating AS rating_merged, merged.benefit_limit AS limit_merged,
+           alone.customer_rating AS rating_alone, alone.benefit_limit AS limit_alone
+    FROM spellings
+    LEFT JOIN {rated_today()} AS alone ON alone.customer_phone = spellings.customer_phone
+    LEFT JOIN {rated_today("respelled")} AS merged ON merged.customer_phone = main_phone"""
+
+_COMING_WEEKS = f"[{TODAY} + 7 * week::INT FOR week IN range(5)]"
+_DATED_SO_FAR = f"(SELECT * FROM shipments WHERE assigned_date_time < {TODAY} + 1)"
+
+RATING_OUTLOOK = f"""
+    SELECT customer_phone, as_of, customer_rating, rating_category, benefit_limit
+    FROM {rated_on(_COMING_WEEKS, _DATED_SO_FAR)}"""
 
 VOLUME_SEGMENT_SUMMARY = f"""
     SELECT coalesce(['low', 'high'][1 + (last_30_days_shipment > 5)::INT], 'none') AS recent_segment,

@@ -67,8 +67,10 @@ def rescore_stored_history(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Store the history under the current scorecard, and show whose category changes."""
-    rescored = history.rescore_history(read_input(spark, data_dir, "rating_history"))
-    store_as("rescored_history", history.history_columns(rescored), output)
+    stored = read_input(spark, data_dir, "rating_history")
+    rescored = history.rescore_history(stored)
+    unratable = stored.where("last_30_days_shipment IS NULL")
+    store_as("rescored_history", history.history_columns(rescored).union(unratable), output)
     return rescored.selectExpr(
         KEY,
         "stored_rating",

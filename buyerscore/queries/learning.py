@@ -47,7 +47,7 @@ def predict_customer_lapse(
     """Store a model of lapsing, and set its month-end predictions beside what happened since."""
     activity = read_activity(spark, data_dir)
     then = run.previous_month_end()
-    later = then.days_earlier(-HORIZON_DAYS)
+    later = then.days_later(HORIZON_DAYS)
     model = LapseModel(spark, f"{output_root(spark, output)}/lapse_model").fit(activity, then)
     stayed = active_cohort(lifetime_window(activity, later.as_of), later)
     return (

@@ -13,6 +13,7 @@ from buyerscore.queries.context import DEFAULT_RUN, output_root, output_tables,
 from buyerscore.run import Run
 from buyerscore.sources.export import export_delimited
 from buyerscore.sources.lines import RATING_LINES, SHIPMENT_LINES, read_shipment_dates
+from buyerscore.sources.shipment_store import ShipmentStore
 from buyerscore.sources.tables import read_features, read_input, table_path
 
 
@@ -30,9 +31,10 @@ def merge_shipment_feed(
     load_clock: time = time(18),
 ) -> DataFrame:
     """Apply the feed's new and corrected waybills to a stored copy of the shipments."""
-    shipments, quarantine = output_tables(spark, output, "shipments", "feed_quarantine")
-    if not shipments.exists():
-        shipments.replace(read_input(spark, data_dir, "shipments"), "adopt")
+    root = output_root(spark, output)
+    shipments = ShipmentStore(spark, f"{root}/shipments")
+    shipments.adopt(read_input(spark, data_dir, "shipments"))
+    (quarantine,) = output_tables(spark, root, "merge_quarantine")
     feed = read_input(spark, data_dir, "shipment_feed")
     return merge_feed(feed, shipments, quarantine, datetime.combine(run.as_of, load_clock))
 

@@ -54,6 +54,10 @@ class Run:
         """The run at the same clock some days before this one."""
         return replace(self, as_of=self.as_of - timedelta(days=days))
 
+    def days_later(self, days: int) -> Run:
+        """The run at the same clock some days after this one."""
+        return self.days_earlier(-days)
+
     def previous_month_end(self) -> Run:
         """The run on the last day of the month before this one."""
         return self.days_earlier(self.as_of.day)

@@ -78,7 +78,7 @@ class RatingStore:
 
     def has_later_run(self, run: Run) -> bool:
         """Whether the history holds a daily run of a later date."""
-        return self.history.latest("run-*").label >= f"run-{run.days_earlier(-1).as_of:%Y%m%d}"
+        return self.history.latest("run-*").label >= f"run-{run.days_later(1).as_of:%Y%m%d}"
 
     def upsert_history(self, daily: DataFrame, label: str) -> DataFrame:
         """Merge a day's ratings into the history and return it."""
@@ -115,14 +115,11 @@ class RatingStore:
         self.snapshots.commit(_unexpired({**others, **written}, max(runs)), label)
 
     def write_report(self, report: RatingReport, label: str) -> None:
-        """Store a report. The summary comes last, so that it vouches for the other tables."""
-        writes = {
-            name: partial(self.report[name].replace, table, label)
-            for name, table in report._asdict().items()
-        }
-        write_summary = writes.pop("summary")
-        side_by_side(self.spark, *writes.values())
-        write_summary()
+        """Store a report. The summary is committed last, so that it vouches for the rest."""
+        tables = list(zip(self.report.values(), report, strict=True))[::-1]
+        folders = side_by_side(self.spark, *(partial(table.write, rows) for table, rows in tables))
+        for (table, rows), folder in zip(tables, folders, strict=True):
+            table.commit({label: folder}, label, rows.schema)
 
     def unused_folders(self, keep_versions: int) -> list[str]:
         """The folders that housekeeping may remove. Call it while no job is writing.

@@ -9,7 +9,16 @@ from pyspark.sql import functions as F
 
 from buyerscore.distributed.concurrency import side_by_side
 from buyerscore.operators.benefits import decide_by_history
-from buyerscore.schemas import DOUBLE, LONG, QUARANTINE, STRING, WAYBILLS, schema_of
+from buyerscore.schemas import (
+    BENEFIT_REQUESTS,
+    DOUBLE,
+    LINES,
+    LONG,
+    QUARANTINE,
+    STRING,
+    WAYBILLS,
+    schema_of,
+)
 from buyerscore.sources.lines import SHIPMENT_LINES, accepted_rows, check_lines, rejected_lines
 from buyerscore.sources.stored_table import StoredTable
 from buyerscore.streaming.job import StreamJob, batch_name, cached
@@ -22,6 +31,8 @@ _LINE_OUTCOMES = ("header", "accepted", "field_count", "missing_key", "bad_value
 class FeedIntake(StreamJob):
     """Feed lines sorted into a typed shipment table and a quarantine, with an account per file."""
 
+    input_schema = LINES
+
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
         self.shipments = StoredTable(spark, f"{root}/shipments", schema_of(WAYBILLS, _ORIGIN))
@@ -57,13 +68,25 @@ class BenefitDecisions(StreamJob):
     ``history`` is called for every batch, so a long-running job picks up each day's new limits.
     """
 
+    input_schema = BENEFIT_REQUESTS
+    output_mode = "update"
+
     def __init__(self, spark: SparkSession, root: str, history: Callable[[], DataFrame]) -> None:
         super().__init__(spark, root)
         self._history = history
         self._decisions = StoredTable(spark, f"{root}/decisions", _DECISIONS)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return stream.dropDuplicates(["request_id"])
+        # ``dropDuplicates`` would send all copies of a request to one task, whereas an aggregate
+        # merges them where they are read. In a stream the current time is that of the batch, so a
+        # request is new if all its sightings have the same time.
+        return (
+            stream.withColumn("seen_at", F.current_timestamp())
+            .groupBy(*stream.columns)
+            .agg(F.expr("min(seen_at) = max(seen_at) AS is_new"))
+            .where("is_new")
+            .drop("is_new")
+        )
 
     def store_batch(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as requests:

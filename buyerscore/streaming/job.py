@@ -5,11 +5,13 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from buyerscore.schemas import LONG, conform, schema_of
 from buyerscore.sources.files import Folder
 
 
@@ -28,20 +30,6 @@ def cached(batch: DataFrame) -> Iterator[DataFrame]:
         batch.unpersist()
 
 
-def read_landing(
-    spark: SparkSession, path: str, schema: StructType, max_batch_bytes: int = 32 * 2**30
-) -> DataFrame:
-    """The Parquet files that land under ``path``, as a stream with batches of bounded size."""
-    return (
-        spark.readStream.schema(schema)
-        .option("recursiveFileLookup", True)
-        .option("maxBytesPerTrigger", max_batch_bytes)
-        # By default a file is skipped if it was written a week before the newest one.
-        .option("maxFileAge", "3650d")
-        .parquet(path)
-    )
-
-
 class StreamJob(ABC):
     """A stream with its checkpoint and output tables under ``root``.
 
@@ -50,6 +38,7 @@ class StreamJob(ABC):
     shipments arrive months late and still count.
     """
 
+    input_schema: ClassVar[StructType]
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, root: str) -> None:
@@ -68,8 +57,21 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the stored tables say after the batches so far."""
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start or resume. Without an interval such as ``"5 minutes"``, catch up and stop."""
+    def start(
+        self, landing: str, every: str | None = None, max_batch_bytes: int = 8 * 2**30
+    ) -> StreamingQuery:
+        """Start or resume on the Parquet files that land under a folder.
+
+        Without an interval such as ``"5 minutes"``, the job catches up and stops.
+        """
+        stream = (
+            self.spark.readStream.schema(self.input_schema)
+            .option("recursiveFileLookup", True)
+            .option("maxBytesPerTrigger", max_batch_bytes)
+            # By default a file is skipped if it was written a week before the newest one.
+            .option("maxFileAge", "3650d")
+            .parquet(landing)
+        )
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.transform(stream)
@@ -81,15 +83,17 @@ class StreamJob(ABC):
         )
 
     def replay(self, rows: DataFrame, delivery: Column) -> DataFrame:
-        """Feed a stored table through a new job and return the result.
+        """Catch a new job up on a stored table and return the result.
 
-        Rows land unchanged, one value of ``delivery`` after the other in ascending order. The job
-        stops after each and resumes from its checkpoint for the next.
+        Rows land unchanged in ``<root>/landing``, one value of ``delivery`` after the other in
+        ascending order. The job stops after each and resumes from its checkpoint for the next.
         """
         folder = Folder(self.spark, self.root)
-        rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(folder / "queue")
+        schema = schema_of(self.input_schema, delivery=LONG)
+        queued = conform(rows.withColumn("delivery", delivery), schema)
+        queued.write.partitionBy("delivery").parquet(folder / "queue")
         numbers = [int(name.partition("=")[2]) for name in folder.names("queue/delivery=*")]
         for number in sorted(numbers):
             folder.move(f"queue/delivery={number}", f"landing/{number}")
-            self.start(read_landing(self.spark, folder / "landing", rows.schema)).awaitTermination()
+            self.start(folder / "landing").awaitTermination()
         return self.result()

@@ -15,7 +15,7 @@ from buyerscore.sources.stored_table import StoredTable
 from buyerscore.streaming.job import StreamJob, batch_name
 from buyerscore.streaming.keyed_table import KeyedTable
 
-RANKED_RATINGS = schema_of(HISTORY, source_rank=INT)
+_PRECEDENCE = ("updated_at", "source_rank")
 
 _LAST_RATINGS = schema_of(customer_phone=STRING, updated_at=TIMESTAMP, current_rating=DOUBLE)
 _ALERTS = schema_of(
@@ -36,17 +36,17 @@ def rank_source(ratings: DataFrame, rank: int) -> DataFrame:
 class LiveHistory(StreamJob):
     """The latest-rating history, from ranked ratings that may repeat or come out of order."""
 
-    _PRECEDENCE = ("updated_at", "source_rank")
+    input_schema = schema_of(HISTORY, source_rank=INT)
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
-        self._history = KeyedTable(spark, f"{root}/history", RANKED_RATINGS, [KEY], self._PRECEDENCE)
+        self._history = KeyedTable(spark, f"{root}/history", self.input_schema, [KEY], _PRECEDENCE)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.where("updated_at IS NOT NULL")
 
     def store_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self._history.upsert(latest_per_key(batch, [KEY], self._PRECEDENCE), batch_id)
+        self._history.upsert(latest_per_key(batch, [KEY], _PRECEDENCE), batch_id)
 
     def result(self) -> DataFrame:
         return self._history.read().drop("source_rank")
@@ -59,6 +59,8 @@ class LargeMoveAlerts(StreamJob):
     next batch to compare with.
     """
 
+    input_schema = schema_of(customer_phone=STRING, updated_at=TIMESTAMP, customer_rating=DOUBLE)
+
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
         self._last = KeyedTable(spark, f"{root}/last_ratings", _LAST_RATINGS, [KEY], ["updated_at"])

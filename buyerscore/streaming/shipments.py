@@ -16,7 +16,18 @@ from buyerscore.operators.shipments import (
 )
 from buyerscore.operators.spells import activity_blocks, spells_from_blocks
 from buyerscore.run import Run
-from buyerscore.schemas import DATE, DOUBLE, KEY, LONG, RATINGS, STRING, TIMESTAMP, schema_of
+from buyerscore.schemas import (
+    DATE,
+    DOUBLE,
+    KEY,
+    LOADED_WAYBILLS,
+    LONG,
+    RATINGS,
+    SHIPMENTS,
+    STRING,
+    TIMESTAMP,
+    schema_of,
+)
 from buyerscore.scorecard import STANDARD, Scorecard
 from buyerscore.sources.stored_table import StoredTable
 from buyerscore.streaming.job import StreamJob, batch_name
@@ -41,6 +52,7 @@ class LiveRatings(StreamJob):
     the customers in it.
     """
 
+    input_schema = SHIPMENTS
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, root: str, run: Run, card: Scorecard = STANDARD) -> None:
@@ -86,6 +98,7 @@ class ActivitySpells(StreamJob):
     bridges two spells joins them without any stored row having to be taken back.
     """
 
+    input_schema = SHIPMENTS
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, root: str) -> None:
@@ -109,6 +122,8 @@ class DailyActivity(StreamJob):
     reversals of those they supersede, in a ledger, and totals again the days that they touch.
     """
 
+    input_schema = LOADED_WAYBILLS
+
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
         self._ledger = StoredTable(spark, f"{root}/ledger", _LEDGER)

@@ -5,6 +5,7 @@ import pytest
 from buyerscore import RatingStore
 from buyerscore.cli import main
 from buyerscore.queries import catalog
+from tests.builders import lines
 
 
 def test_backfill_daily_run_export_and_housekeeping(spark, data_root, tmp_path, capsys):
@@ -38,3 +39,12 @@ def test_a_query_takes_its_run_date(spark, data_root, tmp_path):
 def test_every_query_is_listed_with_its_purpose(capsys):
     main(["queries"])
     assert [line.split(": ")[0] for line in capsys.readouterr().out.splitlines()] == list(catalog())
+
+
+def test_a_stream_catches_up_on_its_landing_folder(spark, tmp_path, capsys):
+    folders = ["--root", str(tmp_path / "job"), "--landing", str(tmp_path / "landing")]
+    lines(spark, ["1|||||||"], "monday").write.parquet(folders[-1])
+    main(["stream", "feed", *folders])
+    assert "monday" in capsys.readouterr().out
+    with pytest.raises(SystemExit, match="--history"):
+        main(["stream", "decisions", *folders, "--history", str(tmp_path / "nowhere")])

@@ -124,7 +124,7 @@ def test_the_incremental_state_follows_a_moving_run_date_through_compactions(spa
         assert state.take_in(str(number), delivery, RUN.days_earlier(days_back))
     assert len(state.table.latest().parts) == 2
     assert not state.take_in("0", shipments(spark, rows[0::4]), RUN)
-    for run in (RUN, RUN.days_earlier(-20)):
+    for run in (RUN, RUN.days_later(20)):
         assert_same_rows(state.features(run), build_features(shipments(spark, rows), run))
     with pytest.raises(ValueError, match="folded"):
         state.features(RUN.days_earlier(10))

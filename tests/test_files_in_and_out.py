@@ -10,6 +10,7 @@ from buyerscore import build_features, rate_customers, schemas
 from buyerscore.plans.loading import load_lines, merge_feed, screen_features
 from buyerscore.sources.export import export_delimited
 from buyerscore.sources.lines import RATING_LINES, SHIPMENT_LINES, check_lines, read_shipment_dates
+from buyerscore.sources.shipment_store import ShipmentStore
 from buyerscore.sources.stored_table import StoredTable
 from buyerscore.sources.tables import read_shipments, small_table
 from tests.builders import RUN, days_ago, lines, shipment, shipments
@@ -83,14 +84,19 @@ def test_a_load_stores_rows_and_quarantines_lines(spark, tables):
     assert tables[1].read().collect() == [(1, "monday", "junk", "field_count")]
 
 
-def test_the_last_line_of_a_waybill_replaces_all_its_rows_once(spark, tables):
-    stored = [shipment("old", 1, awb_id=7)] * 2 + [shipment("other", 1, awb_id=8)] * 2
-    tables[0].replace(shipments(spark, stored))
+def test_a_feed_replaces_all_rows_of_a_waybill_and_rewrites_only_their_months(spark, tables):
+    loads = [shipment("old", days, awb_id=7) for days in (40, 40, 100)]
+    store = ShipmentStore(spark, tables[0].folder.path)
+    store.adopt(shipments(spark, loads + [shipment("other", 400, awb_id=8)] * 2))
+    before = store.table.latest().parts
     feed = lines(spark, [GOOD_LINE, with_field(1, "new"), with_field(3, "junk")])
     for _ in range(2):
-        merged = merge_feed(feed, *tables, loaded_at=days_ago(0))
+        merged = merge_feed(feed, store, tables[1], loaded_at=days_ago(0))
     assert_same_rows(merged.select("awb_id", "customer_phone"), [(7, "new"), *[(8, "other")] * 2])
     assert tables[1].read().count() == 1
+    after = store.table.latest().parts
+    assert after.keys() == {"2023-07-01", "2024-08-01"}
+    assert after["2023-07-01"] == before["2023-07-01"]
 
 
 def test_screening_splits_a_feature_table_and_insists_on_its_types(spark, tables):

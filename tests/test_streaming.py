@@ -7,7 +7,6 @@ from buyerscore import build_features, rate_customers
 from buyerscore.schemas import LONG, schema_of
 from buyerscore.sources.tables import small_table
 from buyerscore.streaming.intake import BenefitDecisions, FeedIntake
-from buyerscore.streaming.job import read_landing
 from buyerscore.streaming.keyed_table import KeyedTable
 from buyerscore.streaming.ratings import LargeMoveAlerts, LiveHistory, rank_source
 from buyerscore.streaming.shipments import ActivitySpells, DailyActivity, LiveRatings
@@ -28,11 +27,10 @@ def deliver(spark, tmp_path):
                 super().store_batch(batch, batch_id)
                 raise OSError("stopped before the checkpoint")
 
-        stream = read_landing(spark, landing, rows.schema)
         with pytest.raises(StreamingQueryException, match="stopped before the checkpoint"):
-            Crashing(spark, root, *arguments).start(stream).awaitTermination()
+            Crashing(spark, root, *arguments).start(landing).awaitTermination()
         job = job_type(spark, root, *arguments)
-        job.start(stream).awaitTermination()
+        job.start(landing).awaitTermination()
         return job.result()
 
     return deliver
