@@ -98,7 +98,7 @@ def feature_quantiles(
 
 
 def heavy_phones(shipments: DataFrame, share: float = 0.002) -> DataFrame:
-    """Every phone with at least ``share`` of the valid shipments, and none with under half of it."""
+    """Every phone with at least ``share`` of the valid shipments, and none below half that."""
     return frequent_values(valid_shipments(shipments), KEY, 0.75 * share).selectExpr(
         KEY, "estimate AS estimated_shipments", "total AS total_shipments"
     )

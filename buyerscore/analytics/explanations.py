@@ -33,6 +33,7 @@ _BEHAVIOURS = {
     "tenure": [name for w in WINDOWS for name in (w.loyalty, w.age, w.lifetime_shipments)],
     "returns": [window.return_rate for window in WINDOWS],
 }
+_ALL_NEW = 2 ** len(_BEHAVIOURS) - 1
 
 
 def reason_codes(inputs: DataFrame, card: Scorecard = STANDARD, count: int = 2) -> DataFrame:
@@ -111,13 +112,40 @@ def compare_weights(
     )
 
 
-def _shapley_share_sql(position: int, players: int) -> str:
-    """The weight of a coalition's rating in the Shapley value of the player at ``position``."""
+def _shapley_share_sql(position: int) -> str:
+    """The weight of a coalition's rating in the Shapley value of the behaviour at ``position``."""
+    players = len(_BEHAVIOURS)
     shares = ", ".join(double_sql(1 / (players * comb(players - 1, n))) for n in range(players))
     is_member = f"getbit(coalition, {position})"
     return f"array({shares})[bit_count(coalition) - {is_member}] * (2 * {is_member} - 1)"
 
 
+def _old_and_new_inputs(activity: DataFrame, earlier: Run, later: Run) -> DataFrame:
+    """The inputs of both dates side by side, for the customers who are active on both."""
+    sides = [
+        F.expr(f"max(IF(as_of = DATE '{run.as_of}', {name}, NULL)) AS {side}_{name}")
+        for side, run in (("old", earlier), ("new", later))
+        for names in _BEHAVIOURS.values()
+        for name in names
+    ]
+    paired = past_inputs(activity, [earlier, later]).groupBy(KEY).agg(*sides)
+    return paired.dropna(subset=[f"old_{RECENT.shipments}", f"new_{RECENT.shipments}"])
+
+
+def _mixtures(paired: DataFrame) -> DataFrame:
+    """A customer's inputs for every ``coalition``, whose bits say which behaviours are new."""
+    inputs = ["DOUBLE(NULL) AS last_30_days_value", "DOUBLE(NULL) AS rps"]
+    for position, names in enumerate(_BEHAVIOURS.values()):
+        for name in names:
+            chosen = f"IF(getbit(coalition, {position}) = 1, new_{name}, old_{name})"
+            # A window that is empty on one date borrows all inputs but its count from the other.
+            if name != PRIOR.shipments:
+                chosen = f"coalesce({chosen}, old_{name}, new_{name})"
+            inputs.append(f"{chosen} AS {name}")
+    coalitions = paired.selectExpr("*", f"explode(sequence(0, {_ALL_NEW})) AS coalition")
+    return coalitions.selectExpr(KEY, "coalition", *inputs)
+
+
 def explain_changes(
     activity: DataFrame, earlier: Run, later: Run, card: Scorecard = STANDARD
 ) -> DataFrame:
@@ -130,44 +158,13 @@ def explain_changes(
     """
     if earlier.as_of >= later.as_of:
         raise ValueError("the earlier run must be of an earlier date")
-    inputs = [name for names in _BEHAVIOURS.values() for name in names]
-    both_dates = (
-        past_inputs(activity, [earlier, later])
-        .groupBy(KEY)
-        .agg(
-            *(
-                F.expr(f"max(IF(as_of = DATE '{run.as_of}', {name}, NULL)) AS {side}_{name}")
-                for side, run in (("old", earlier), ("new", later))
-                for name in inputs
-            )
-        )
-        .dropna(subset=[f"old_{RECENT.shipments}", f"new_{RECENT.shipments}"])
-    )
-
-    def mixed(position: int, name: str) -> str:
-        chosen = f"IF(getbit(coalition, {position}) = 1, new_{name}, old_{name})"
-        # A window that is empty on one date borrows all inputs but its count from the other.
-        borrowed = chosen if name == PRIOR.shipments else f"coalesce({chosen}, old_{name}, new_{name})"
-        return f"{borrowed} AS {name}"
-
-    everyone = 2 ** len(_BEHAVIOURS) - 1
-    mixtures = both_dates.selectExpr("*", f"explode(sequence(0, {everyone})) AS coalition").selectExpr(
-        KEY,
-        "coalition",
-        "DOUBLE(NULL) AS last_30_days_value",
-        "DOUBLE(NULL) AS rps",
-        *(mixed(n, name) for n, names in enumerate(_BEHAVIOURS.values()) for name in names),
-    )
-    before, after = (f"max(IF(coalition = {c}, customer_rating, NULL))" for c in (0, everyone))
+    before, after = (f"max(IF(coalition = {c}, customer_rating, NULL))" for c in (0, _ALL_NEW))
     contributions = [
-        F.expr(
-            f"round(sum(customer_rating * {_shapley_share_sql(position, len(_BEHAVIOURS))}), 10)"
-            f" AS {name}_contribution"
-        )
-        for position, name in enumerate(_BEHAVIOURS)
+        F.expr(f"round(sum(customer_rating * {_shapley_share_sql(n)}), 10) AS {name}_contribution")
+        for n, name in enumerate(_BEHAVIOURS)
     ]
     return (
-        apply_scorecard(mixtures, card)
+        apply_scorecard(_mixtures(_old_and_new_inputs(activity, earlier, later)), card)
         .groupBy(KEY)
         .agg(
             F.lit(earlier.as_of).alias("earlier_date"),

@@ -21,6 +21,8 @@ from buyerscore.run import Run
 from buyerscore.schemas import KEY
 from buyerscore.scorecard import STANDARD, Scorecard
 
+_RATING_AND_LIMIT = {"rating": "customer_rating", "limit": "benefit_limit"}
+
 
 def _per_view(views: tuple[str, str], columns: Mapping[str, str]) -> list[Column]:
     """Aggregates that put a customer's ratings under two views of the data side by side."""
@@ -74,11 +76,10 @@ def correction_impact(
     activity = customer_activity(stored, views).union(
         customer_activity(corrections, "'after' AS view")
     )
-    results = {"rating": "customer_rating", "limit": "benefit_limit"}
     compared = (
         rate_activity(activity, run, card, ["view"])
         .groupBy(KEY)
-        .agg(*_per_view(("before", "after"), results))
+        .agg(*_per_view(("before", "after"), _RATING_AND_LIMIT))
     )
     return touched.join(compared, KEY, "left").select(
         KEY, "rating_before", "rating_after", "limit_before", "limit_after"
@@ -104,7 +105,7 @@ def spelling_impact(shipments: DataFrame, run: Run, card: Scorecard = STANDARD)
     rated = materialize(
         rate_activity(rekeyed, run, card, ["view"])
         .groupBy(KEY)
-        .agg(*_per_view(("alone", "merged"), {"rating": "customer_rating", "limit": "benefit_limit"}))
+        .agg(*_per_view(("alone", "merged"), _RATING_AND_LIMIT))
     )
     alone = rated.select(KEY, "rating_alone", "limit_alone")
     merged = rated.selectExpr(f"{KEY} AS main_phone", "rating_merged", "limit_merged")

@@ -28,7 +28,8 @@ def smallest_gaps_sql(masks: Sequence[str], count: int) -> str:
     for position, mask in enumerate(masks):
         rest = mask
         for _ in range(count):
-            gaps.append(f"IF({rest} > 0, {position * _BITS} + bit_count(~{rest} & ({rest} - 1)), -1)")
+            lowest_bit = f"bit_count(~{rest} & ({rest} - 1))"
+            gaps.append(f"IF({rest} > 0, {position * _BITS} + {lowest_bit}, -1)")
             rest = f"({rest} & ({rest} - 1))"
     return f"slice(array_remove(array({', '.join(gaps)}), -1), 1, {count})"
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 
 def double_sql(value: float | None) -> str:
-    """A double literal. Spark reads a plain ``0.1`` as a decimal, which rounds differently."""
+    """A double literal. Spark reads a plain ``0.1`` as a decimal, whose arithmetic differs."""
     return "CAST(NULL AS DOUBLE)" if value is None else f"{float(value)!r}D"
 
 

@@ -41,7 +41,9 @@ def _points(features: DataFrame) -> DataFrame:
     )
 
 
-def _standardize(points: DataFrame, means: Sequence[float], deviations: Sequence[float]) -> DataFrame:
+def _standardize(
+    points: DataFrame, means: Sequence[float], deviations: Sequence[float]
+) -> DataFrame:
     return points.withColumns(
         {
             axis: (F.col(axis) - mean) / deviation if deviation else F.lit(0.0)
@@ -92,7 +94,7 @@ class SegmentModel:
         placed = (
             _standardize(_points(features), centres[0].means, centres[0].deviations)
             .withColumn("distances", F.expr(f"array({distances})"))
-            .withColumn("segment", F.expr("INT(array_position(distances, array_min(distances))) - 1"))
+            .selectExpr("*", "INT(array_position(distances, array_min(distances))) - 1 AS segment")
         )
         members = placed.groupBy("segment").agg(
             F.count("*").alias("segment_size"), *(F.avg(a).alias(f"mean_{a}") for a in _AXES)

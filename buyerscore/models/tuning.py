@@ -169,7 +169,7 @@ def _cut_into_bands(histogram: np.ndarray, more_is_better: bool) -> tuple[np.nda
 
 
 def _keep_category_sizes(rated: DataFrame, card: Scorecard) -> Scorecard:
-    """``card`` with the thresholds under which its categories are nearest in size to ``rated``'s."""
+    """``card`` with the thresholds that make its categories about as large as in ``rated``."""
     cells = (
         apply_scorecard(rated.withColumnRenamed("rating_category", "was"), card)
         .groupBy(F.expr("floor(customer_rating * 100)"))

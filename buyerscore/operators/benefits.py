@@ -129,7 +129,8 @@ def _find_grants(valid: DataFrame, hot: HotKeys, queue_length: int) -> DataFrame
         )
         pending = materialize(
             lookup_join(pending.drop("used"), progress, KEY, "inner", hot)
-            .where("(requested_at, request_id, amount) > last_served AND used + amount <= allowance")
+            .where("(requested_at, request_id, amount) > last_served")
+            .where("used + amount <= allowance")
             .drop("last_served")
         )
 

@@ -135,7 +135,9 @@ def transition_percent(tally: DataFrame) -> DataFrame:
     )
 
 
-def rating_report(features: DataFrame, history: DataFrame, tally: DataFrame, run: Run) -> RatingReport:
+def rating_report(
+    features: DataFrame, history: DataFrame, tally: DataFrame, run: Run
+) -> RatingReport:
     """The report on a run's features, the history after it and the tally of its changes.
 
     Three of the tables read ``tally``, so pass a stored one to join the histories only once.

@@ -86,7 +86,9 @@ def feature_defects(features: DataFrame, run: Run) -> DataFrame:
     return features.withColumn("defects", _defects(tests))
 
 
-def audit_history(history: DataFrame, snapshots: DataFrame, card: Scorecard = STANDARD) -> DataFrame:
+def audit_history(
+    history: DataFrame, snapshots: DataFrame, card: Scorecard = STANDARD
+) -> DataFrame:
     """One row per phone and way in which its stored rating is missing, inconsistent or stale."""
     contradictions = {
         "no_rating": "customer_rating IS NULL",

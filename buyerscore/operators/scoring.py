@@ -189,11 +189,12 @@ def settle_ratings(scored: DataFrame, card: Scorecard = STANDARD) -> DataFrame:
     """
     scores = (RECENT.score, PRIOR.score)
     counts = (RECENT.shipments, PRIOR.shipments)
+    combined = rules.sparse_history_rating("blended_score", *scores, *counts)
     demoted = rules.demote_high_returns("combined_score", RECENT.return_rate, card)
     limit = rules.benefit_limit("customer_rating", "last_30_days_value", "rps", card)
     return (
         scored.withColumn("blended_score", rules.blend_ratings(*scores, RECENT.shipments, card))
-        .withColumn("combined_score", rules.sparse_history_rating("blended_score", *scores, *counts))
+        .withColumn("combined_score", combined)
         .withColumn("demoted_score", demoted)
         .withColumn("customer_rating", rules.floor_rating("demoted_score"))
         .withColumns(

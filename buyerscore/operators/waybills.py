@@ -33,7 +33,9 @@ def winning_corrections(accepted_lines: DataFrame) -> DataFrame:
     return latest_per_key(lines, ["awb_id"], ["line_id"]).drop("line_id")
 
 
-def apply_corrections(shipments: DataFrame, corrections: DataFrame, loaded_at: datetime) -> DataFrame:
+def apply_corrections(
+    shipments: DataFrame, corrections: DataFrame, loaded_at: datetime
+) -> DataFrame:
     """The shipments with all rows of each corrected waybill replaced by its correction."""
     untouched = lookup_join(shipments, corrections.select("awb_id"), "awb_id", "left_anti")
     loaded = corrections.withColumn("loaded_at", F.expr(f"TIMESTAMP_NTZ '{loaded_at}'"))

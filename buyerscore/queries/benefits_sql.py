@@ -35,11 +35,14 @@ BENEFIT_LIMIT_DRAWDOWN = f"""
     WITH RECURSIVE queue AS MATERIALIZED (
         SELECT request_id, customer_phone, amount,
                coalesce({number("benefit_limit")}, 0) AS allowance,
-               row_number() OVER (PARTITION BY customer_phone ORDER BY requested_at, request_id) AS turn
-        FROM (SELECT DISTINCT * FROM benefit_requests) LEFT JOIN rating_history USING (customer_phone)
+               row_number() OVER (PARTITION BY customer_phone ORDER BY requested_at, request_id)
+                   AS turn
+        FROM (SELECT DISTINCT * FROM benefit_requests)
+        LEFT JOIN rating_history USING (customer_phone)
         WHERE customer_phone IS NOT NULL AND requested_at IS NOT NULL AND {number("amount")} > 0),
     served AS (
-        SELECT DISTINCT customer_phone, 0::BIGINT AS turn, false AS is_granted, 0e0 AS granted_so_far
+        SELECT DISTINCT customer_phone, 0::BIGINT AS turn, false AS is_granted,
+               0e0 AS granted_so_far
         FROM queue
         UNION ALL
         SELECT q.customer_phone, q.turn, granted_so_far + amount <= allowance,

@@ -10,7 +10,9 @@ from buyerscore.run import Run
 from buyerscore.sources.tables import read_input
 
 
-def customer_lifetime_value(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
+def customer_lifetime_value(
+    spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN
+) -> DataFrame:
     """Lifetime shipments, value and sellers of every customer, also those too idle to be rated."""
     return customers.lifetime_summary(read_activity(spark, data_dir), run)
 

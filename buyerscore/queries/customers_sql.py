@@ -6,17 +6,20 @@ CUSTOMER_LIFETIME_VALUE = f"""
     SELECT customer_phone, count(*) AS shipments_ltv, sum(value) AS revenue_ltv,
            count(DISTINCT company_id) AS sellers, min(assigned_date) AS first_shipment_date,
            max(assigned_date) AS last_shipment_date,
-           nullif(count(*) FILTER (assigned_date <= {RECENT_START}), 0) AS last_5months_shipments_ltv,
+           nullif(count(*) FILTER (assigned_date <= {RECENT_START}), 0)
+               AS last_5months_shipments_ltv,
            sum(value) FILTER (assigned_date <= {RECENT_START}) AS last_5months_revenue_ltv
     FROM {ACTIVITY} WHERE customer_phone IS NOT NULL AND assigned_date <= {TODAY}
     GROUP BY customer_phone"""
 
 ROLLING_ACTIVE_CUSTOMERS = f"""
     WITH active AS (
-        SELECT DISTINCT [customer_phone] AS customer, assigned_date + unnest(range(31))::INT AS as_of
+        SELECT DISTINCT [customer_phone] AS customer,
+               assigned_date + unnest(range(31))::INT AS as_of
         FROM {ACTIVITY} WHERE assigned_date <= {TODAY}),
     calendar AS (
-        SELECT unnest(generate_series(min(as_of), {TODAY}, INTERVAL 1 DAY))::DATE AS as_of FROM active),
+        SELECT unnest(generate_series(min(as_of), {TODAY}, INTERVAL 1 DAY))::DATE AS as_of
+        FROM active),
     compared AS (
         SELECT as_of, today, yesterday FROM (SELECT *, true AS today FROM active)
         FULL JOIN (SELECT customer, as_of + 1 AS as_of, true AS yesterday FROM active)
@@ -69,10 +72,12 @@ RETURN_RINGS = """
         SELECT company_id, company_id AS reached FROM links
         UNION
         SELECT reach.company_id, b.company_id
-        FROM reach JOIN links AS a ON a.company_id = reached JOIN links AS b USING (customer_phone)),
+        FROM reach JOIN links AS a ON a.company_id = reached
+        JOIN links AS b USING (customer_phone)),
     placed AS (
         SELECT * FROM links
-        JOIN (SELECT company_id, min(reached) AS ring_id FROM reach GROUP BY ALL) USING (company_id))
+        JOIN (SELECT company_id, min(reached) AS ring_id FROM reach GROUP BY ALL)
+            USING (company_id))
     SELECT DISTINCT customer_phone, ring_id,
            count(DISTINCT customer_phone) OVER ring AS ring_customers,
            count(DISTINCT company_id) OVER ring AS ring_sellers,

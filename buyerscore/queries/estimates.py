@@ -18,7 +18,7 @@ def approx_seller_counts(spark: SparkSession, data_dir: str, run: Run = DEFAULT_
 def approx_customer_reach(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Store a sketch per day, and estimate active and all-time customers from the sketches alone."""
+    """Store a sketch per day, and estimate active and all-time customers from those alone."""
     summaries = estimates.daily_summaries(read_activity(spark, data_dir))
     return estimates.customer_reach(store_as("daily_summaries", summaries, output))
 

@@ -48,7 +48,7 @@ def rating_outlook(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -
 
 
 def explain_rating_changes(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
-    """Each rating's change over the month, split into volume, recency, prepayment, tenure, returns."""
+    """The month's rating changes split into volume, recency, prepayment, tenure and returns."""
     activity = read_activity(spark, data_dir)
     return explanations.explain_changes(activity, run.previous_month_end(), run)
 

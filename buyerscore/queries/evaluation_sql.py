@@ -27,9 +27,11 @@ LATE_SHIPMENT_IMPACT = f"""
            earlier.customer_rating AS rating_then, earlier.rating_category AS category_then,
            later.customer_rating AS rating_now, later.rating_category AS category_now
     FROM (SELECT customer_phone, count(*) AS late_shipments FROM {ACTIVITY}
-          WHERE assigned_date <= {LAST_MONTH_END} AND loaded_at >= {LAST_MONTH_END} + 1 GROUP BY ALL)
+          WHERE assigned_date <= {LAST_MONTH_END} AND loaded_at >= {LAST_MONTH_END} + 1
+          GROUP BY ALL)
     JOIN {rated_on(f"[{LAST_MONTH_END}]")} AS later USING (customer_phone)
-    LEFT JOIN {rated_on(f"[{LAST_MONTH_END}]", _LOADED_IN_TIME)} AS earlier USING (customer_phone)"""
+    LEFT JOIN {rated_on(f"[{LAST_MONTH_END}]", _LOADED_IN_TIME)} AS earlier
+        USING (customer_phone)"""
 
 
 def _before_and_after(touched: str, corrected: str) -> str:
@@ -80,7 +82,8 @@ RATING_OUTLOOK = f"""
     FROM {rated_on(_COMING_WEEKS, _DATED_SO_FAR)}"""
 
 VOLUME_SEGMENT_SUMMARY = f"""
-    SELECT coalesce(['low', 'high'][1 + (last_30_days_shipment > 5)::INT], 'none') AS recent_segment,
+    SELECT coalesce(['low', 'high'][1 + (last_30_days_shipment > 5)::INT], 'none')
+               AS recent_segment,
            coalesce(['low', 'high'][1 + (last_5months_shipment > 5)::INT], 'none') AS prior_segment,
            count(*) AS customers, count(*) FILTER (rating >= 4) AS good_customers,
            count(*) FILTER (rating < 3) AS bad_customers, avg(rating) AS mean_rating
@@ -91,5 +94,6 @@ SAMPLE_RATINGS_FOR_REVIEW = """
         SELECT customer_phone, bins_rating, customer_rating,
                sha256('2024-08-31|' || customer_phone) AS sample_key,
                count(*) OVER (PARTITION BY bins_rating) AS stratum_size
-        FROM staged_ratings QUALIFY rank() OVER (PARTITION BY bins_rating ORDER BY sample_key) <= 50)
+        FROM staged_ratings
+        QUALIFY rank() OVER (PARTITION BY bins_rating ORDER BY sample_key) <= 50)
     SELECT *, stratum_size / count(*) OVER (PARTITION BY bins_rating) AS sample_weight FROM drawn"""

@@ -19,14 +19,14 @@ from buyerscore.sources import tables
 def build_customer_features(
     spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN, output: str | None = None
 ) -> DataFrame:
-    """Store the recent, prior and lifetime behaviour of everyone who shipped in the last 30 days."""
+    """Store the recent, prior and lifetime behaviour of all who shipped in the last 30 days."""
     return store_as("features", build_features(read_shipments(spark, data_dir), run), output)
 
 
 def incremental_feature_refresh(
     spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN, output: str | None = None
 ) -> DataFrame:
-    """The feature table from a stored state that takes in the backlog and then three daily loads."""
+    """The feature table from a stored state that takes in the backlog and three daily loads."""
     root = output_root(spark, output)
     shipments = tables.read_input(spark, data_dir, "shipments")
     state = ActivityState(spark, f"{root}/activity")

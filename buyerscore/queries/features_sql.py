@@ -13,7 +13,8 @@ _IS_RECENT = f"assigned_date >= {RECENT_START}"
 _IS_PRIOR = f"assigned_date BETWEEN {PRIOR_START} AND {RECENT_START}"
 _IN_COHORT = f"customer_phone IN (SELECT customer_phone FROM {ACTIVITY} WHERE {_IS_RECENT})"
 _ACTIVITY_ROWS = f"""
-    SELECT customer_phone, assigned_date, company_id, 1::BIGINT AS shipments, value, returned, prepaid
+    SELECT customer_phone, assigned_date, company_id, 1::BIGINT AS shipments,
+           value, returned, prepaid
     FROM {ACTIVITY}"""
 
 
@@ -55,7 +56,8 @@ LATEST_ACTIVE_DAYS = f"""
         SELECT *, 'prior', {RECENT_START} FROM {ACTIVITY} WHERE {_IS_PRIOR})
     SELECT customer_phone, score_window,
            row_number() OVER (
-               PARTITION BY customer_phone, score_window ORDER BY assigned_date DESC)::INT AS day_rank,
+               PARTITION BY customer_phone, score_window ORDER BY assigned_date DESC
+           )::INT AS day_rank,
            assigned_date, window_end - assigned_date AS days_before, count(*) AS shipments
     FROM dated WHERE {_IN_COHORT}
     GROUP BY customer_phone, score_window, assigned_date, window_end

@@ -33,7 +33,7 @@ def _outcomes(spark: SparkSession, data_dir: str, run: Run) -> DataFrame:
 def learn_return_risk(
     spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN, output: str | None = None
 ) -> DataFrame:
-    """Store a model of returns learned before the recent window, and score that window's waybills."""
+    """Store a model of returns, and score the recent waybills, which it has not seen."""
     latest = latest_waybills(read_input(spark, data_dir, "shipments"))
     waybills = materialize(customer_activity(latest, "awb_id").drop("shipments", "value"))
     model = ReturnRiskModel(spark, f"{output_root(spark, output)}/return_risk_model")

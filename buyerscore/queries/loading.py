@@ -17,7 +17,9 @@ from buyerscore.sources.shipment_store import ShipmentStore
 from buyerscore.sources.tables import read_features, read_input, table_path
 
 
-def ingest_shipment_feed(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def ingest_shipment_feed(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Store the feed's good rows, quarantine its bad lines, and return the verdict on each."""
     tables = output_tables(spark, output, "feed_shipments", "feed_quarantine")
     return load_lines(read_input(spark, data_dir, "shipment_feed"), SHIPMENT_LINES, *tables)

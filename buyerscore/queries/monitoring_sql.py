@@ -84,7 +84,8 @@ CUSTOMER_RATING_TREND = f"""
     SELECT customer_phone, len(ratings) AS days_rated, ratings[1] AS first_rating,
            ratings[-1] AS last_rating, list_min(ratings) AS min_rating,
            list_max(ratings) AS max_rating, list_avg(ratings) AS mean_rating,
-           list_max([abs(ratings[i + 1] - ratings[i]) FOR i IN range(1, len(ratings))]) AS largest_step
+           list_max([abs(ratings[i + 1] - ratings[i]) FOR i IN range(1, len(ratings))])
+               AS largest_step
     FROM (SELECT customer_phone, list(customer_rating ORDER BY snapshot_date) AS ratings
           FROM {LAST_SNAPSHOT_PER_DATE} WHERE NOT isnan(customer_rating) GROUP BY customer_phone)"""
 
@@ -96,7 +97,8 @@ PROJECT_RATING_DISTRIBUTION = f"""
     moves AS (
         SELECT a.bin, b.bin AS target, count(*) / sum(count(*)) OVER (PARTITION BY a.bin) AS chance
         FROM kept AS a
-        JOIN kept AS b ON a.customer_phone = b.customer_phone AND a.snapshot_date + 1 = b.snapshot_date
+        JOIN kept AS b
+            ON a.customer_phone = b.customer_phone AND a.snapshot_date + 1 = b.snapshot_date
         GROUP BY a.bin, b.bin),
     chances AS MATERIALIZED (
         SELECT * FROM moves UNION ALL SELECT bin, bin, 1 FROM bins ANTI JOIN moves USING (bin)),

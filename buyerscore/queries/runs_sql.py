@@ -33,7 +33,8 @@ RESTART_RATING_RUN = f"""
            new.updated_at, coalesce(n, 0) AS snapshot_rows
     FROM {upserted("daily")} AS new
     LEFT JOIN rating_history AS old USING (customer_phone)
-    LEFT JOIN (SELECT customer_phone, count(*) AS n FROM kept GROUP BY ALL) USING (customer_phone)"""
+    LEFT JOIN (SELECT customer_phone, count(*) AS n FROM kept GROUP BY ALL)
+        USING (customer_phone)"""
 
 BACKFILL_RATING_RUNS = f"""
     SELECT {HISTORY_COLUMNS} FROM {rated_on(f"[{TODAY} - back::INT FOR back IN range(16)]")}"""

@@ -65,7 +65,8 @@ def score_factors(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) ->
 def window_scores(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Per customer and window, the four components, the return penalty and the score."""
     scored = scoring.score_windows(scoring.score_components(_inputs(spark, data_dir, run)))
-    return scoring.by_window(scored, ["volume_segment", *COMPONENT_TERMS, "return_penalty", "score"])
+    terms = ["volume_segment", *COMPONENT_TERMS, "return_penalty", "score"]
+    return scoring.by_window(scored, terms)
 
 
 def combine_segments(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:

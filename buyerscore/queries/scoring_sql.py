@@ -73,7 +73,8 @@ RATING_REASON_CODES = f"""
         FROM {_SCORES} WHERE recent_score IS NOT NULL)
     SELECT customer_phone,
            row_number() OVER (
-               PARTITION BY customer_phone ORDER BY points_lost DESC, precedence)::INT AS reason_rank,
+               PARTITION BY customer_phone ORDER BY points_lost DESC, precedence
+           )::INT AS reason_rank,
            cause, points_lost
     FROM losses WHERE points_lost > 0 QUALIFY reason_rank <= 2"""
 

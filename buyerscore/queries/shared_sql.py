@@ -82,7 +82,8 @@ def features_of(shipments: str, run_dates: str, with_future: bool) -> str:
                    count(DISTINCT company_id) AS sellers, sum(value) AS value,
                    sum(returned)::BIGINT AS returned, sum(prepaid)::BIGINT AS prepaid,
                    min(assigned_date) AS earliest,
-                   round(list_avg(list_sort(list(DISTINCT {end} - assigned_date))[1:3]), 2) AS recency
+                   round(list_avg(list_sort(list(DISTINCT {end} - assigned_date))[1:3]), 2)
+                       AS recency
             FROM seen WHERE {test} GROUP BY as_of, customer_phone"""
 
     prior = "assigned_date BETWEEN (as_of - INTERVAL 6 MONTH)::DATE AND as_of - 30"
@@ -158,7 +159,8 @@ def _window_terms(name: str, window: str, tenure: str, weights: str) -> str:
         {name}_loyalty_factor * {name}_recency_factor AS {name}_loyalty_component,
         {name}_lifetime_factor * {name}_age_decay AS {name}_lifetime_component,
         CASE WHEN {n} IS NOT NULL THEN
-            {name}_shipment_component * {weights}[1] * 5 + {name}_prepaid_component * {weights}[2] * 5
+            {name}_shipment_component * {weights}[1] * 5
+            + {name}_prepaid_component * {weights}[2] * 5
             + {name}_loyalty_component * {weights}[3] * 5
             + {name}_lifetime_component * {weights}[4] * 5 - {name}_return_penalty
         END AS {name}_score"""
@@ -182,7 +184,8 @@ def ratings_of(scores: str) -> str:
                     WHEN last_30_days_shipment = 1 THEN prior_score
                     WHEN prior_score IS NULL THEN recent_score
                     ELSE blended_score END AS combined_score,
-               combined_score - if(combined_score >= 4 AND last_30_days_rto_percentage > 0.8e0, 1, 0)
+               combined_score
+                   - if(combined_score >= 4 AND last_30_days_rto_percentage > 0.8e0, 1, 0)
                    AS demoted_score,
                if(demoted_score < 0, 0, demoted_score) AS customer_rating,
                {category_of("customer_rating")} AS rating_category,

@@ -50,7 +50,9 @@ def stream_activity_spells(
     return job.replay(read_input(spark, data_dir, "shipments"), _in_any_order("loaded_at"))
 
 
-def stream_shipment_feed(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_shipment_feed(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Take in feed files as they land, each once, and account for every line."""
     job = FeedIntake(spark, output_root(spark, output))
     return job.replay(read_input(spark, data_dir, "shipment_feed"), _in_any_order("file_name"))

@@ -41,13 +41,15 @@ STREAM_HISTORY_UPSERT = f"""
     FROM (SELECT {HISTORY_COLUMNS}, 1 AS precedence FROM staged_ratings
           UNION ALL SELECT *, 2 FROM rating_snapshots)
     WHERE updated_at IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY customer_phone ORDER BY updated_at DESC, precedence) = 1"""
+    QUALIFY row_number() OVER (
+        PARTITION BY customer_phone ORDER BY updated_at DESC, precedence) = 1"""
 
 STREAM_LARGE_MOVE_ALERTS = f"""
     SELECT customer_phone, updated_at, lag(updated_at) OVER own AS previous_at,
            lag(current_rating) OVER own AS previous_rating, current_rating,
            previous_rating - current_rating AS rating_drop
-    FROM (SELECT DISTINCT customer_phone, updated_at, {as_float("customer_rating")} AS current_rating
+    FROM (SELECT DISTINCT customer_phone, updated_at,
+                 {as_float("customer_rating")} AS current_rating
           FROM rating_snapshots WHERE updated_at IS NOT NULL AND NOT isnan(customer_rating))
     WINDOW own AS (PARTITION BY customer_phone ORDER BY updated_at)
     QUALIFY abs(rating_drop) >= 3"""
@@ -55,4 +57,5 @@ STREAM_LARGE_MOVE_ALERTS = f"""
 STREAM_BENEFIT_DECISIONS = f"""
     SELECT DISTINCT request_id, q.customer_phone, {number("h.benefit_limit")} AS benefit_limit,
            {decision("h")} AS decision
-    FROM benefit_requests AS q LEFT JOIN rating_history AS h ON q.customer_phone = h.customer_phone"""
+    FROM benefit_requests AS q
+    LEFT JOIN rating_history AS h ON q.customer_phone = h.customer_phone"""

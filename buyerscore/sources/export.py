@@ -57,7 +57,7 @@ class DelimitedExport(StoredTable):
 
 
 def export_delimited(rows: DataFrame, target: str, sep: str = "|") -> DelimitedExport:
-    """Replace the export at ``target`` with ``rows``, written in parallel with a header per file."""
+    """Replace the export at ``target`` with ``rows``, in parallel and with a header per file."""
     export = DelimitedExport(rows.sparkSession, target, rows.schema, sep)
     export.replace(rows, "export")
     return export

@@ -119,7 +119,7 @@ def check_lines(lines: DataFrame, line_format: LineFormat) -> DataFrame:
             "IF(reject_reason IS NULL, NULL, raw_line) AS raw_line",
             "reject_reason",
             "IF(reject_reason IS NULL, key_text, NULL) AS key_text",
-            "IF(reject_reason IS NULL, transform(fields, text -> nullif(text, '')), NULL) AS fields",
+            "IF(reject_reason IS NULL, transform(fields, f -> nullif(f, '')), NULL) AS fields",
         )
     )
     texts = ["key_text", *(f"get(fields, {position})" for position in range(1, len(schema)))]

@@ -24,7 +24,9 @@ from buyerscore.sources.stored_table import StoredTable
 from buyerscore.streaming.job import StreamJob, batch_name, cached
 
 _ORIGIN = schema_of(line_id=LONG, file_name=STRING)
-_DECISIONS = schema_of(request_id=LONG, customer_phone=STRING, benefit_limit=DOUBLE, decision=STRING)
+_DECISIONS = schema_of(
+    request_id=LONG, customer_phone=STRING, benefit_limit=DOUBLE, decision=STRING
+)
 _LINE_OUTCOMES = ("header", "accepted", "field_count", "missing_key", "bad_value")
 
 

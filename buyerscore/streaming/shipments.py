@@ -55,7 +55,9 @@ class LiveRatings(StreamJob):
     input_schema = SHIPMENTS
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, root: str, run: Run, card: Scorecard = STANDARD) -> None:
+    def __init__(
+        self, spark: SparkSession, root: str, run: Run, card: Scorecard = STANDARD
+    ) -> None:
         super().__init__(spark, root)
         self._run = run
         self._card = card

@@ -21,14 +21,15 @@ from tests.builders import RUN, days_ago
 NAN = float("nan")
 
 PHONES = [
-    *("", " ", "NA", "null", "a|b", 'say "hi"', "back\\slash", "two\nlines", "é", "é"),
-    *("0000000001", " 0000000001", "+99 00000-00001", "००००००००००", "￿0000000002"),
+    *("", " ", "NA", "null", "a|b", 'say "hi"', "back\\slash", "two\nlines", "é", "e\u0301"),
+    *("0000000001", " 0000000001", "+99 00000-00001", "००००००००००", "\uffff0000000002"),
     "\U0001f4de0000000002",
     *(f"00000001{number:02d}" for number in range(90)),
 ]
 HOT_PHONE = "0000000000"
 
-EDGE_DAYS = [-4000, -70, -2, -1, 0, 1, 29, 30, 31, 61, 62, 92, 93, 155, 156, 183, 184, 185, 213, 214]
+FUTURE_DAYS = [-4000, -70, -2, -1]
+EDGE_DAYS = [*FUTURE_DAYS, 0, 1, 29, 30, 31, 61, 62, 92, 93, 155, 156, 183, 184, 185, 213, 214]
 CLOCKS = [time(0), time(2, 30), time(17, 30), time(23, 59, 59, 999999)]
 COUNTS = [None, -1, 0, 1, 1, 2, 3, 4, 5, 6, 7, 8, 10, 11, 16, 19, 20, 49, 50, 90, 91, 180, 365, 366]
 NUMBERS = [None, NAN, -250.0, 0.0, 0.4, 0.5, 0.55, 0.7, 0.8, 0.81, 10.0, 20.0, 30.0, 30.01, 99999.0]
@@ -74,14 +75,16 @@ class _Maker:
             "updated_at": [None, RUN.stamp, *[self.stamp()] * 8],
         }
         dates = [None, *(self.moment().date() for _ in range(9))]
-        return {f.name: self.pick(by_name.get(f.name, by_type.get(f.dataType, dates))) for f in schema}
+        choices = {f.name: by_name.get(f.name, by_type.get(f.dataType, dates)) for f in schema}
+        return {name: self.pick(values) for name, values in choices.items()}
 
     def stamp(self):
         return days_ago(self.pick([1, 2, 3, 5, 6, 14, 15, 16]), self.pick(CLOCKS))
 
     def with_copies(self, rows, *key):
         distinct = list({tuple(row[name] for name in key): row for row in rows}.values())
-        repeated = distinct + self.random.choices(distinct, k=len(distinct) // 10) + distinct[:1] * 50
+        copies = self.random.choices(distinct, k=len(distinct) // 10) + distinct[:1] * 50
+        repeated = distinct + copies
         return self.random.sample(repeated, len(repeated))
 
     def lines(self, rows):

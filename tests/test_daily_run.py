@@ -62,7 +62,8 @@ def test_a_run_updates_every_table(undisturbed):
     assert by_key(undisturbed.ratings.read()).keys() == {"regular", "returner", "new"}
     today = [(phone, RUN.stamp) for phone in ("regular", "returner", "new")]
     stamps = ("customer_phone", "updated_at")
-    assert_same_rows(undisturbed.history.read().select(*stamps), [*today, ("dormant", days_ago(90))])
+    unchanged = [("dormant", days_ago(90))]
+    assert_same_rows(undisturbed.history.read().select(*stamps), today + unchanged)
     kept = [("dormant", datetime(2024, 8, 16)), ("dormant", None)]
     assert_same_rows(undisturbed.snapshots.read().select(*stamps), today + kept)
     assert undisturbed.read_report().summary.first()[2:] == (4, 4, 0, 1)
@@ -93,7 +94,9 @@ def test_a_failed_step_reaches_the_caller_and_the_run_can_be_finished(
     assert_same_outcome(run_daily(spark, source, str(tmp_path), RUN), undisturbed)
 
 
-def test_a_stopped_run_can_start_afresh_on_corrected_shipments(spark, source, undisturbed, tmp_path):
+def test_a_stopped_run_can_start_afresh_on_corrected_shipments(
+    spark, source, undisturbed, tmp_path
+):
     seeded_store(spark, tmp_path)
     run_daily(spark, source.where("cod = 1"), str(tmp_path), RUN, stop_after="snapshots")
     assert_same_outcome(run_daily(spark, source, str(tmp_path), RUN, resume=False), undisturbed)

@@ -43,9 +43,9 @@ def test_a_salted_join_equals_a_plain_one(facts, lookup, how):
 @pytest.mark.usefixtures("no_broadcasts")
 def test_no_task_gets_most_of_a_hot_key(spark, facts, lookup):
     versions, events = lookup.withColumn("since", F.lit(0)), facts.withColumn("at", F.lit(1))
-    joins = lookup_join(facts, lookup, "key"), as_of_join(events, versions, "key", ["at"], ["since"])
+    as_of = as_of_join(events, versions, "key", ["at"], ["since"])
     with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-        for joined in joins:
+        for joined in (lookup_join(facts, lookup, "key"), as_of):
             tasks = joined.select("key", F.spark_partition_id()).collect()
             assert max(Counter(tasks).values()) <= 10_000 * 0.55
 

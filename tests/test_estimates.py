@@ -67,10 +67,10 @@ def test_repeated_and_reordered_rows_change_no_reach_estimate(spark):
     )
     disturbed = activity.union(activity).repartition(5, F.xxhash64("customer_phone"))
     first, second = (
-        sorted(estimates.customer_reach(estimates.daily_summaries(rows)).drop("shipments").collect())
+        estimates.customer_reach(estimates.daily_summaries(rows)).drop("shipments").collect()
         for rows in (activity, disturbed)
     )
-    assert first == second
+    assert sorted(first) == sorted(second)
 
 
 def test_feature_quantiles(spark, large_dir):
@@ -93,7 +93,8 @@ def test_heavy_phones(spark, large_dir):
     )
     total = sum(truth.values())
     found = by_key(queries.approx_heavy_phones(spark, large_dir))
-    assert found.keys() >= {phone for phone, count in truth.items() if count >= 0.002 * total} != set()
+    heavy = {phone for phone, count in truth.items() if count >= 0.002 * total}
+    assert heavy and heavy <= found.keys()
     for phone, row in found.items():
         assert row.total_shipments == total and truth[phone] >= 0.001 * total
         assert row.estimated_shipments == pytest.approx(truth[phone], abs=0.00035 * total)

@@ -72,7 +72,8 @@ def test_only_a_whole_phone_may_be_quoted(spark):
 
 
 def test_rating_lines_take_counts_with_a_point_and_exponents(spark):
-    (row,) = verdicts(spark, ["a|0001-01-01|999999999999999999.0||1.5e-07" + "|" * 31], RATING_LINES)
+    line = "a|0001-01-01|999999999999999999.0||1.5e-07" + "|" * 31
+    (row,) = verdicts(spark, [line], RATING_LINES)
     found = row.last_assigned_date, row.last_30_days_shipment, row.last_30_days_value
     assert found == (date(1, 1, 1), 999999999999999999, 1.5e-07)
 
@@ -122,7 +123,7 @@ def test_lenient_dates_ignore_the_time_zone(spark):
 
 
 HARD_TEXTS = [None, "", " ", '"', '""', "\\", '\\"', "|", "\n", "\r", "a\r\nb", "\\N", "NA", "null"]
-HARD_TEXTS += ["#x", "﻿x", "\0", "x\0 ", " ", " ", "text", ' "x', 'x" ', "x\r"]
+HARD_TEXTS += ["#x", "\ufeffx", "\0", "x\0 ", "\u00a0", "\u2028", "text", ' "x', 'x" ', "x\r"]
 HARD_NUMBERS = [None, -0.0, 5e-324, 0.1 + 0.2, 1e23, float("inf"), float("-inf"), float("nan")]
 
 

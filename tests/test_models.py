@@ -7,7 +7,6 @@ import pandas as pd
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from buyerscore.analytics.evaluation import ratings_with_outcomes
 from buyerscore.analytics.sellers import return_effects, trading_pairs
@@ -187,7 +186,7 @@ def test_learned_bands_rank_the_returns_of_a_later_month_better(spark, data_root
 def test_return_effects_approach_the_exact_ridge_solution(spark):
     draw = random.Random(7)
     trades = [(draw.randrange(8), draw.randrange(4)) for _ in range(150)]
-    returned = np.array([draw.random() < (buyer + 2 * seller) / 14 for buyer, seller in trades], int)
+    returned = np.array([draw.random() < (b + 2 * s) / 14 for b, s in trades], int)
     rows = [
         shipment(str(buyer), None, company_id=seller, is_return=flag)
         for (buyer, seller), flag in zip(trades, returned.tolist(), strict=True)
@@ -203,11 +202,13 @@ def test_return_effects_converge_on_the_sample_data(spark, data_dir):
     found = customers.seller_adjusted_return_rates(spark, data_dir).toPandas()
     parties = {kind: rows.set_index("party_key") for kind, rows in found.groupby("party_kind")}
     sql = """SELECT customer_phone, company_id::TEXT, (is_return = 1 IS TRUE)::INT FROM shipments
-             WHERE shipment_status_id <> 8 AND customer_phone IS NOT NULL AND company_id IS NOT NULL"""
+             WHERE shipment_status_id <> 8
+                 AND customer_phone IS NOT NULL AND company_id IS NOT NULL"""
     rows = pd.DataFrame(exact(data_dir, sql), columns=["customer", "seller", "returned"])
     for own, other in (("customer", "seller"), ("seller", "customer")):
         left = rows.returned - rows.returned.mean() - rows[other].map(parties[other].effect)
         sums, counts = left.groupby(rows[own]).sum(), rows.groupby(own).size()
         assert parties[own].shipments.to_dict() == counts.to_dict()
         assert (parties[own].effect - sums / (counts + 10)).abs().max() <= 0.001
-        assert (parties[own].raw_return_rate - rows.groupby(own).returned.mean()).abs().max() < 1e-12
+        rates = rows.groupby(own).returned.mean()
+        assert (parties[own].raw_return_rate - rates).abs().max() < 1e-12

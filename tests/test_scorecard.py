@@ -32,7 +32,7 @@ CASES = {
     "no value": (500, (6, 4, 0, 1, 66, 500), STRONG, None, 4.03125, 5, 4.225, 1000),
     "NaN value": (500, (6, 4, 0, 1, 66, 500), STRONG, nan, 4.03125, 5, 4.225, 1000),
     "prior alone, demoted": (500, (1, 1, 1, 5, 61, 495), STRONG, 2000, 1.5, 5, 4, 200),
-    "one per window": (90, (1, 0, 0, 15, 2, 75), (1, 0, 0, 60, 1, 0), 100, 1.25, 1.0625, 1.25, None),
+    "one in each": (90, (1, 0, 0, 15, 2, 75), (1, 0, 0, 60, 1, 0), 100, 1.25, 1.0625, 1.25, None),
     "half returned, few": (20, (4, 4, 2, 10, 4, 15), EMPTY, 400, 3.875, None, 3.875, None),
     "half returned, many": (20, (6, 6, 3, 10, 6, 15), EMPTY, 600, 2.625, None, 2.625, None),
     "floored": (200, (1, 0, 1, 25, 2, 175), EMPTY, 100, -0.1, None, 0, None),
@@ -92,7 +92,11 @@ THRESHOLDS = [
         (),
         {None: [None], 1: [-3, 10], 0.8: [above(10), 20], 0.6: [above(20), 30], 0.5: [above(30)]},
     ),
-    (rules.prepaid_factor, (), {None: [None], 0.5: [0.5], 0.75: [above(0.5), 0.7], 1: [above(0.7)]}),
+    (
+        rules.prepaid_factor,
+        (),
+        {None: [None], 0.5: [0.5], 0.75: [above(0.5), 0.7], 1: [above(0.7)]},
+    ),
     (rules.loyalty_factor, (), {0.5: [None, 90], 0.6: [91, 180], 0.8: [181, 364], 1: [365]}),
     (rules.lifetime_factor, (), {0: [None, 0], 0.6: [1, 9], 0.7: [10, 19], 0.8: [20, 49], 1: [50]}),
     (rules.age_decay, ("49",), {1: [None, 89, 90], 0.8: [91, 180], 0.6: [181, 365], 0.4: [366]}),

@@ -36,7 +36,7 @@ def test_a_table_can_be_replaced_by_rows_derived_from_it(spark, stored):
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, stored):
     stored.replace(spark.range(3))
-    failing = spark.range(100, numPartitions=4).selectExpr("IF(id = 99, raise_error('x'), id) AS id")
+    failing = spark.range(8, numPartitions=4).selectExpr("IF(id = 7, raise_error('x'), id) AS id")
     with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
         stored.replace(failing)
     stored.write(spark.range(50))

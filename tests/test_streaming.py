@@ -10,7 +10,16 @@ from buyerscore.streaming.intake import BenefitDecisions, FeedIntake
 from buyerscore.streaming.keyed_table import KeyedTable
 from buyerscore.streaming.ratings import LargeMoveAlerts, LiveHistory, rank_source
 from buyerscore.streaming.shipments import ActivitySpells, DailyActivity, LiveRatings
-from tests.builders import RUN, days_ago, history, lines, requests, shipment, shipments, stored_rating
+from tests.builders import (
+    RUN,
+    days_ago,
+    history,
+    lines,
+    requests,
+    shipment,
+    shipments,
+    stored_rating,
+)
 from tests.support import assert_same_rows
 
 
@@ -45,7 +54,8 @@ def test_ratings_reflect_all_rows_so_far(spark, deliver):
 
 
 def test_a_late_shipment_joins_two_spells(spark, deliver):
-    assert deliver(ActivitySpells, shipments(spark, [shipment("a", d) for d in (62, 0)])).count() == 2
+    apart = deliver(ActivitySpells, shipments(spark, [shipment("a", 62), shipment("a", 0)]))
+    assert apart.count() == 2
     joined = deliver(ActivitySpells, shipments(spark, [shipment("a", 31)]))
     assert joined.collect() == [("a", days_ago(62).date(), RUN.as_of, days_ago(-30).date(), 3)]
 
@@ -86,10 +96,9 @@ def test_alerts_span_batches_and_gaps_and_are_raised_once(spark, deliver):
     first = [stored_rating("a", r, days_ago(d)) for r, d in ((1.0, 9), (4.0, 8), (None, 7))]
     second = [stored_rating("a", r, days_ago(d)) for r, d in ((0.5, 3), (3.4, 2))]
     deliver(LargeMoveAlerts, history(spark, first * 2))
-    assert_same_rows(
-        deliver(LargeMoveAlerts, history(spark, first + second)),
-        [("a", days_ago(8), days_ago(9), 1.0, 4.0, -3.0), ("a", days_ago(3), days_ago(8), 4.0, 0.5, 3.5)],
-    )
+    rise = ("a", days_ago(8), days_ago(9), 1.0, 4.0, -3.0)
+    fall = ("a", days_ago(3), days_ago(8), 4.0, 0.5, 3.5)
+    assert_same_rows(deliver(LargeMoveAlerts, history(spark, first + second)), [rise, fall])
 
 
 def test_a_request_is_decided_once_by_the_limit_of_its_first_arrival(spark, deliver):
