@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from buyerscore.functions.scoring import volume_segment
-from buyerscore.operators.scoring import PRIOR, RECENT, past_ratings
+from buyerscore.operators.scoring import PRIOR, RECENT, past_ratings, without_nan
 from buyerscore.run import Run
 from buyerscore.schemas import KEY
 from buyerscore.scorecard import STANDARD, Scorecard

@@ -12,8 +12,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from buyerscore.distributed.scratch import materialize_and_measure
+from buyerscore.distributed.skew import prefilter
 from buyerscore.operators.scoring import without_nan
-from buyerscore.operators.shipments import customer_activity, lifetime_window
+from buyerscore.operators.shipments import customer_activity
 from buyerscore.run import RECENT_DAYS, Run
 from buyerscore.schemas import KEY
 from buyerscore.scorecard import STANDARD, Scorecard
@@ -34,6 +36,11 @@ class GamingRules:
     large_request_share: float = 0.5
 
 
+STANDARD_RULES = GamingRules()
+
+_SIGNALS = ("tiny_prepaid_burst", "one_large_order", "sudden_volume", "large_request")
+
+
 def _daily_behaviour(shipments: DataFrame, requests: DataFrame, rules: GamingRules) -> DataFrame:
     """Orders and the largest request per customer and day."""
     asked = requests.selectExpr(
@@ -53,86 +60,90 @@ def _daily_behaviour(shipments: DataFrame, requests: DataFrame, rules: GamingRul
     )
 
 
-def detect_gaming(
-    shipments: DataFrame,
-    history: DataFrame,
-    requests: DataFrame,
-    run: Run,
-    rules: GamingRules = GamingRules(),
-    card: Scorecard = STANDARD,
-) -> DataFrame:
-    """One row per flagged customer, with the evidence and the names of the ``signals``.
+def _evidence(days: DataFrame, well_rated: DataFrame, rules: GamingRules) -> DataFrame:
+    """Per customer, the period's totals and the start of its densest burst and dearest order.
 
-    The period examined starts with the recent window of the stored rating and ends on the run
-    date. ``tiny_prepaid_burst`` or ``one_large_order`` raises the flag. ``sudden_volume`` and a
-    ``large_request`` from the start of the pattern on add to the ``suspicion_score``.
+    Each of the two comes with the largest request from that day on.
     """
-    well_rated = (
-        without_nan(history)
-        .where(F.col("customer_rating") >= card.good_from)
-        .selectExpr(
-            KEY,
-            "customer_rating",
-            "benefit_limit",
-            f"date_sub(least(DATE(updated_at), DATE '{run.as_of}'), {RECENT_DAYS}) AS period_start",
-        )
-    )
     latest_first = Window.partitionBy(KEY).orderBy(F.unix_date("assigned_date").desc())
     coming_days = latest_first.rangeBetween(1 - rules.burst_days, Window.currentRow)
     in_period = "FILTER (WHERE assigned_date >= period_start)"
-    evidence = (
-        lifetime_window(_daily_behaviour(shipments, requests, rules), run.as_of)
-        .join(well_rated, KEY)
+    return (
+        days.join(well_rated, KEY)
         .where(f"assigned_date >= date_sub(period_start, {rules.baseline_days})")
         .withColumn("burst", F.sum("tiny_orders").over(coming_days))
         .withColumn("request", F.max("request").over(latest_first))
+        .withColumn("start", F.struct("assigned_date", "request"))
         .groupBy(*well_rated.columns)
         .agg(
             F.expr(f"sum(orders) {in_period} AS shipments"),
             F.expr(f"sum(tiny_orders) {in_period} AS tiny_prepaid_orders"),
             F.expr(f"sum(value) {in_period} AS value"),
-            F.expr(f"max(struct(burst, assigned_date, request)) {in_period} AS densest"),
-            F.expr(f"max(struct(largest_order, assigned_date, request)) {in_period} AS dearest"),
+            F.expr(f"max(struct(burst, start)) {in_period} AS densest"),
+            F.expr(f"max(struct(largest_order, start)) {in_period} AS dearest"),
             F.expr("sum(IF(assigned_date < period_start, orders, 0)) AS baseline_shipments"),
         )
         .withColumn("largest_order_share", F.try_divide("dearest.largest_order", "value"))
     )
-    period_days = f"(datediff(DATE '{run.as_of}', period_start) + 1)"
-    signals = {
-        "tiny_prepaid_burst": (
-            f"densest.burst >= {rules.min_orders}"
-            f" AND tiny_prepaid_orders / shipments >= {rules.min_tiny_share}D"
-        ),
-        "one_large_order": (
-            f"shipments >= {rules.min_orders} AND largest_order_share >= {rules.min_largest_share}D"
-        ),
-        "sudden_volume": (
-            f"shipments * {rules.baseline_days}"
-            f" >= {rules.surge_ratio} * baseline_shipments * {period_days}"
-        ),
-        "large_request": f"pattern.request >= {rules.large_request_share}D * benefit_limit",
-    }
-    names = ", ".join(f"IF({test}, '{name}', NULL)" for name, test in signals.items())
+
+
+def _flag(evidence: DataFrame, run: Run, rules: GamingRules) -> DataFrame:
+    """The customers whose evidence shows a pattern, with one column per signal."""
+    shipments = F.col("shipments")
+    padded = F.try_divide("tiny_prepaid_orders", shipments) >= rules.min_tiny_share
+    propped = F.col("largest_order_share") >= rules.min_largest_share
+    pace = shipments / (F.datediff(F.lit(run.as_of), "period_start") + 1)
+    usual_pace = F.col("baseline_shipments") / rules.baseline_days
+    large = F.col("benefit_limit") * rules.large_request_share
     return (
-        evidence.where(f"{signals['tiny_prepaid_burst']} OR {signals['one_large_order']}")
-        .selectExpr(
-            "*",
-            f"""IF({signals["tiny_prepaid_burst"]},
-                   struct(densest.assigned_date, densest.request),
-                   struct(dearest.assigned_date, dearest.request)) AS pattern""",
-        )
-        .withColumn("found", F.expr(f"array_compact(array({names}))"))
-        .selectExpr(
-            KEY,
-            "customer_rating",
-            "benefit_limit",
-            "shipments",
-            "tiny_prepaid_orders",
-            "densest.burst AS burst_orders",
-            "largest_order_share",
-            "pattern.assigned_date AS pattern_start",
-            "pattern.request AS largest_later_request",
-            "array_join(found, ',') AS signals",
-            f"size(found) / {len(signals)} AS suspicion_score",
+        evidence.withColumns(
+            {
+                "tiny_prepaid_burst": padded & (F.col("densest.burst") >= rules.min_orders),
+                "one_large_order": propped & (shipments >= rules.min_orders),
+                "sudden_volume": pace >= usual_pace * rules.surge_ratio,
+            }
         )
+        .where("tiny_prepaid_burst OR one_large_order")
+        .withColumn("pattern", F.expr("IF(tiny_prepaid_burst, densest.start, dearest.start)"))
+        .withColumn("large_request", F.col("pattern.request") >= large)
+    )
+
+
+def detect_gaming(
+    shipments: DataFrame,
+    history: DataFrame,
+    requests: DataFrame,
+    run: Run,
+    rules: GamingRules = STANDARD_RULES,
+    card: Scorecard = STANDARD,
+) -> DataFrame:
+    """One row per flagged customer, with the evidence and the names of the ``signals``.
+
+    The period examined starts with the recent window of the stored rating and ends on the run
+    date. ``tiny_prepaid_burst`` or ``one_large_order`` raises the flag. ``sudden_volume`` and a
+    ``large_request`` from the start of the pattern on add to the ``suspicion_score``.
+    """
+    period_start = f"date_sub(least(DATE(updated_at), DATE '{run.as_of}'), {RECENT_DAYS})"
+    well_rated, longest_period = materialize_and_measure(
+        without_nan(history)
+        .where(F.col("customer_rating") >= card.good_from)
+        .selectExpr(KEY, "customer_rating", "benefit_limit", f"{period_start} AS period_start"),
+        F.max(F.datediff(F.lit(run.as_of), "period_start")),
+    )
+    earliest = F.date_sub(F.lit(run.as_of), (longest_period or 0) + rules.baseline_days)
+    days = _daily_behaviour(prefilter(shipments, well_rated.select(KEY)), requests, rules)
+    relevant = days.where(F.col("assigned_date").between(earliest, run.as_of))
+    found = F.array_compact(F.array(*(F.when(F.col(name), name) for name in _SIGNALS)))
+    return _flag(_evidence(relevant, well_rated, rules), run, rules).select(
+        KEY,
+        "customer_rating",
+        "benefit_limit",
+        "shipments",
+        "tiny_prepaid_orders",
+        F.col("densest.burst").alias("burst_orders"),
+        "largest_order_share",
+        F.col("pattern.assigned_date").alias("pattern_start"),
+        F.col("pattern.request").alias("largest_later_request"),
+        F.array_join(found, ",").alias("signals"),
+        (F.size(found) / len(_SIGNALS)).alias("suspicion_score"),
     )

@@ -100,6 +100,6 @@ class SegmentModel:
             F.count("*").alias("segment_size"), *(F.avg(a).alias(f"mean_{a}") for a in _AXES)
         )
         to_mean = _squared_distance_sql([f"mean_{axis}" for axis in _AXES])
-        return lookup_join(placed, materialize(members), "segment", "inner").selectExpr(
+        return lookup_join(placed, materialize(members), "segment").selectExpr(
             KEY, "segment", "segment_size", f"sqrt({to_mean}) AS centre_distance"
         )

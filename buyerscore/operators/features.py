@@ -189,15 +189,21 @@ def past_features(activity: DataFrame, runs: Sequence[Run], by: Sequence[str] =
 def _repeat_per_run(activity: DataFrame, runs: Sequence[Run]) -> DataFrame:
     """Daily activity once for every run that sees it, with the bounds of that run.
 
-    A customer's days are brought together first. The copies are then summed in the task that
-    makes them and never cross the network.
+    A customer's days, at most one row each, are brought together first. The copies are then summed
+    in the task that makes them and never cross the network, and none are made for runs before the
+    customer became active or after they lapsed for good.
     """
     bounds = ", ".join(
         f"(DATE '{run.as_of}', DATE '{run.recent_start}', DATE '{run.prior_start}')" for run in runs
     )
+    activating = f"IF(assigned_date >= DATE '{min(runs).recent_start}', assigned_date, NULL)"
     return (
         fold_activity(activity, min(runs).prior_start, keep_sellers=False)
-        .repartition(KEY)
+        .selectExpr(
+            "*",
+            f"min({activating}) OVER (PARTITION BY {KEY}) AS first_active",
+            f"max({activating}) OVER (PARTITION BY {KEY}) AS last_active",
+        )
         .selectExpr("*", f"inline(array({bounds})) AS (as_of, recent_start, prior_start)")
-        .where("assigned_date <= as_of")
+        .where("assigned_date <= as_of AND first_active <= as_of AND last_active >= recent_start")
     )

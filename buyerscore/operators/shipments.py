@@ -18,6 +18,7 @@ from buyerscore.functions.dates import lenient_time, period_bounds
 from buyerscore.run import Run
 from buyerscore.schemas import KEY
 
+# The status code of shipments that never count.
 EXCLUDED_STATUS = 8
 
 MEASURES = ("shipments", "value", "returned", "prepaid")

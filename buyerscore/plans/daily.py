@@ -12,7 +12,7 @@ from buyerscore.operators.scoring import rate_customers
 from buyerscore.run import Run
 from buyerscore.schemas import SHIPMENTS, conform
 from buyerscore.scorecard import STANDARD, Scorecard
-from buyerscore.sources.rating_store import RatingStore, run_label
+from buyerscore.sources.rating_store import RatingStore
 from buyerscore.sources.tables import read_shipments
 
 log = logging.getLogger(__name__)
@@ -44,8 +44,7 @@ def run_daily(
     shipments = read_shipments(spark, source) if isinstance(source, str) else source
     store.ensure_history()
 
-    summary = store.report["summary"]
-    label = run_label(run, attempt=summary.count_commits(run_label(run, "*")) + 1)
+    label = store.attempt_label(run, resume)
     previous = store.read_previous(run)
 
     def features() -> None:
@@ -64,6 +63,7 @@ def run_daily(
         write_report(store, store.features.read(), previous, store.history.read(), run, label)
 
     steps = (features, ratings, history, snapshots, report)
+    summary = store.report["summary"]
     outputs = (store.features, store.ratings, store.history, store.snapshots, summary)
     for name, step, output in zip(STEPS, steps, outputs, strict=True):
         resume = resume and output.latest().label == label

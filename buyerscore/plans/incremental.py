@@ -28,7 +28,7 @@ class ActivityState:
     def take_in(self, delivery: str, shipments: DataFrame, run: Run) -> bool:
         """Add a delivery's shipments, however late. False if its name was taken in before."""
         label = f"delivery-{delivery}"
-        if self.table.count_commits(label):
+        if self.table.labels(label):
             return False
         if len(self.table.latest().parts) >= self._max_parts:
             self.compact(run)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from buyerscore.distributed.scratch import materialize
 from buyerscore.functions import dates
 from buyerscore.operators import feature_blocks as blocks
 from buyerscore.operators import shipments as selection
@@ -50,7 +51,8 @@ def extract_cohort_shipments(
     waybill, details = ("awb_id", "loaded_at"), ("shipment_total", "is_return", "cod")
     shipments = tables.read_input(spark, data_dir, "shipments")
     activity = selection.customer_activity(shipments, *waybill, *details)
-    of_cohort = selection.cohort_shipments(activity, selection.active_cohort(activity, run))
+    cohort = materialize(selection.active_cohort(activity, run))
+    of_cohort = selection.cohort_shipments(activity, cohort)
     extract = selection.flag_windows(of_cohort, run).selectExpr(
         *waybill, KEY, "assigned_date", "company_id", *details, *selection.WINDOW_FLAGS
     )

@@ -6,9 +6,12 @@ import calendar
 from dataclasses import dataclass, replace
 from datetime import date, datetime, time, timedelta
 
+# How far the recent window, the prior window and the snapshots reach back from the run date.
 RECENT_DAYS = 30
 PRIOR_MONTHS = 6
 RETENTION_DAYS = 15
+
+# How far business time, in which rows are stamped, is ahead of the run clock.
 STAMP_OFFSET = timedelta(minutes=330)
 
 

@@ -77,8 +77,18 @@ class RatingStore:
         return self.history.read(version).select(KEY, "customer_rating", "bins_rating")
 
     def has_later_run(self, run: Run) -> bool:
-        """Whether the history holds a daily run of a later date."""
-        return self.history.latest("run-*").label >= f"run-{run.days_later(1).as_of:%Y%m%d}"
+        """Whether the history holds ratings of a later run date, daily or backfilled."""
+        next_date = f"{run.days_later(1).as_of:%Y%m%d}"
+        backfilled = [label.split("-")[-1] for label in self.history.labels("backfill-*")]
+        has_later_daily_run = self.history.latest("run-*").label >= f"run-{next_date}"
+        return has_later_daily_run or any(last >= next_date for last in backfilled)
+
+    def attempt_label(self, run: Run, resume: bool) -> str:
+        """The label of the run's unfinished attempt if there is one to resume, or a new label."""
+        attempts = len(self.features.labels(run_label(run, "*")))
+        last = run_label(run, attempts)
+        stopped = self.features.latest().label == last and not self.report["summary"].labels(last)
+        return last if resume and stopped else run_label(run, attempts + 1)
 
     def upsert_history(self, daily: DataFrame, label: str) -> DataFrame:
         """Merge a day's ratings into the history and return it."""

@@ -36,6 +36,11 @@ class Version(NamedTuple):
     parts: Mapping[str, str]
 
 
+def _number_and_label(file_name: str) -> tuple[int, str]:
+    number, label = file_name.removesuffix(".json").split("_")
+    return int(number), label
+
+
 class StoredTable:
     """A table of named parts. Rows are conformed to ``schema``, if given, as they are written."""
 
@@ -46,11 +51,11 @@ class StoredTable:
 
     def exists(self) -> bool:
         """Whether anything was ever committed."""
-        return self.count_commits("*") > 0
+        return len(self._version_files("*")) > 0
 
-    def count_commits(self, label: str) -> int:
-        """The number of commits whose label matches a glob."""
-        return len(self._version_files(label))
+    def labels(self, pattern: str) -> list[str]:
+        """The labels of the commits that match a glob, oldest first."""
+        return [_number_and_label(name)[1] for name in self._version_files(pattern)]
 
     def latest(self, label: str = "*") -> Version:
         """The last version whose label matches a glob, or the empty version 0."""
@@ -62,7 +67,7 @@ class StoredTable:
         files = self._version_files(label)
         if not files:
             return self.latest()
-        number = self._load(files[0]).number - 1
+        number = _number_and_label(files[0])[0] - 1
         return self._load(self._version_files("*", f"{number:08d}")[0] if number else None)
 
     def read(self, version: Version | None = None) -> DataFrame:
@@ -151,6 +156,6 @@ class StoredTable:
     def _load(self, file_name: str | None) -> Version:
         if file_name is None:
             return Version(0, "", self.schema, {})
-        number, label = file_name.removesuffix(".json").split("_")
+        number, label = _number_and_label(file_name)
         stored = json.loads(self.folder.read_text(f"_versions/{file_name}"))
-        return Version(int(number), label, StructType.fromJson(stored["schema"]), stored["parts"])
+        return Version(number, label, StructType.fromJson(stored["schema"]), stored["parts"])

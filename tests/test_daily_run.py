@@ -77,7 +77,7 @@ def test_a_stopped_or_repeated_run_ends_like_an_undisturbed_one(
     run_daily(spark, source, str(tmp_path), RUN, stop_after=last_step)
     store = run_daily(spark, source, str(tmp_path), RUN)
     assert_same_outcome(store, undisturbed)
-    assert store.features.count_commits("*") == (2 if last_step == "report" else 1)
+    assert len(store.features.labels("*")) == (2 if last_step == "report" else 1)
 
 
 def test_a_failed_step_reaches_the_caller_and_the_run_can_be_finished(
@@ -99,7 +99,8 @@ def test_a_stopped_run_can_start_afresh_on_corrected_shipments(
 ):
     seeded_store(spark, tmp_path)
     run_daily(spark, source.where("cod = 1"), str(tmp_path), RUN, stop_after="snapshots")
-    assert_same_outcome(run_daily(spark, source, str(tmp_path), RUN, resume=False), undisturbed)
+    run_daily(spark, source, str(tmp_path), RUN, resume=False, stop_after="features")
+    assert_same_outcome(run_daily(spark, source, str(tmp_path), RUN), undisturbed)
 
 
 def test_an_unreadable_history_is_not_taken_for_a_first_run(spark, source, tmp_path):
@@ -144,11 +145,13 @@ def test_a_backfill_leaves_what_daily_runs_would(spark, source, tmp_path):
         assert_same_store(backfill(source, root, first, RUN.as_of), daily)
 
 
-def test_a_backfill_keeps_customers_of_expired_dates_in_the_history(source, tmp_path):
+def test_a_backfill_keeps_customers_of_expired_dates_in_the_history(spark, source, tmp_path):
     store = backfill(source, str(tmp_path), RUN.days_earlier(17).as_of, RUN.as_of)
     assert by_key(store.history.read())["lapsed earlier"].updated_at == RUN.days_earlier(16).stamp
     oldest = min(row.updated_at for row in store.snapshots.read().collect())
     assert oldest == RUN.days_earlier(15).stamp
+    with pytest.raises(ValueError, match="has a run after"):
+        run_daily(spark, source, str(tmp_path), RUN.days_earlier(1))
 
 
 def test_filling_a_gap_keeps_later_ratings(spark, source, tmp_path):
