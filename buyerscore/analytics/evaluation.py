@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from buyerscore.functions.scoring import volume_segment
-from buyerscore.operators.scoring import PRIOR, RECENT, past_ratings, without_nan
+from buyerscore.operators.features import features_on
+from buyerscore.operators.scoring import PRIOR, RECENT, apply_scorecard, past_inputs, without_nan
 from buyerscore.run import Run
 from buyerscore.schemas import KEY
 from buyerscore.scorecard import STANDARD, Scorecard
@@ -22,17 +21,15 @@ def ratings_with_outcomes(activity: DataFrame, run: Run, card: Scorecard = STAND
 
     ``later_shipments``, ``later_returns`` and ``later_returned_value`` are null without any.
     """
-    first, last = run.as_of + timedelta(days=1), run.as_of + timedelta(days=OUTCOME_DAYS)
-    outcomes = (
-        activity.where(F.col("assigned_date").between(first, last))
-        .groupBy(KEY)
-        .agg(
-            F.sum("shipments").alias("later_shipments"),
-            F.sum("returned").alias("later_returns"),
-            F.expr("sum(IF(returned > 0, value, NULL)) AS later_returned_value"),
-        )
+    is_later = f"datediff(assigned_date, as_of) BETWEEN 1 AND {OUTCOME_DAYS}"
+    features = features_on(
+        activity,
+        run,
+        later_shipments=F.expr(f"sum(shipments) FILTER (WHERE {is_later})"),
+        later_returns=F.expr(f"sum(returned) FILTER (WHERE {is_later})"),
+        later_returned_value=F.expr(f"sum(value) FILTER (WHERE {is_later} AND returned > 0)"),
     )
-    return past_ratings(activity, [run], card).join(outcomes, KEY, "left")
+    return apply_scorecard(past_inputs(features), card)
 
 
 def backtest(activity: DataFrame, run: Run, card: Scorecard = STANDARD) -> DataFrame:

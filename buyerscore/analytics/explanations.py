@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from buyerscore.functions.numbers import double_sql
+from buyerscore.operators.features import past_features
 from buyerscore.operators.scoring import (
     PRIOR,
     RECENT,
@@ -128,7 +129,7 @@ def _old_and_new_inputs(activity: DataFrame, earlier: Run, later: Run) -> DataFr
         for names in _BEHAVIOURS.values()
         for name in names
     ]
-    paired = past_inputs(activity, [earlier, later]).groupBy(KEY).agg(*sides)
+    paired = past_inputs(past_features(activity, [earlier, later])).groupBy(KEY).agg(*sides)
     return paired.dropna(subset=[f"old_{RECENT.shipments}", f"new_{RECENT.shipments}"])
 
 

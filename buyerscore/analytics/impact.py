@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from buyerscore.analytics.customers import phone_spellings
 from buyerscore.distributed.scratch import materialize
 from buyerscore.distributed.skew import HotKeys, lookup_join, prefilter
+from buyerscore.operators.features import features_on
 from buyerscore.operators.scoring import apply_scorecard, past_inputs, rate_activity
 from buyerscore.operators.shipments import customer_activity, known_customers, lifetime_window
 from buyerscore.operators.waybills import latest_waybills
@@ -48,7 +49,7 @@ def late_shipment_impact(shipments: DataFrame, run: Run, card: Scorecard = STAND
     activity = customer_activity(prefilter(shipments, late.select(KEY)), views)
     results = {"rating": "customer_rating", "category": "rating_category"}
     compared = (
-        apply_scorecard(past_inputs(activity, [run], ["view"]), card)
+        apply_scorecard(past_inputs(features_on(activity, run, ["view"])), card)
         .groupBy(KEY)
         .agg(*_per_view(("then", "now"), results))
     )

@@ -7,7 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from buyerscore.distributed.skew import SALT, HotKeys
+from buyerscore.distributed.latest import latest_per_key
+from buyerscore.distributed.scratch import materialize_and_measure
+from buyerscore.distributed.skew import HotKeys
 
 
 def as_of_join(
@@ -16,35 +18,68 @@ def as_of_join(
     key: str,
     event_order: Sequence[str],
     version_order: Sequence[str],
-    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Add to every event the columns of its key's latest version at or before it.
 
     Nulls in a key or an order column match nothing, and versions that tie must be copies. Both
-    sides are sorted together and the last version is carried forward, so no event is compared
-    with more than one version. Events of a hot key are salted.
+    sides are sorted into one timeline along which the last version is carried forward, so no
+    event is compared with more than one version.
     """
-    hot = hot or HotKeys(events, key)
     payload = [name for name in versions.columns if name != key]
-    order = [f"_order_{position}" for position in range(len(event_order))]
+    order = [f"_order_{position}" for position in range(len(event_order) + 1)]
 
-    def ordered(columns: Sequence[str]) -> list[str]:
-        return [f"{column} AS {name}" for column, name in zip(columns, order, strict=True)]
+    def placed(*positions: str) -> list[str]:
+        return [f"{position} AS {name}" for position, name in zip(positions, order, strict=True)]
 
-    usable = versions.dropna(subset=[key, *version_order]).distinct()
-    packed = usable.selectExpr(
-        key, *ordered(version_order), f"struct({', '.join(payload)}) AS _version"
+    packed = versions.dropna(subset=[key, *version_order]).selectExpr(
+        key, *placed(*version_order, "0"), f"struct({', '.join(payload)}) AS _version"
     )
-    timeline = hot.spread(events.selectExpr("*", *ordered(event_order))).unionByName(
-        hot.replicate(packed), allowMissingColumns=True
+    timeline = events.selectExpr("*", *placed(*event_order, "1")).unionByName(
+        packed, allowMissingColumns=True
     )
     so_far = (
-        Window.partitionBy(key, SALT)
-        .orderBy(*order, F.isnull("_version"))
+        Window.partitionBy("_block", key)
+        .orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (
-        timeline.withColumn("_match", F.last("_version", ignorenulls=True).over(so_far))
+        _split_hot_keys(timeline, key, order)
+        .withColumn("_match", F.last("_version", ignorenulls=True).over(so_far))
         .where("_version IS NULL")
         .selectExpr(*events.columns, *(f"_match.{name}" for name in payload))
     )
+
+
+def _split_hot_keys(timeline: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """Add ``_block``, such that each block of a key can be handled without the others."""
+    hot = HotKeys(timeline, key)
+    # Events without a key match nothing, so any split of them will do.
+    block = F.when(F.isnull(key), F.spark_partition_id()).otherwise(0)
+    ordinary = timeline.where(F.isnull(key) | ~hot.is_hot()).withColumn("_block", block)
+    if not hot.values:
+        return ordinary
+    return ordinary.unionByName(_in_blocks(timeline.where(hot.is_hot()), [key, *order]))
+
+
+def _in_blocks(timeline: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Cut a timeline into even blocks, each with a copy of the last version before it.
+
+    This works whether a key is hot in events or in versions. The cuts come from a sample, so the
+    blocks are stored before anything relies on them.
+    """
+    # Ordering by input partition last lets a cut fall between identical rows.
+    blocks, last_block = materialize_and_measure(
+        timeline.withColumn("_block", F.spark_partition_id())
+        .repartitionByRange(*order, "_block")
+        .withColumn("_block", F.spark_partition_id()),
+        F.max("_block"),
+    )
+    # One row per block, which is all that this unpartitioned window sees.
+    tails = latest_per_key(blocks.where("_version IS NOT NULL"), ["_block"], order)
+    reach = F.lead("_block", 1, last_block).over(Window.orderBy("_block"))
+    carried = (
+        tails.withColumn("_reach", reach)
+        .where("_reach > _block")
+        .withColumn("_block", F.expr("explode(sequence(_block + 1, _reach))"))
+    )
+    return blocks.unionByName(carried.drop("_reach"))

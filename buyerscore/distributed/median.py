@@ -14,9 +14,9 @@ def exact_median(df: DataFrame, group: str, value: str, accuracy: int = 10_000)
 
     Spark's own ``median`` holds all distinct values of a group in the memory of one task. Here a
     sketch first brackets the middle of each group. Values outside the bracket are moved onto its
-    ends, which leaves the median as it is, so only about ``6 / accuracy`` of a group is sorted.
+    ends, which leaves the median as it is, so only about ``8 / accuracy`` of a group is sorted.
     """
-    margin = 2 / accuracy
+    margin = 3 / accuracy
     bracket = F.percentile_approx(value, [0.5 - margin, 0.5 + margin], accuracy).alias("bracket")
     brackets = materialize(df.groupBy(group).agg(bracket, F.count(value).alias("total")))
     clamped = F.expr(f"least(greatest({value}, bracket[0]), bracket[1]) AS clamped")

@@ -71,17 +71,18 @@ class HotKeys:
             return []
         return [row[0] for row in frequent_values(self._rows, self._key, HOT_SHARE).collect()]
 
-    def _is_hot(self) -> Column:
+    def is_hot(self) -> Column:
+        """True for the rows of a hot key."""
         return F.col(self._key).isin(self.values)
 
     def spread(self, df: DataFrame) -> DataFrame:
         """Salt the rows of hot keys, and those of the null key, which hash to one task too."""
-        salt = F.when(self._is_hot() | F.isnull(self._key), F.spark_partition_id() % self._salts)
+        salt = F.when(self.is_hot() | F.isnull(self._key), F.spark_partition_id() % self._salts)
         return df.withColumn(SALT, salt.otherwise(0))
 
     def replicate(self, df: DataFrame) -> DataFrame:
         """Repeat the rows of hot keys once per salt, to meet the rows that were spread."""
-        last_salt = F.when(self._is_hot(), self._salts - 1).otherwise(0)
+        last_salt = F.when(self.is_hot(), self._salts - 1).otherwise(0)
         return df.withColumn(SALT, F.explode(F.sequence(F.lit(0), last_salt)))
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,8 +28,19 @@ _INPUTS = {
 }
 
 
-def _with_inputs(features: DataFrame) -> DataFrame:
-    return features.selectExpr(KEY, "as_of", *(f"{sql} AS {name}" for name, sql in _INPUTS.items()))
+def monthly_inputs(activity: DataFrame, last: Run, months: int) -> DataFrame:
+    """The model's inputs for everyone active on ``last`` or on one of the ``months`` before it."""
+    runs = [last.days_earlier(HORIZON_DAYS * month) for month in range(months + 1)]
+    inputs = [f"{sql} AS {name}" for name, sql in _INPUTS.items()]
+    return past_features(activity, runs).selectExpr(KEY, "as_of", *inputs)
+
+
+def with_lapses(inputs: DataFrame, known_until: date) -> DataFrame:
+    """The months whose outcome is known by a date, with ``lapsed`` if the next has no row."""
+    next_active = F.lead("as_of").over(Window.partitionBy(KEY).orderBy("as_of"))
+    stayed = F.datediff(next_active, "as_of").eqNullSafe(HORIZON_DAYS)
+    labelled = inputs.withColumn("lapsed", (~stayed).cast("int"))
+    return labelled.where(F.date_add("as_of", HORIZON_DAYS) <= known_until)
 
 
 class LapseModel:
@@ -36,24 +49,14 @@ class LapseModel:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._coefficients = StoredTable(spark, path)
 
-    def fit(self, activity: DataFrame, run: Run, months: int = 4) -> LapseModel:
-        """Learn from the ``months`` before the run. No shipment after its date is read.
-
-        A customer of one month has lapsed if the next month's features have no row for them.
-        """
-        runs = [run.days_earlier(HORIZON_DAYS * month) for month in range(months + 1)]
-        next_active = F.lead("as_of").over(Window.partitionBy(KEY).orderBy("as_of"))
-        examples = (
-            _with_inputs(past_features(activity, runs))
-            .withColumn("lapsed", ~F.datediff(next_active, "as_of").eqNullSafe(HORIZON_DAYS))
-            .where(F.col("as_of") < run.as_of)
-        )
+    def fit(self, inputs: DataFrame, known_until: date) -> LapseModel:
+        """Learn from ``monthly_inputs``. No shipment after ``known_until`` has any influence."""
+        examples = with_lapses(inputs, known_until)
         model = LogisticModel.fit(examples, list(_INPUTS), "lapsed", resolution=0.2)
         model.save(self._coefficients)
         return self
 
-    def score(self, activity: DataFrame, run: Run) -> DataFrame:
-        """The ``lapse_probability`` of each customer who is active on the run's date."""
+    def score(self, inputs: DataFrame) -> DataFrame:
+        """Add ``lapse_probability`` to rows of ``monthly_inputs``."""
         probability = LogisticModel.load(self._coefficients).probability()
-        inputs = _with_inputs(past_features(activity, [run]))
-        return inputs.select(KEY, probability.alias("lapse_probability"))
+        return inputs.withColumn("lapse_probability", probability)

@@ -88,7 +88,7 @@ def draw_down_limits(
     )
     grants = _find_grants(valid, hot, queue_length)
     order = ["requested_at", "request_id"]
-    return as_of_join(valid, grants, KEY, order, ["granted_at", "grant_id"], hot).selectExpr(
+    return as_of_join(valid, grants, KEY, order, ["granted_at", "grant_id"]).selectExpr(
         "request_id",
         KEY,
         "amount",

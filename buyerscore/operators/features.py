@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from buyerscore.distributed.codegen import end_generated_method
@@ -28,6 +28,10 @@ from buyerscore.schemas import FEATURES, KEY
 # Recency is the mean age of this many latest shipping dates.
 RECENCY_DATES = 3
 
+# The recent window is open-ended, so no mask covers the days after the run. They are few, and are
+# listed by their gaps, which are negative.
+FUTURE_GAP = "IF(assigned_date > as_of, datediff(as_of, assigned_date), NULL)"
+
 
 class _Total(NamedTuple):
     name: str
@@ -88,22 +92,13 @@ def window_totals() -> list[Column]:
     return [total.of_rows() for total in _TOTALS]
 
 
-def future_gaps() -> Column:
-    """The aggregate of a customer's distinct days after the run, as negative gaps.
-
-    No mask covers them, as the recent window is open-ended. The calendar bounds the set.
-    """
-    gap = "IF(assigned_date > as_of, datediff(as_of, assigned_date), NULL)"
-    return F.expr(f"sort_array(collect_set({gap})) AS future_gaps")
-
-
 def stamp_run(df: DataFrame, run: Run) -> DataFrame:
     """Set ``updated_at`` to the run's stamp."""
     return df.withColumn("updated_at", F.expr(f"TIMESTAMP_NTZ '{run.stamp}'"))
 
 
-def finish_features(totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The feature rows of the active customers among ``totals``.
+def finish_features(totals: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The feature rows of the active customers among ``totals``, with the columns ``keep``.
 
     Besides ``window_totals`` the input has ``recent_sellers``, ``prior_sellers``, ``future_gaps``
     and ``updated_at``. An empty window gives nulls, not zeros: the scorecard tells them apart.
@@ -122,10 +117,10 @@ def finish_features(totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         totals.where("last_30_days_shipment > 0")
         .selectExpr(
             "*",
-            f"concat(coalesce(future_gaps, array()), {recent}) AS recent_gaps",
+            f"concat(sort_array(future_gaps), {recent}) AS recent_gaps",
             f"{prior} AS prior_gaps",
         )
-        .selectExpr(*by, *(f"{source} AS {name}" for name, source in sources.items()))
+        .selectExpr(*keep, *(f"{source} AS {name}" for name, source in sources.items()))
     )
 
 
@@ -133,24 +128,29 @@ def features_from_activity(activity: DataFrame, run: Run, by: Sequence[str] = ()
     """The feature table of a run, or one for each value of the columns ``by``.
 
     Sellers are counted exactly by totalling per customer and seller first, which spreads a shared
-    phone over its sellers and keeps no set of them. Dates after the run come from a second read
-    whose filter reaches the scan, so that it skips nearly all files.
+    phone over its sellers and keeps no set of them. A shipment dated after the run also makes a
+    marker row for its day. Markers stay apart through both aggregates and then become a list.
     """
     customer = [*by, KEY]
-    flagged = flag_windows(activity, run)
-    seller = F.expr("IF(in_recent OR in_prior, company_id, NULL) AS company_id")
+    itself_and_marker = f"IF(assigned_date > as_of, array(NULL, {FUTURE_GAP}), array(NULL))"
+    seller = "IF(future_gap IS NULL AND (in_recent OR in_prior), company_id, NULL) AS company_id"
+    markers = F.collect_list("future_gap").over(Window.partitionBy(*customer))
     totals = (
-        flagged.groupBy(*customer, seller)
+        flag_windows(activity, run)
+        .selectExpr("*", f"explode({itself_and_marker}) AS future_gap")
+        .groupBy(*customer, "future_gap", F.expr(seller))
         .agg(*window_totals())
-        .groupBy(*customer)
+        .groupBy(*customer, "future_gap")
         .agg(
             *(total.of_partial_totals() for total in _TOTALS),
             F.expr("count(IF(last_30_days_shipment > 0, company_id, NULL)) AS recent_sellers"),
             F.expr("count(IF(last_5months_shipment > 0, company_id, NULL)) AS prior_sellers"),
         )
+        .where("last_30_days_shipment > 0")
+        .withColumn("future_gaps", markers)
+        .where("future_gap IS NULL")
     )
-    future = flagged.where("assigned_date > as_of").groupBy(*customer).agg(future_gaps())
-    return finish_features(stamp_run(totals.join(future, customer, "left"), run), by)
+    return finish_features(stamp_run(totals, run), by)
 
 
 def build_features(shipments: DataFrame, run: Run) -> DataFrame:
@@ -158,32 +158,42 @@ def build_features(shipments: DataFrame, run: Run) -> DataFrame:
     return features_from_activity(shipment_activity(shipments), run)
 
 
-def past_features(activity: DataFrame, runs: Sequence[Run], by: Sequence[str] = ()) -> DataFrame:
-    """Features per ``as_of`` as they stood on each run's date, without any later shipment.
+def features_on(activity: DataFrame, run: Run, by: Sequence[str] = (), **also: Column) -> DataFrame:
+    """Features with ``as_of`` as they stood on a run's date: no later shipment counts in them.
 
-    The input is read once, however many runs there are. Seller counts, which no rating reads and
-    no history keeps, are left null, and rows without a phone are dropped.
+    Seller counts, which no rating reads and no history keeps, are left null, and rows without a
+    phone are dropped. That leaves a single aggregate. It computes those in ``also`` on the way,
+    and they do see the later shipments.
     """
+    totals = (
+        flag_windows(known_customers(activity), run)
+        .withColumn("in_recent", F.expr("in_recent AND in_lifetime"))
+        .groupBy(*by, KEY)
+        .agg(*window_totals(), *(aggregate.alias(name) for name, aggregate in also.items()))
+        .withColumn("as_of", F.lit(run.as_of))
+    )
+    return _finish_past(stamp_run(totals, run), [*by, *also])
+
+
+def past_features(activity: DataFrame, runs: Sequence[Run]) -> DataFrame:
+    """``features_on`` for any number of runs, from one pass over the input."""
     seen = lifetime_window(known_customers(activity), max(runs).as_of)
-    if len(runs) == 1:
-        totals = flag_windows(seen, runs[0]).groupBy(*by, KEY).agg(*window_totals())
-        totals = stamp_run(totals.withColumn("as_of", F.lit(runs[0].as_of)), runs[0])
-    else:
-        if by:
-            raise ValueError("extra grouping columns work with a single run only")
-        stamps = ", ".join(f"DATE '{run.as_of}', TIMESTAMP_NTZ '{run.stamp}'" for run in runs)
-        totals = (
-            flag_windows(_repeat_per_run(seen, runs))
-            .groupBy(KEY, "as_of")
-            .agg(*window_totals())
-            .withColumn("updated_at", F.expr(f"map({stamps})[as_of]"))
-        )
+    stamps = ", ".join(f"DATE '{run.as_of}', TIMESTAMP_NTZ '{run.stamp}'" for run in runs)
+    return _finish_past(
+        flag_windows(_repeat_per_run(seen, runs))
+        .groupBy(KEY, "as_of")
+        .agg(*window_totals())
+        .withColumn("updated_at", F.expr(f"map({stamps})[as_of]"))
+    )
+
+
+def _finish_past(totals: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     unmeasured = (
         "CAST(NULL AS BIGINT) AS recent_sellers",
         "CAST(NULL AS BIGINT) AS prior_sellers",
-        "CAST(NULL AS ARRAY<INT>) AS future_gaps",
+        "CAST(array() AS ARRAY<INT>) AS future_gaps",
     )
-    return finish_features(totals.selectExpr("*", *unmeasured), ["as_of", *by])
+    return finish_features(totals.selectExpr("*", *unmeasured), ["as_of", *keep])
 
 
 def _repeat_per_run(activity: DataFrame, runs: Sequence[Run]) -> DataFrame:

@@ -231,14 +231,14 @@ def rate_activity(
     return apply_scorecard(derive_inputs(features, run.as_of), card)
 
 
-def past_inputs(activity: DataFrame, runs: Sequence[Run], by: Sequence[str] = ()) -> DataFrame:
-    """The scorecard's inputs per ``as_of``, as they stood on each run's date."""
-    return derive_inputs(without_nan(past_features(activity, runs, by)), F.col("as_of"))
+def past_inputs(features: DataFrame) -> DataFrame:
+    """The scorecard's inputs for features that carry their own ``as_of``."""
+    return derive_inputs(without_nan(features), F.col("as_of"))
 
 
 def past_ratings(activity: DataFrame, runs: Sequence[Run], card: Scorecard = STANDARD) -> DataFrame:
     """Ratings per ``as_of`` as they stood on each run's date, with their working columns."""
-    return apply_scorecard(past_inputs(activity, runs), card)
+    return apply_scorecard(past_inputs(past_features(activity, runs)), card)
 
 
 def by_window(scored: DataFrame, terms: Sequence[str]) -> DataFrame:

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from buyerscore.distributed.as_of import as_of_join
 from buyerscore.distributed.latest import latest_per_key
+from buyerscore.distributed.scratch import materialize
+from buyerscore.distributed.skew import fits_broadcast
 from buyerscore.run import Run
 from buyerscore.schemas import KEY
 
@@ -79,5 +81,9 @@ def with_rating_at(
     (oldest,) = ratings.agg(F.min("rated_at").cast("string")).first()
     covered = F.col(event_time) >= F.lit(oldest).cast("timestamp_ntz")
     bypassing = events.where(~covered | F.isnull(event_time)) if oldest else events
-    matched = as_of_join(events.where(covered), ratings, KEY, [event_time], ["rated_at"])
+    joining = events.where(covered)
+    if not fits_broadcast(joining):
+        # A large join reads its input several times, and should not scan all the years each time.
+        joining = materialize(joining)
+    matched = as_of_join(joining, ratings, KEY, [event_time], ["rated_at"])
     return matched.unionByName(bypassing, allowMissingColumns=True)

@@ -8,16 +8,11 @@ from pyspark.sql import functions as F
 from buyerscore.analytics.evaluation import ratings_with_outcomes
 from buyerscore.distributed.scratch import materialize
 from buyerscore.models import tuning
-from buyerscore.models.lapse import HORIZON_DAYS, LapseModel
+from buyerscore.models.lapse import HORIZON_DAYS, LapseModel, monthly_inputs, with_lapses
 from buyerscore.models.return_risk import ReturnRiskModel
 from buyerscore.models.segments import SegmentModel
-from buyerscore.operators.scoring import apply_scorecard, past_ratings
-from buyerscore.operators.shipments import (
-    active_cohort,
-    customer_activity,
-    lifetime_window,
-    recent_window,
-)
+from buyerscore.operators.scoring import apply_scorecard, rate_activity
+from buyerscore.operators.shipments import customer_activity, recent_window
 from buyerscore.operators.waybills import latest_waybills
 from buyerscore.queries.context import DEFAULT_RUN, output_root, read_activity
 from buyerscore.run import Run
@@ -45,16 +40,12 @@ def predict_customer_lapse(
     spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN, output: str | None = None
 ) -> DataFrame:
     """Store a model of lapsing, and set its month-end predictions beside what happened since."""
-    activity = read_activity(spark, data_dir)
     then = run.previous_month_end()
     later = then.days_later(HORIZON_DAYS)
-    model = LapseModel(spark, f"{output_root(spark, output)}/lapse_model").fit(activity, then)
-    stayed = active_cohort(lifetime_window(activity, later.as_of), later)
-    return (
-        model.score(activity, then)
-        .join(stayed.withColumn("lapsed", F.lit(0)), KEY, "left")
-        .selectExpr(KEY, "coalesce(lapsed, 1) AS lapsed", "lapse_probability")
-    )
+    inputs = materialize(monthly_inputs(read_activity(spark, data_dir), later, months=5))
+    model = LapseModel(spark, f"{output_root(spark, output)}/lapse_model").fit(inputs, then.as_of)
+    outcomes = with_lapses(inputs, later.as_of).where(F.col("as_of") == then.as_of)
+    return model.score(outcomes).select(KEY, "lapsed", "lapse_probability")
 
 
 def segment_customers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -80,7 +71,7 @@ def learn_scorecard_bands(
     """Store a scorecard learned from later returns, and rate today's customers by old and new."""
     path = f"{output_root(spark, output)}/learned_scorecard"
     save_scorecard(spark, tuning.learn_scorecard(_outcomes(spark, data_dir, run)), path)
-    current = past_ratings(read_activity(spark, data_dir), [run]).withColumnsRenamed(
+    current = rate_activity(read_activity(spark, data_dir), run).withColumnsRenamed(
         {"customer_rating": "current_rating", "rating_category": "current_category"}
     )
     return apply_scorecard(current, load_scorecard(spark, path)).selectExpr(

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from buyerscore.distributed.as_of import as_of_join
 from buyerscore.distributed.concurrency import side_by_side
 from buyerscore.distributed.latest import latest_per_key
+from buyerscore.distributed.skew import HotKeys, lookup_join
 from buyerscore.functions.numbers import reported_rating
 from buyerscore.operators.history import history_columns
 from buyerscore.operators.monitoring import is_large_move
@@ -71,18 +73,18 @@ class LargeMoveAlerts(StreamJob):
         return stream.select(KEY, "updated_at", rating).dropna()
 
     def store_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # Without repeats, a customer has at most one row per run that the batch covers.
-        in_order = Window.partitionBy(KEY).orderBy("updated_at")
-        earlier = self._last.read_before(batch_id, batch).withColumn("seen", F.col("updated_at"))
-        alerts = (
-            batch.distinct()
-            .unionByName(earlier, allowMissingColumns=True)
-            .withColumn("seen_until", F.max("seen").over(Window.partitionBy(KEY)))
-            .where("seen IS NOT NULL OR seen_until IS NULL OR updated_at > seen_until")
-            .withColumn("previous_at", F.lag("updated_at").over(in_order))
-            .withColumn("previous_rating", F.lag("current_rating").over(in_order))
+        earlier = self._last.read_before(batch_id, batch)
+        candidates = batch.unionByName(earlier).toDF(KEY, "previous_at", "previous_rating")
+        just_before = "updated_at - INTERVAL 1 MICROSECOND"
+        moves = (
+            as_of_join(batch, candidates, KEY, [just_before], ["previous_at"])
             .withColumn("rating_drop", F.expr("previous_rating - current_rating"))
             .where(is_large_move("rating_drop"))
+            .distinct()
+        )
+        seen = earlier.selectExpr(KEY, "updated_at AS seen_until")
+        alerts = lookup_join(moves, seen, KEY, hot=HotKeys(batch, KEY)).where(
+            "seen_until IS NULL OR updated_at > seen_until"
         )
         side_by_side(
             self.spark,

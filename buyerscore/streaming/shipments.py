@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buyerscore.distributed.skew import prefilter
-from buyerscore.operators.features import finish_features, future_gaps, stamp_run, window_totals
+from buyerscore.operators.features import FUTURE_GAP, finish_features, stamp_run, window_totals
 from buyerscore.operators.scoring import rate_customers
 from buyerscore.operators.shipments import (
     as_activity,
@@ -79,7 +79,7 @@ class LiveRatings(StreamJob):
             .groupBy(KEY)
             .agg(
                 *window_totals(),
-                future_gaps(),
+                F.expr(f"collect_set({FUTURE_GAP}) AS future_gaps"),
                 F.expr("count_if(seller_window = 'recent') AS recent_sellers"),
                 F.expr("count_if(seller_window = 'prior') AS prior_sellers"),
             )

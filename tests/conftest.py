@@ -36,5 +36,9 @@ def data_dir(data_root):
 @pytest.fixture
 def no_broadcasts(spark):
     """Make every table count as large, so that joins take the path they take on a cluster."""
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1",
+    }
+    with session_settings(spark, settings):
         yield

@@ -18,6 +18,8 @@ from buyerscore.schemas import DOUBLE, LONG, schema_of
 from buyerscore.sources.tables import small_table
 from tests.support import assert_same_rows, physical_plan, session_settings
 
+_COALESCING = "spark.sql.adaptive.coalescePartitions.enabled"
+
 
 @pytest.fixture
 def facts(spark):
@@ -42,12 +44,13 @@ def test_a_salted_join_equals_a_plain_one(facts, lookup, how):
 
 @pytest.mark.usefixtures("no_broadcasts")
 def test_no_task_gets_most_of_a_hot_key(spark, facts, lookup):
-    versions, events = lookup.withColumn("since", F.lit(0)), facts.withColumn("at", F.lit(1))
-    as_of = as_of_join(events, versions, "key", ["at"], ["since"])
-    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+    versions, events = facts.withColumn("since", F.lit(0)), facts.withColumn("at", F.lit(1))
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "64", _COALESCING: "false"}):
+        as_of = as_of_join(events, versions, "key", ["at"], ["since"])
         for joined in (lookup_join(facts, lookup, "key"), as_of):
-            tasks = joined.select("key", F.spark_partition_id()).collect()
-            assert max(Counter(tasks).values()) <= 10_000 * 0.55
+            tasks = joined.select("*", F.spark_partition_id()).collect()
+            assert max(Counter(tasks).values()) <= 10_000 / 4
+        assert as_of.where("key IS NOT NULL AND since IS NULL").isEmpty()
 
 
 def test_only_a_small_lookup_is_broadcast(spark, facts, lookup):

@@ -8,7 +8,7 @@ import pytest
 
 from buyerscore import Run, build_features, rate_customers
 from buyerscore.operators.feature_blocks import assemble_features
-from buyerscore.operators.features import past_features
+from buyerscore.operators.features import features_on, past_features
 from buyerscore.operators.shipments import normalize_dates, shipment_activity
 from buyerscore.plans.incremental import ActivityState
 from buyerscore.schemas import FEATURES, STRING, schema_of
@@ -113,7 +113,7 @@ def test_past_features_are_those_of_daily_runs_that_saw_no_later_shipment(spark)
         seen = rows.where(rows.assigned_date_time.cast("date") <= run.as_of)
         expected = build_features(seen, run).select(columns).collect()
         assert_same_rows(together.where(together.as_of == run.as_of).select(columns), expected)
-        assert_same_rows(past_features(shipment_activity(rows), [run]).select(columns), expected)
+        assert_same_rows(features_on(shipment_activity(rows), run).select(columns), expected)
 
 
 def test_the_incremental_state_follows_a_moving_run_date_through_compactions(spark, tmp_path):

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from buyerscore.analytics.evaluation import ratings_with_outcomes
 from buyerscore.analytics.sellers import return_effects, trading_pairs
-from buyerscore.models.lapse import LapseModel
+from buyerscore.models.lapse import LapseModel, monthly_inputs
 from buyerscore.models.return_risk import ReturnRiskModel
 from buyerscore.models.segments import SegmentModel
 from buyerscore.models.tuning import learn_scorecard, never_rising_rates
@@ -82,11 +82,12 @@ def test_lapse_in_the_following_month(spark, data_dir):
 
 def test_later_shipments_change_no_lapse_prediction(spark, data_root, tmp_path):
     activity, july = read_activity(spark, f"{data_root}/sf0.001"), RUN.previous_month_end()
-    first, second = (
-        sorted(LapseModel(spark, str(tmp_path)).fit(rows, july).score(rows, july).collect())
-        for rows in (activity, lifetime_window(activity, july.as_of).repartition(3))
-    )
-    assert first == second
+    predictions = []
+    for rows in (activity, lifetime_window(activity, july.as_of).repartition(3)):
+        inputs = monthly_inputs(rows, RUN, months=5)
+        model = LapseModel(spark, str(tmp_path)).fit(inputs, july.as_of)
+        predictions.append(sorted(model.score(inputs.where(inputs.as_of == july.as_of)).collect()))
+    assert predictions[0] and predictions[0] == predictions[1]
 
 
 def test_segments_are_tight_stable_and_stored(spark, data_dir, tmp_path):

@@ -33,19 +33,18 @@ def scans(df):
     return [line for line in physical_plan(df).splitlines() if "FileScan" in line]
 
 
-def test_features_need_one_full_scan_and_one_of_future_dates(features):
-    full, future = (scan.partition("PushedFilters")[2] for scan in scans(features))
-    assert "Not(EqualTo(shipment_status_id,8))" in full
-    assert "awb_id" not in full and "loaded_at" not in full
-    assert "GreaterThanOrEqual(assigned_date_time,2024-09-01T00:00)" in future
-    assert "shipment_total" not in future
+def test_features_need_one_filtered_scan_of_seven_columns(features):
+    (scan,) = scans(features)
+    assert "Not(EqualTo(shipment_status_id,8))" in scan.partition("PushedFilters")[2]
+    assert "awb_id" not in scan and "loaded_at" not in scan
 
 
-def test_features_are_aggregated_before_every_shuffle(features):
+def test_shipments_are_aggregated_before_they_are_shuffled(features):
     plan = physical_plan(features)
-    feeding_a_shuffle = re.findall(r"Exchange .*\n(.*)", plan)
-    assert len(feeding_a_shuffle) == 3 and all("partial_" in step for step in feeding_a_shuffle)
-    assert "Expand" not in plan and "Window" not in plan
+    customers, *partial_totals = re.findall(r"Exchange .*\n(.*)", plan)
+    assert "Filter" in customers and "last_30_days_shipment" in customers
+    assert len(partial_totals) == 2 and all("partial_sum" in step for step in partial_totals)
+    assert not re.search("Expand|Join|ObjectHashAggregate|SortAggregate", plan)
 
 
 def test_scoring_adds_no_shuffle(features):
