@@ -98,3 +98,12 @@ def test_heavy_phones(spark, large_dir):
     for phone, row in found.items():
         assert row.total_shipments == total and truth[phone] >= 0.001 * total
         assert row.estimated_shipments == pytest.approx(truth[phone], abs=0.00035 * total)
+
+
+def test_a_heavy_phone_is_found_among_more_phones_than_the_sketch_has_counters(spark):
+    rows = spark.range(200_000, numPartitions=5).selectExpr(
+        "CASE WHEN id % 500 = 0 THEN '' WHEN id % 1001 = 0 THEN 'lighter' ELSE STRING(id) END"
+        " AS customer_phone",
+        "7 AS shipment_status_id",
+    )
+    assert estimates.heavy_phones(rows).collect() == [("", pytest.approx(400, abs=70), 200_000)]
