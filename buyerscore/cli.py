@@ -37,6 +37,17 @@ def _shipments(args: Namespace) -> DataFrame:
     return read_shipments(build_session(), args.shipments, args.format)
 
 
+def _adopt(args: Namespace) -> None:
+    """Start a store from the Parquet tables of an existing history and its snapshots."""
+    spark = build_session()
+    store = RatingStore(spark, args.root)
+    if store.history.latest().parts:
+        raise SystemExit(f"{args.root} already has a history")
+    if args.snapshots:
+        store.adopt_snapshots(spark.read.parquet(args.snapshots))
+    store.adopt_history(spark.read.parquet(args.history))
+
+
 def _daily(args: Namespace) -> None:
     """Run, resume or repeat the daily job, and print its report."""
     run = Run(args.date, args.clock)
@@ -135,6 +146,10 @@ def _parser() -> ArgumentParser:
         "--scorecard", type=_scorecard_file, default=STANDARD, help="JSON file of changed rules"
     )
 
+    adopt = command(_adopt, store)
+    adopt.add_argument("--history", required=True)
+    adopt.add_argument("--snapshots")
+
     daily = command(_daily, store, rating)
     daily.add_argument("--date", type=date.fromisoformat, required=True)
     daily.add_argument("--stop-after", choices=STEPS, default=STEPS[-1])

@@ -28,6 +28,5 @@ def backfill(
     """
     runs = daily_runs(first, last, clock)
     store = RatingStore(shipments.sparkSession, root)
-    ratings = past_ratings(shipment_activity(shipments), runs, card)
-    store.add_past_runs(ratings, runs, f"backfill-{first:%Y%m%d}-{last:%Y%m%d}")
+    store.add_past_runs(past_ratings(shipment_activity(shipments), runs, card), runs)
     return store

@@ -16,7 +16,6 @@ from buyerscore.sources.tables import read_input
 
 def _store_with_history(spark: SparkSession, data_dir: str, output: str | None) -> RatingStore:
     store = RatingStore(spark, output_root(spark, output))
-    store.history.create_if_absent()
     store.adopt_history(read_input(spark, data_dir, "rating_history"))
     return store
 
@@ -86,7 +85,6 @@ def roll_rating_snapshots(
 ) -> DataFrame:
     """Add the staged ratings to a stored copy of the snapshots, expire old dates, and return it."""
     store = RatingStore(spark, output_root(spark, output))
-    store.snapshots.create_if_absent()
     store.adopt_snapshots(read_input(spark, data_dir, "rating_snapshots"))
     return store.append_snapshot(read_input(spark, data_dir, "staged_ratings"), run, run_label(run))
 

@@ -58,11 +58,13 @@ class RatingStore:
 
     def adopt_history(self, history: DataFrame) -> None:
         """Start from a copy of an existing history. A store that has one keeps its own."""
+        self.history.create_if_absent()
         if not self.history.latest().parts:
             self.history.replace(history, "adopt")
 
     def adopt_snapshots(self, snapshots: DataFrame) -> None:
         """Start from a copy of existing snapshots. A store that has some keeps its own."""
+        self.snapshots.create_if_absent()
         if not self.snapshots.latest().parts:
             parts = self.snapshots.write_parts(snapshots, _snapshot_part(F.lit("adopted")))
             self.snapshots.commit(parts, "adopt")
@@ -108,11 +110,13 @@ class RatingStore:
         self._roll_snapshots(written, [run], label)
         return self.snapshots.read()
 
-    def add_past_runs(self, ratings: DataFrame, runs: Sequence[Run], label: str) -> None:
+    def add_past_runs(self, ratings: DataFrame, runs: Sequence[Run]) -> None:
         """Store the ratings of several runs, told apart by ``as_of``, in history and snapshots.
 
         A customer's latest rating goes to the history, unless that holds a later one.
         """
+        self.ensure_history()
+        label = f"backfill-{min(runs).as_of:%Y%m%d}-{max(runs).as_of:%Y%m%d}"
         written = self.snapshots.write_parts(ratings, _snapshot_part(F.col("as_of")))
         rated = self.snapshots.read_parts(written)
         self.history.replace(latest_ratings(rated, self.history.read()), label)

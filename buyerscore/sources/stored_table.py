@@ -88,9 +88,15 @@ class StoredTable:
         return self.read_parts({part: folder for part, folder in parts.items() if part != name})
 
     def create_if_absent(self) -> None:
-        """Commit the table without rows unless it exists."""
-        if not self.exists():
-            self.commit({}, "create")
+        """Commit the table without rows unless it exists.
+
+        Data without any version file is not an absent table, and starting over would hide it.
+        """
+        if self.exists():
+            return
+        if self.folder.names("[!_]*"):
+            raise FileExistsError(f"{self.folder.path} holds data, but no version of a table")
+        self.commit({}, "create")
 
     def replace(self, rows: DataFrame, label: str = "replace") -> DataFrame:
         """Make ``rows`` the whole table and return them as stored. They may derive from it."""

@@ -20,8 +20,8 @@ from buyerscore.schemas import (
     schema_of,
 )
 from buyerscore.sources.lines import SHIPMENT_LINES, accepted_rows, check_lines, rejected_lines
-from buyerscore.sources.stored_table import StoredTable
-from buyerscore.streaming.job import StreamJob, batch_name, cached
+from buyerscore.streaming.job import StreamJob, cached
+from buyerscore.streaming.tables import GrowingTable
 
 _ORIGIN = schema_of(line_id=LONG, file_name=STRING)
 _DECISIONS = schema_of(
@@ -37,18 +37,17 @@ class FeedIntake(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
-        self.shipments = StoredTable(spark, f"{root}/shipments", schema_of(WAYBILLS, _ORIGIN))
-        self.quarantine = StoredTable(spark, f"{root}/quarantine", QUARANTINE)
-        self._headers = StoredTable(spark, f"{root}/headers", _ORIGIN)
+        self.shipments = GrowingTable(spark, f"{root}/shipments", schema_of(WAYBILLS, _ORIGIN))
+        self.quarantine = GrowingTable(spark, f"{root}/quarantine", QUARANTINE)
+        self._headers = GrowingTable(spark, f"{root}/headers", _ORIGIN)
 
     def store_batch(self, batch: DataFrame, batch_id: int) -> None:
-        name = batch_name(batch_id)
         with cached(check_lines(batch, SHIPMENT_LINES)) as checked:
             side_by_side(
                 self.spark,
-                lambda: self.shipments.put(accepted_rows(checked), name),
-                lambda: self.quarantine.put(rejected_lines(checked), name),
-                lambda: self._headers.put(batch.where(SHIPMENT_LINES.is_header()), name),
+                lambda: self.shipments.append(accepted_rows(checked), batch_id),
+                lambda: self.quarantine.append(rejected_lines(checked), batch_id),
+                lambda: self._headers.append(batch.where(SHIPMENT_LINES.is_header()), batch_id),
             )
 
     def result(self) -> DataFrame:
@@ -76,7 +75,7 @@ class BenefitDecisions(StreamJob):
     def __init__(self, spark: SparkSession, root: str, history: Callable[[], DataFrame]) -> None:
         super().__init__(spark, root)
         self._history = history
-        self._decisions = StoredTable(spark, f"{root}/decisions", _DECISIONS)
+        self._decisions = GrowingTable(spark, f"{root}/decisions", _DECISIONS)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         # ``dropDuplicates`` would send all copies of a request to one task, whereas an aggregate
@@ -92,7 +91,7 @@ class BenefitDecisions(StreamJob):
 
     def store_batch(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as requests:
-            self._decisions.put(decide_by_history(requests, self._history()), batch_name(batch_id))
+            self._decisions.append(decide_by_history(requests, self._history()), batch_id)
 
     def result(self) -> DataFrame:
         return self._decisions.read()

@@ -15,11 +15,6 @@ from buyerscore.schemas import LONG, conform, schema_of
 from buyerscore.sources.files import Folder
 
 
-def batch_name(batch_id: int) -> str:
-    """The part that holds a micro-batch's rows. A batch that runs again replaces its own part."""
-    return f"batch-{batch_id:010d}"
-
-
 @contextmanager
 def cached(batch: DataFrame) -> Iterator[DataFrame]:
     """Keep a micro-batch for several actions, so that it is read and computed once."""

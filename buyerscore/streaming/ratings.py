@@ -13,9 +13,8 @@ from buyerscore.functions.numbers import reported_rating
 from buyerscore.operators.history import history_columns
 from buyerscore.operators.monitoring import is_large_move
 from buyerscore.schemas import DOUBLE, HISTORY, INT, KEY, STRING, TIMESTAMP, schema_of
-from buyerscore.sources.stored_table import StoredTable
-from buyerscore.streaming.job import StreamJob, batch_name
-from buyerscore.streaming.keyed_table import KeyedTable
+from buyerscore.streaming.job import StreamJob
+from buyerscore.streaming.tables import GrowingTable, KeyedTable
 
 _PRECEDENCE = ("updated_at", "source_rank")
 
@@ -66,7 +65,7 @@ class LargeMoveAlerts(StreamJob):
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
         self._last = KeyedTable(spark, f"{root}/last_ratings", _LAST_RATINGS, [KEY], ["updated_at"])
-        self._alerts = StoredTable(spark, f"{root}/alerts", _ALERTS)
+        self._alerts = GrowingTable(spark, f"{root}/alerts", _ALERTS)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         rating = reported_rating("customer_rating").alias("current_rating")
@@ -88,7 +87,7 @@ class LargeMoveAlerts(StreamJob):
         )
         side_by_side(
             self.spark,
-            lambda: self._alerts.put(alerts, batch_name(batch_id)),
+            lambda: self._alerts.append(alerts, batch_id),
             lambda: self._last.upsert(latest_per_key(batch, [KEY], ["updated_at"]), batch_id),
         )
 

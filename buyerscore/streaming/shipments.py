@@ -29,9 +29,8 @@ from buyerscore.schemas import (
     schema_of,
 )
 from buyerscore.scorecard import STANDARD, Scorecard
-from buyerscore.sources.stored_table import StoredTable
-from buyerscore.streaming.job import StreamJob, batch_name
-from buyerscore.streaming.keyed_table import KeyedTable
+from buyerscore.streaming.job import StreamJob
+from buyerscore.streaming.tables import GrowingTable, KeyedTable
 
 _BLOCKS = schema_of(
     customer_phone=STRING, block=LONG, first_date=DATE, last_date=DATE, shipments=LONG
@@ -128,7 +127,7 @@ class DailyActivity(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
-        self._ledger = StoredTable(spark, f"{root}/ledger", _LEDGER)
+        self._ledger = GrowingTable(spark, f"{root}/ledger", _LEDGER)
         self._totals = KeyedTable(spark, f"{root}/totals", _DAILY_TOTALS, _DAY.names)
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -137,9 +136,8 @@ class DailyActivity(StreamJob):
         return as_activity(counted, "awb_id", "loaded_at").select("awb_id", *_VERSION.names)
 
     def store_batch(self, batch: DataFrame, batch_id: int) -> None:
-        name = batch_name(batch_id)
-        earlier = self._ledger.read_without(name)
-        bookings = self._ledger.put(_bookings(batch, earlier), name)
+        earlier = self._ledger.read_before(batch_id)
+        bookings = self._ledger.append(_bookings(batch, earlier), batch_id)
         self._totals.upsert(_touched_totals(bookings, earlier), batch_id)
 
     def result(self) -> DataFrame:

@@ -1,4 +1,7 @@
-"""A table that a stream updates by key."""
+"""The two kinds of table that streams write to: one that grows, and one updated by key.
+
+In both, a micro-batch writes a part named after its id, so a repeated batch replaces its own rows.
+"""
 
 from __future__ import annotations
 
@@ -12,7 +15,42 @@ from buyerscore.distributed.latest import latest_per_key
 from buyerscore.distributed.skew import prefilter
 from buyerscore.schemas import LONG, schema_of
 from buyerscore.sources.stored_table import StoredTable
-from buyerscore.streaming.job import batch_name
+
+_BATCH_PREFIX = "batch-"
+
+
+def _part_of(batch_id: int) -> str:
+    return f"{_BATCH_PREFIX}{batch_id:010d}"
+
+
+class GrowingTable:
+    """A table that batches append to.
+
+    Every ``max_parts`` batches are merged into one part, once, so that small files do not pile up.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, max_parts: int = 100
+    ) -> None:
+        self.stored = StoredTable(spark, path, schema)
+        self._max_parts = max_parts
+
+    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Add a batch's rows and return them as stored."""
+        own, parts = _part_of(batch_id), dict(self.stored.latest().parts)
+        unmerged = [name for name in parts if name.startswith(_BATCH_PREFIX) and name != own]
+        if len(unmerged) >= self._max_parts:
+            piled_up = self.stored.read_parts({name: parts.pop(name) for name in unmerged})
+            self.stored.commit(parts | {f"before-{own}": self.stored.write(piled_up)}, "merged")
+        return self.stored.put(rows, own)
+
+    def read(self) -> DataFrame:
+        """All rows."""
+        return self.stored.read()
+
+    def read_before(self, batch_id: int) -> DataFrame:
+        """The rows from before the batch that is running."""
+        return self.stored.read_without(_part_of(batch_id))
 
 
 class KeyedTable:
@@ -39,7 +77,7 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Insert or update rows with distinct keys, creating the table if it is absent."""
-        name = batch_name(batch_id)
+        name = _part_of(batch_id)
         if len(self.stored.latest().parts.keys() - {name}) >= self._max_parts:
             self.stored.replace(self._current(self.stored.read_without(name)), "merged")
         self.stored.put(rows.withColumn("batch_id", F.lit(batch_id)), name)
@@ -50,7 +88,7 @@ class KeyedTable:
 
     def read_before(self, batch_id: int, keys: DataFrame) -> DataFrame:
         """At least the rows of ``keys``, as they were before the batch that is running."""
-        earlier = self.stored.read_without(batch_name(batch_id))
+        earlier = self.stored.read_without(_part_of(batch_id))
         return self._current(prefilter(earlier, keys.select(*self._key))).drop("batch_id")
 
     def _current(self, rows: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from buyerscore import RatingStore
 from buyerscore.cli import main
 from buyerscore.queries import catalog
 from tests.builders import lines
+from tests.support import assert_same_rows
 
 
 def test_backfill_daily_run_export_and_housekeeping(spark, data_root, tmp_path, capsys):
@@ -28,6 +29,17 @@ def test_backfill_daily_run_export_and_housekeeping(spark, data_root, tmp_path,
     assert "/history/data/" not in capsys.readouterr().out
 
 
+def test_an_existing_history_is_adopted_once(spark, data_root, tmp_path):
+    old = {name: f"{data_root}/sf0.001/rating_{name}.parquet" for name in ("history", "snapshots")}
+    adopt = ["adopt", "--root", str(tmp_path), *(f"--{name}={path}" for name, path in old.items())]
+    main(adopt)
+    store = RatingStore(spark, str(tmp_path))
+    assert_same_rows(store.history.read(), spark.read.parquet(old["history"]))
+    assert_same_rows(store.snapshots.read(), spark.read.parquet(old["snapshots"]))
+    with pytest.raises(SystemExit, match="already has a history"):
+        main(adopt)
+
+
 def test_a_query_takes_its_run_date(spark, data_root, tmp_path):
     query = ["query", "rate_active_customers", "--data", f"{data_root}/sf0.001"]
     main([*query, "--date", "2024-08-30", "--save", str(tmp_path / "result")])

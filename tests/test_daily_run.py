@@ -113,6 +113,12 @@ def test_an_unreadable_history_is_not_taken_for_a_first_run(spark, source, tmp_p
     assert store.history.latest().label == "adopt"
 
 
+def test_data_without_versions_is_not_taken_for_a_first_run(spark, source, tmp_path):
+    history(spark, [stored_rating("a", 1.0)]).write.parquet(str(tmp_path / "history"))
+    with pytest.raises(FileExistsError, match="holds data"):
+        run_daily(spark, source, str(tmp_path), RUN)
+
+
 def test_a_source_without_a_needed_column_fails(spark, source, tmp_path):
     with pytest.raises(SchemaError, match="cod"):
         run_daily(spark, source.drop("cod"), str(tmp_path), RUN)

@@ -7,9 +7,9 @@ from buyerscore import build_features, rate_customers
 from buyerscore.schemas import LONG, schema_of
 from buyerscore.sources.tables import small_table
 from buyerscore.streaming.intake import BenefitDecisions, FeedIntake
-from buyerscore.streaming.keyed_table import KeyedTable
 from buyerscore.streaming.ratings import LargeMoveAlerts, LiveHistory, rank_source
 from buyerscore.streaming.shipments import ActivitySpells, DailyActivity, LiveRatings
+from buyerscore.streaming.tables import GrowingTable, KeyedTable
 from tests.builders import (
     RUN,
     days_ago,
@@ -128,3 +128,12 @@ def test_a_keyed_table_merges_its_batches_and_survives_repeats(spark, tmp_path):
         assert before.get(0) == (batch_id - 1 if batch_id else None)
     assert dict(keyed.read().collect()) == {0: 3, 1: 0, 2: 1, 3: 2, 4: 3}
     assert len(keyed.stored.latest().parts) == 2
+
+
+def test_a_growing_table_merges_each_batch_once_and_survives_repeats(spark, tmp_path):
+    growing = GrowingTable(spark, str(tmp_path), schema_of(id=LONG), max_parts=2)
+    for batch_id in (0, 1, 2, 2, 3, 4, 4):
+        growing.append(spark.range(batch_id, batch_id + 1), batch_id)
+    assert_same_rows(growing.read(), spark.range(5))
+    assert_same_rows(growing.read_before(4), spark.range(4))
+    assert len(growing.stored.latest().parts) == 3
