@@ -61,7 +61,7 @@ def most_shared_phones(activity: DataFrame, count: int = 100) -> DataFrame:
 
     The daily figures are counted only for the ``count`` phones that made the list.
     """
-    activity = known_customers(activity)
+    activity = known_customers(activity).select(KEY, "assigned_date", "company_id", "shipments")
     ranking = [F.desc("sellers"), F.desc("shipments"), F.asc(KEY)]
     sellers = F.count_distinct("company_id").alias("sellers")
     top = materialize(

@@ -67,7 +67,8 @@ def correction_impact(
     corrections = materialize(corrections)
     corrected = corrections.select("awb_id", F.lit(True).alias("is_replaced"))
     hot_waybills = HotKeys(shipments, "awb_id")
-    replaced = lookup_join(shipments, corrected, "awb_id", "left_semi", hot_waybills)
+    owners = shipments.select("awb_id", KEY)
+    replaced = lookup_join(owners, corrected, "awb_id", "left_semi", hot_waybills)
     touched = materialize(
         known_customers(replaced.select(KEY).union(corrections.select(KEY))).distinct()
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from buyerscore.distributed.latest import latest_per_key
 from buyerscore.distributed.scratch import materialize_and_measure
-from buyerscore.distributed.skew import HotKeys
+from buyerscore.distributed.skew import SALT, HotKeys
 
 
 def as_of_join(
@@ -54,8 +54,8 @@ def _split_hot_keys(timeline: DataFrame, key: str, order: Sequence[str]) -> Data
     """Add ``_block``, such that each block of a key can be handled without the others."""
     hot = HotKeys(timeline, key)
     # Events without a key match nothing, so any split of them will do.
-    block = F.when(F.isnull(key), F.spark_partition_id()).otherwise(0)
-    ordinary = timeline.where(F.isnull(key) | ~hot.is_hot()).withColumn("_block", block)
+    ordinary = hot.spread(timeline.where(F.isnull(key) | ~hot.is_hot()))
+    ordinary = ordinary.withColumnRenamed(SALT, "_block")
     if not hot.values:
         return ordinary
     return ordinary.unionByName(_in_blocks(timeline.where(hot.is_hot()), [key, *order]))

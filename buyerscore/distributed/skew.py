@@ -17,10 +17,14 @@ _SKETCH_COUNTERS = 10_000
 _SKETCH_MERGERS = 256
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """The planner's estimate of a frame's size. It goes by file sizes, and errs high for joins."""
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def fits_broadcast(df: DataFrame) -> bool:
-    """Whether the planner's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(size) <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
+    """Whether a frame's size is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    return estimated_bytes(df) <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def frequent_values(df: DataFrame, column: str, min_share: float) -> DataFrame:
@@ -55,8 +59,8 @@ def frequent_values(df: DataFrame, column: str, min_share: float) -> DataFrame:
 class HotKeys:
     """The values of ``key`` that hold a large share of ``rows``, looked for when first needed.
 
-    The salt of a hot row is the number of its input partition. That spreads even identical rows,
-    and unlike a random salt it comes out the same when a lost task is run again.
+    The salt of a hot row is a hash of its contents and its input partition. That spreads even
+    identical rows, and unlike a random salt it comes out the same when a lost task is run again.
     """
 
     def __init__(self, rows: DataFrame, key: str) -> None:
@@ -77,8 +81,8 @@ class HotKeys:
 
     def spread(self, df: DataFrame) -> DataFrame:
         """Salt the rows of hot keys, and those of the null key, which hash to one task too."""
-        salt = F.when(self.is_hot() | F.isnull(self._key), F.spark_partition_id() % self._salts)
-        return df.withColumn(SALT, salt.otherwise(0))
+        salt = F.expr(f"pmod(hash(spark_partition_id(), *), {self._salts})")
+        return df.withColumn(SALT, F.when(self.is_hot() | F.isnull(self._key), salt).otherwise(0))
 
     def replicate(self, df: DataFrame) -> DataFrame:
         """Repeat the rows of hot keys once per salt, to meet the rows that were spread."""

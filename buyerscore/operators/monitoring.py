@@ -46,9 +46,9 @@ def missing_rating_count(history: DataFrame) -> DataFrame:
     return history.agg(F.count_if(nan_to_null("customer_rating").isNull()).alias("missing_ratings"))
 
 
-def order_bins(distribution: DataFrame) -> DataFrame:
-    """Sort rows by their ``rating_bin``, the lowest first."""
-    return distribution.orderBy(F.array_position(F.lit(list(BIN_LABELS)), F.col("rating_bin")))
+def order_bins(table: DataFrame) -> DataFrame:
+    """Sort a table by the bin in its first column, the lowest first."""
+    return table.orderBy(F.array_position(F.lit(list(BIN_LABELS)), table[0]))
 
 
 def rating_distribution(history: DataFrame) -> DataFrame:

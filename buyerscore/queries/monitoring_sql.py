@@ -22,7 +22,7 @@ RATING_CHANGES = f"""
            old.bins_rating AS previous_bin,
            {as_float("new.customer_rating")} AS current_rating, new.bins_rating AS current_bin,
            previous_rating - current_rating AS rating_drop,
-           (rating_drop >= 3 OR rating_drop <= -3) IS TRUE AS large_move
+           (abs({number("rating_drop")}) >= 3) IS TRUE AS large_move
     FROM rating_history AS old JOIN {upserted("staged_ratings")} AS new USING (customer_phone)"""
 
 RATING_REPORT = f"""

@@ -34,7 +34,7 @@ def number(column: str) -> str:
 
 def as_float(column: str) -> str:
     """A rating at the precision of a 4-byte float."""
-    return f"{number(column)}::FLOAT::DOUBLE"
+    return f"coalesce(try_cast({number(column)} AS FLOAT), {number(column)} * 'inf'::DOUBLE)"
 
 
 def bin_of(rating: str) -> str:

@@ -52,7 +52,7 @@ STREAM_LARGE_MOVE_ALERTS = f"""
                  {as_float("customer_rating")} AS current_rating
           FROM rating_snapshots WHERE updated_at IS NOT NULL AND NOT isnan(customer_rating))
     WINDOW own AS (PARTITION BY customer_phone ORDER BY updated_at)
-    QUALIFY abs(rating_drop) >= 3"""
+    QUALIFY abs({number("rating_drop")}) >= 3"""
 
 STREAM_BENEFIT_DECISIONS = f"""
     SELECT DISTINCT request_id, q.customer_phone, {number("h.benefit_limit")} AS benefit_limit,

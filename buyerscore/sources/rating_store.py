@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from buyerscore.distributed.concurrency import side_by_side
 from buyerscore.operators.history import latest_ratings, restore_history, upsert_history
-from buyerscore.operators.monitoring import RatingReport
+from buyerscore.operators.monitoring import RatingReport, order_bins
 from buyerscore.operators.snapshots import snapshot_date
 from buyerscore.run import Run
 from buyerscore.schemas import FEATURES, HISTORY, KEY, RATINGS
@@ -151,4 +151,5 @@ class RatingStore:
     def read_report(self) -> RatingReport:
         """The latest report that was stored completely."""
         label = self.report["summary"].latest().label
-        return RatingReport(*(table.read(table.latest(label)) for table in self.report.values()))
+        summary, *by_bin = (table.read(table.latest(label)) for table in self.report.values())
+        return RatingReport(summary, *map(order_bins, by_bin))

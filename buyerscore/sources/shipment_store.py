@@ -35,8 +35,8 @@ class ShipmentStore:
     def correct(self, corrections: DataFrame, loaded_at: datetime, label: str) -> DataFrame:
         """Replace or add one row per waybill of ``corrections``, and return the whole table."""
         stored = self.table.latest()
-        ids = corrections.select("awb_id")
-        replaced = lookup_join(self.table.read(stored), ids, "awb_id", "left_semi")
+        loads = self.table.read(stored).select("awb_id", "loaded_at")
+        replaced = lookup_join(loads, corrections.select("awb_id"), "awb_id", "left_semi")
         months = {str(month) for (month,) in replaced.select(_load_month()).distinct().collect()}
         months.add(str(loaded_at.date().replace(day=1)))
 

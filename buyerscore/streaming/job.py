@@ -11,9 +11,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from buyerscore.distributed.skew import estimated_bytes
 from buyerscore.schemas import LONG, conform, schema_of
 from buyerscore.sources.files import Folder
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_INPUT_BYTES_PER_STATE_PARTITION = 32 * 2**20
+
 
 @contextmanager
 def cached(batch: DataFrame) -> Iterator[DataFrame]:
@@ -25,6 +29,23 @@ def cached(batch: DataFrame) -> Iterator[DataFrame]:
         batch.unpersist()
 
 
+@contextmanager
+def _state_sized_for(rows: DataFrame) -> Iterator[None]:
+    """Give the streams started here no more state partitions than ``rows`` and the cores need.
+
+    Adaptive execution cannot merge these partitions, and each writes files in every batch.
+    """
+    spark = rows.sparkSession
+    configured = spark.conf.get(_SHUFFLE_PARTITIONS)
+    by_size = estimated_bytes(rows) // _INPUT_BYTES_PER_STATE_PARTITION
+    needed = max(by_size, spark.sparkContext.defaultParallelism)
+    spark.conf.set(_SHUFFLE_PARTITIONS, min(needed, int(configured)))
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_PARTITIONS, configured)
+
+
 class StreamJob(ABC):
     """A stream with its checkpoint and output tables under ``root``.
 
@@ -90,5 +111,7 @@ class StreamJob(ABC):
         numbers = [int(name.partition("=")[2]) for name in folder.names("queue/delivery=*")]
         for number in sorted(numbers):
             folder.move(f"queue/delivery={number}", f"landing/{number}")
-            self.start(folder / "landing").awaitTermination()
+            with _state_sized_for(rows):
+                query = self.start(folder / "landing")
+            query.awaitTermination()
         return self.result()

@@ -34,6 +34,7 @@ CLOCKS = [time(0), time(2, 30), time(17, 30), time(23, 59, 59, 999999)]
 COUNTS = [None, -1, 0, 1, 1, 2, 3, 4, 5, 6, 7, 8, 10, 11, 16, 19, 20, 49, 50, 90, 91, 180, 365, 366]
 NUMBERS = [None, NAN, -250.0, 0.0, 0.4, 0.5, 0.55, 0.7, 0.8, 0.81, 10.0, 20.0, 30.0, 30.01, 99999.0]
 RATINGS = [None, NAN, -1.0, -0.5, 0.0, 1.0, 2.5, 3.0, 3.0000000000000004, 4.0, 4.2, 4.6, 5.0, 5.5]
+RATINGS += [4.6000000000000005, 5.0000001, 1e300, float("-inf")]
 BAD_FIELDS = [
     *("", " 4", "+4", "4.", ".5", "1e3", "12.0", "NaN", "४", "7\n", "9" * 19, 'a"b', "a|b"),
     *("2024-02-30", "2024-8-5", "0000-01-01", "2024-08-01 24:00:00", "2024-08-01 10:00:60"),

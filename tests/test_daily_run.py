@@ -8,6 +8,7 @@ import pytest
 from buyerscore import RatingStore, Run, backfill, run_daily
 from buyerscore.plans.daily import STEPS
 from buyerscore.schemas import SchemaError
+from buyerscore.scorecard import BIN_LABELS
 from buyerscore.sources.rating_store import run_label
 from tests.builders import RUN, days_ago, history, shipment, shipments, stored_rating
 from tests.support import assert_same_rows, by_key
@@ -67,6 +68,7 @@ def test_a_run_updates_every_table(undisturbed):
     kept = [("dormant", datetime(2024, 8, 16)), ("dormant", None)]
     assert_same_rows(undisturbed.snapshots.read().select(*stamps), today + kept)
     assert undisturbed.read_report().summary.first()[2:] == (4, 4, 0, 1)
+    assert tuple(by_key(undisturbed.read_report().distribution)) == BIN_LABELS
 
 
 @pytest.mark.parametrize("last_step", STEPS)

@@ -53,6 +53,14 @@ def test_no_task_gets_most_of_a_hot_key(spark, facts, lookup):
         assert as_of.where("key IS NOT NULL AND since IS NULL").isEmpty()
 
 
+@pytest.mark.usefixtures("no_broadcasts")
+def test_a_hot_key_from_a_single_file_is_spread_too(spark, lookup):
+    facts = spark.range(10_000, numPartitions=1).selectExpr("id DIV 10000 AS key", "id")
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "64", _COALESCING: "false"}):
+        tasks = lookup_join(facts, lookup, "key").select("found", F.spark_partition_id()).collect()
+    assert max(Counter(tasks).values()) <= 10_000 / 8
+
+
 def test_only_a_small_lookup_is_broadcast(spark, facts, lookup):
     assert "BroadcastHashJoin" in physical_plan(lookup_join(facts, lookup, "key"))
     large = spark.range(10**9).toDF("key")

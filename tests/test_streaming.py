@@ -20,7 +20,7 @@ from tests.builders import (
     shipments,
     stored_rating,
 )
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, session_settings
 
 
 @pytest.fixture
@@ -118,6 +118,15 @@ def test_every_line_of_every_file_is_accounted_for(spark, deliver):
     assert_same_rows(account, [("monday", 1, 2, 1, 0, 0), ("tuesday", 0, 0, 0, 1, 1)])
 
 
+def test_a_small_replay_gets_few_state_partitions_and_leaves_the_session_alone(spark, tmp_path):
+    rows = shipments(spark, [shipment("a", 1)])
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "500"}):
+        assert ActivitySpells(spark, str(tmp_path)).replay(rows, rows.awb_id).count() == 1
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "500"
+    partitions = list(tmp_path.glob("checkpoint/state/0/[0-9]*"))
+    assert len(partitions) == spark.sparkContext.defaultParallelism
+
+
 def test_a_keyed_table_merges_its_batches_and_survives_repeats(spark, tmp_path):
     schema = schema_of(key=LONG, value=LONG)
     keyed = KeyedTable(spark, str(tmp_path), schema, ["key"], max_parts=2)
