@@ -12,6 +12,9 @@ SALT = "_salt"
 # A key is hot from this share of the rows, so there are at most 1 / HOT_SHARE hot keys.
 HOT_SHARE = 0.002
 
+# The types that go into a salt. A double may be a sum, whose last bits differ between attempts.
+_REPEATABLE_TYPES = ("string", "int", "bigint", "date", "timestamp_ntz")
+
 # A frequent-items sketch with n counters is off by at most 3.5 / n of the rows.
 _SKETCH_COUNTERS = 10_000
 _SKETCH_MERGERS = 256
@@ -81,7 +84,8 @@ class HotKeys:
 
     def spread(self, df: DataFrame) -> DataFrame:
         """Salt the rows of hot keys, and those of the null key, which hash to one task too."""
-        salt = F.expr(f"pmod(hash(spark_partition_id(), *), {self._salts})")
+        contents = "".join(f", `{name}`" for name, kind in df.dtypes if kind in _REPEATABLE_TYPES)
+        salt = F.expr(f"pmod(hash(spark_partition_id(){contents}), {self._salts})")
         return df.withColumn(SALT, F.when(self.is_hot() | F.isnull(self._key), salt).otherwise(0))
 
     def replicate(self, df: DataFrame) -> DataFrame:

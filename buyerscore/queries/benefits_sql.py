@@ -1,6 +1,6 @@
 """The benefit queries, in DuckDB's SQL."""
 
-from buyerscore.queries.shared_sql import cleaned, limit_of, number
+from buyerscore.queries.shared_sql import ACTIVITY, TODAY, cleaned, limit_of, number
 from buyerscore.schemas import RATINGS
 
 
@@ -59,3 +59,42 @@ BENEFIT_EXPOSURE = """
     FROM (SELECT coalesce(strftime(updated_at, '%Y-%m'), 'unknown') AS month, benefit_limit
           FROM rating_history WHERE NOT isnan(benefit_limit))
     GROUP BY ROLLUP (month) HAVING count(*) > 0"""
+
+DETECT_RATING_GAMING = f"""
+    WITH orders AS (
+        SELECT customer_phone, customer_rating, {number("benefit_limit")} AS benefit_limit,
+               least(updated_at::DATE, {TODAY}) - 30 AS period_start, assigned_date, value,
+               assigned_date >= period_start AS in_period, prepaid = 1 AND value <= 150 AS is_tiny
+        FROM {ACTIVITY} JOIN rating_history USING (customer_phone)
+        WHERE {number("customer_rating")} >= 4
+              AND assigned_date BETWEEN period_start - 150 AND {TODAY}),
+    periods AS (
+        SELECT customer_phone, customer_rating, benefit_limit, period_start,
+               count(*) FILTER (in_period) AS shipments, count(*) FILTER (NOT in_period) AS usual,
+               coalesce(list(assigned_date) FILTER (in_period AND is_tiny), []) AS tiny_days,
+               max(value) FILTER (in_period)
+                   / nullif(sum(value) FILTER (in_period AND value > 0), 0) AS largest_order_share,
+               max((value, assigned_date)) FILTER (in_period AND value > 0)[2] AS dearest_day
+        FROM orders GROUP BY customer_phone, customer_rating, benefit_limit, period_start),
+    patterns AS (
+        SELECT *,
+               list_max([(len([day FOR day IN tiny_days IF day - start BETWEEN 0 AND 6]), start)
+                         FOR start IN list_distinct(tiny_days)]) AS burst,
+               burst[1] >= 4 AND 3 * len(tiny_days) >= shipments AS padded,
+               shipments >= 4 AND largest_order_share >= 0.8e0 AS propped,
+               shipments / ({TODAY} - period_start + 1) >= usual / 150 * 3 AS sudden,
+               if(padded, burst[2], dearest_day) AS pattern_start
+        FROM periods),
+    flagged AS (
+        SELECT *, (SELECT max(amount) FROM benefit_requests AS q
+                   WHERE q.customer_phone = patterns.customer_phone AND {number("amount")} > 0
+                         AND requested_at::DATE BETWEEN pattern_start AND {TODAY}) AS request
+        FROM patterns WHERE padded OR propped)
+    SELECT customer_phone, customer_rating, benefit_limit, shipments,
+           len(tiny_days) AS tiny_prepaid_orders, coalesce(burst[1], 0) AS burst_orders,
+           largest_order_share, pattern_start, request AS largest_later_request,
+           concat_ws(',', if(padded, 'tiny_prepaid_burst', NULL),
+                     if(propped, 'one_large_order', NULL), if(sudden, 'sudden_volume', NULL),
+                     if(request >= benefit_limit / 2, 'large_request', NULL)) AS signals,
+           len(string_split(signals, ',')) / 4 AS suspicion_score
+    FROM flagged"""

@@ -61,6 +61,14 @@ def test_a_hot_key_from_a_single_file_is_spread_too(spark, lookup):
     assert max(Counter(tasks).values()) <= 10_000 / 8
 
 
+@pytest.mark.usefixtures("no_broadcasts")
+def test_a_repeated_task_gives_its_rows_the_same_salts(spark):
+    attempt = spark.range(1000, numPartitions=4).selectExpr("0 AS key", "id", "id / 3 AS total")
+    retry = attempt.sortWithinPartitions(F.desc("id")).withColumn("total", F.col("total") + 1e-9)
+    hot = HotKeys(attempt, "key")
+    assert_same_rows(hot.spread(retry).drop("total"), hot.spread(attempt).drop("total"))
+
+
 def test_only_a_small_lookup_is_broadcast(spark, facts, lookup):
     assert "BroadcastHashJoin" in physical_plan(lookup_join(facts, lookup, "key"))
     large = spark.range(10**9).toDF("key")

@@ -1,17 +1,32 @@
 """Rating changes split into the contributions of behaviours."""
 
+from itertools import permutations
+
+import numpy as np
 import pytest
 
 from buyerscore.analytics.explanations import explain_changes
 from buyerscore.operators.shipments import customer_activity
 from buyerscore.queries.evaluation import explain_rating_changes
-from buyerscore.queries.shared_sql import LAST_MONTH_END, TODAY, rated_on
+from buyerscore.queries.shared_sql import LAST_MONTH_END, TODAY, rated_on, ratings_of, scores_of
 from tests.builders import RUN, shipment, shipments
-from tests.support import assert_matches_sql, by_key
+from tests.support import assert_matches_sql, by_key, duck
+
+BEHAVIOURS = [
+    "last_30_days_shipment last_5months_shipment",
+    "last_30_days_recency last_5months_recency",
+    "last_30_days_pop last_5months_pop",
+    "age loyalty shipments_ltv last_5months_age last_5months_loyalty last_5months_shipments_ltv",
+    "last_30_days_rto_percentage last_5months_rto_percentage",
+]
+
+
+@pytest.fixture(scope="module")
+def explained(spark, data_dir):
+    return explain_rating_changes(spark, data_dir)
 
 
-def test_contributions_add_up_to_the_real_change(spark, data_dir):
-    explained = explain_rating_changes(spark, data_dir)
+def test_contributions_add_up_to_the_real_change(explained, data_dir):
     both_ratings = f"""
         SELECT customer_phone, arg_min(customer_rating, as_of) AS earlier_rating,
                arg_max(customer_rating, as_of) AS later_rating
@@ -22,6 +37,31 @@ def test_contributions_add_up_to_the_real_change(spark, data_dir):
         assert sum(row[-5:]) == pytest.approx(row.later_rating - row.earlier_rating, abs=1e-9)
 
 
+def test_a_contribution_is_the_mean_effect_over_all_orders_of_change(explained, data_dir):
+    inputs = ", ".join(
+        f"if(changed & {2**position} > 0, later.{name}, earlier.{name}) AS {name}"
+        for position, names in enumerate(BEHAVIOURS)
+        for name in names.split()
+    )
+    mixtures = f"""(
+        SELECT customer_phone, changed, later.last_30_days_value, later.rps, {inputs}
+        FROM (SELECT *, unnest(range(32)) AS changed FROM {rated_on(f"[{TODAY}]")}) AS later
+        JOIN {rated_on(f"[{LAST_MONTH_END}]")} AS earlier USING (customer_phone)
+        WHERE earlier.last_5months_shipment > 0 AND later.last_5months_shipment > 0)"""
+    sql = "SELECT customer_phone, list(customer_rating ORDER BY changed) FROM {} GROUP BY 1"
+    with duck(data_dir) as connection:
+        customers = connection.execute(sql.format(ratings_of(scores_of(mixtures)))).fetchall()
+
+    found, orders = by_key(explained), list(permutations(range(5)))
+    assert customers
+    for phone, ratings in customers:
+        effects = np.zeros(5)
+        for order in orders:
+            changed = np.cumsum([0, *(2**position for position in order)])
+            effects[list(order)] += np.diff(np.take(ratings, changed))
+        assert found[phone][-5:] == pytest.approx(effects / len(orders), abs=1e-9)
+
+
 def test_worked_examples(spark):
     rows = [
         *[shipment("goes quiet", 12)] * 4,
