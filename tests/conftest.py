@@ -7,7 +7,7 @@ import os
 import pytest
 
 from buyerscore import build_session
-from tests.support import session_settings
+from tests.support import AS_IF_LARGE, session_settings
 
 
 @pytest.fixture(scope="session")
@@ -35,10 +35,5 @@ def data_dir(data_root):
 
 @pytest.fixture
 def no_broadcasts(spark):
-    """Make every table count as large, so that joins take the path they take on a cluster."""
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1",
-    }
-    with session_settings(spark, settings):
+    with session_settings(spark, AS_IF_LARGE):
         yield

@@ -11,6 +11,12 @@ import duckdb
 
 from buyerscore.sources.tables import INPUT_SCHEMAS, table_path
 
+# Under these settings every table counts as large, so joins take the path they take on a cluster.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1",
+}
+
 _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 

@@ -1,51 +1,79 @@
-"""Every ready-made query against its SQL, on ordinary, awkward and empty tables."""
+"""Every ready-made query against its SQL, on ordinary, awkward and empty tables.
+
+On tables this small a query spends its time planning on one core, so the checks of each kind run
+side by side in a fixture, and each test reports on one of them.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from buyerscore.queries import catalog
 from tests.awkward_data import write_awkward_tables, write_tables
-from tests.support import assert_matches_sql, physical_plan, session_settings, sql_of
+from tests.support import AS_IF_LARGE, assert_matches_sql, physical_plan, session_settings, sql_of
+
+QUERIES = catalog()
+
+
+def check_selected(request, check):
+    """The finished ``check`` of every query whose test is selected and uses the fixture."""
+    tests = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    names = [test.callspec.params["name"] for test in tests]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(check, QUERIES[name]) for name in names}
 
-every_query = pytest.mark.parametrize("query", catalog().values(), ids=catalog())
+
+@pytest.fixture(scope="module")
+def on_ordinary_tables(request, spark, data_dir):
+    def check(query):
+        assert_matches_sql(query(spark, data_dir), sql_of(query), data_dir)
+
+    return check_selected(request, check)
 
 
 @pytest.fixture(scope="module")
-def awkward_dir(tmp_path_factory):
+def on_awkward_tables(request, spark, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("awkward"))
     write_awkward_tables(folder)
-    return folder
+
+    def check(query):
+        result = query(spark, folder)
+        if sql_of(query):
+            assert_matches_sql(result, sql_of(query), folder)
+        else:
+            result.collect()
+        for slow_step in ("Cartesian", "NestedLoop", "Python", "Pandas", "BroadcastExchange"):
+            assert slow_step not in physical_plan(result)
+
+    with session_settings(spark, AS_IF_LARGE | {"spark.sql.session.timeZone": "America/Denver"}):
+        return check_selected(request, check)
 
 
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
+def on_empty_tables(request, spark, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("empty"))
     write_tables(folder, {})
-    return folder
 
+    def check(query):
+        result = query(spark, folder)
+        if sql_of(query):
+            assert_matches_sql(result, sql_of(query), folder)
+        else:
+            assert result.collect() == []
+
+    return check_selected(request, check)
 
-@pytest.mark.parametrize("name", [name for name, query in catalog().items() if sql_of(query)])
-def test_ordinary_tables(spark, data_dir, name):
-    query = catalog()[name]
-    assert_matches_sql(query(spark, data_dir), sql_of(query), data_dir)
 
+@pytest.mark.parametrize("name", [name for name, query in QUERIES.items() if sql_of(query)])
+def test_ordinary_tables(on_ordinary_tables, name):
+    on_ordinary_tables[name].result()
 
-@every_query
-@pytest.mark.usefixtures("no_broadcasts")
-def test_awkward_tables_with_shuffled_joins_in_another_time_zone(spark, awkward_dir, query):
-    with session_settings(spark, {"spark.sql.session.timeZone": "America/Los_Angeles"}):
-        result = query(spark, awkward_dir)
-        if sql_of(query):
-            assert_matches_sql(result, sql_of(query), awkward_dir)
-        else:
-            result.collect()
-    for slow_step in ("Cartesian", "NestedLoop", "Python", "Pandas", "BroadcastExchange"):
-        assert slow_step not in physical_plan(result)
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_awkward_tables_with_shuffled_joins_in_another_time_zone(on_awkward_tables, name):
+    on_awkward_tables[name].result()
 
 
-@every_query
-def test_empty_tables(spark, empty_dir, query):
-    result = query(spark, empty_dir)
-    if sql_of(query):
-        assert_matches_sql(result, sql_of(query), empty_dir)
-    else:
-        assert result.collect() == []
+@pytest.mark.parametrize("name", QUERIES)
+def test_empty_tables(on_empty_tables, name):
+    on_empty_tables[name].result()
