@@ -19,6 +19,7 @@ from buyerscore.scorecard import STANDARD, Scorecard
 from buyerscore.session import build_session
 from buyerscore.sources.export import export_delimited
 from buyerscore.sources.rating_store import RatingStore
+from buyerscore.sources.scorecards import list_steps, load_scorecard
 from buyerscore.sources.tables import read_shipments
 from buyerscore.streaming.intake import BenefitDecisions, FeedIntake
 from buyerscore.streaming.ratings import LargeMoveAlerts, LiveHistory
@@ -121,8 +122,17 @@ def _query(args: Namespace) -> None:
         result.show()
 
 
-def _scorecard_file(path: str) -> Scorecard:
-    return Scorecard.from_json(Path(path).read_text(encoding="utf-8"))
+def _scorecard(args: Namespace) -> None:
+    """Print the ladders of the standard scorecard, and those of another one beside them."""
+    cards = {"standard": STANDARD} | ({"other": args.other} if args.other else {})
+    steps = list_steps(build_session(), cards)
+    steps.orderBy("ladder", "scorecard", "step").show(steps.count(), truncate=False)
+
+
+def _read_scorecard(path: str) -> Scorecard:
+    if path.endswith(".json"):
+        return Scorecard.from_json(Path(path).read_text(encoding="utf-8"))
+    return load_scorecard(build_session(), path)
 
 
 def _parser() -> ArgumentParser:
@@ -142,9 +152,8 @@ def _parser() -> ArgumentParser:
     rating.add_argument("--shipments", required=True, help="path or catalog name of the shipments")
     rating.add_argument("--format", default="parquet", help="a Spark file format, or 'table'")
     rating.add_argument("--clock", type=time.fromisoformat, default=Run.clock)
-    rating.add_argument(
-        "--scorecard", type=_scorecard_file, default=STANDARD, help="JSON file of changed rules"
-    )
+    scorecard = {"type": _read_scorecard, "help": "JSON file of changed rules, or a stored one"}
+    rating.add_argument("--scorecard", default=STANDARD, **scorecard)
 
     adopt = command(_adopt, store)
     adopt.add_argument("--history", required=True)
@@ -161,6 +170,8 @@ def _parser() -> ArgumentParser:
 
     command(_report, store)
 
+    command(_scorecard).add_argument("other", nargs="?", **scorecard)
+
     export = command(_export, store)
     export.add_argument("--target", required=True)
     export.add_argument("--separator", default="|")

@@ -97,12 +97,16 @@ class HotKeys:
 def prefilter(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """At least the ``rows`` that match one of ``wanted`` in all its columns.
 
-    If ``wanted`` is measured to be small, the other rows are dropped as they are read. If not,
-    all stay: a join would shuffle them anyway, which the caller's next step does by itself.
+    If ``wanted`` is measured to be small, all other rows are dropped as they are read. If not,
+    only those outside its range of values are, which lets the scan skip old ids and dates. An
+    exact join would shuffle the rest, and the caller's next step does that anyway.
     """
-    if not fits_broadcast(wanted):
-        return rows
-    return rows.join(F.broadcast(wanted), wanted.columns, "left_semi")
+    if fits_broadcast(wanted):
+        return rows.join(F.broadcast(wanted), wanted.columns, "left_semi")
+    ranges = wanted.select([F.array(F.min(name), F.max(name)) for name in wanted.columns]).first()
+    for name, (least, greatest) in zip(wanted.columns, ranges, strict=True):
+        rows = rows.where(F.col(name).between(F.lit(least), F.lit(greatest)))
+    return rows
 
 
 def lookup_join(

@@ -114,6 +114,10 @@ class Scorecard:
         Tier(None, 0.15, 0.70, 2000),
     )
 
+    def ladders(self) -> dict[str, Ladder]:
+        """The factor and penalty ladders by name."""
+        return {name: rule for name, rule in vars(self).items() if isinstance(rule, Ladder)}
+
     def to_json(self) -> str:
         """All rules as text."""
         return json.dumps(asdict(self))

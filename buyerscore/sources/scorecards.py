@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from collections.abc import Mapping
 
-from buyerscore.schemas import STRING, schema_of
+from pyspark.sql import DataFrame, SparkSession
+
+from buyerscore.schemas import DOUBLE, INT, STRING, schema_of
 from buyerscore.scorecard import Scorecard
 from buyerscore.sources.stored_table import StoredTable
 from buyerscore.sources.tables import small_table
 
+_STEPS = schema_of(
+    scorecard=STRING, ladder=STRING, step=INT, comparison=STRING, bound=DOUBLE, value=DOUBLE
+)
+
 
 def save_scorecard(spark: SparkSession, card: Scorecard, path: str) -> None:
     """Make ``card`` the current scorecard at ``path``. Earlier ones stay as older versions."""
@@ -18,3 +24,14 @@ def save_scorecard(spark: SparkSession, card: Scorecard, path: str) -> None:
 def load_scorecard(spark: SparkSession, path: str) -> Scorecard:
     """The current scorecard at ``path``."""
     return Scorecard.from_json(StoredTable(spark, path).read().first().card)
+
+
+def list_steps(spark: SparkSession, cards: Mapping[str, Scorecard]) -> DataFrame:
+    """The steps of all ladders of some named scorecards, in the order in which they are tried."""
+    rows = [
+        (card_name, name, position, *step)
+        for card_name, card in cards.items()
+        for name, ladder in card.ladders().items()
+        for position, step in enumerate([*ladder.steps, ("otherwise", None, ladder.otherwise)], 1)
+    ]
+    return small_table(spark, rows, _STEPS)

@@ -60,3 +60,11 @@ def test_a_stream_catches_up_on_its_landing_folder(spark, tmp_path, capsys):
     assert "monday" in capsys.readouterr().out
     with pytest.raises(SystemExit, match="--history"):
         main(["stream", "decisions", *folders, "--history", str(tmp_path / "nowhere")])
+
+
+def test_a_learned_scorecard_can_be_set_beside_the_standard_one(spark, data_root, tmp_path, capsys):
+    learning = ["learn_scorecard_bands", "--data", f"{data_root}/sf0.001"]
+    main(["query", *learning, "--output", str(tmp_path)])
+    main(["scorecard", str(tmp_path / "learned_scorecard")])
+    printed = capsys.readouterr().out.replace(" ", "")
+    assert "|standard|volume|1|>=|20.0|1.0|" in printed and "|other|volume|" in printed

@@ -13,10 +13,10 @@ from buyerscore.distributed.components import connected_components
 from buyerscore.distributed.concurrency import side_by_side
 from buyerscore.distributed.median import exact_median
 from buyerscore.distributed.scratch import materialize, shared_folder
-from buyerscore.distributed.skew import HotKeys, lookup_join
+from buyerscore.distributed.skew import HotKeys, lookup_join, prefilter
 from buyerscore.schemas import DOUBLE, LONG, schema_of
 from buyerscore.sources.tables import small_table
-from tests.support import assert_same_rows, physical_plan, session_settings
+from tests.support import AS_IF_LARGE, assert_same_rows, physical_plan, session_settings
 
 _COALESCING = "spark.sql.adaptive.coalescePartitions.enabled"
 
@@ -77,6 +77,14 @@ def test_only_a_small_lookup_is_broadcast(spark, facts, lookup):
         lookup_join(facts, lookup, "key", "full")
 
 
+def test_a_prefilter_is_exact_for_few_keys_and_keeps_the_range_of_many(spark):
+    rows, wanted = spark.range(100), spark.range(40, 61, 10)
+    assert_same_rows(prefilter(rows, wanted), wanted)
+    with session_settings(spark, AS_IF_LARGE):
+        assert_same_rows(prefilter(rows, wanted), spark.range(40, 61))
+        assert prefilter(rows, wanted.where("id < 0")).isEmpty()
+
+
 @pytest.mark.usefixtures("no_broadcasts")
 def test_as_of_join(spark):
     draw = random.Random(1)
