@@ -14,10 +14,9 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from buyerscore.distributed.scratch import materialize
-from buyerscore.operators.scoring import COMPONENT_TERMS, RECENT, apply_scorecard
-from buyerscore.schemas import DOUBLE, INT, LONG, RATINGS, STRING, schema_of
-from buyerscore.scorecard import BAD, GOOD, STANDARD, Ladder, Scorecard
+from buyerscore.operators.scoring import COMPONENT_TERMS, RECENT
+from buyerscore.schemas import DOUBLE, INT, LONG, STRING, schema_of
+from buyerscore.scorecard import STANDARD, Ladder, Scorecard
 from buyerscore.sources.tables import small_table
 
 _WEIGHTS = schema_of(term=STRING, coefficient=DOUBLE, examples=LONG)
@@ -90,10 +89,11 @@ def learn_scorecard(outcomes: DataFrame, card: Scorecard = STANDARD) -> Scorecar
     band's factor is its odds of keeping relative to the best band, and its penalty is the points
     of kept share by which it falls short of the best. Ladders stay monotone, so that better
     behaviour never costs points, and an input that tells nothing gets a flat one. Every customer
-    counts once, so a shared phone cannot dominate. The category thresholds then move so that about
-    as many customers as before are good and bad.
+    counts once, so a shared phone cannot dominate.
+
+    The result measures the risk of returns alone. Where volume and tenure say nothing about that,
+    far more customers come out good, so check the benefit tiers before rating by it.
     """
-    outcomes = materialize(outcomes.selectExpr(*RATINGS.names, f"{_KEPT_SHARE} AS kept"))
     is_high = f"{RECENT.shipments} > {card.high_volume_above}"
     factors = {
         "volume": RECENT.shipments,
@@ -120,7 +120,7 @@ def learn_scorecard(outcomes: DataFrame, card: Scorecard = STANDARD) -> Scorecar
         values = odds / odds.max() if name in factors else card.scale * (most_kept - kept)
         lowest, *higher = zip(bounds.tolist(), values.round(2).tolist(), strict=True)
         ladders[name] = Ladder(tuple((">=", *band) for band in reversed(higher)), lowest[1])
-    return _keep_category_sizes(outcomes, replace(card, **ladders))
+    return replace(card, **ladders)
 
 
 def _histograms(outcomes: DataFrame, inputs: dict[str, str]) -> dict[str, np.ndarray]:
@@ -130,7 +130,8 @@ def _histograms(outcomes: DataFrame, inputs: dict[str, str]) -> dict[str, np.nda
     """
     pairs = ", ".join(f"'{name}', DOUBLE({sql})" for name, sql in inputs.items())
     cells = (
-        outcomes.selectExpr(f"stack({len(inputs)}, {pairs}) AS (ladder, value)", "kept")
+        outcomes.withColumn("kept", F.expr(_KEPT_SHARE))
+        .selectExpr(f"stack({len(inputs)}, {pairs}) AS (ladder, value)", "kept")
         .where("value >= 0 AND kept IS NOT NULL")
         .groupBy("ladder", F.expr("floor(20 * log1p(value))"))
         .agg(F.expr("array(min(value), count(*), sum(kept), sum(kept * kept)) AS cell"))
@@ -166,24 +167,3 @@ def _cut_into_bands(histogram: np.ndarray, more_is_better: bool) -> tuple[np.nda
         starts = sorted([*starts, best_cut])
     shares = (np.add.reduceat(kept, starts) + 1) / (np.add.reduceat(customers, starts) + 2)
     return least[starts], shares
-
-
-def _keep_category_sizes(rated: DataFrame, card: Scorecard) -> Scorecard:
-    """``card`` with the thresholds that make its categories about as large as in ``rated``."""
-    cells = (
-        apply_scorecard(rated.withColumnRenamed("rating_category", "was"), card)
-        .groupBy(F.expr("floor(customer_rating * 100)"))
-        .agg(
-            F.expr(
-                "array(min(customer_rating), count(*),"
-                f" count_if(was = '{GOOD}'), count_if(was <> '{BAD}')) AS cell"
-            )
-        )
-        .collect()
-    )
-    rating, customers, good, not_bad = np.array(sorted((r.cell for r in cells), reverse=True)).T
-    good_from, bad_below = (
-        float(rating[np.abs(customers.cumsum() - wanted.sum()).argmin()])
-        for wanted in (good, not_bad)
-    )
-    return replace(card, good_from=good_from, bad_below=bad_below)

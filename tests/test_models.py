@@ -171,17 +171,16 @@ def test_learned_bands_find_a_planted_threshold_and_ignore_constant_inputs(spark
 def test_learned_bands_rank_the_returns_of_a_later_month_better(spark, data_root):
     activity, july = read_activity(spark, f"{data_root}/sf0.1"), RUN.previous_month_end()
     learned = learn_scorecard(ratings_with_outcomes(activity, july.previous_month_end()))
-    standard_fit, learned_fit = (
+    standard, relearned = (
         ratings_with_outcomes(activity, july, card)
-        .selectExpr(
-            "-corr(customer_rating, later_returns / later_shipments) AS correlation",
-            "avg(INT(rating_category = 'Good')) AS good",
-        )
-        .first()
+        .selectExpr("customer_rating", "rating_category", "later_returns / later_shipments AS rate")
+        .toPandas()
         for card in (STANDARD, learned)
     )
-    assert learned_fit.correlation > standard_fit.correlation + 0.05
-    assert learned_fit.good == pytest.approx(standard_fit.good, abs=0.05)
+    old_fit, new_fit = (-rated.customer_rating.corr(rated.rate) for rated in (standard, relearned))
+    assert new_fit > old_fit + 0.05
+    rates = relearned.groupby("rating_category").rate.mean()
+    assert rates["Good"] < rates["Fine"] < rates["Bad"] and 2 * rates["Good"] < rates["Bad"]
 
 
 def test_return_effects_approach_the_exact_ridge_solution(spark):
