@@ -94,3 +94,17 @@ class Words:
         words = binary_array(self.data, edges).take(2 * numbers)
         firsts = np.searchsorted(numbers, self.offsets).astype(np.int32)
         return pc.binary_join(pa.ListArray.from_arrays(firsts, words), b" ").view(pa.string())
+
+
+class Characters:
+    """Texts in lower case as one array of code points, with ``padding`` on both sides of each.
+
+    Text ``i`` and its padding lie between ``offsets[i]`` and ``offsets[i + 1]``. Lower-casing keeps
+    the number of code points, so positions also hold for the original text.
+    """
+
+    def __init__(self, column: pa.Array, padding: str) -> None:
+        padded = [f"{padding}{text}{padding}" for text in pc.utf8_lower(column).to_pylist()]
+        self.codes = np.frombuffer("".join(padded).encode("utf-32-le"), "<u4")
+        self.offsets = offsets_of(np.fromiter(map(len, padded), np.int64, len(padded)))
+        self.is_letter = np.strings.isalpha(self.codes.view("<U1"))
