@@ -1,21 +1,53 @@
 """The corpus operators with their production parameters, over a folder of input tables.
 
 Each query is a function of ``(spark, data_dir)`` that returns a row for every document. Texts,
-spans and token ids are given as SHA-256 digests, so that whole runs can be compared cheaply.
+spans and token ids are given as SHA-256 digests, so that whole runs can be compared cheaply. The
+classifiers learn from all but one fold of the documents, and mark that fold as ``held_out``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from buyerscore.llm.byte_bpe import decode, encode
+from buyerscore.llm.exact_dedup import exact_duplicates
+from buyerscore.llm.inputs import (
+    language_fold,
+    read_documents,
+    read_tokenizer,
+    read_training_labels,
+    toxicity_fold,
+)
+from buyerscore.llm.jaccard_join import jaccard_join
+from buyerscore.llm.language_id import identify_languages, train_language_model
+from buyerscore.llm.line_frequency import remove_frequent_lines
+from buyerscore.llm.mixing import count_copies
+from buyerscore.llm.secret_scan import INFERRED, PATTERNS, infer_formats, scan_secrets
 from buyerscore.llm.substring_dedup import remove_repeated_passages
 from buyerscore.llm.suffix_dedup import remove_repeated_bytes
-from buyerscore.sources.tables import table_path
+from buyerscore.llm.text_measures import fails_base_rules, text_measures
+from buyerscore.llm.toxicity import score_toxicity, train_toxicity_model
 
 
-def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table ``documents``: ``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``."""
-    return spark.read.parquet(table_path(data_dir, "documents"))
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text's secrets as ``kind:start:end``, with counts and a digest of the base patterns'."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        parts = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(parts, ",")
+
+    docs = read_documents(spark, data_dir)
+    return scan_secrets(docs, infer_formats(docs)).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERNS),
+        F.sha2(listed(of_kinds(*PATTERNS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+        F.size(of_kinds(INFERRED)).cast("long").alias("n_inferred"),
+    )
 
 
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,6 +61,41 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text's predicted language and its probability."""
+    docs = read_documents(spark, data_dir)
+    model = train_language_model(docs.where(~language_fold()))
+    return identify_languages(docs, model).select(
+        "doc_id", language_fold().alias("held_out"), "lang_pred", "score"
+    )
+
+
+def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of texts that differ only in the case of A-Z, and which one stays."""
+    return exact_duplicates(read_documents(spark, data_dir))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document a mix of one and a half times the corpus takes."""
+    return count_copies(read_documents(spark, data_dir)).selectExpr(
+        "document.doc_id", "size", "source_size", "target", "size * copies AS taken", "copies"
+    )
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each text is long and varied enough, and more than its source's boilerplate."""
+    measured = read_documents(spark, data_dir).withColumn("measures", text_measures())
+    base_failed = fails_base_rules(F.col("document.measures"))
+    return remove_frequent_lines(measured).select(
+        "document.doc_id",
+        "document.measures.*",
+        base_failed.alias("base_failed"),
+        (F.col("kept") & ~base_failed).alias("kept"),
+        "n_removed_lines",
+        "n_removed_words",
+    )
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each text without the 13-word windows that an earlier document has too."""
     return remove_repeated_passages(read_documents(spark, data_dir)).selectExpr(
@@ -37,3 +104,35 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         "aggregate(removed, 0L, (total, span) -> total + span.end - span.start) AS n_removed",
         "sha2(kept, 256) AS kept_sha256",
     )
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class and its number of links, at a similarity of 0.8 on five words."""
+    classes = jaccard_join(read_documents(spark, data_dir))
+    return classes.withColumn("kept", F.col("doc_id") == F.col("class_id"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text's probability of being toxic, and its number of offending sentences."""
+    docs = read_documents(spark, data_dir)
+    model = train_toxicity_model(docs, read_training_labels(spark, data_dir))
+    return score_toxicity(docs, model).select(
+        "doc_id",
+        toxicity_fold().alias("held_out"),
+        "score",
+        F.expr("int(score >= 0.5) AS predicted"),
+        F.expr("bigint(size(sentences)) AS n_offending"),
+    )
+
+
+def token_round_trip(
+    spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Each text's number of tokens, with digests of their ids and of the bytes they decode to."""
+    model = read_tokenizer(tokenizer_dir)
+    return decode(encode(read_documents(spark, data_dir), model), model).selectExpr(
+        "doc_id",
+        "bigint(size(ids)) AS n_tokens",
+        "sha2(array_join(CAST(ids AS array<string>), ','), 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
+    )
