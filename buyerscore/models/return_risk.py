@@ -18,8 +18,7 @@ from buyerscore.sources.stored_table import StoredTable
 # Per party, how many average shipments are added to its record so that a short one counts little.
 _PRIOR_SHIPMENTS = {KEY: 5, "company_id": 30}
 
-# The coefficients are learned on this many last days, against the records from before them.
-_LEARNING_DAYS = 90
+LEARNING_DAYS = 90
 
 _INPUTS = (*(f"{party}_risk" for party in _PRIOR_SHIPMENTS), "prepaid")
 
@@ -31,14 +30,17 @@ class ReturnRiskModel:
         self._records = {party: StoredTable(spark, f"{path}/{party}") for party in _PRIOR_SHIPMENTS}
         self._coefficients = StoredTable(spark, f"{path}/coefficients")
 
-    def fit(self, activity: DataFrame, before: date) -> ReturnRiskModel:
+    def fit(
+        self, activity: DataFrame, before: date, learning_days: int = LEARNING_DAYS
+    ) -> ReturnRiskModel:
         """Learn from the shipments dated before ``before``, given as one row of activity each.
 
-        No example's outcome is part of its own inputs, so the records get the weight that they
-        deserve on unseen shipments.
+        The records cover all of them. The coefficients are fitted on the last ``learning_days``,
+        against the records from before those. So no example's outcome is part of its own inputs,
+        and the records get the weight that they deserve on unseen shipments.
         """
         known = activity.where(F.col("assigned_date") < before)
-        is_older = f"assigned_date < DATE '{before - timedelta(days=_LEARNING_DAYS)}'"
+        is_older = f"assigned_date < DATE '{before - timedelta(days=learning_days)}'"
         (overall,) = known.selectExpr("(count_if(returned = 1) + 1) / (count(*) + 2)").first()
 
         def store_records(party: str) -> None:

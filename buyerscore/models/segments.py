@@ -25,8 +25,6 @@ _AXES = {
     "recency": "last_30_days_recency",
 }
 
-_FEW_POINTS = 500
-
 _VECTOR = ArrayType(DOUBLE)
 _CENTRES = schema_of(segment=INT, centre=_VECTOR, means=_VECTOR, deviations=_VECTOR)
 
@@ -77,9 +75,8 @@ class SegmentModel:
                 "features", array_to_vector(F.array(*_AXES))
             )
             learner = KMeans(k=min(segments, distinct), seed=seed, weightCol="weight", tol=0.01)
-            if distinct < _FEW_POINTS:
-                # The learner fails if its seeding finds too few centres, so give it more tries.
-                learner.setInitSteps(segments)
+            # The learner fails if its seeding finds too few centres, so give it a try for each.
+            learner.setInitSteps(segments)
             centres = sorted(centre.tolist() for centre in learner.fit(vectors).clusterCenters())
         rows = [(segment, centre, means, deviations) for segment, centre in enumerate(centres)]
         self._centres.replace(small_table(features.sparkSession, rows, _CENTRES), "fit")

@@ -9,12 +9,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import replace
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from buyerscore.operators.scoring import COMPONENT_TERMS, RECENT
+from buyerscore.distributed.scratch import materialize
+from buyerscore.operators.scoring import COMPONENT_TERMS, FACTORS, RECENT, apply_scorecard
 from buyerscore.schemas import DOUBLE, INT, LONG, STRING, schema_of
 from buyerscore.scorecard import STANDARD, Ladder, Scorecard
 from buyerscore.sources.tables import small_table
@@ -82,18 +84,25 @@ def calibrate(outcomes: DataFrame) -> DataFrame:
     return small_table(outcomes.sparkSession, rows, _CALIBRATION)
 
 
-def learn_scorecard(outcomes: DataFrame, card: Scorecard = STANDARD) -> Scorecard:
+def learn_scorecard(
+    outcomes: DataFrame, card: Scorecard = STANDARD, bad_return_rate: float = 0.4
+) -> Scorecard:
     """``card`` with its six factor ladders and two penalty ladders learned from later returns.
 
     Each input is cut where the share of later shipments that customers kept changes most. A
-    band's factor is its odds of keeping relative to the best band, and its penalty is the points
-    of kept share by which it falls short of the best. Ladders stay monotone, so that better
-    behaviour never costs points, and an input that tells nothing gets a flat one. Every customer
-    counts once, so a shared phone cannot dominate.
+    band's factor is in proportion to its odds of keeping, and its penalty is the points of kept
+    share by which it falls short of the best. Ladders stay monotone, so that better behaviour never
+    costs points. Every customer counts once, so a shared phone cannot dominate.
 
-    The result measures the risk of returns alone. Where volume and tenure say nothing about that,
-    far more customers come out good, so check the benefit tiers before rating by it.
+    A factor ladder hands out as much credit on average as the one in ``card``, or less where its
+    best band would pass 1. It moves credit between customers but creates none: an input that tells
+    nothing gives everyone the old mean.
+
+    ``Good`` and the tiers then start where no more customers reach them than did before, so the new
+    card grants no more limits. ``Bad`` are the ratings whose customers went on to return more than
+    ``bad_return_rate``, which by default is where the standard card's first penalty starts.
     """
+    outcomes = materialize(outcomes)
     is_high = f"{RECENT.shipments} > {card.high_volume_above}"
     factors = {
         "volume": RECENT.shipments,
@@ -113,37 +122,81 @@ def learn_scorecard(outcomes: DataFrame, card: Scorecard = STANDARD) -> Scorecar
     }
     if not bands:
         return card
-    most_kept = max(kept.max() for name, (_, kept) in bands.items() if name in penalties)
+    most_kept = max(found.kept.max() for name, found in bands.items() if name in penalties)
     ladders = {}
-    for name, (bounds, kept) in bands.items():
+    for name, (bounds, kept, customers, mean_credit) in bands.items():
         odds = kept / (1 - kept)
-        values = odds / odds.max() if name in factors else card.scale * (most_kept - kept)
+        if name in factors:
+            values = odds * min(mean_credit / np.average(odds, weights=customers), 1 / odds.max())
+        else:
+            values = card.scale * (most_kept - kept)
         lowest, *higher = zip(bounds.tolist(), values.round(2).tolist(), strict=True)
         ladders[name] = Ladder(tuple((">=", *band) for band in reversed(higher)), lowest[1])
-    return replace(card, **ladders)
+    return _with_thresholds(outcomes, replace(card, **ladders), bad_return_rate)
+
+
+def _with_thresholds(outcomes: DataFrame, card: Scorecard, bad_return_rate: float) -> Scorecard:
+    """``card`` with the thresholds of its categories and tiers set for its own ratings."""
+    bounds = [card.good_from, *(tier.up_to for tier in card.tiers[:-1])]
+    passed = F.array(*(F.count_if(F.col("old_rating") >= bound) for bound in bounds))
+    cells = sorted(
+        apply_scorecard(outcomes.withColumnRenamed("customer_rating", "old_rating"), card)
+        .dropna(subset=["customer_rating"])
+        .groupBy(F.floor(F.col("customer_rating") * 100).alias("hundredths"))
+        .agg(
+            F.count("*").alias("customers"),
+            passed.alias("passed"),
+            F.expr(f"sum(1 - {_KEPT_SHARE}) AS returned"),
+            F.count("later_shipments").alias("observed"),
+        )
+        .collect()
+    )
+    edges = np.array([*(cell.hundredths for cell in cells), cells[-1].hundredths + 1]) / 100
+    from_the_top = np.cumsum([cell.customers for cell in reversed(cells)])
+    fitting = np.searchsorted(from_the_top, np.sum([cell.passed for cell in cells], 0), "right")
+    good_from, *tops = edges[-1 - fitting].tolist()
+    tiers = (tier._replace(up_to=top) for tier, top in zip(card.tiers, [*tops, None], strict=True))
+
+    seen = [cell for cell in cells if cell.observed]
+    rates = never_rising_rates([(cell.returned, cell.observed) for cell in seen])
+    bad = [cell.hundredths for cell in seen[: sum(rate > bad_return_rate for rate in rates)]]
+    bad_below = min((max(bad, default=-1) + 1) / 100, good_from)
+    return replace(card, bad_below=bad_below, good_from=good_from, tiers=tuple(tiers))
 
 
 def _histograms(outcomes: DataFrame, inputs: dict[str, str]) -> dict[str, np.ndarray]:
-    """Per input, ascending cells of (least value, customers, sum and sum of squares of ``kept``).
+    """Per input, ascending cells of (least value, customers, sums of kept, its square and credit).
 
     Cells are 5% wide, so even the range of a long needs fewer than 900 of them.
     """
-    pairs = ", ".join(f"'{name}', DOUBLE({sql})" for name, sql in inputs.items())
+    credit = {factor.removesuffix("_factor"): RECENT.column(factor) for factor in FACTORS}
+    rows = ", ".join(
+        f"'{name}', DOUBLE({sql}), DOUBLE({credit.get(name, 0)})" for name, sql in inputs.items()
+    )
     cells = (
         outcomes.withColumn("kept", F.expr(_KEPT_SHARE))
-        .selectExpr(f"stack({len(inputs)}, {pairs}) AS (ladder, value)", "kept")
+        .selectExpr(f"stack({len(inputs)}, {rows}) AS (ladder, value, credit)", "kept")
         .where("value >= 0 AND kept IS NOT NULL")
         .groupBy("ladder", F.expr("floor(20 * log1p(value))"))
-        .agg(F.expr("array(min(value), count(*), sum(kept), sum(kept * kept)) AS cell"))
+        .agg(F.expr("array(min(value), count(*), sum(kept), sum(kept * kept), sum(credit)) cell"))
         .groupBy("ladder")
         .agg(F.sort_array(F.collect_list("cell")))
     )
     return {name: np.array(histogram) for name, histogram in cells.collect()}
 
 
-def _cut_into_bands(histogram: np.ndarray, more_is_better: bool) -> tuple[np.ndarray, np.ndarray]:
-    """The lower bounds and smoothed kept shares of the bands that explain most of the variance."""
-    least, customers, kept, kept_squared = histogram.T
+class _Bands(NamedTuple):
+    """Per band its lower bound, smoothed kept share and customers; and the old factor's mean."""
+
+    bounds: np.ndarray
+    kept: np.ndarray
+    customers: np.ndarray
+    mean_credit: float
+
+
+def _cut_into_bands(histogram: np.ndarray, more_is_better: bool) -> _Bands:
+    """The bands that explain most of the variance."""
+    least, customers, kept, kept_squared, credit = histogram.T
     total = customers.sum()
     variance = max(kept_squared.sum() / total - (kept.sum() / total) ** 2, 1e-9)
     best_first = slice(None, None, -1 if more_is_better else 1)
@@ -165,5 +218,6 @@ def _cut_into_bands(histogram: np.ndarray, more_is_better: bool) -> tuple[np.nda
         if best_gain <= _MIN_CONTRAST**2 * variance:
             break
         starts = sorted([*starts, best_cut])
-    shares = (np.add.reduceat(kept, starts) + 1) / (np.add.reduceat(customers, starts) + 2)
-    return least[starts], shares
+    members = np.add.reduceat(customers, starts)
+    shares = (np.add.reduceat(kept, starts) + 1) / (members + 2)
+    return _Bands(least[starts], shares, members, credit.sum() / total)

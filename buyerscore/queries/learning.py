@@ -9,7 +9,7 @@ from buyerscore.analytics.evaluation import ratings_with_outcomes
 from buyerscore.distributed.scratch import materialize
 from buyerscore.models import tuning
 from buyerscore.models.lapse import HORIZON_DAYS, LapseModel, monthly_inputs, with_lapses
-from buyerscore.models.return_risk import ReturnRiskModel
+from buyerscore.models.return_risk import LEARNING_DAYS, ReturnRiskModel
 from buyerscore.models.segments import SegmentModel
 from buyerscore.operators.scoring import apply_scorecard, rate_activity
 from buyerscore.operators.shipments import customer_activity, recent_window
@@ -26,23 +26,39 @@ def _outcomes(spark: SparkSession, data_dir: str, run: Run) -> DataFrame:
 
 
 def learn_return_risk(
-    spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    run: Run = DEFAULT_RUN,
+    output: str | None = None,
+    learning_days: int = LEARNING_DAYS,
 ) -> DataFrame:
-    """Store a model of returns, and score the recent waybills, which it has not seen."""
+    """Store a model of returns, and score the recent waybills, which it has not seen.
+
+    All earlier waybills make up the records of buyers and sellers. Those of the last
+    ``learning_days`` are the labelled examples from which the records' weights are fitted.
+    """
     latest = latest_waybills(read_input(spark, data_dir, "shipments"))
     waybills = materialize(customer_activity(latest, "awb_id").drop("shipments", "value"))
     model = ReturnRiskModel(spark, f"{output_root(spark, output)}/return_risk_model")
-    scored = model.fit(waybills, run.recent_start).score(recent_window(waybills, run))
+    model.fit(waybills, run.recent_start, learning_days)
+    scored = model.score(recent_window(waybills, run))
     return scored.selectExpr("awb_id", KEY, "INT(returned) AS returned", "return_probability")
 
 
 def predict_customer_lapse(
-    spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    run: Run = DEFAULT_RUN,
+    output: str | None = None,
+    learning_months: int = 4,
 ) -> DataFrame:
-    """Store a model of lapsing, and set its month-end predictions beside what happened since."""
+    """Store a model of lapsing, and set its month-end predictions beside what happened since.
+
+    The labelled examples are all who were active in one of the ``learning_months`` before then.
+    """
     then = run.previous_month_end()
     later = then.days_later(HORIZON_DAYS)
-    inputs = materialize(monthly_inputs(read_activity(spark, data_dir), later, months=5))
+    inputs = materialize(monthly_inputs(read_activity(spark, data_dir), later, learning_months + 1))
     model = LapseModel(spark, f"{output_root(spark, output)}/lapse_model").fit(inputs, then.as_of)
     outcomes = with_lapses(inputs, later.as_of).where(F.col("as_of") == then.as_of)
     return model.score(outcomes).select(KEY, "lapsed", "lapse_probability")

@@ -183,6 +183,25 @@ def test_learned_bands_rank_the_returns_of_a_later_month_better(spark, data_root
     assert rates["Good"] < rates["Fine"] < rates["Bad"] and 2 * rates["Good"] < rates["Bad"]
 
 
+def test_an_input_that_tells_nothing_lifts_no_one(spark):
+    rows = []
+    for customer in range(300):
+        rows += [shipment(str(customer), 35 + customer % 25, cod=customer % 2)] * (1 + customer % 3)
+        rows += [shipment(str(customer), 5), shipment(str(customer), 5, is_return=1)]
+    activity, july = customer_activity(shipments(spark, rows)), RUN.previous_month_end()
+    learned = learn_scorecard(ratings_with_outcomes(activity, july))
+    before = ratings_with_outcomes(activity, july).toPandas()
+    after = ratings_with_outcomes(activity, july, learned).toPandas()
+    assert (learned.volume.steps, learned.volume.otherwise) == ((), 0.5)
+    assert after.customer_rating.mean() == pytest.approx(before.customer_rating.mean(), abs=0.05)
+
+
+def test_a_learned_scorecard_grants_no_more_limits_than_the_standard_one(spark, data_dir):
+    rated = learning.learn_scorecard_bands(spark, data_dir).toPandas()
+    good = (rated == "Good").sum()
+    assert good.learned_category <= 1.1 * good.current_category
+
+
 def test_return_effects_approach_the_exact_ridge_solution(spark):
     draw = random.Random(7)
     trades = [(draw.randrange(8), draw.randrange(4)) for _ in range(150)]
