@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Iterable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,11 +29,11 @@ _GRANT_IN_ORDER = """
         queue,
         CAST(array() AS ARRAY<STRUCT<granted_at: TIMESTAMP_NTZ, grant_id: BIGINT, total: DOUBLE>>),
         (grants, request) -> IF(
-            coalesce(try_element_at(grants, -1).total, used) + request.amount <= allowance,
+            coalesce(try_element_at(grants, -1).total, 0D) + request.amount <= allowance,
             concat(grants, array(named_struct(
                 'granted_at', request.requested_at,
                 'grant_id', request.request_id,
-                'total', coalesce(try_element_at(grants, -1).total, used) + request.amount))),
+                'total', coalesce(try_element_at(grants, -1).total, 0D) + request.amount))),
             grants))"""
 
 
@@ -99,40 +100,64 @@ def draw_down_limits(
 
 
 def _find_grants(valid: DataFrame, hot: HotKeys, queue_length: int) -> DataFrame:
-    """The granted requests, each with the customer's ``total`` after it.
+    """The granted requests, each with the customer's ``total`` after it, in two passes at most.
 
-    A pass takes every customer's next ``queue_length`` requests that could still fit, so no task
-    holds more of one customer than that. Nearly everyone is done in one pass. A shared phone soon
-    exhausts its limit, and then a plain filter refuses the rest of its requests in parallel.
+    The first takes every customer's first ``queue_length`` requests that could fit, which finishes
+    nearly everyone. A shared phone has mostly exhausted its limit by then, so a plain filter
+    refuses the bulk of its requests in parallel. The second pass serves those that still fit.
     """
     position = F.row_number().over(Window.partitionBy(KEY).orderBy("requested_at", "request_id"))
-    pending = valid.withColumn("used", F.lit(0.0)).where("amount <= allowance")
-    found = []
-    while True:
-        served, unfinished = materialize_and_measure(
-            pending.withColumn("position", position)
-            .where(F.col("position") <= queue_length)
-            .groupBy(KEY, "allowance", "used")
-            .agg(F.expr("sort_array(collect_list((requested_at, request_id, amount))) AS queue"))
-            .selectExpr(
-                KEY,
-                f"{_GRANT_IN_ORDER} AS grants",
-                f"get(queue, {queue_length - 1}) AS last_served",
-            ),
-            F.count("last_served"),
-        )
-        found.append(served.selectExpr(KEY, "inline(grants)"))
-        if not unfinished:
-            return reduce(DataFrame.unionByName, found)
-        progress = served.where("last_served IS NOT NULL").selectExpr(
-            KEY, "last_served", "element_at(grants, -1).total AS used"
-        )
-        pending = materialize(
-            lookup_join(pending.drop("used"), progress, KEY, "inner", hot)
-            .where("(requested_at, request_id, amount) > last_served")
-            .where("used + amount <= allowance")
-            .drop("last_served")
-        )
+    pending = valid.where("amount <= allowance")
+    served, unfinished = materialize_and_measure(
+        pending.withColumn("position", position)
+        .where(F.col("position") <= queue_length)
+        .groupBy(KEY, "allowance")
+        .agg(F.expr("sort_array(collect_list((requested_at, request_id, amount))) AS queue"))
+        .selectExpr(
+            KEY, f"{_GRANT_IN_ORDER} AS grants", f"get(queue, {queue_length - 1}) AS last_served"
+        ),
+        F.count("last_served"),
+    )
+    grants = served.selectExpr(KEY, "inline(grants)")
+    if not unfinished:
+        return grants
+    progress = served.where("last_served IS NOT NULL").selectExpr(
+        KEY, "last_served", "element_at(grants, -1).total AS used"
+    )
+    waiting = (
+        lookup_join(pending, progress, KEY, "inner", hot)
+        .where("(requested_at, request_id, amount) > last_served")
+        .where("used + amount <= allowance")
+    )
+    return grants.unionByName(materialize(_serve_long_queues(waiting)))
+
+
+def _serve_long_queues(waiting: DataFrame) -> DataFrame:
+    """The grants among requests that follow a total of ``used``, in one sorted pass.
+
+    Each decision needs the exact sum before it, and no built-in window function can skip a row
+    depending on its own result. The pass holds one batch of rows and a single number.
+    """
+
+    def serve(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        serving, total = None, 0.0
+        for batch in batches:
+            totals = []
+            needed = batch.select([KEY, "amount", "allowance", "used"]).to_pydict().values()
+            for phone, amount, allowance, used in zip(*needed, strict=True):
+                if phone != serving:
+                    serving, total = phone, used
+                fits = total + amount <= allowance
+                total += amount if fits else 0.0
+                totals.append(total if fits else None)
+            decided = batch.select([0, 1, 2]).append_column("total", pa.array(totals, pa.float64()))
+            yield decided.drop_null()
+
+    queued = waiting.selectExpr(
+        KEY, "requested_at AS granted_at", "request_id AS grant_id", "amount", "allowance", "used"
+    )
+    in_order = queued.repartition(KEY).sortWithinPartitions(KEY, "granted_at", "grant_id")
+    return in_order.mapInArrow(serve, queued.schema[:3].add("total", "double"))
 
 
 def limit_exposure(history: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import importlib
 import importlib.util
 import math
 from contextlib import contextmanager
+from unittest.mock import patch
 
 import duckdb
 
@@ -92,3 +93,34 @@ def by_key(df, *key):
 
 def physical_plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def written_plans(spark):
+    """A list that gets the physical plan of every frame that is written meanwhile."""
+    frame_type, plans = type(spark.range(0)), []
+    write = frame_type.write.fget
+
+    def noting_the_plan(df):
+        plans.append(physical_plan(df))
+        return write(df)
+
+    with patch.object(frame_type, "write", property(noting_the_plan)):
+        yield plans
+
+
+def shuffled_rows(spark, action):
+    """The number of rows that an action writes to shuffles."""
+    context = spark.sparkContext._jsc.sc()
+
+    def stages():
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        return context.statusStore().stageList(None, False, False, no_quantiles, None)
+
+    last_before = stages().head().stageId()
+    action()
+    newest_first, total = stages().iterator(), 0
+    while (stage := newest_first.next()).stageId() > last_before:
+        total += stage.shuffleWriteRecords()
+    return total

@@ -8,7 +8,7 @@ import pytest
 from buyerscore.analytics.gaming import detect_gaming
 from buyerscore.operators.benefits import draw_down_limits
 from tests.builders import RUN, days_ago, history, requests, shipment, shipments, stored_rating
-from tests.support import by_key
+from tests.support import by_key, written_plans
 
 
 @pytest.mark.usefixtures("no_broadcasts")
@@ -32,6 +32,24 @@ def test_drawdown_equals_serving_requests_one_by_one(spark, queue_length):
     assert {n: (row.is_granted, row.granted_so_far) for n, row in by_key(found).items()} == expected
 
 
+@pytest.mark.usefixtures("no_broadcasts")
+def test_a_long_queue_takes_no_more_passes_than_a_short_one(spark):
+    stored, writes = history(spark, [stored_rating("hot", 4.0, benefit_limit=1500.0)]), []
+    for count in 1500, 120_000:
+        amounts = [0.01 if number % 50 else 0.25 for number in range(count)]
+        asked = requests(spark, [(n, "hot", days_ago(1), a) for n, a in enumerate(amounts)])
+        used, expected = 0.0, []
+        for amount in amounts:
+            fits = used + amount <= 1500
+            used += amount * fits
+            expected.append((fits, used))
+        with written_plans(spark) as plans:
+            found = draw_down_limits(asked, stored).orderBy("request_id")
+        assert found.select("is_granted", "granted_so_far").collect() == expected
+        writes.append(len(plans))
+    assert sum(fits for fits, _ in expected) > 100_000 and writes[0] == writes[1]
+
+
 def test_gaming_flags_padding_and_propping_but_not_honest_buyers(spark):
     def orders(phone, days, total, **changes):
         return [shipment(phone, day, shipment_total=total, **changes) for day in days]
