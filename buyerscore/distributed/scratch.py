@@ -4,15 +4,20 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from buyerscore.sources.files import Folder
+
 
 @cache
-def _folder_for_local_mode() -> str:
-    return tempfile.mkdtemp(prefix="buyerscore-")
+def _folder_for_local_mode() -> tempfile.TemporaryDirectory:
+    """A new folder that lasts until the program ends."""
+    return tempfile.TemporaryDirectory(prefix="buyerscore-", ignore_cleanup_errors=True)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -21,7 +26,7 @@ def shared_folder(spark: SparkSession) -> str:
     if folder:
         return folder.rstrip("/")
     if spark.sparkContext.master.partition("[")[0] == "local":
-        return _folder_for_local_mode()
+        return _folder_for_local_mode().name
     raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
 
 
@@ -30,15 +35,28 @@ def new_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/buyerscore/{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
+@contextmanager
+def temporary_folder(spark: SparkSession) -> Iterator[str]:
+    """A new folder in the shared one, for large working tables. It is removed after the block."""
+    parent = Folder(spark, f"{shared_folder(spark)}/buyerscore")
+    name = parent.new_name("temporary-")
+    try:
+        yield parent / name
+    finally:
+        parent.remove_if_own(name)
+
+
+def materialize(df: DataFrame, within: str | None = None) -> DataFrame:
     """Write a frame and read it back. This cuts its lineage and tells the planner its size."""
-    path = new_folder(df.sparkSession)
-    df.write.parquet(path)
+    path = f"{within}/{uuid.uuid4().hex}" if within else new_folder(df.sparkSession)
+    df.write.parquet(path, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def materialize_and_measure(df: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
+def materialize_and_measure(
+    df: DataFrame, aggregate: Column, within: str | None = None
+) -> tuple[DataFrame, Any]:
     """``materialize``, and the value of one aggregate that is taken during the same write."""
     observation = Observation()
-    stored = materialize(df.observe(observation, aggregate.alias("measure")))
+    stored = materialize(df.observe(observation, aggregate.alias("measure")), within)
     return stored, observation.get["measure"]

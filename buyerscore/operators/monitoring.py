@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from buyerscore.functions.dates import date_labels
-from buyerscore.functions.numbers import nan_to_null, percent_of_total, reported_rating
+from buyerscore.functions.numbers import percent_of_total, reported_rating
 from buyerscore.functions.scoring import rating_bin
 from buyerscore.run import Run
 from buyerscore.schemas import KEY
@@ -36,14 +36,24 @@ def active_customer_count(features: DataFrame) -> DataFrame:
     return features.agg(F.count("*").alias("active_customers"))
 
 
-def rated_customer_count(history: DataFrame) -> DataFrame:
+def _rating_classes(rating: str) -> list[Column]:
+    return [rating_bin(rating).alias("rating_bin"), F.isnull(rating).alias("is_missing")]
+
+
+def tally_ratings(history: DataFrame) -> DataFrame:
+    """``customers`` per ``rating_bin`` and ``is_missing``. Stored labels are not trusted."""
+    ratings = history.select(reported_rating("customer_rating").alias("rating"))
+    return ratings.groupBy(*_rating_classes("rating")).agg(F.count("*").alias("customers"))
+
+
+def rated_customer_count(rating_tally: DataFrame) -> DataFrame:
     """The number of customers ever rated."""
-    return history.agg(F.count("*").alias("rated_customers"))
+    return rating_tally.selectExpr("coalesce(sum(customers), 0) AS rated_customers")
 
 
-def missing_rating_count(history: DataFrame) -> DataFrame:
+def missing_rating_count(rating_tally: DataFrame) -> DataFrame:
     """The number of stored customers whose rating is null or NaN."""
-    return history.agg(F.count_if(nan_to_null("customer_rating").isNull()).alias("missing_ratings"))
+    return rated_customer_count(rating_tally.where("is_missing")).toDF("missing_ratings")
 
 
 def order_bins(table: DataFrame) -> DataFrame:
@@ -52,15 +62,18 @@ def order_bins(table: DataFrame) -> DataFrame:
 
 
 def rating_distribution(history: DataFrame) -> DataFrame:
-    """Customers per bin, with empty bins. Stored labels are ignored, as they may be stale."""
+    """Customers per bin, with empty bins."""
+    return _distribution(tally_ratings(history))
+
+
+def _distribution(rating_tally: DataFrame) -> DataFrame:
     counts = ", ".join(
-        f"('{label}', {order}, count_if(rating_bin = '{label}'))"
+        f"('{label}', {order}, coalesce(sum(IF(rating_bin = '{label}', customers, 0)), 0))"
         for order, label in enumerate(BIN_LABELS, start=1)
     )
     return order_bins(
-        history.select(reported_rating("customer_rating").alias("rating"))
-        .select(rating_bin("rating").alias("rating_bin"))
-        .selectExpr(f"array({counts}) AS bins", "count(rating_bin) AS total")
+        rating_tally.where("rating_bin IS NOT NULL")
+        .selectExpr(f"array({counts}) AS bins", "sum(customers) AS total")
         .selectExpr("inline(bins) AS (rating_bin, bin_order, customers)", "total")
         .withColumn("percent_of_total", percent_of_total("customers", "total"))
         .drop("total")
@@ -73,17 +86,21 @@ def rating_changes(previous: DataFrame, current: DataFrame) -> DataFrame:
     ``current`` may be the new history or just the day's ratings: a customer who is not in it
     keeps the old rating. ``rating_drop`` is positive when a rating falls.
     """
+    return _paired(previous, current, "left").drop("was_rated")
+
 
+def _paired(previous: DataFrame, current: DataFrame, how: str) -> DataFrame:
     def side(ratings: DataFrame, name: str) -> DataFrame:
         rating = F.struct(reported_rating("customer_rating").alias("rating"), "bins_rating")
         return ratings.select(KEY, rating.alias(name))
 
     return (
         side(previous, "old")
-        .join(side(current, "new"), KEY, "left")
+        .join(side(current, "new"), KEY, how)
         .withColumn("new", F.coalesce("new", "old"))
         .selectExpr(
             KEY,
+            "old IS NOT NULL AS was_rated",
             "old.rating AS previous_rating",
             "old.bins_rating AS previous_bin",
             "new.rating AS current_rating",
@@ -99,17 +116,32 @@ def is_large_move(drop: str) -> Column:
     return F.expr(f"coalesce(abs(nanvl({drop}, NULL)) >= {LARGE_MOVE}, false)")
 
 
-def tally_changes(changes: DataFrame) -> DataFrame:
-    """Customers and large moves per pair of bins: at most 49 rows, as odd labels become null."""
-    bins = [
+def _known_bins() -> list[Column]:
+    return [
         F.when(F.col(name).isin(*BIN_LABELS), F.col(name)).alias(name)
         for name in ("previous_bin", "current_bin")
     ]
-    return changes.groupBy(*bins).agg(
+
+
+def tally_changes(changes: DataFrame) -> DataFrame:
+    """Customers and large moves per pair of bins: at most 49 rows, as odd labels become null."""
+    return changes.groupBy(*_known_bins()).agg(
         F.count("*").alias("customers"), F.count_if("large_move").alias("large_moves")
     )
 
 
+def tally_upsert(previous: DataFrame, daily: DataFrame) -> DataFrame:
+    """``tally_changes`` and ``tally_ratings`` in one, for an upsert that is yet to be made."""
+    return (
+        _paired(previous, daily, "full")
+        .groupBy(*_known_bins(), *_rating_classes("current_rating"))
+        .agg(
+            F.count("*").alias("customers"),
+            F.expr("sum(IF(was_rated, BIGINT(large_move), NULL)) AS large_moves"),
+        )
+    )
+
+
 def large_move_count(tally: DataFrame) -> DataFrame:
     """The number of large moves. It is null when there were no previous ratings."""
     return tally.agg(F.sum("large_moves").alias("large_moves"))
@@ -136,14 +168,18 @@ def transition_percent(tally: DataFrame) -> DataFrame:
 
 
 def rating_report(
-    features: DataFrame, history: DataFrame, tally: DataFrame, run: Run
+    features: DataFrame, rating_tally: DataFrame, tally: DataFrame, run: Run
 ) -> RatingReport:
-    """The report on a run's features, the history after it and the tally of its changes.
+    """The report on a run's features, and the tallies of the history after it and of its changes.
 
-    Three of the tables read ``tally``, so pass a stored one to join the histories only once.
+    Several of the tables read each tally, so pass stored ones to compute them only once.
     """
     labels = date_labels(f"TIMESTAMP_NTZ '{run.started_at}'")
-    counts = (rated_customer_count(history), missing_rating_count(history), large_move_count(tally))
+    counts = (
+        rated_customer_count(rating_tally),
+        missing_rating_count(rating_tally),
+        large_move_count(tally),
+    )
     summary = active_customer_count(features).select(
         labels["day_label"].alias("report_date"),
         labels["minute_label"].alias("report_time"),
@@ -151,5 +187,5 @@ def rating_report(
         *(count.scalar().alias(count.columns[0]) for count in counts),
     )
     return RatingReport(
-        summary, rating_distribution(history), transition_counts(tally), transition_percent(tally)
+        summary, _distribution(rating_tally), transition_counts(tally), transition_percent(tally)
     )

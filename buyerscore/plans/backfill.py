@@ -29,4 +29,5 @@ def backfill(
     runs = daily_runs(first, last, clock)
     store = RatingStore(shipments.sparkSession, root)
     store.add_past_runs(past_ratings(shipment_activity(shipments), runs, card), runs)
+    store.published.update()
     return store

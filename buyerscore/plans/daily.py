@@ -3,11 +3,19 @@
 from __future__ import annotations
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from buyerscore.distributed.concurrency import side_by_side
+from buyerscore.distributed.scratch import materialize
 from buyerscore.operators.features import build_features
-from buyerscore.operators.monitoring import rating_changes, rating_report, tally_changes
+from buyerscore.operators.monitoring import (
+    rating_changes,
+    rating_report,
+    tally_changes,
+    tally_ratings,
+)
 from buyerscore.operators.scoring import rate_customers
 from buyerscore.run import Run
 from buyerscore.schemas import SHIPMENTS, conform
@@ -34,12 +42,13 @@ def run_daily(
     Each step reads what the one before it stored and ends in a single commit. A run that stopped,
     by failure or by ``stop_after``, therefore continues with its first unfinished step, unless
     ``resume`` is off. A run that had finished is computed afresh and replaces its own output.
-    Errors are not caught: they reach the scheduler.
+    Once ratings, history and snapshots are all stored, they are published together. Errors are not
+    caught: they reach the scheduler.
     """
     if stop_after not in STEPS:
         raise ValueError(f"stop_after must be one of {STEPS}")
     store = RatingStore(spark, root)
-    if store.has_later_run(run):
+    if store.last_run_date() > run.as_of:
         raise ValueError(f"the history has a run after {run.as_of}; backfill that date instead")
     shipments = read_shipments(spark, source) if isinstance(source, str) else source
     store.ensure_history()
@@ -60,7 +69,10 @@ def run_daily(
         store.append_snapshot(store.ratings.read(), run, label)
 
     def report() -> None:
-        write_report(store, store.features.read(), previous, store.history.read(), run, label)
+        changes = tally_changes(rating_changes(previous, store.ratings.read()))
+        tallies = (tally_ratings(store.history.read()), changes)
+        stored = side_by_side(spark, *(partial(materialize, tally) for tally in tallies))
+        store.write_report(rating_report(store.features.read(), *stored, run), label)
 
     steps = (features, ratings, history, snapshots, report)
     summary = store.report["summary"]
@@ -70,19 +82,8 @@ def run_daily(
         log.info("%s: %s %s", label, "keeping stored" if resume else "writing", name)
         if not resume:
             step()
+        if name == "snapshots":
+            store.published.update()
         if name == stop_after:
             break
     return store
-
-
-def write_report(
-    store: RatingStore,
-    features: DataFrame,
-    previous: DataFrame,
-    history: DataFrame,
-    run: Run,
-    label: str,
-) -> None:
-    """Store the report on a run that turned ``previous`` into ``history``."""
-    tally = store.change_tally.replace(tally_changes(rating_changes(previous, history)), label)
-    store.write_report(rating_report(features, history, tally, run), label)

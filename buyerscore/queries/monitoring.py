@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from buyerscore.analytics import drift
+from buyerscore.distributed.scratch import materialize
 from buyerscore.operators import monitoring
-from buyerscore.operators.history import upsert_history
-from buyerscore.plans.daily import write_report
 from buyerscore.queries.context import DEFAULT_RUN, output_root
 from buyerscore.run import Run
 from buyerscore.sources.rating_store import RatingStore, run_label
@@ -21,8 +20,9 @@ def rating_report(
     store = RatingStore(spark, output_root(spark, output))
     features = read_input(spark, data_dir, "customer_features")
     previous = read_input(spark, data_dir, "rating_history")
-    current = upsert_history(previous, read_input(spark, data_dir, "staged_ratings"))
-    write_report(store, features, previous, current, run, run_label(run))
+    staged = read_input(spark, data_dir, "staged_ratings")
+    tally = materialize(monitoring.tally_upsert(previous, staged))
+    store.write_report(monitoring.rating_report(features, tally, tally, run), run_label(run))
     return store.report["summary"].read()
 
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,10 +13,12 @@ from buyerscore.operators.features import build_features
 from buyerscore.operators.scoring import past_ratings, rate_customers
 from buyerscore.plans.backfill import backfill
 from buyerscore.plans.daily import run_daily
+from buyerscore.plans.housekeeping import free_unused
 from buyerscore.queries.context import DEFAULT_RUN, output_root, read_activity, store_as
 from buyerscore.run import Run, monthly_runs
 from buyerscore.schemas import KEY
 from buyerscore.scorecard import GOOD
+from buyerscore.sources.publication import SCRIPT, VIEW_PREFIX
 from buyerscore.sources.rating_store import RatingStore
 from buyerscore.sources.tables import read_input, read_shipments, table_path
 
@@ -27,9 +32,17 @@ def _adopt_stores(spark: SparkSession, data_dir: str, root: str) -> None:
     )
 
 
-def rate_active_customers(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
-    """Each active customer's rating, category and benefit limit, straight from the shipments."""
+def rate_active_customers(
+    spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN, phones: Sequence[str] | None = None
+) -> DataFrame:
+    """Each active customer's rating, category and benefit limit, straight from the shipments.
+
+    To look up a few customers, name their ``phones``. Unlike a filter on the result, that reaches
+    the scan.
+    """
     shipments = read_shipments(spark, table_path(data_dir, "shipments"))
+    if phones is not None:
+        shipments = shipments.where(F.col(KEY).isin(list(phones)))
     return rate_customers(build_features(shipments, run), run)
 
 
@@ -90,6 +103,48 @@ def restart_rating_run(
     )
 
 
+def publish_rating_tables(
+    spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN, output: str | None = None
+) -> DataFrame:
+    """Run two days, and read the tables in plain SQL by the names published on the first."""
+    root, source = output_root(spark, output), table_path(data_dir, "shipments")
+    _adopt_stores(spark, data_dir, root)
+    script = run_daily(spark, source, root, run).published.folder.read_text(SCRIPT)
+    for statement in script.split(";\n")[:-1]:
+        spark.sql(statement)
+    run_daily(spark, source, root, run.days_later(1))
+    columns = f"{KEY}, updated_at, customer_rating, rating_category, bins_rating, benefit_limit"
+    selects = (
+        f"SELECT '{name}' AS table_name, {columns} FROM {VIEW_PREFIX}{name}"
+        for name in ("ratings", "history", "snapshots")
+    )
+    return spark.sql(" UNION ALL ".join(selects))
+
+
+def reclaim_rating_storage(
+    spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN, output: str | None = None
+) -> DataFrame:
+    """Run three days, free the space of replaced and expired rows, and count what is left."""
+    root = output_root(spark, output)
+    _adopt_stores(spark, data_dir, root)
+    for days in range(3):
+        store = run_daily(spark, table_path(data_dir, "shipments"), root, run.days_later(days))
+    free_unused(spark, root)
+
+    def account(name: str) -> DataFrame:
+        table = getattr(store, name)
+        files = spark.read.schema(table.schema).parquet(table.folder / "data")
+        return table.read().select(
+            F.lit(name).alias("table_name"),
+            F.count("*").alias("current_rows"),
+            files.agg(F.count("*")).scalar().alias("stored_rows"),
+            F.min("updated_at").alias("oldest_stamp"),
+            F.max("updated_at").alias("newest_stamp"),
+        )
+
+    return reduce(DataFrame.union, map(account, ("features", "ratings", "history", "snapshots")))
+
+
 def backfill_rating_runs(
     spark: SparkSession,
     data_dir: str,

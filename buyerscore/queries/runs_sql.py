@@ -6,6 +6,7 @@ from buyerscore.queries.shared_sql import (
     RATING_COLUMNS,
     RECENT_START,
     TODAY,
+    features_of,
     rated_on,
     rated_today,
     upserted,
@@ -36,6 +37,45 @@ RESTART_RATING_RUN = f"""
     LEFT JOIN (SELECT customer_phone, count(*) AS n FROM kept GROUP BY ALL)
         USING (customer_phone)"""
 
+_THREE_DAYS = f"""
+    rated AS MATERIALIZED {rated_on(f"[{TODAY}, {TODAY} + 1, {TODAY} + 2]", with_future=True)},
+    day_1 AS (FROM rated WHERE as_of = {TODAY}),
+    day_2 AS (FROM rated WHERE as_of = {TODAY} + 1),
+    day_3 AS (FROM rated WHERE as_of = {TODAY} + 2),
+    history_1 AS {upserted("day_1")},
+    history_2 AS {upserted("day_2", "history_1")},
+    history_3 AS {upserted("day_3", "history_2")},
+    snapshots_2 AS (
+        FROM rating_snapshots WHERE (updated_at < {TODAY} - 14) IS NOT TRUE
+        UNION ALL BY NAME FROM day_1 UNION ALL BY NAME FROM day_2),
+    snapshots_3 AS (
+        FROM snapshots_2 WHERE (updated_at < {TODAY} - 13) IS NOT TRUE
+        UNION ALL BY NAME FROM day_3)"""
+
+PUBLISH_RATING_TABLES = f"""
+    WITH {_THREE_DAYS}
+    SELECT table_name, customer_phone, updated_at, customer_rating, rating_category, bins_rating,
+           benefit_limit
+    FROM (SELECT *, 'ratings' AS table_name FROM day_2
+          UNION ALL BY NAME SELECT *, 'history' AS table_name FROM history_2
+          UNION ALL BY NAME SELECT *, 'snapshots' AS table_name FROM snapshots_2)"""
+
+RECLAIM_RATING_STORAGE = f"""
+    WITH {_THREE_DAYS},
+    stamps AS (
+        SELECT 'features' AS held_by, updated_at
+        FROM {features_of("shipments", f"[{TODAY} + 2]", with_future=True)}
+        UNION ALL SELECT 'ratings', updated_at FROM day_3
+        UNION ALL SELECT 'history', updated_at FROM history_3
+        UNION ALL SELECT 'snapshots', updated_at FROM snapshots_3)
+    SELECT table_name, count(held_by) AS current_rows,
+           count(held_by) + if(table_name = 'history', (SELECT count(*) FROM history_2), 0)
+               AS stored_rows,
+           min(updated_at) AS oldest_stamp, max(updated_at) AS newest_stamp
+    FROM unnest(['features', 'ratings', 'history', 'snapshots']) AS names(table_name)
+    LEFT JOIN stamps ON held_by = table_name
+    GROUP BY table_name"""
+
 BACKFILL_RATING_RUNS = f"""
     SELECT {HISTORY_COLUMNS} FROM {rated_on(f"[{TODAY} - back::INT FOR back IN range(16)]")}"""
 

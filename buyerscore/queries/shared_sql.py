@@ -199,17 +199,17 @@ def rated_today(shipments: str = "shipments") -> str:
     return ratings_of(scores_of(inputs_of(features_of(shipments, f"[{TODAY}]", with_future=True))))
 
 
-def rated_on(run_dates: str, shipments: str = "shipments") -> str:
-    """The ratings per ``as_of`` in a list of past dates."""
-    return ratings_of(scores_of(inputs_of(features_of(shipments, run_dates, with_future=False))))
+def rated_on(run_dates: str, shipments: str = "shipments", with_future: bool = False) -> str:
+    """The ratings per ``as_of`` in a list of dates, by default without later-dated shipments."""
+    return ratings_of(scores_of(inputs_of(features_of(shipments, run_dates, with_future))))
 
 
-def upserted(daily: str) -> str:
-    """The history after a day's ratings were merged into it."""
+def upserted(daily: str, history: str = "rating_history") -> str:
+    """A history after a day's ratings were merged into it."""
     return f"""(
         SELECT {HISTORY_COLUMNS} FROM {daily}
         UNION ALL
-        SELECT {HISTORY_COLUMNS} FROM rating_history ANTI JOIN {daily} USING (customer_phone))"""
+        SELECT {HISTORY_COLUMNS} FROM {history} ANTI JOIN {daily} USING (customer_phone))"""
 
 
 HANDED_OVER_INPUTS = inputs_of(f"(SELECT *, {TODAY} AS as_of FROM customer_features)")

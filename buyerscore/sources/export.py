@@ -57,7 +57,14 @@ class DelimitedExport(StoredTable):
 
 
 def export_delimited(rows: DataFrame, target: str, sep: str = "|") -> DelimitedExport:
-    """Replace the export at ``target`` with ``rows``, in parallel and with a header per file."""
+    """Replace the export at ``target`` with ``rows``, in parallel and with a header per file.
+
+    The files of the replaced export are removed if this run of the program wrote them. Those of an
+    earlier run stay until housekeeping removes what ``unused_folders`` lists.
+    """
     export = DelimitedExport(rows.sparkSession, target, rows.schema, sep)
+    replaced = export.latest()
     export.replace(rows, "export")
+    for folder in replaced.parts.values():
+        export.folder.remove_if_own(folder)
     return export

@@ -8,6 +8,9 @@ from contextlib import closing
 
 from pyspark.sql import SparkSession
 
+# The unguessable folder names that this run of the program has made up.
+_OWN_NAMES: set[str] = set()
+
 
 class _Names(Sequence):
     """File names of a listing, fetched from the JVM only when looked at."""
@@ -23,7 +26,10 @@ class _Names(Sequence):
 
 
 class Folder:
-    """A folder whose contents are addressed by relative paths. Nothing here deletes."""
+    """A folder whose contents are addressed by relative paths.
+
+    Nothing can be deleted through it but what this run of the program has put under a ``new_name``.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path).rstrip("/")
@@ -33,10 +39,37 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def address(self, name: str) -> str:
+        """The full address of a file or folder, which holds in any session."""
+        return self._files.makeQualified(self._to_path(self / name)).toString()
+
     def names(self, pattern: str) -> Sequence[str]:
         """The sorted last path segments of everything that matches a glob."""
         return _Names(self._files.globStatus(self._to_path(self / pattern)) or [])
 
+    def subfolders(self) -> list[str]:
+        """The sorted names of the folders directly in this one."""
+        statuses = self._files.globStatus(self._to_path(self / "*")) or []
+        return [status.getPath().getName() for status in statuses if status.isDirectory()]
+
+    @staticmethod
+    def new_name(prefix: str) -> str:
+        """A name for a folder that nothing has used yet."""
+        name = f"{prefix}{uuid.uuid4().hex}"
+        _OWN_NAMES.add(name)
+        return name
+
+    def remove_if_own(self, name: str) -> bool:
+        """Delete a folder if it is, or lies in, one that this run of the program named and made."""
+        segments = name.split("/")
+        if _OWN_NAMES.isdisjoint(segments) or ".." in segments:
+            return False
+        return self._files.delete(self._to_path(self / name), True)
+
+    def set_modified(self, name: str, milliseconds: int) -> None:
+        """Set the time by which streams order a file among the others."""
+        self._files.setTimes(self._to_path(self / name), milliseconds, -1)
+
     def read_text(self, name: str) -> str:
         """The contents of a small file."""
         with closing(self._files.open(self._to_path(self / name))) as stream:

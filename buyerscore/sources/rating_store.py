@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from datetime import date
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +15,8 @@ from buyerscore.operators.monitoring import RatingReport, order_bins
 from buyerscore.operators.snapshots import snapshot_date
 from buyerscore.run import Run
 from buyerscore.schemas import FEATURES, HISTORY, KEY, RATINGS
+from buyerscore.sources.files import Folder
+from buyerscore.sources.publication import Publication
 from buyerscore.sources.stored_table import StoredTable
 
 _UNDATED = "undated"
@@ -46,7 +49,10 @@ class RatingStore:
         self.ratings = StoredTable(spark, f"{root}/ratings", RATINGS)
         self.history = StoredTable(spark, f"{root}/history", HISTORY)
         self.snapshots = StoredTable(spark, f"{root}/snapshots", HISTORY)
-        self.change_tally = StoredTable(spark, f"{root}/report/change_tally")
+        self.published = Publication(
+            Folder(spark, f"{root}/published"),
+            {"ratings": self.ratings, "history": self.history, "snapshots": self.snapshots},
+        )
         self.report = {
             name: StoredTable(spark, f"{root}/report/{name}") for name in RatingReport._fields
         }
@@ -78,12 +84,10 @@ class RatingStore:
         version = self.history.before(f"run-{run.as_of:%Y%m%d}-*")
         return self.history.read(version).select(KEY, "customer_rating", "bins_rating")
 
-    def has_later_run(self, run: Run) -> bool:
-        """Whether the history holds ratings of a later run date, daily or backfilled."""
-        next_date = f"{run.days_later(1).as_of:%Y%m%d}"
-        backfilled = [label.split("-")[-1] for label in self.history.labels("backfill-*")]
-        has_later_daily_run = self.history.latest("run-*").label >= f"run-{next_date}"
-        return has_later_daily_run or any(last >= next_date for last in backfilled)
+    def last_run_date(self) -> date:
+        """The latest date whose ratings the history holds, daily or backfilled, or date.min."""
+        dates = (date.fromisoformat(label.split("-")[1]) for label in self.history.labels("run-*"))
+        return max(dates, default=date.min)
 
     def attempt_label(self, run: Run, resume: bool) -> str:
         """The label of the run's unfinished attempt if there is one to resume, or a new label."""
@@ -113,20 +117,25 @@ class RatingStore:
     def add_past_runs(self, ratings: DataFrame, runs: Sequence[Run]) -> None:
         """Store the ratings of several runs, told apart by ``as_of``, in history and snapshots.
 
-        A customer's latest rating goes to the history, unless that holds a later one.
+        A customer's latest rating goes to the history, unless that holds a later one. The last run
+        is committed apart, so that a daily run of its date finds the history from before that date.
         """
         self.ensure_history()
-        label = f"backfill-{min(runs).as_of:%Y%m%d}-{max(runs).as_of:%Y%m%d}"
+        *earlier, last = sorted(runs)
         written = self.snapshots.write_parts(ratings, _snapshot_part(F.col("as_of")))
-        rated = self.snapshots.read_parts(written)
-        self.history.replace(latest_ratings(rated, self.history.read()), label)
-        self._roll_snapshots(written, runs, label)
+        of_last = {name: at for name, at in written.items() if name.endswith(f".{last.as_of}")}
+        commits = [(run, dict(written.items() - of_last.items())) for run in earlier[-1:]]
+        for run, parts in [*commits, (last, of_last)]:
+            merged = latest_ratings(self.snapshots.read_parts(parts), self.history.read())
+            self.history.replace(merged, run_label(run, "backfill"))
+        self._roll_snapshots(written, runs, run_label(last, "backfill"))
 
     def _roll_snapshots(self, written: Mapping[str, str], runs: Sequence[Run], label: str) -> None:
         repeated = tuple(f".{run.as_of}" for run in runs)
         stored = self.snapshots.latest().parts
         others = {name: folder for name, folder in stored.items() if not name.endswith(repeated)}
-        self.snapshots.commit(_unexpired({**others, **written}, max(runs)), label)
+        latest = max(*runs, Run(self.last_run_date()))
+        self.snapshots.commit(_unexpired({**others, **written}, latest), label)
 
     def write_report(self, report: RatingReport, label: str) -> None:
         """Store a report. The summary is committed last, so that it vouches for the rest."""
@@ -138,15 +147,20 @@ class RatingStore:
     def unused_folders(self, keep_versions: int) -> list[str]:
         """The folders that housekeeping may remove. Call it while no job is writing.
 
-        The history from before the latest run date always stays, as a repeat of that run needs it.
+        Whatever their age, the published rows and the last complete report stay. So does the
+        history from before the latest run date, which a repeat of that run needs.
         """
-        latest_date = self.history.latest("run-*").label.rsplit("-", 2)[0]
-        since = self.history.latest().number - self.history.before(f"{latest_date}-*").number
-        unused = self.history.unused_folders(max(keep_versions, since + 1))
-        others = (self.features, self.ratings, self.snapshots, self.change_tally)
-        for table in (*others, *self.report.values()):
-            unused += table.unused_folders(keep_versions)
-        return unused
+        before_last_run = self.history.before(f"run-{self.last_run_date():%Y%m%d}-*")
+        published, reported = self.published.folders(), self.report["summary"].latest().label
+        needed = [
+            (self.features, []),
+            (self.ratings, published.get("ratings", [])),
+            (self.history, [*published.get("history", []), *before_last_run.parts.values()]),
+            (self.snapshots, published.get("snapshots", [])),
+            *((table, table.latest(reported).parts.values()) for table in self.report.values()),
+        ]
+        unused = (table.unused_folders(keep_versions, kept) for table, kept in needed)
+        return [folder for folders in unused for folder in folders]
 
     def read_report(self) -> RatingReport:
         """The latest report that was stored completely."""

@@ -3,10 +3,10 @@
 Overwriting a Parquet folder deletes it first, so a failure loses the table. Here every write goes
 to a new folder, and only then is a small list of the table's current folders published::
 
-    <table>/data/<write id>/...                  ordinary Spark output, never changed
+    <table>/data/write=<id>/part=<name>/...      ordinary Spark output, never changed
     <table>/_versions/00000007_<label>.json      the folders that make up version 7
 
-Readers follow the latest list and so never see unfinished output. Nothing is ever deleted:
+Readers follow the latest list and so never see unfinished output. Writing deletes nothing:
 ``unused_folders`` tells housekeeping what can go. A table has one writer at a time.
 """
 
@@ -14,8 +14,7 @@ from __future__ import annotations
 
 import json
 import re
-import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
@@ -25,6 +24,7 @@ from buyerscore.schemas import conform
 from buyerscore.sources.files import Folder
 
 _LABEL = re.compile(r"[A-Za-z0-9.-]+")
+_COLUMN_NAMES = "data/write=columns/part=none"
 
 
 class Version(NamedTuple):
@@ -110,15 +110,18 @@ class StoredTable:
 
     def write(self, rows: DataFrame) -> str:
         """Write rows to a new folder, which stays invisible until a commit names it."""
-        folder = f"data/{uuid.uuid4().hex}"
+        folder = f"{self._new_folder()}/part=all"
         self._writer(conform(rows, self.schema) if self.schema else rows).save(self.folder / folder)
         return folder
 
     def write_parts(self, rows: DataFrame, part: Column) -> dict[str, str]:
-        """Like ``write``, but with one folder for each value of ``part``."""
-        folder = f"data/{uuid.uuid4().hex}"
+        """Like ``write``, but with one folder for each value of ``part``.
+
+        Rows are clustered by part first, so that a part's files follow its size and not the tasks.
+        """
+        folder = self._new_folder()
         schema = StructType([*(self.schema or rows.schema)]).add("part", "string")
-        named = conform(rows.withColumn("part", part), schema)
+        named = conform(rows.withColumn("part", part), schema).hint("rebalance", "part")
         self._writer(named).partitionBy("part").save(self.folder / folder)
         return {
             name.removeprefix("part="): f"{folder}/{name}"
@@ -136,20 +139,32 @@ class StoredTable:
         self.folder.publish_text(f"_versions/{version.number:08d}_{label}.json", contents)
         return version
 
-    def unused_folders(self, keep_versions: int) -> list[str]:
-        """The folders that none of the latest versions reads. Call it while no job is writing."""
+    def leave_column_names(self) -> None:
+        """Keep one file without rows in ``data``, so that SQL can read that folder at any time."""
+        if not self.folder.names(f"{_COLUMN_NAMES}/part-*"):
+            self._writer(self.read_parts({})).mode("append").save(self.folder / _COLUMN_NAMES)
+
+    def unused_folders(self, keep_versions: int, needed: Iterable[str] = ()) -> list[str]:
+        """The folders that none of the latest versions reads and that are not ``needed``.
+
+        Call it while no job is writing.
+        """
         if keep_versions < 1:
             raise ValueError("the latest version is always in use")
         kept = list(self._version_files("*"))[-keep_versions:]
-        used = {folder for name in kept for folder in self._load(name).parts.values()}
+        used = set(needed).union(*(self._load(name).parts.values() for name in kept))
         unused = []
-        for write in self.folder.names("data/*"):
+        for write in self.folder.names("data/write=w*"):
             folder = f"data/{write}"
             parts = [f"{folder}/{name}" for name in self.folder.names(f"{folder}/part=*")]
-            candidates = parts if used.intersection(parts) else [folder]
-            unused += [self.folder / name for name in candidates if name not in used]
+            unfinished = [f"{folder}/{name}" for name in self.folder.names(f"{folder}/_temporary")]
+            unused += [self.folder / name for name in parts + unfinished if name not in used]
         return unused
 
+    def _new_folder(self) -> str:
+        # The letter keeps a reader from taking an id for a number.
+        return f"data/{self.folder.new_name('write=w')}"
+
     def _reader(self) -> DataFrameReader:
         return self.spark.read.format("parquet")
 

@@ -168,3 +168,24 @@ def test_filling_a_gap_keeps_later_ratings(spark, source, tmp_path):
     stored = by_key(backfill(source, str(tmp_path), missed.as_of, missed.as_of).history.read())
     assert stored["regular"].updated_at == RUN.stamp
     assert stored["lapsed yesterday"].updated_at == missed.stamp
+
+
+@pytest.mark.parametrize("days", [0, 2])
+def test_a_run_after_a_backfill_of_its_date_compares_with_the_day_before(
+    spark, source, tmp_path, days
+):
+    first, before = RUN.days_earlier(days).as_of, RatingStore(spark, f"{tmp_path}/before")
+    if days:
+        backfill(source, f"{tmp_path}/before", first, RUN.days_earlier(1).as_of)
+    backfill(source, f"{tmp_path}/store", first, RUN.as_of)
+    store = run_daily(spark, source, f"{tmp_path}/store", RUN)
+    assert_same_rows(store.read_previous(RUN), before.read_previous(RUN))
+    assert (store.read_report().summary.first().large_moves is None) == (days == 0)
+
+
+def test_filling_an_old_gap_brings_no_expired_snapshot_back(spark, source, tmp_path):
+    before = run_daily(spark, source, str(tmp_path), RUN, stop_after="snapshots").snapshots.read()
+    gap = RUN.days_earlier(61).as_of, RUN.days_earlier(60).as_of
+    assert_same_rows(backfill(source, str(tmp_path), *gap).snapshots.read(), before)
+    with pytest.raises(ValueError, match="has a run after"):
+        run_daily(spark, source, str(tmp_path), RUN.days_earlier(1))

@@ -8,6 +8,8 @@ from buyerscore.operators.monitoring import (
     rating_distribution,
     rating_report,
     tally_changes,
+    tally_ratings,
+    tally_upsert,
 )
 from buyerscore.scorecard import BIN_LABELS, BINS
 from tests.builders import RUN, history, stored_rating
@@ -27,8 +29,12 @@ def binned(spark, ratings):
 
 def report_on(spark, before):
     previous, daily = binned(spark, before), binned(spark, TODAY)
-    current = upsert_history(previous, daily)
-    return rating_report(daily, current, tally_changes(rating_changes(previous, current)), RUN)
+    current, planned = upsert_history(previous, daily), tally_upsert(previous, daily)
+    changes = tally_changes(rating_changes(previous, current))
+    report = rating_report(daily, tally_ratings(current), changes, RUN)
+    for table, foreseen in zip(report, rating_report(daily, planned, planned, RUN), strict=True):
+        assert_same_rows(table, foreseen)
+    return report
 
 
 def test_worked_example(spark):
