@@ -9,19 +9,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from buyerscore.functions.numbers import double_sql
-from buyerscore.operators.features import past_features
+from buyerscore.operators.features import features_of_runs, past_features
 from buyerscore.operators.scoring import (
     PRIOR,
     RECENT,
     WINDOWS,
     apply_scorecard,
     past_inputs,
-    past_ratings,
     score_components,
     score_windows,
     settle_ratings,
 )
-from buyerscore.operators.shipments import lifetime_window
 from buyerscore.run import Run
 from buyerscore.schemas import KEY
 from buyerscore.scorecard import COMPONENTS, STANDARD, Scorecard, Weights
@@ -63,9 +61,12 @@ def rating_outlook(
     days_ahead: Sequence[int] = (0, 7, 14, 21, 28),
     card: Scorecard = STANDARD,
 ) -> DataFrame:
-    """The ratings of coming runs if nobody ships again. A lapsed customer has no row."""
-    runs = [run.days_later(days) for days in days_ahead]
-    return past_ratings(lifetime_window(activity, run.as_of), runs, card).selectExpr(
+    """The ratings of coming runs if no further shipment is loaded. A lapsed customer has no row.
+
+    Shipments that are already there count as they will in those runs, also if dated after ``run``.
+    """
+    features = features_of_runs(activity, [run.days_later(days) for days in days_ahead])
+    return apply_scorecard(past_inputs(features), card).selectExpr(
         KEY, "as_of", "customer_rating", "rating_category", "benefit_limit"
     )
 

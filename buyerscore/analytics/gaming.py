@@ -12,8 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from buyerscore.distributed.prefilter import prefilter
 from buyerscore.distributed.scratch import materialize_and_measure
-from buyerscore.distributed.skew import prefilter
 from buyerscore.operators.scoring import without_nan
 from buyerscore.operators.shipments import customer_activity
 from buyerscore.run import RECENT_DAYS, Run

@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from buyerscore.analytics.customers import phone_spellings
+from buyerscore.distributed.prefilter import bloom_filter, prefilter
 from buyerscore.distributed.scratch import materialize
-from buyerscore.distributed.skew import HotKeys, lookup_join, prefilter
+from buyerscore.distributed.skew import lookup_join
 from buyerscore.operators.features import features_on
 from buyerscore.operators.scoring import apply_scorecard, past_inputs, rate_activity
 from buyerscore.operators.shipments import customer_activity, known_customers, lifetime_window
@@ -46,7 +47,8 @@ def late_shipment_impact(shipments: DataFrame, run: Run, card: Scorecard = STAND
         .agg(F.count("*").alias("late_shipments"))
     )
     views = f"explode(IF({is_late}, array('now'), array('then', 'now'))) AS view"
-    activity = customer_activity(prefilter(shipments, late.select(KEY)), views)
+    of_late = prefilter(customer_activity(shipments, "loaded_at"), late.select(KEY))
+    activity = of_late.selectExpr("*", views)
     results = {"rating": "customer_rating", "category": "rating_category"}
     compared = (
         apply_scorecard(past_inputs(features_on(activity, run, ["view"])), card)
@@ -61,22 +63,22 @@ def correction_impact(
 ) -> DataFrame:
     """Rating and limit before and after ``corrections``, for just the customers they touch.
 
-    A correction touches the phone it names and the phones on the rows it replaces. Only their
-    shipments are aggregated.
+    A correction touches the phone it names and the phones on the rows it replaces. Bloom filters
+    drop nearly all other shipments as they are read, and the last join drops the rest.
     """
     corrections = materialize(corrections)
     corrected = corrections.select("awb_id", F.lit(True).alias("is_replaced"))
-    hot_waybills = HotKeys(shipments, "awb_id")
-    owners = shipments.select("awb_id", KEY)
-    replaced = lookup_join(owners, corrected, "awb_id", "left_semi", hot_waybills)
+    owners = bloom_filter(shipments.select("awb_id", KEY), corrected.select("awb_id"))
+    replaced = owners.distinct().join(corrected, "awb_id", "left_semi")
     touched = materialize(
         known_customers(replaced.select(KEY).union(corrections.select(KEY))).distinct()
     )
-    stored = lookup_join(shipments, touched, KEY, "left_semi")
-    stored = lookup_join(stored, corrected, "awb_id", "left", hot_waybills)
     views = "explode(IF(is_replaced, array('before'), array('before', 'after'))) AS view"
-    activity = customer_activity(stored, views).union(
-        customer_activity(corrections, "'after' AS view")
+    activity = (
+        bloom_filter(customer_activity(shipments, "awb_id"), touched)
+        .join(corrected, "awb_id", "left")
+        .selectExpr("* EXCEPT (awb_id, is_replaced)", views)
+        .unionByName(customer_activity(corrections, "'after' AS view"))
     )
     compared = (
         rate_activity(activity, run, card, ["view"])
@@ -91,7 +93,7 @@ def correction_impact(
 def repeat_impact(shipments: DataFrame, run: Run, card: Scorecard = STANDARD) -> DataFrame:
     """Rating and limit before and after each waybill is reduced to its latest version."""
     repeated = materialize(shipments.groupBy("awb_id").count().where("count > 1").drop("count"))
-    latest = latest_waybills(lookup_join(shipments, repeated, "awb_id", "left_semi"))
+    latest = latest_waybills(bloom_filter(shipments, repeated)).join(repeated, "awb_id")
     return correction_impact(shipments, latest, run, card)
 
 

@@ -13,11 +13,13 @@ from pyspark.sql import DataFrame
 
 from buyerscore.plans.backfill import backfill
 from buyerscore.plans.daily import STEPS, run_daily
+from buyerscore.plans.housekeeping import unused_folders
 from buyerscore.queries import catalog
 from buyerscore.run import Run
 from buyerscore.scorecard import STANDARD, Scorecard
 from buyerscore.session import build_session
 from buyerscore.sources.export import export_delimited
+from buyerscore.sources.publication import VIEW_PREFIX
 from buyerscore.sources.rating_store import RatingStore
 from buyerscore.sources.scorecards import list_steps, load_scorecard
 from buyerscore.sources.tables import read_shipments
@@ -78,9 +80,18 @@ def _export(args: Namespace) -> None:
     print(export_delimited(ratings.read(), args.target, args.separator).files_folder())
 
 
+def _views(args: Namespace) -> None:
+    """Keep views of the published ratings, history and snapshots in the session's catalog."""
+    published = RatingStore(build_session(), args.root).published
+    if not published.folders():
+        raise SystemExit(f"no run has been published under {args.root}")
+    for statement in published.statements(args.prefix, temporary=False):
+        build_session().sql(statement)
+
+
 def _unused(args: Namespace) -> None:
-    """Print the folders of superseded and expired data, for housekeeping to remove."""
-    for folder in RatingStore(build_session(), args.root).unused_folders(args.keep_versions):
+    """Print the superseded and expired folders of all outputs under a root, for you to remove."""
+    for folder in unused_folders(build_session(), args.root, args.keep_versions):
         print(folder)
 
 
@@ -98,7 +109,7 @@ def _stream(args: Namespace) -> None:
         job = BenefitDecisions(spark, args.root, history.read)
     else:
         job = _PLAIN_STREAM_JOBS[args.job](spark, args.root)
-    job.start(args.landing, args.every).awaitTermination()
+    job.start(args.landing, args.every, state_partitions=args.state_partitions).awaitTermination()
     job.result().show()
 
 
@@ -176,12 +187,16 @@ def _parser() -> ArgumentParser:
     export.add_argument("--target", required=True)
     export.add_argument("--separator", default="|")
 
+    prefix = "start of the views' names, such as 'analytics.buyer_'"
+    command(_views, store).add_argument("--prefix", default=VIEW_PREFIX, help=prefix)
+
     command(_unused, store).add_argument("--keep-versions", type=int, default=7)
 
     stream = command(_stream, store)
     stream.add_argument("job", choices=["ratings", "decisions", *_PLAIN_STREAM_JOBS])
     stream.add_argument("--landing", required=True, help="folder in which Parquet files arrive")
     stream.add_argument("--every", help="such as '5 minutes'; without it, catch up and stop")
+    stream.add_argument("--state-partitions", type=int, help="fixed for good by the first start")
     stream.add_argument("--date", type=date.fromisoformat, help="run date, for ratings")
     stream.add_argument("--history", help="root of the rating store, for decisions")
 

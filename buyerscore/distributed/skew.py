@@ -9,14 +9,15 @@ from pyspark.sql import functions as F
 
 SALT = "_salt"
 
-# A key is hot from this share of the rows, so there are at most 1 / HOT_SHARE hot keys.
-HOT_SHARE = 0.002
+# A key is hot if it has more rows than an average task of a shuffle. That share of the rows is held
+# within these bounds, so there are at most 50,000 hot keys.
+_LEAST_HOT_SHARE, _GREATEST_HOT_SHARE = 0.00002, 0.002
 
 # The types that go into a salt. A double may be a sum, whose last bits differ between attempts.
 _REPEATABLE_TYPES = ("string", "int", "bigint", "date", "timestamp_ntz")
 
 # A frequent-items sketch with n counters is off by at most 3.5 / n of the rows.
-_SKETCH_COUNTERS = 10_000
+_FEWEST_COUNTERS, _MOST_COUNTERS = 10_000, 1_000_000
 _SKETCH_MERGERS = 256
 
 
@@ -33,22 +34,24 @@ def fits_broadcast(df: DataFrame) -> bool:
 def frequent_values(df: DataFrame, column: str, min_share: float) -> DataFrame:
     """The values whose ``estimate`` of rows reaches ``min_share`` of the non-null ``total``.
 
-    One pass with a sketch of fixed size per task; an estimate is within 0.035% of the total. The
-    sketches merge in two levels, so that no task has to merge one from every input split.
+    One pass with a sketch of fixed size per task. An estimate is within 0.035% of the total, and
+    closer where ``min_share`` needs that. The sketches merge in two levels, so that no task has to
+    merge one from every input split.
     """
+    counters = min(max(int(10 / min_share), _FEWEST_COUNTERS), _MOST_COUNTERS)
     merger = F.spark_partition_id() % _SKETCH_MERGERS
     return (
         df.where(F.isnotnull(column))
         .select(column, merger.alias("merger"))
         .groupBy("merger")
         .agg(
-            F.expr(f"approx_top_k_accumulate({column}, {_SKETCH_COUNTERS}) AS sketch"),
+            F.expr(f"approx_top_k_accumulate({column}, {counters}) AS sketch"),
             F.expr("count(*) AS total"),
         )
         # Grouped, the merge is skipped where there is no sketch. Ungrouped, it would fail there.
         .groupBy(F.lit("all"))
         .agg(
-            F.expr(f"approx_top_k_combine(sketch, {_SKETCH_COUNTERS}) AS sketch"),
+            F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"),
             F.expr("sum(total) AS total"),
         )
         .selectExpr(
@@ -60,7 +63,7 @@ def frequent_values(df: DataFrame, column: str, min_share: float) -> DataFrame:
 
 
 class HotKeys:
-    """The values of ``key`` that hold a large share of ``rows``, looked for when first needed.
+    """The values of ``key`` with more ``rows`` than a task should get, found when first needed.
 
     The salt of a hot row is a hash of its contents and its input partition. That spreads even
     identical rows, and unlike a random salt it comes out the same when a lost task is run again.
@@ -76,7 +79,8 @@ class HotKeys:
         """The hot keys. Rows that would fit a broadcast cannot overload a task and have none."""
         if fits_broadcast(self._rows):
             return []
-        return [row[0] for row in frequent_values(self._rows, self._key, HOT_SHARE).collect()]
+        share = min(max(1 / self._salts, _LEAST_HOT_SHARE), _GREATEST_HOT_SHARE)
+        return [row[0] for row in frequent_values(self._rows, self._key, share).collect()]
 
     def is_hot(self) -> Column:
         """True for the rows of a hot key."""
@@ -94,21 +98,6 @@ class HotKeys:
         return df.withColumn(SALT, F.explode(F.sequence(F.lit(0), last_salt)))
 
 
-def prefilter(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """At least the ``rows`` that match one of ``wanted`` in all its columns.
-
-    If ``wanted`` is measured to be small, all other rows are dropped as they are read. If not,
-    only those outside its range of values are, which lets the scan skip old ids and dates. An
-    exact join would shuffle the rest, and the caller's next step does that anyway.
-    """
-    if fits_broadcast(wanted):
-        return rows.join(F.broadcast(wanted), wanted.columns, "left_semi")
-    ranges = wanted.select([F.array(F.min(name), F.max(name)) for name in wanted.columns]).first()
-    for name, (least, greatest) in zip(wanted.columns, ranges, strict=True):
-        rows = rows.where(F.col(name).between(F.lit(least), F.lit(greatest)))
-    return rows
-
-
 def lookup_join(
     facts: DataFrame,
     lookup: DataFrame,

@@ -12,10 +12,12 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from buyerscore.distributed.scratch import materialize
 from buyerscore.functions.dates import days_between
 from buyerscore.operators.features import RECENCY_DATES, stamp_run
 from buyerscore.operators.shipments import (
     flag_windows,
+    fold_activity,
     known_customers,
     lifetime_window,
     measure_sums,
@@ -155,7 +157,11 @@ def enrich_features(cohort: DataFrame, *blocks: DataFrame) -> DataFrame:
 
 
 def assemble_features(activity: DataFrame, run: Run) -> DataFrame:
-    """The daily feature table, put together from the blocks of this module."""
+    """The daily feature table, put together from the blocks of this module.
+
+    All blocks read stored totals per customer, day and seller, so the shipments are scanned once.
+    """
+    activity = materialize(fold_activity(activity, run.prior_start))
     blocks = (lifetime_value, recent_recency, prior_activity, prior_lifetime_value, prior_recency)
     cohort = recent_activity(activity, run)
     enriched = enrich_features(cohort, *(block(activity, run) for block in blocks))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from buyerscore.distributed.codegen import end_generated_method
@@ -42,8 +42,8 @@ class _Total(NamedTuple):
     def of_rows(self) -> Column:
         return F.expr(f"{self.function}(IF({self.window}, {self.source}, NULL)) AS {self.name}")
 
-    def of_partial_totals(self) -> Column:
-        return F.expr(f"{self.function}({self.name}) AS {self.name}")
+    def merged(self) -> Column:
+        return F.expr(f"{self.function}({self.name})")
 
 
 def _day_masks(window: str, end: str, longest_gap: int) -> list[_Total]:
@@ -92,6 +92,16 @@ def window_totals() -> list[Column]:
     return [total.of_rows() for total in _TOTALS]
 
 
+def running_totals(so_far: WindowSpec) -> list[Column]:
+    """``window_totals`` merged over a window of rows that each have their own."""
+    return [total.merged().over(so_far).alias(total.name) for total in _TOTALS]
+
+
+def uncounted_sellers() -> list[Column]:
+    """Null seller counts, for totals that are only going to be rated."""
+    return [F.lit(None).cast("long").alias(f"{window}_sellers") for window in ("recent", "prior")]
+
+
 def stamp_run(df: DataFrame, run: Run) -> DataFrame:
     """Set ``updated_at`` to the run's stamp."""
     return df.withColumn("updated_at", F.expr(f"TIMESTAMP_NTZ '{run.stamp}'"))
@@ -124,33 +134,45 @@ def finish_features(totals: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def features_from_activity(activity: DataFrame, run: Run, by: Sequence[str] = ()) -> DataFrame:
+def features_from_activity(
+    activity: DataFrame, run: Run, by: Sequence[str] = (), count_sellers: bool = True
+) -> DataFrame:
     """The feature table of a run, or one for each value of the columns ``by``.
 
     Sellers are counted exactly by totalling per customer and seller first, which spreads a shared
-    phone over its sellers and keeps no set of them. A shipment dated after the run also makes a
-    marker row for its day. Markers stay apart through both aggregates and then become a list.
+    phone over its sellers and keeps no set of them. No rating reads these counts, and leaving them
+    null saves that shuffle. A shipment dated after the run also makes a marker row for its day.
+    Markers stay apart through the aggregates and then become a list.
     """
     customer = [*by, KEY]
     itself_and_marker = f"IF(assigned_date > as_of, array(NULL, {FUTURE_GAP}), array(NULL))"
+    marked = flag_windows(activity, run).selectExpr(
+        "*", f"explode({itself_and_marker}) AS future_gap"
+    )
+    if count_sellers:
+        totals = _totals_with_sellers(marked, [*customer, "future_gap"])
+    else:
+        totals = marked.groupBy(*customer, "future_gap").agg(*window_totals(), *uncounted_sellers())
+    listed = (
+        totals.where("last_30_days_shipment > 0")
+        .withColumn("future_gaps", F.collect_list("future_gap").over(Window.partitionBy(*customer)))
+        .where("future_gap IS NULL")
+    )
+    return finish_features(stamp_run(listed, run), by)
+
+
+def _totals_with_sellers(marked: DataFrame, key: Sequence[str]) -> DataFrame:
     seller = "IF(future_gap IS NULL AND (in_recent OR in_prior), company_id, NULL) AS company_id"
-    markers = F.collect_list("future_gap").over(Window.partitionBy(*customer))
-    totals = (
-        flag_windows(activity, run)
-        .selectExpr("*", f"explode({itself_and_marker}) AS future_gap")
-        .groupBy(*customer, "future_gap", F.expr(seller))
+    return (
+        marked.groupBy(*key, F.expr(seller))
         .agg(*window_totals())
-        .groupBy(*customer, "future_gap")
+        .groupBy(*key)
         .agg(
-            *(total.of_partial_totals() for total in _TOTALS),
+            *(total.merged().alias(total.name) for total in _TOTALS),
             F.expr("count(IF(last_30_days_shipment > 0, company_id, NULL)) AS recent_sellers"),
             F.expr("count(IF(last_5months_shipment > 0, company_id, NULL)) AS prior_sellers"),
         )
-        .where("last_30_days_shipment > 0")
-        .withColumn("future_gaps", markers)
-        .where("future_gap IS NULL")
     )
-    return finish_features(stamp_run(totals, run), by)
 
 
 def build_features(shipments: DataFrame, run: Run) -> DataFrame:
@@ -178,30 +200,38 @@ def features_on(activity: DataFrame, run: Run, by: Sequence[str] = (), **also: C
 def past_features(activity: DataFrame, runs: Sequence[Run]) -> DataFrame:
     """``features_on`` for any number of runs, from one pass over the input."""
     seen = lifetime_window(known_customers(activity), max(runs).as_of)
-    stamps = ", ".join(f"DATE '{run.as_of}', TIMESTAMP_NTZ '{run.stamp}'" for run in runs)
-    return _finish_past(
-        flag_windows(_repeat_per_run(seen, runs))
+    so_far = _repeat_per_run(seen, runs).where("assigned_date <= as_of AND first_active <= as_of")
+    totals = flag_windows(so_far).groupBy(KEY, "as_of").agg(*window_totals())
+    return _finish_past(_stamp_each(totals, runs))
+
+
+def features_of_runs(activity: DataFrame, runs: Sequence[Run]) -> DataFrame:
+    """Like ``past_features``, but every run sees all the shipments, as the daily job does."""
+    future_gaps = F.expr(f"collect_set({FUTURE_GAP}) AS future_gaps")
+    totals = (
+        flag_windows(_repeat_per_run(known_customers(activity), runs))
         .groupBy(KEY, "as_of")
-        .agg(*window_totals())
-        .withColumn("updated_at", F.expr(f"map({stamps})[as_of]"))
+        .agg(*window_totals(), future_gaps, *uncounted_sellers())
     )
+    return finish_features(_stamp_each(totals, runs), ["as_of"])
+
+
+def _stamp_each(totals: DataFrame, runs: Sequence[Run]) -> DataFrame:
+    stamps = ", ".join(f"DATE '{run.as_of}', TIMESTAMP_NTZ '{run.stamp}'" for run in runs)
+    return totals.withColumn("updated_at", F.expr(f"map({stamps})[as_of]"))
 
 
 def _finish_past(totals: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    unmeasured = (
-        "CAST(NULL AS BIGINT) AS recent_sellers",
-        "CAST(NULL AS BIGINT) AS prior_sellers",
-        "CAST(array() AS ARRAY<INT>) AS future_gaps",
-    )
-    return finish_features(totals.selectExpr("*", *unmeasured), ["as_of", *keep])
+    no_future = F.expr("CAST(array() AS ARRAY<INT>) AS future_gaps")
+    return finish_features(totals.select("*", *uncounted_sellers(), no_future), ["as_of", *keep])
 
 
 def _repeat_per_run(activity: DataFrame, runs: Sequence[Run]) -> DataFrame:
-    """Daily activity once for every run that sees it, with the bounds of that run.
+    """Daily activity once for every run, with the bounds of that run.
 
     A customer's days, at most one row each, are brought together first. The copies are then summed
-    in the task that makes them and never cross the network, and none are made for runs before the
-    customer became active or after they lapsed for good.
+    in the task that makes them and never cross the network, and none are made for runs after the
+    customer lapsed for good. ``first_active`` tells which runs come before they became active.
     """
     bounds = ", ".join(
         f"(DATE '{run.as_of}', DATE '{run.recent_start}', DATE '{run.prior_start}')" for run in runs
@@ -215,5 +245,5 @@ def _repeat_per_run(activity: DataFrame, runs: Sequence[Run]) -> DataFrame:
             f"max({activating}) OVER (PARTITION BY {KEY}) AS last_active",
         )
         .selectExpr("*", f"inline(array({bounds})) AS (as_of, recent_start, prior_start)")
-        .where("assigned_date <= as_of AND first_active <= as_of AND last_active >= recent_start")
+        .where("last_active >= recent_start")
     )

@@ -226,9 +226,9 @@ def rate_customers(features: DataFrame, run: Run, card: Scorecard = STANDARD) ->
 def rate_activity(
     activity: DataFrame, run: Run, card: Scorecard = STANDARD, by: Sequence[str] = ()
 ) -> DataFrame:
-    """A run's ratings with their working columns, for each value of the columns ``by``."""
-    features = without_nan(features_from_activity(known_customers(activity), run, by))
-    return apply_scorecard(derive_inputs(features, run.as_of), card)
+    """A run's ratings for each value of ``by``, with working columns but no seller counts."""
+    features = features_from_activity(known_customers(activity), run, by, count_sellers=False)
+    return apply_scorecard(derive_inputs(without_nan(features), run.as_of), card)
 
 
 def past_inputs(features: DataFrame) -> DataFrame:

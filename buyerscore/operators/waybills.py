@@ -20,11 +20,11 @@ def latest_waybills(shipments: DataFrame) -> DataFrame:
 def dedupe_waybills(shipments: DataFrame) -> DataFrame:
     """``latest_waybills`` with the number of each waybill's rows and of its loads.
 
-    Rows of one waybill and load are identical, so grouping by all columns leaves one per load.
+    However often a waybill repeats, its set of loads has at most one entry per hourly load.
     """
-    loads = shipments.groupBy(*shipments.columns).count()
-    counts = F.sum("count").alias("copies"), F.count("*").alias("versions")
-    return latest_per_key(loads, ["awb_id"], ["loaded_at"], *counts).drop("count")
+    loads = F.size(F.collect_set("loaded_at")).cast("long")
+    counts = F.count("*").alias("copies"), loads.alias("versions")
+    return latest_per_key(shipments, ["awb_id"], ["loaded_at"], *counts)
 
 
 def winning_corrections(accepted_lines: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from buyerscore.analytics.gaming import detect_gaming
 from buyerscore.operators import benefits
+from buyerscore.operators.point_in_time import rate_requests
 from buyerscore.queries.context import DEFAULT_RUN
 from buyerscore.run import Run
 from buyerscore.sources.tables import read_input
@@ -37,3 +38,9 @@ def detect_rating_gaming(spark: SparkSession, data_dir: str, run: Run = DEFAULT_
     """Well-rated customers whose orders look built to earn a limit, with the evidence."""
     names = ("shipments", "rating_history", "benefit_requests")
     return detect_gaming(*(read_input(spark, data_dir, name) for name in names), run)
+
+
+def rate_at_request_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each request with its customer's rating from just the shipments loaded by that moment."""
+    requests = read_input(spark, data_dir, "benefit_requests")
+    return rate_requests(requests, read_input(spark, data_dir, "shipments"))

@@ -1,6 +1,16 @@
 """The benefit queries, in DuckDB's SQL."""
 
-from buyerscore.queries.shared_sql import ACTIVITY, TODAY, cleaned, limit_of, number
+from buyerscore.queries.shared_sql import (
+    ACTIVITY,
+    TODAY,
+    cleaned,
+    features_of,
+    inputs_of,
+    limit_of,
+    number,
+    ratings_of,
+    scores_of,
+)
 from buyerscore.schemas import RATINGS
 
 
@@ -98,3 +108,18 @@ DETECT_RATING_GAMING = f"""
                      if(request >= benefit_limit / 2, 'large_request', NULL)) AS signals,
            len(string_split(signals, ',')) / 4 AS suspicion_score
     FROM flagged"""
+
+# Every request becomes a customer of its own, who has just the shipments that it sees.
+_SEEN_BY_REQUESTS = """(
+    SELECT shipments.* REPLACE (request_id AS customer_phone), requested_at::DATE AS request_date
+    FROM (SELECT DISTINCT * FROM benefit_requests) AS asked JOIN shipments
+        ON shipments.customer_phone = asked.customer_phone AND loaded_at <= requested_at)"""
+_FEATURES_BY_REQUEST = features_of(_SEEN_BY_REQUESTS, "[request_date]", with_future=True)
+
+RATE_AT_REQUEST_TIME = f"""
+    SELECT asked.*, last_30_days_shipment, last_30_days_recency, last_5months_shipment,
+           last_5months_recency, shipments_ltv, rating_30days, rating_5months, customer_rating,
+           rating_category, benefit_limit
+    FROM (SELECT DISTINCT request_id, customer_phone, requested_at FROM benefit_requests) AS asked
+    LEFT JOIN {ratings_of(scores_of(inputs_of(_FEATURES_BY_REQUEST)))} AS rated
+        ON rated.customer_phone = request_id"""

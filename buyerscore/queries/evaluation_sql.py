@@ -75,11 +75,10 @@ RATE_MERGED_SPELLINGS = f"""
     LEFT JOIN {rated_today("respelled")} AS merged ON merged.customer_phone = main_phone"""
 
 _COMING_WEEKS = f"[{TODAY} + 7 * week::INT FOR week IN range(5)]"
-_DATED_SO_FAR = f"(SELECT * FROM shipments WHERE assigned_date_time < {TODAY} + 1)"
 
 RATING_OUTLOOK = f"""
     SELECT customer_phone, as_of, customer_rating, rating_category, benefit_limit
-    FROM {rated_on(_COMING_WEEKS, _DATED_SO_FAR)}"""
+    FROM {rated_on(_COMING_WEEKS, with_future=True)}"""
 
 VOLUME_SEGMENT_SUMMARY = f"""
     SELECT coalesce(['low', 'high'][1 + (last_30_days_shipment > 5)::INT], 'none')

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from buyerscore.distributed.scratch import materialize
+from buyerscore.distributed.scratch import materialize, new_folder
 from buyerscore.functions import dates
 from buyerscore.operators import feature_blocks as blocks
 from buyerscore.operators import shipments as selection
@@ -13,8 +13,9 @@ from buyerscore.operators.features import build_features
 from buyerscore.plans.incremental import ActivityState
 from buyerscore.queries.context import DEFAULT_RUN, output_root, read_activity, store_as
 from buyerscore.run import Run
-from buyerscore.schemas import KEY
+from buyerscore.schemas import KEY, SHIPMENTS
 from buyerscore.sources import tables
+from buyerscore.sources.stored_table import StoredTable
 
 
 def build_customer_features(
@@ -27,20 +28,20 @@ def build_customer_features(
 def incremental_feature_refresh(
     spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN, output: str | None = None
 ) -> DataFrame:
-    """The feature table from a stored state that takes in the backlog and three daily loads."""
+    """The feature table from a stored state that takes in the backlog and three daily loads.
+
+    The shipments are split into these deliveries once, and each is taken in from its own files.
+    """
     root = output_root(spark, output)
     shipments = tables.read_input(spark, data_dir, "shipments")
     state = ActivityState(spark, f"{root}/activity")
     load_date = F.col("loaded_at").cast("date")
-    first, second, third = (run.days_earlier(back).as_of for back in (2, 1, 0))
-    deliveries = {
-        "backlog": load_date < first,
-        str(first): load_date == first,
-        str(second): load_date == second,
-        str(third): load_date >= third,
-    }
-    for name, is_delivered in deliveries.items():
-        state.take_in(name, shipments.where(is_delivered), run)
+    daily = F.least(load_date, F.lit(run.as_of)).cast("string")
+    delivery = F.when(load_date < run.days_earlier(2).as_of, "backlog").otherwise(daily)
+    inbox = StoredTable(spark, new_folder(spark), SHIPMENTS)
+    files = inbox.write_parts(shipments, delivery)
+    for name in sorted(files, key=lambda name: (name != "backlog", name)):
+        state.take_in(name, inbox.read_parts({name: files[name]}), run)
     return store_as("features", state.features(run), root)
 
 

@@ -1,4 +1,8 @@
-"""The streaming jobs, caught up on the stored tables in three deliveries with stops between."""
+"""The streaming jobs, caught up on the stored tables in three deliveries with stops between.
+
+Called again with the same ``output``, a query resumes where it stopped. Its ``limits`` are
+``max_batch_bytes`` and ``state_partitions`` of ``StreamJob.start``, and never change its result.
+"""
 
 from __future__ import annotations
 
@@ -27,59 +31,73 @@ def _in_stamp_order(run: Run) -> Column:
 
 
 def stream_customer_ratings(
-    spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    run: Run = DEFAULT_RUN,
+    output: str | None = None,
+    **limits: int,
 ) -> DataFrame:
     """Keep the day's ratings current as shipments arrive."""
     job = LiveRatings(spark, output_root(spark, output), run)
-    return job.replay(read_input(spark, data_dir, "shipments"), _in_any_order("loaded_at"))
+    rows = read_input(spark, data_dir, "shipments")
+    return job.replay(rows, _in_any_order("loaded_at"), **limits)
 
 
 def stream_daily_activity(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, **limits: int
 ) -> DataFrame:
     """Keep totals per customer and day from a stream in which waybills repeat and are corrected."""
     job = DailyActivity(spark, output_root(spark, output))
-    return job.replay(read_input(spark, data_dir, "shipments"), _in_any_order("loaded_at"))
+    rows = read_input(spark, data_dir, "shipments")
+    return job.replay(rows, _in_any_order("loaded_at"), **limits)
 
 
 def stream_activity_spells(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, **limits: int
 ) -> DataFrame:
     """Track the unbroken periods in which each customer belongs to the rated set."""
     job = ActivitySpells(spark, output_root(spark, output))
-    return job.replay(read_input(spark, data_dir, "shipments"), _in_any_order("loaded_at"))
+    rows = read_input(spark, data_dir, "shipments")
+    return job.replay(rows, _in_any_order("loaded_at"), **limits)
 
 
 def stream_shipment_feed(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, **limits: int
 ) -> DataFrame:
     """Take in feed files as they land, each once, and account for every line."""
     job = FeedIntake(spark, output_root(spark, output))
-    return job.replay(read_input(spark, data_dir, "shipment_feed"), _in_any_order("file_name"))
+    rows = read_input(spark, data_dir, "shipment_feed")
+    return job.replay(rows, _in_any_order("file_name"), **limits)
 
 
 def stream_history_upsert(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, **limits: int
 ) -> DataFrame:
     """Keep the latest-rating history from ratings that repeat or arrive out of order."""
     snapshots = rank_source(read_input(spark, data_dir, "rating_snapshots"), 0)
     staged = rank_source(read_input(spark, data_dir, "staged_ratings"), 1)
     job = LiveHistory(spark, output_root(spark, output))
-    return job.replay(snapshots.union(staged), _in_any_order(KEY, "updated_at"))
+    return job.replay(snapshots.union(staged), _in_any_order(KEY, "updated_at"), **limits)
 
 
 def stream_large_move_alerts(
-    spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    run: Run = DEFAULT_RUN,
+    output: str | None = None,
+    **limits: int,
 ) -> DataFrame:
     """Raise an alert whenever a rating moves by 3 or more from one snapshot to the next."""
     job = LargeMoveAlerts(spark, output_root(spark, output))
-    return job.replay(read_input(spark, data_dir, "rating_snapshots"), _in_stamp_order(run))
+    rows = read_input(spark, data_dir, "rating_snapshots")
+    return job.replay(rows, _in_stamp_order(run), **limits)
 
 
 def stream_benefit_decisions(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, **limits: int
 ) -> DataFrame:
     """Decide benefit requests as they arrive, once each, against the stored limits."""
     history = read_input(spark, data_dir, "rating_history")
     job = BenefitDecisions(spark, output_root(spark, output), lambda: history)
-    return job.replay(read_input(spark, data_dir, "benefit_requests"), _in_any_order("request_id"))
+    rows = read_input(spark, data_dir, "benefit_requests")
+    return job.replay(rows, _in_any_order("request_id"), **limits)

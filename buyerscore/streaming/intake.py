@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buyerscore.distributed.concurrency import side_by_side
+from buyerscore.distributed.prefilter import prefilter
 from buyerscore.operators.benefits import decide_by_history
 from buyerscore.schemas import (
     BENEFIT_REQUESTS,
     DOUBLE,
+    KEY,
     LINES,
     LONG,
     QUARANTINE,
@@ -91,7 +93,8 @@ class BenefitDecisions(StreamJob):
 
     def store_batch(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as requests:
-            self._decisions.append(decide_by_history(requests, self._history()), batch_id)
+            limits = prefilter(self._history(), requests.select(KEY))
+            self._decisions.append(decide_by_history(requests, limits), batch_id)
 
     def result(self) -> DataFrame:
         return self._decisions.read()

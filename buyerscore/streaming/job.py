@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -11,12 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from buyerscore.distributed.skew import estimated_bytes
 from buyerscore.schemas import LONG, conform, schema_of
 from buyerscore.sources.files import Folder
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-_INPUT_BYTES_PER_STATE_PARTITION = 32 * 2**20
+MAX_BATCH_BYTES = 8 * 2**30
 
 
 @contextmanager
@@ -29,21 +28,13 @@ def cached(batch: DataFrame) -> Iterator[DataFrame]:
         batch.unpersist()
 
 
-@contextmanager
-def _state_sized_for(rows: DataFrame) -> Iterator[None]:
-    """Give the streams started here no more state partitions than ``rows`` and the cores need.
-
-    Adaptive execution cannot merge these partitions, and each writes files in every batch.
-    """
-    spark = rows.sparkSession
-    configured = spark.conf.get(_SHUFFLE_PARTITIONS)
-    by_size = estimated_bytes(rows) // _INPUT_BYTES_PER_STATE_PARTITION
-    needed = max(by_size, spark.sparkContext.defaultParallelism)
-    spark.conf.set(_SHUFFLE_PARTITIONS, min(needed, int(configured)))
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_PARTITIONS, configured)
+def _session_with(spark: SparkSession, shuffle_partitions: int) -> SparkSession:
+    """A new session that differs from ``spark`` only in its number of shuffle partitions."""
+    own = spark.newSession()
+    for name, value in spark.conf.getAll.items() - own.conf.getAll.items():
+        own.conf.set(name, value)
+    own.conf.set("spark.sql.shuffle.partitions", shuffle_partitions)
+    return own
 
 
 class StreamJob(ABC):
@@ -56,6 +47,8 @@ class StreamJob(ABC):
 
     input_schema: ClassVar[StructType]
     output_mode = "append"
+    # The columns by which a job's input is best ordered, if any.
+    arrival_order: ClassVar[tuple[str, ...]] = ()
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
@@ -74,14 +67,21 @@ class StreamJob(ABC):
         """What the stored tables say after the batches so far."""
 
     def start(
-        self, landing: str, every: str | None = None, max_batch_bytes: int = 8 * 2**30
+        self,
+        landing: str,
+        every: str | None = None,
+        max_batch_bytes: int = MAX_BATCH_BYTES,
+        state_partitions: int | None = None,
     ) -> StreamingQuery:
         """Start or resume on the Parquet files that land under a folder.
 
-        Without an interval such as ``"5 minutes"``, the job catches up and stops.
+        Without an interval such as ``"5 minutes"``, the job catches up and stops. The result does
+        not depend on ``max_batch_bytes``. The state has ``state_partitions``, by default as many as
+        the session has shuffle partitions. The first start fixes that number for good.
         """
+        spark = _session_with(self.spark, state_partitions) if state_partitions else self.spark
         stream = (
-            self.spark.readStream.schema(self.input_schema)
+            spark.readStream.schema(self.input_schema)
             .option("recursiveFileLookup", True)
             .option("maxBytesPerTrigger", max_batch_bytes)
             # By default a file is skipped if it was written a week before the newest one.
@@ -98,20 +98,39 @@ class StreamJob(ABC):
             .start()
         )
 
-    def replay(self, rows: DataFrame, delivery: Column) -> DataFrame:
-        """Catch a new job up on a stored table and return the result.
+    def replay(self, rows: DataFrame, delivery: Column, **limits: int) -> DataFrame:
+        """Catch the job up on a stored table and return the result. ``limits`` go to ``start``.
 
         Rows land unchanged in ``<root>/landing``, one value of ``delivery`` after the other in
         ascending order. The job stops after each and resumes from its checkpoint for the next.
+        Called again, a replay finishes what has landed and delivers what is left, if anything.
         """
         folder = Folder(self.spark, self.root)
-        schema = schema_of(self.input_schema, delivery=LONG)
-        queued = conform(rows.withColumn("delivery", delivery), schema)
-        queued.write.partitionBy("delivery").parquet(folder / "queue")
+
+        def catch_up() -> None:
+            self.start(folder / "landing", **limits).awaitTermination()
+
+        if not folder.names("queue"):
+            self._fill_queue(folder, rows.withColumn("delivery", delivery))
+        if folder.names("landing/*"):
+            catch_up()
         numbers = [int(name.partition("=")[2]) for name in folder.names("queue/delivery=*")]
         for number in sorted(numbers):
             folder.move(f"queue/delivery={number}", f"landing/{number}")
-            with _state_sized_for(rows):
-                query = self.start(folder / "landing")
-            query.awaitTermination()
+            catch_up()
         return self.result()
+
+    def _fill_queue(self, folder: Folder, rows: DataFrame) -> None:
+        """Write all deliveries. They become the queue only once they are complete."""
+        draft = f"_drafts/{folder.new_name('queue-')}"
+        queued = conform(rows, schema_of(self.input_schema, delivery=LONG))
+        if self.arrival_order:
+            order = ["delivery", *self.arrival_order]
+            queued = queued.repartitionByRange(*order).sortWithinPartitions(*order)
+        queued.write.partitionBy("delivery").parquet(folder / draft)
+        # A stream takes the oldest files first, so that has to be the order of their contents.
+        for delivery in folder.names(f"{draft}/delivery=*") if self.arrival_order else ():
+            files = folder.names(f"{draft}/{delivery}/part-*")
+            for second, name in enumerate(files, start=int(time.time()) - len(files)):
+                folder.set_modified(f"{draft}/{delivery}/{name}", 1000 * second)
+        folder.move(draft, "queue")

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from buyerscore.distributed.as_of import as_of_join
 from buyerscore.distributed.concurrency import side_by_side
 from buyerscore.distributed.latest import latest_per_key
-from buyerscore.distributed.skew import HotKeys, lookup_join
+from buyerscore.distributed.prefilter import prefilter
+from buyerscore.distributed.scratch import materialize, materialize_and_measure
 from buyerscore.functions.numbers import reported_rating
 from buyerscore.operators.history import history_columns
 from buyerscore.operators.monitoring import is_large_move
@@ -18,7 +19,7 @@ from buyerscore.streaming.tables import GrowingTable, KeyedTable
 
 _PRECEDENCE = ("updated_at", "source_rank")
 
-_LAST_RATINGS = schema_of(customer_phone=STRING, updated_at=TIMESTAMP, current_rating=DOUBLE)
+_RATINGS = schema_of(customer_phone=STRING, updated_at=TIMESTAMP, current_rating=DOUBLE)
 _ALERTS = schema_of(
     customer_phone=STRING,
     updated_at=TIMESTAMP,
@@ -56,40 +57,52 @@ class LiveHistory(StreamJob):
 class LargeMoveAlerts(StreamJob):
     """An alert for each large step between a customer's successive ratings.
 
-    Batches must come in the order of their stamps. Each customer's last rating is kept for the
-    next batch to compare with.
+    Each customer's last rating is kept for the next batch to compare with. So if ratings arrive in
+    the order of their stamps, every alert is written once and never changes. An older rating has
+    all the ratings of its customer compared anew. That may add, amend or withdraw alerts, and the
+    result is the same as if it had come in time.
     """
 
     input_schema = schema_of(customer_phone=STRING, updated_at=TIMESTAMP, customer_rating=DOUBLE)
+    arrival_order = ("updated_at", KEY)
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
-        self._last = KeyedTable(spark, f"{root}/last_ratings", _LAST_RATINGS, [KEY], ["updated_at"])
-        self._alerts = GrowingTable(spark, f"{root}/alerts", _ALERTS)
+        self._last = KeyedTable(spark, f"{root}/last_ratings", _RATINGS, [KEY], ["updated_at"])
+        self._seen = GrowingTable(spark, f"{root}/seen_ratings", _RATINGS)
+        self._alerts = KeyedTable(spark, f"{root}/alerts", _ALERTS, [KEY, "updated_at"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
         rating = reported_rating("customer_rating").alias("current_rating")
         return stream.select(KEY, "updated_at", rating).dropna()
 
     def store_batch(self, batch: DataFrame, batch_id: int) -> None:
-        earlier = self._last.read_before(batch_id, batch)
-        candidates = batch.unionByName(earlier).toDF(KEY, "previous_at", "previous_rating")
+        arrived = self._seen.append(batch.distinct(), batch_id)
+        last = materialize(self._last.read_before(batch_id, arrived))
+        oldest = arrived.groupBy(KEY).agg(F.min("updated_at").alias("oldest"))
+        reopened, any_reopened = materialize_and_measure(
+            last.join(oldest, KEY).where("oldest < updated_at").select(KEY), F.count("*") > 0
+        )
+        judged = arrived.withColumn("is_revised", F.lit(False))
+        if any_reopened:
+            earlier = materialize(prefilter(self._seen.read_before(batch_id), reopened))
+            judged = judged.unionByName(earlier.withColumn("is_revised", F.lit(True)))
+
+        known = judged.drop("is_revised").unionByName(last)
+        candidates = known.toDF(KEY, "previous_at", "previous_rating")
         just_before = "updated_at - INTERVAL 1 MICROSECOND"
         moves = (
-            as_of_join(batch, candidates, KEY, [just_before], ["previous_at"])
+            as_of_join(judged, candidates, KEY, [just_before], ["previous_at"])
             .withColumn("rating_drop", F.expr("previous_rating - current_rating"))
-            .where(is_large_move("rating_drop"))
+            .where(is_large_move("rating_drop") | F.col("is_revised"))
+            .drop("is_revised")
             .distinct()
         )
-        seen = earlier.selectExpr(KEY, "updated_at AS seen_until")
-        alerts = lookup_join(moves, seen, KEY, hot=HotKeys(batch, KEY)).where(
-            "seen_until IS NULL OR updated_at > seen_until"
-        )
         side_by_side(
             self.spark,
-            lambda: self._alerts.append(alerts, batch_id),
-            lambda: self._last.upsert(latest_per_key(batch, [KEY], ["updated_at"]), batch_id),
+            lambda: self._alerts.upsert(moves, batch_id),
+            lambda: self._last.upsert(latest_per_key(arrived, [KEY], ["updated_at"]), batch_id),
         )
 
     def result(self) -> DataFrame:
-        return self._alerts.read()
+        return self._alerts.read().where(is_large_move("rating_drop"))

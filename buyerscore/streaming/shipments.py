@@ -4,9 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from buyerscore.distributed.skew import prefilter
-from buyerscore.operators.features import FUTURE_GAP, finish_features, stamp_run, window_totals
+from pyspark.sql.types import DecimalType
+
+from buyerscore.operators.features import (
+    FUTURE_GAP,
+    finish_features,
+    stamp_run,
+    uncounted_sellers,
+    window_totals,
+)
 from buyerscore.operators.scoring import rate_customers
 from buyerscore.operators.shipments import (
     as_activity,
@@ -25,22 +31,26 @@ from buyerscore.schemas import (
     RATINGS,
     SHIPMENTS,
     STRING,
-    TIMESTAMP,
     schema_of,
 )
 from buyerscore.scorecard import STANDARD, Scorecard
-from buyerscore.streaming.job import StreamJob
-from buyerscore.streaming.tables import GrowingTable, KeyedTable
+from buyerscore.streaming.job import StreamJob, cached
+from buyerscore.streaming.tables import KeyedTable, SummedTable
 
 _BLOCKS = schema_of(
     customer_phone=STRING, block=LONG, first_date=DATE, last_date=DATE, shipments=LONG
 )
 _DAY = schema_of(customer_phone=STRING, assigned_date=DATE)
-_DAILY_TOTALS = schema_of(
-    _DAY, shipments=LONG, returned_shipments=LONG, prepaid_shipments=LONG, total_value=DOUBLE
+_COUNTS = schema_of(shipments=LONG, returned_shipments=LONG, prepaid_shipments=LONG)
+_DAILY_TOTALS = schema_of(_DAY, _COUNTS, unit=DOUBLE, units=DecimalType(38, 18))
+_UNIT_OF_VALUE = """
+    CASE WHEN abs(value) = DOUBLE('inf') THEN value
+         WHEN value = 0 THEN 1
+         WHEN value IS NOT NULL THEN pow(10, 8 * greatest(floor(log10(abs(value)) / 8), -38))
+    END"""
+_SELLERS = schema_of(
+    customer_phone=STRING, last_30_days_company_count=LONG, last_5months_company_count=LONG
 )
-_VERSION = schema_of(_DAY, loaded_at=TIMESTAMP, value=DOUBLE, returned=LONG, prepaid=LONG)
-_LEDGER = schema_of(_VERSION, awb_id=LONG, sign=LONG)
 
 
 class LiveRatings(StreamJob):
@@ -61,35 +71,43 @@ class LiveRatings(StreamJob):
         self._run = run
         self._card = card
         self._ratings = KeyedTable(spark, f"{root}/ratings", RATINGS, [KEY])
+        self._sellers = SummedTable(spark, f"{root}/sellers", _SELLERS, [KEY])
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        activity = flag_windows(customer_activity(stream), self._run)
-        new_sellers = (
-            activity.selectExpr(
-                KEY,
-                "company_id",
-                "stack(2, 'recent', in_recent, 'prior', in_prior) AS (seller_window, counts)",
-            )
-            .where("counts AND company_id IS NOT NULL")
-            .dropDuplicates()
-        )
-        totals = (
-            activity.unionByName(new_sellers, allowMissingColumns=True)
-            .groupBy(KEY)
+        # Customers and their sellers are groups of one aggregate, which merges the rows of a busy
+        # pair where they are read. The current time is that of the batch, and tells who is new.
+        sellers = "IF(in_recent, 'recent', NULL), IF(in_prior, 'prior', NULL)"
+        groups = f"IF(company_id IS NULL, array('customer'), array('customer', {sellers}))"
+        return (
+            flag_windows(customer_activity(stream), self._run)
+            .selectExpr("*", f"explode({groups}) AS kind", "current_timestamp() AS seen_at")
+            .where("kind IS NOT NULL")
+            .groupBy(KEY, "kind", F.expr("IF(kind = 'customer', 0, company_id) AS seller"))
             .agg(
                 *window_totals(),
                 F.expr(f"collect_set({FUTURE_GAP}) AS future_gaps"),
-                F.expr("count_if(seller_window = 'recent') AS recent_sellers"),
-                F.expr("count_if(seller_window = 'prior') AS prior_sellers"),
+                F.expr("min(seen_at) = max(seen_at) AS is_new"),
             )
         )
-        return rate_customers(finish_features(stamp_run(totals, self._run)), self._run, self._card)
 
     def store_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self._ratings.upsert(batch, batch_id)
+        with cached(batch) as groups:
+            totals = groups.where("kind = 'customer'").select("*", *uncounted_sellers())
+            features = finish_features(stamp_run(totals, self._run))
+            self._ratings.upsert(rate_customers(features, self._run, self._card), batch_id)
+            new = groups.where("is_new").groupBy(KEY)
+            counts = (F.count_if(F.col("kind") == window) for window in ("recent", "prior"))
+            self._sellers.upsert(new.agg(*counts).toDF(*_SELLERS.names), batch_id)
 
     def result(self) -> DataFrame:
-        return self._ratings.read()
+        _, recent, prior = _SELLERS.names
+        return (
+            self._ratings.read()
+            .drop(recent, prior)
+            .join(self._sellers.read(), KEY, "left")
+            .withColumn(prior, F.when(F.col("last_5months_shipment") > 0, F.col(prior)))
+            .select(RATINGS.names)
+        )
 
 
 class ActivitySpells(StreamJob):
@@ -119,72 +137,55 @@ class ActivitySpells(StreamJob):
 class DailyActivity(StreamJob):
     """Totals per customer and day in which each waybill counts once, in its latest version.
 
-    A streaming aggregate cannot take a row back. So each batch books the versions that win, and
-    reversals of those they supersede, in a ledger, and totals again the days that they touch.
+    Spark's state store holds the versions of each waybill, of which there are few. When a newer one
+    arrives, the batch adds it to the stored totals and takes back the one that it supersedes. So a
+    batch reads nothing that is stored, and its cost does not grow with the past.
+
+    Values are summed as decimals, apart for every eight orders of magnitude. Taking one back is
+    then exact, and a corrected outlier leaves no rounding error behind.
     """
 
     input_schema = LOADED_WAYBILLS
+    output_mode = "update"
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
-        self._ledger = GrowingTable(spark, f"{root}/ledger", _LEDGER)
-        self._totals = KeyedTable(spark, f"{root}/totals", _DAILY_TOTALS, _DAY.names)
+        self._totals = SummedTable(spark, f"{root}/totals", _DAILY_TOTALS, [*_DAY.names, "unit"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
         # An invalid version still supersedes older ones. Without a phone it counts for no one.
         counted = stream.withColumn(KEY, F.when(has_valid_status(), F.col(KEY)))
-        return as_activity(counted, "awb_id", "loaded_at").select("awb_id", *_VERSION.names)
+        version = F.struct("loaded_at", *_DAY.names, "value", "returned", "prepaid")
+        # In a stream the current time is that of the batch, also when the batch is repeated.
+        sighting = F.struct(F.current_timestamp().alias("seen_at"), version.alias("version"))
+        earlier = "filter(sightings, sighting -> sighting.seen_at < now)"
+        return (
+            as_activity(counted, "awb_id", "loaded_at")
+            .select("awb_id", sighting.alias("sighting"))
+            .groupBy("awb_id")
+            .agg(F.collect_set("sighting").alias("sightings"))
+            .withColumn("now", F.array_max("sightings.seen_at"))
+            .selectExpr("array_max(sightings.version) new", f"array_max({earlier}.version) old")
+            .where("new.loaded_at IS DISTINCT FROM old.loaded_at")
+            .selectExpr("stack(2, 1, new, -1, old) AS (sign, version)")
+            .select("sign", "version.*")
+            .dropna(subset=_DAY.names)
+        )
 
     def store_batch(self, batch: DataFrame, batch_id: int) -> None:
-        earlier = self._ledger.read_before(batch_id)
-        bookings = self._ledger.append(_bookings(batch, earlier), batch_id)
-        self._totals.upsert(_touched_totals(bookings, earlier), batch_id)
-
-    def result(self) -> DataFrame:
-        return self._totals.read().where("shipments > 0")
-
-
-def _bookings(batch: DataFrame, ledger: DataFrame) -> DataFrame:
-    """The ledger entries for the waybills of which ``batch`` brings a newer version."""
-    booked = prefilter(ledger.where("sign = 1"), batch.select("awb_id"))
-    version = f"struct({', '.join(_VERSION.names)})"
-    return (
-        batch.unionByName(booked, allowMissingColumns=True)
-        .groupBy("awb_id")
-        .agg(
-            F.expr(f"max_by({version}, IF(sign = 1, loaded_at, NULL)) AS old"),
-            F.expr(f"max_by({version}, loaded_at) AS new"),
+        changes = (
+            batch.withColumn("unit", F.expr(_UNIT_OF_VALUE))
+            .groupBy(*_DAY.names, "unit")
+            .agg(
+                F.expr("sum(sign) AS shipments"),
+                F.expr("sum(sign * returned) AS returned_shipments"),
+                F.expr("sum(sign * prepaid) AS prepaid_shipments"),
+                F.expr("sum(CAST(sign * nanvl(value / unit, 1) AS DECIMAL(28, 18))) AS units"),
+            )
         )
-        .where("new.loaded_at IS DISTINCT FROM old.loaded_at")
-        .selectExpr("awb_id", "stack(2, 1, new, -1, old) AS (sign, version)")
-        .where("version IS NOT NULL")
-        .select("awb_id", "sign", "version.*")
-    )
-
-
-def _touched_totals(bookings: DataFrame, ledger: DataFrame) -> DataFrame:
-    """The new totals of the customer days that ``bookings`` add to a ledger.
+        self._totals.upsert(changes, batch_id)
 
-    Reversals cancel by count among entries of equal value, so no amount is ever subtracted and a
-    corrected outlier leaves no rounding error behind.
-    """
-    counts = ("shipments", "returned_shipments", "prepaid_shipments")
-    return (
-        bookings.withColumn("touched", F.lit(True))
-        .unionByName(prefilter(ledger, bookings.select(*_DAY.names)), allowMissingColumns=True)
-        .dropna(subset=_DAY.names)
-        .groupBy(*_DAY.names, "value")
-        .agg(
-            F.expr("bool_or(touched) AS touched"),
-            F.expr("sum(sign) AS shipments"),
-            F.expr("sum(sign * returned) AS returned_shipments"),
-            F.expr("sum(sign * prepaid) AS prepaid_shipments"),
-        )
-        .groupBy(*_DAY.names)
-        .agg(
-            F.expr("bool_or(touched) AS touched"),
-            *(F.sum(name).alias(name) for name in counts),
-            F.expr("sum(IF(shipments > 0, shipments * value, NULL)) AS total_value"),
-        )
-        .where("touched")
-    )
+    def result(self) -> DataFrame:
+        value = F.expr("sum(DOUBLE(units) * unit) AS total_value")
+        left = self._totals.read().where("shipments > 0")
+        return left.groupBy(*_DAY.names).agg(*(F.sum(n).alias(n) for n in _COUNTS.names), value)

@@ -1,6 +1,6 @@
-"""The two kinds of table that streams write to: one that grows, and one updated by key.
+"""The kinds of table that streams write to: one that grows, one updated by key, and one of sums.
 
-In both, a micro-batch writes a part named after its id, so a repeated batch replaces its own rows.
+In each, a micro-batch writes a part named after its id, so a repeated batch replaces its own rows.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from buyerscore.distributed.latest import latest_per_key
-from buyerscore.distributed.skew import prefilter
+from buyerscore.distributed.prefilter import prefilter
 from buyerscore.schemas import LONG, schema_of
 from buyerscore.sources.stored_table import StoredTable
 
@@ -87,9 +87,21 @@ class KeyedTable:
         return self._current(self.stored.read()).drop("batch_id")
 
     def read_before(self, batch_id: int, keys: DataFrame) -> DataFrame:
-        """At least the rows of ``keys``, as they were before the batch that is running."""
+        """The rows of ``keys``, as they were before the batch that is running."""
         earlier = self.stored.read_without(_part_of(batch_id))
         return self._current(prefilter(earlier, keys.select(*self._key))).drop("batch_id")
 
     def _current(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, self._key, self._order)
+
+
+class SummedTable(KeyedTable):
+    """One row per key, whose other columns are the sums of what all batches have upserted.
+
+    A batch adds its own changes without reading what is stored.
+    """
+
+    def _current(self, rows: DataFrame) -> DataFrame:
+        amounts = [name for name in rows.columns if name not in (*self._key, "batch_id")]
+        sums = (F.sum(name).alias(name) for name in amounts)
+        return rows.groupBy(*self._key).agg(*sums, F.max("batch_id").alias("batch_id"))

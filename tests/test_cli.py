@@ -26,7 +26,10 @@ def test_backfill_daily_run_export_and_housekeeping(spark, data_root, tmp_path,
     assert spark.read.text(capsys.readouterr().out.strip()).count() > ratings.count()
 
     main(["unused", *store, "--keep-versions", "1"])
-    assert "/history/data/" not in capsys.readouterr().out
+    history = RatingStore(spark, store[1]).history
+    (two_days_old,) = history.latest("run-20240829-*").parts.values()
+    listed = [line for line in capsys.readouterr().out.splitlines() if "/history/data/" in line]
+    assert listed == [history.folder / two_days_old]
 
 
 def test_an_existing_history_is_adopted_once(spark, data_root, tmp_path):

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from pathlib import Path
 from statistics import median
 from types import SimpleNamespace
 
@@ -12,8 +13,9 @@ from buyerscore.distributed.as_of import as_of_join
 from buyerscore.distributed.components import connected_components
 from buyerscore.distributed.concurrency import side_by_side
 from buyerscore.distributed.median import exact_median
-from buyerscore.distributed.scratch import materialize, shared_folder
-from buyerscore.distributed.skew import HotKeys, lookup_join, prefilter
+from buyerscore.distributed.prefilter import bloom_filter, prefilter
+from buyerscore.distributed.scratch import materialize, shared_folder, temporary_folder
+from buyerscore.distributed.skew import HotKeys, lookup_join
 from buyerscore.schemas import DOUBLE, LONG, schema_of
 from buyerscore.sources.tables import small_table
 from tests.support import AS_IF_LARGE, assert_same_rows, physical_plan, session_settings
@@ -77,14 +79,32 @@ def test_only_a_small_lookup_is_broadcast(spark, facts, lookup):
         lookup_join(facts, lookup, "key", "full")
 
 
-def test_a_prefilter_is_exact_for_few_keys_and_keeps_the_range_of_many(spark):
+@pytest.mark.parametrize("settings", [{}, AS_IF_LARGE])
+def test_a_prefilter_is_exact_at_every_size(spark, settings):
     rows, wanted = spark.range(100), spark.range(40, 61, 10)
-    assert_same_rows(prefilter(rows, wanted), wanted)
-    with session_settings(spark, AS_IF_LARGE):
-        assert_same_rows(prefilter(rows, wanted), spark.range(40, 61))
+    with session_settings(spark, settings):
+        assert_same_rows(prefilter(rows, wanted), wanted)
         assert prefilter(rows, wanted.where("id < 0")).isEmpty()
 
 
+def test_a_bloom_filter_keeps_all_wanted_rows_and_few_others_without_a_shuffle(spark):
+    wanted = spark.range(0, 200_000, 40)
+    kept = bloom_filter(spark.range(200_000), wanted)
+    assert "Exchange" not in physical_plan(kept)
+    assert wanted.subtract(kept).isEmpty() and kept.count() < 5000 + 200_000 / 1000
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+def test_a_small_share_is_split_where_it_is_more_than_a_task_should_get(spark):
+    events = spark.range(200_000).selectExpr("IF(id % 625 = 0, 0, id) AS key", "id AS at")
+    versions = spark.range(1).selectExpr("id AS key", "id AS since")
+    assert HotKeys(events, "key").values == []
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "1000", _COALESCING: "false"}):
+        joined = as_of_join(events, versions, "key", ["at"], ["since"])
+        tasks = joined.select("since", F.spark_partition_id()).where("since = 0").collect()
+    assert len(tasks) == 320 and max(Counter(tasks).values()) <= 200_000 / 1000
+
+
 @pytest.mark.usefixtures("no_broadcasts")
 def test_as_of_join(spark):
     draw = random.Random(1)
@@ -135,6 +155,13 @@ def test_working_tables_go_to_the_shared_folder(spark):
     assert all(shared_folder(spark) in file for file in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_temporary_folder_goes_and_takes_nothing_else_with_it(spark):
+    with temporary_folder(spark) as folder:
+        result = materialize(materialize(spark.range(3), folder))
+        assert Path(folder).is_dir()
+    assert not Path(folder).exists() and result.count() == 3
+
+
 def test_only_a_local_session_may_fall_back_on_a_temporary_folder():
     def session(master, settings):
         context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

@@ -7,10 +7,11 @@ import pytest
 
 from buyerscore.analytics.explanations import explain_changes
 from buyerscore.operators.shipments import customer_activity
+from buyerscore.queries import evaluation, runs
 from buyerscore.queries.evaluation import explain_rating_changes
 from buyerscore.queries.shared_sql import LAST_MONTH_END, TODAY, rated_on, ratings_of, scores_of
 from tests.builders import RUN, shipment, shipments
-from tests.support import assert_matches_sql, by_key, duck
+from tests.support import assert_matches_sql, assert_same_rows, by_key, duck
 
 BEHAVIOURS = [
     "last_30_days_shipment last_5months_shipment",
@@ -81,3 +82,12 @@ def test_worked_examples(spark):
         "returns one more": (0, 0, 0, 0, -0.5),
         "buys more, in cash": (volume, 0, prepayment, 0, 0),
     }
+
+
+@pytest.mark.parametrize("days", [0, 7])
+def test_the_outlook_is_what_the_daily_job_would_say(spark, data_dir, days):
+    run = RUN.days_later(days)
+    outlook = evaluation.rating_outlook(spark, data_dir)
+    foreseen = outlook.where(outlook.as_of == run.as_of).drop("as_of")
+    rated = runs.rate_active_customers(spark, data_dir, run)
+    assert_same_rows(foreseen, rated.select(foreseen.columns))

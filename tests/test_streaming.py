@@ -20,7 +20,7 @@ from tests.builders import (
     shipments,
     stored_rating,
 )
-from tests.support import assert_same_rows, session_settings
+from tests.support import assert_same_rows, session_settings, shuffled_rows
 
 
 @pytest.fixture
@@ -118,13 +118,77 @@ def test_every_line_of_every_file_is_accounted_for(spark, deliver):
     assert_same_rows(account, [("monday", 1, 2, 1, 0, 0), ("tuesday", 0, 0, 0, 1, 1)])
 
 
-def test_a_small_replay_gets_few_state_partitions_and_leaves_the_session_alone(spark, tmp_path):
-    rows = shipments(spark, [shipment("a", 1)])
-    with session_settings(spark, {"spark.sql.shuffle.partitions": "500"}):
-        assert ActivitySpells(spark, str(tmp_path)).replay(rows, rows.awb_id).count() == 1
-        assert spark.conf.get("spark.sql.shuffle.partitions") == "500"
-    partitions = list(tmp_path.glob("checkpoint/state/0/[0-9]*"))
-    assert len(partitions) == spark.sparkContext.defaultParallelism
+def test_a_late_rating_adds_amends_and_withdraws_alerts(spark, deliver):
+    ratings = {"adds": (1.0, 4.5, 2.0), "amends": (1.0, 0.5, 4.0), "withdraws": (1.0, 2.5, 4.0)}
+
+    def on_days(*days):
+        rows = [stored_rating(p, r[n], days_ago(9 - n)) for p, r in ratings.items() for n in days]
+        return history(spark, rows)
+
+    assert deliver(LargeMoveAlerts, on_days(0, 2)).count() == 2
+    added = ("adds", days_ago(8), days_ago(9), 1.0, 4.5, -3.5)
+    amended = ("amends", days_ago(7), days_ago(8), 0.5, 4.0, -3.5)
+    assert_same_rows(deliver(LargeMoveAlerts, on_days(1)), [added, amended])
+
+
+def test_extreme_values_are_added_and_taken_back_exactly(spark, deliver):
+    values = [float("inf"), -float("inf"), 1.7e308, 5e-324, 0.0, -1234.56, 99999999.99999999]
+    first = [
+        shipment(phone, 9, awb_id=10 * n + copy, shipment_total=value)
+        for n, value in enumerate(values)
+        for copy, phone in enumerate([str(n), "all"])
+    ]
+    deliver(DailyActivity, shipments(spark, first))
+    corrections = [row | {"loaded_at": days_ago(1), "shipment_total": 0.25} for row in first[1::2]]
+    totals = deliver(DailyActivity, shipments(spark, corrections))
+    expected = [("all", 1.75), *((str(n), value) for n, value in enumerate(values))]
+    assert_same_rows(totals.select("customer_phone", "total_value"), expected)
+
+
+def test_state_partitions_are_set_in_a_session_of_the_streams_own(spark, tmp_path):
+    rows, seen = shipments(spark, [shipment("a", 1)]), []
+
+    class Watching(ActivitySpells):
+        def transform(self, stream):
+            seen.append(spark.conf.get("spark.sql.shuffle.partitions"))
+            seen.append(stream.sparkSession.conf.get("spark.sql.session.timeZone"))
+            return super().transform(stream)
+
+    settings = {"spark.sql.shuffle.partitions": "500", "spark.sql.session.timeZone": "Asia/Tokyo"}
+    with session_settings(spark, settings):
+        job = Watching(spark, str(tmp_path))
+        assert job.replay(rows, rows.awb_id, state_partitions=3).count() == 1
+    assert seen == list(settings.values())
+    assert len(list(tmp_path.glob("checkpoint/state/0/[0-9]*"))) == 3
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+@pytest.mark.parametrize("job_type", [DailyActivity, LargeMoveAlerts, BenefitDecisions])
+def test_a_batch_shuffles_no_more_when_ten_times_as_much_is_stored(spark, tmp_path, job_type):
+    def rows_of(numbers, days):
+        if job_type is DailyActivity:
+            return shipments(spark, [shipment(str(n), days, awb_id=n) for n in numbers])
+        if job_type is BenefitDecisions:
+            return requests(spark, [(2 * n + days, str(n), days_ago(days), 1.0) for n in numbers])
+        return history(spark, [stored_rating(str(n), 3.0 * days, days_ago(days)) for n in numbers])
+
+    def cost(stored):
+        limits = history(spark, [stored_rating(str(n), 4.0) for n in range(stored)])
+        arguments = [lambda: limits] * (job_type is BenefitDecisions)
+        job = job_type(spark, f"{tmp_path}/{stored}", *arguments)
+        for rows in rows_of(range(stored), 1), rows_of(range(0, stored, stored // 100), 0):
+            rows.write.mode("append").parquet(landing := f"{job.root}/landing")
+            shuffled = shuffled_rows(spark, lambda: job.start(landing).awaitTermination())
+        return shuffled
+
+    assert cost(20_000) < 1.2 * cost(2000)
+
+
+def test_a_busy_phone_and_seller_are_merged_before_the_shuffle(spark, tmp_path):
+    shipments(spark, [shipment("shared", 30)] * 20_000).write.parquet(landing := f"{tmp_path}/in")
+    job = LiveRatings(spark, f"{tmp_path}/job", RUN)
+    assert shuffled_rows(spark, lambda: job.start(landing).awaitTermination()) < 100
+    assert job.result().first().last_30_days_shipment == 20_000
 
 
 def test_a_keyed_table_merges_its_batches_and_survives_repeats(spark, tmp_path):
