@@ -4,15 +4,24 @@ On tables this small a query spends its time planning on one core, so the checks
 side by side in a fixture, and each test reports on one of them.
 """
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from buyerscore.queries import catalog
 from tests.awkward_data import write_awkward_tables, write_tables
-from tests.support import AS_IF_LARGE, assert_matches_sql, physical_plan, session_settings, sql_of
+from tests.support import (
+    AS_IF_LARGE,
+    assert_matches_sql,
+    physical_plan,
+    session_settings,
+    sql_of,
+    written_plans,
+)
 
 QUERIES = catalog()
+SLOW_STEP = re.compile("Cartesian|NestedLoop|Python|Pandas|BroadcastExchange")
 
 
 def check_selected(request, check):
@@ -42,11 +51,13 @@ def on_awkward_tables(request, spark, tmp_path_factory):
             assert_matches_sql(result, sql_of(query), folder)
         else:
             result.collect()
-        for slow_step in ("Cartesian", "NestedLoop", "Python", "Pandas", "BroadcastExchange"):
-            assert slow_step not in physical_plan(result)
+        assert not SLOW_STEP.search(physical_plan(result))
 
-    with session_settings(spark, AS_IF_LARGE | {"spark.sql.session.timeZone": "America/Denver"}):
-        return check_selected(request, check)
+    settings = AS_IF_LARGE | {"spark.sql.session.timeZone": "America/Denver"}
+    with session_settings(spark, settings), written_plans(spark) as plans:
+        checks = check_selected(request, check)
+    assert not [plan for plan in plans if SLOW_STEP.search(plan)]
+    return checks
 
 
 @pytest.fixture(scope="module")

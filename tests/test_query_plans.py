@@ -6,13 +6,14 @@ import pytest
 
 from buyerscore import build_features, rate_customers
 from buyerscore.operators.scoring import past_ratings
+from buyerscore.queries import catalog
 from buyerscore.queries.context import read_activity
 from buyerscore.run import monthly_runs
 from buyerscore.schemas import HISTORY
 from buyerscore.sources.lines import RATING_LINES, check_lines
 from buyerscore.sources.tables import read_input
 from tests.builders import RUN
-from tests.support import physical_plan, session_settings
+from tests.support import physical_plan, session_settings, written_plans
 
 LONGEST_COMPILED_METHOD = 8000
 
@@ -68,3 +69,47 @@ def test_generated_methods_are_short_enough_for_the_jvm_to_compile(spark, data_d
         code = debug.codegenString(df._jdf.queryExecution().executedPlan())
         sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", code)]
         assert 0 < max(sizes) <= LONGEST_COMPILED_METHOD
+
+
+def plans_reading(spark, data_dir, name, table):
+    """Of all that a query writes or returns, the plans that read an input table."""
+    with written_plans(spark) as plans:
+        plans.append(physical_plan(catalog()[name](spark, data_dir)))
+    return "".join(plan for plan in plans if f"/{table}.parquet" in plan)
+
+
+@pytest.mark.parametrize(
+    ("name", "table", "reads", "shuffles"),
+    [
+        ("dedupe_shipments", "shipments", 1, 1),
+        ("enrich_features", "shipments", 1, 1),
+        ("incremental_feature_refresh", "shipments", 1, 0),
+        ("rating_report", "rating_history", 1, 3),
+        ("daily_rating_run", "shipments", 1, 3),
+        ("rate_at_request_time", "shipments", 1, 1),
+    ],
+)
+def test_scans_and_shuffles_of_the_largest_input(spark, data_dir, name, table, reads, shuffles):
+    plans = plans_reading(spark, data_dir, name, table)
+    assert (plans.count(f"/{table}.parquet"), plans.count("- Exchange ")) == (reads, shuffles)
+
+
+@pytest.mark.parametrize(
+    ("name", "whole_scans"),
+    [
+        ("late_shipment_impact", 1),
+        ("detect_rating_gaming", 0),
+        ("rerate_corrected_customers", 0),
+        ("repeat_shipment_impact", 1),
+    ],
+)
+def test_shipments_of_unconcerned_customers_go_during_the_scan(spark, data_dir, name, whole_scans):
+    plans = plans_reading(spark, data_dir, name, "shipments")
+    filters = re.findall(r"Filter .*xxhash64(?:.*\n(?!.*FileScan))*.*\n.*/shipments.parquet", plans)
+    assert plans.count("/shipments.parquet") - len(filters) == whole_scans and filters
+
+
+def test_looking_up_customers_filters_the_scan(spark, data_dir):
+    rated = catalog()["rate_active_customers"](spark, data_dir, phones=["0000000000"])
+    (scan,) = scans(rated)
+    assert "EqualTo(customer_phone,0000000000)" in scan and rated.count() == 1
