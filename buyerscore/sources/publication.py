@@ -40,8 +40,9 @@ class Publication:
         """Publish the tables as they stand. Doing so again changes nothing."""
         current = {name: sorted(t.latest().parts.values()) for name, t in self._tables.items()}
         if current != self.folders():
-            for table in self._tables.values():
-                table.leave_column_names()
+            for name, table in self._tables.items():
+                if not current[name]:
+                    table.leave_column_names()
             number = len(self.folder.names("editions/*.json")) + 1
             edition = json.dumps({"number": number, "folders": current})
             self.folder.publish_text(f"editions/{number:08d}.json", edition)

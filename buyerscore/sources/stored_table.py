@@ -140,7 +140,7 @@ class StoredTable:
         return version
 
     def leave_column_names(self) -> None:
-        """Keep one file without rows in ``data``, so that SQL can read that folder at any time."""
+        """Keep one file without rows in ``data``, so that SQL can read a table without parts."""
         if not self.folder.names(f"{_COLUMN_NAMES}/part-*"):
             self._writer(self.read_parts({})).mode("append").save(self.folder / _COLUMN_NAMES)
 
