@@ -36,16 +36,18 @@ _SCORES = "score double, sentences array<struct<start: bigint, end: bigint, scor
 
 @dataclass(frozen=True)
 class Training:
-    """The bound on the sample, how cues are chosen, and the L1 penalty and steps of the fit.
+    """The bound on the sample, how cues are chosen, and the L2 penalty and steps of the fit.
 
     A word can become a cue if the log-likelihood ratio for its being commoner in toxic documents
-    reaches ``min_evidence``. At most the ``max_cues`` with the most evidence are fitted.
+    reaches ``min_evidence``. At most the ``max_cues`` with the most evidence are fitted, and those
+    that stay under ``min_weight`` are dropped.
     """
 
     sample: SampleBound = SampleBound(documents=20_000, text_bytes=48 << 20)
     min_evidence: float = 4.0
     max_cues: int = 5000
-    l1: float = 0.2
+    min_weight: float = 0.5
+    l2: float = 0.05
     steps: int = 400
     learning_rate: float = 1.0
 
@@ -76,12 +78,12 @@ def train_toxicity_model(
     bags = sample.mapInArrow(partial(_bags, cues), schema).toArrow().sort_by("draw")
     first = _fit(bags, ToxicityModel(cues, np.full(len(cues), -_BIAS / 2), _BIAS), training)
     # Sentences whose cues all came out worthless no longer count, which calls for a second fit.
-    useful = first.weights > 0
+    useful = first.weights >= training.min_weight
     return _fit(bags, replace(first, cues=cues[useful], weights=first.weights[useful]), training)
 
 
 def toxicity(model: ToxicityModel, threshold: float = 0.5) -> Column:
-    """For the ``text`` column, a struct of its ``score`` from 0 to 1 and its offending ``sentences``.
+    """For the ``text`` column, a struct of a ``score`` from 0 to 1 and offending ``sentences``.
 
     These are the sentences that score ``threshold``, each with its ``start`` and ``end`` in code
     points and its ``score``. A text that reaches it only in sum has its worst sentences there. A
@@ -242,7 +244,7 @@ def _fit(bags: pa.Table, model: ToxicityModel, training: Training) -> ToxicityMo
         scores = _chance(leak + np.bincount(documents, hazards, len(toxic)))
         by_hazard = 1 - toxic / scores
         by_logit = by_hazard[documents] * _chance(hazards)
-        by_weight = np.bincount(cues, by_logit[sentences], len(weights)) + training.l1
+        by_weight = np.bincount(cues, by_logit[sentences], len(weights)) + training.l2 * weights
         by_weight[(weights == 0) & (by_weight > 0)] = 0
         gradient = np.append(by_weight, by_hazard.sum() * _chance(leak))
         squares += gradient**2

@@ -1,8 +1,9 @@
-"""Language and toxicity models on held-out texts. Languages and insults are made up for the test."""
+"""Language and toxicity models on held-out texts. The languages and insults are made up."""
 
 from __future__ import annotations
 
 import random
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
@@ -46,7 +47,13 @@ def labels_of(spark, pairs):
 
 @pytest.fixture(scope="module")
 def language_model(spark):
-    return train_language_model(documents(spark, list(speakers("training", 300))))
+    """Trained on texts that each end in a random name, whose n-grams tell nothing."""
+    chance = random.Random(0)
+    rows = [
+        (n, f"{text} {''.join(chance.choices(ascii_lowercase, k=6))}", language)
+        for n, text, language in speakers("training", 300)
+    ]
+    return train_language_model(documents(spark, rows))
 
 
 @pytest.fixture(scope="module")
@@ -60,7 +67,8 @@ def test_held_out_languages_by_sparse_weights(spark, language_model):
     rows = list(speakers("held out", 300))
     found = by_key(identify_languages(documents(spark, [row[:2] for row in rows]), language_model))
     assert np.mean([found[n].lang_pred == language for n, _, language in rows]) >= 0.99
-    assert len(language_model.features) < np.sum(language_model.idf < language_model.idf.max())
+    seen = np.sum(language_model.idf < language_model.idf.max())
+    assert len(language_model.features) < seen / 2
 
 
 def test_confidence_matches_accuracy_under_label_noise(spark):
@@ -108,7 +116,7 @@ def test_odd_rows_repeats_and_clashing_columns(spark):
     assert {row.doc_id for row in languages if row.lang_pred == "und"} == {0, 1, 2, None}
     assert {row.lang_pred for row in languages} <= {"en", "fr", "de", "und"}
 
-    labels = labels_of(spark, [(0, 1), (1, 0), (3, None), (4, 0), (7, 1), (7, 1), (None, 1), (99, 1)])
+    labels = labels_of(spark, [(0, 1), (1, 0), (3, None), (4, 0), (7, 1), (None, 1), (99, 1)] * 2)
     scores = score_toxicity(docs, train_toxicity_model(docs, labels)).collect()
     assert len(languages) == len(scores) == len(rows)
     assert all(0 <= row.score <= 1 for row in languages + scores)
