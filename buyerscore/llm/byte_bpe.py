@@ -47,7 +47,8 @@ class BytePairModel:
     def from_rank_file(cls, path: str, pattern: str = SPLIT_PATTERN) -> BytePairModel:
         """Read a ``.tiktoken`` file, whose lines hold a token in base 64 and its rank."""
         lines = filter(None, map(bytes.split, Path(path).read_bytes().splitlines()))
-        return cls.from_ranks({base64.b64decode(token): int(rank) for token, rank in lines}, pattern)
+        ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
+        return cls.from_ranks(ranks, pattern)
 
     @classmethod
     def from_ranks(cls, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> BytePairModel:

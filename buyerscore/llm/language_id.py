@@ -86,7 +86,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     A text that is null or has no letter is ``und`` with score 0, and so is every text if the model
     had nothing to learn from. Every input row gives one row with its ``doc_id``, also if that is
-    null or repeated. Of equally likely languages the first by name wins. Only ``text`` is looked at.
+    null or repeated. Of equally likely languages the first by name wins. Only ``text`` is read.
     """
 
     def identify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

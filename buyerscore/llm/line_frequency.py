@@ -38,7 +38,7 @@ def remove_frequent_lines(
 
     Lines are compared in lower case, with every number as 0 and white space as single spaces. Lines
     without a word always stay. Returns a row for each input row: the struct ``document`` with all
-    its columns, ``clean_text``, ``n_removed_lines``, ``n_removed_words`` and whether it is ``kept``.
+    its columns, ``clean_text``, ``n_removed_lines``, ``n_removed_words`` and the verdict ``kept``.
 
     A null text is empty, and so loses nothing and is kept. A null host is a host of its own. Rows
     equal in id, which may be null, host and text count as one document and get the same result.
@@ -106,7 +106,7 @@ def _frequent_lines(outlines: DataFrame, limits: LineLimits) -> DataFrame:
 
 
 def _without_lines() -> Column:
-    """``text`` without the lines at ``positions``. The outer lambda has the text split only once."""
+    """``text`` without the lines at ``positions``. The outer lambda has the text split once."""
     return F.expr(
         r"""transform(array(split(text, '\n')), lines -> array_join(
             transform(array_except(sequence(0, size(lines) - 1), positions), at -> lines[at]), '\n'

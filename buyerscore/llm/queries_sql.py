@@ -27,10 +27,11 @@ REPEATED_PASSAGES = f"""
         SELECT *, width = 13 AND min(doc_id) OVER (PARTITION BY passage) < doc_id AS repeats
         FROM windows),
     covered AS (
-        SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 12 PRECEDING) AS gone
-        FROM judged)
+        SELECT *, bool_or(repeats) OVER behind AS gone
+        FROM judged WINDOW behind AS (PARTITION BY doc_id ORDER BY place ROWS 12 PRECEDING))
     SELECT doc_id, count(word) AS n_words, count(word) FILTER (gone) AS n_removed,
-           sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT gone), '')) AS kept_sha256
+           sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT gone), ''))
+               AS kept_sha256
     FROM documents LEFT JOIN covered USING (doc_id)
     GROUP BY doc_id"""
 

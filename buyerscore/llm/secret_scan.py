@@ -118,9 +118,9 @@ def infer_formats(
 def scan_secrets(docs: DataFrame, formats: CredentialFormats, min_score: float = 0.99) -> DataFrame:
     """The ``spans`` of each document's secrets: ``kind``, ``start``, ``end`` and format ``score``.
 
-    All matches of the base patterns are spans, leftmost and without overlap within a kind. Any other
-    token of 16 or more characters that has letters and digits is a span of kind ``inferred`` if it
-    scores ``min_score``. Offsets count code points, and spans are ordered by start and then kind.
+    All matches of the base patterns are spans, leftmost and without overlap within a kind. Any
+    other token of 16 or more characters with letters and digits is a span of kind ``inferred`` if
+    it scores ``min_score``. Offsets count code points. Spans are ordered by start and then kind.
 
     Every input row gives one row with its ``doc_id``, also if that is null or repeated. A null or
     empty text has no spans, and other columns are ignored.
@@ -165,7 +165,7 @@ def _candidates(text: str) -> list[_Candidate]:
 
 
 def _examples(limit: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each label, the shapes of the ``limit`` values with the least hashes that a task reads."""
+    """For each label, the shapes of the ``limit`` values with the least hashes in a task."""
     drawn: dict[str, set[tuple[int, bytes]]] = {label: set() for label in (*PATTERNS, _ORDINARY)}
     for batch in small_batches(batches, 4 << 20):
         for text in batch["text"].to_pylist():

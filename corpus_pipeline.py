@@ -2,7 +2,8 @@
 
 Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of input
 tables. All but the last return rows of ``docs`` with all their columns unchanged, whatever these
-are called. In every stage a null text counts as empty, no text is too long, and no rows give no rows.
+are called. In every stage a null text counts as empty, no text is too long, and an empty table
+gives an empty one.
 """
 
 from __future__ import annotations
@@ -67,7 +68,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a folder's documents. Each one's result is stored for the next to read."""
+    """Apply the stages to a folder's documents. Each result is stored for the next to read."""
     docs = read_documents(spark, sf_dir)
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))

@@ -24,7 +24,7 @@ SINGLE_BYTES = {bytes([byte]): byte for byte in range(256)}
 def tiktoken_encoding():
     lines = map(bytes.split, Path(os.environ["TOKENIZER_DIR"], RANK_FILE).read_bytes().splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 @pytest.fixture(scope="module")

@@ -45,11 +45,15 @@ def test_against_sql(spark, data_dir, query):
 
 def test_secret_spans(spark, data_dir, docs):
     assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
-    rules = [("assign", assign, 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16), ("hex", "[0-9a-f]+", 0, 32)]
+    rules = [
+        ("assign", re.compile(assign), 2, 8),
+        ("access", re.compile("AKIA[A-Z0-9]+"), 0, 16),
+        ("hex", re.compile("[0-9a-f]+"), 0, 32),
+    ]
     found = by_key(queries.secret_spans(spark, data_dir))
     for doc in docs:
         by_kind = [
-            [(m.start(), kind, m.end()) for m in re.finditer(rule, doc.text) if len(m[group]) >= least]
+            [(m.start(), kind, m.end()) for m in rule.finditer(doc.text) if len(m[group]) >= least]
             for kind, rule, group, least in rules
         ]
         base = [f"{kind}:{start}:{end}" for start, kind, end in sorted(sum(by_kind, []))]

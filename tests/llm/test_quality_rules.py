@@ -8,7 +8,7 @@ from collections import Counter
 
 from buyerscore.llm.line_frequency import LineLimits, remove_frequent_lines
 from buyerscore.llm.text_measures import fails_base_rules, text_measures
-from tests.llm.corpora import documents, odd_rows, prose, with_clashing_columns, words_of
+from tests.llm.corpora import documents, odd_rows, with_clashing_columns, words_of
 from tests.support import assert_same_rows
 
 
