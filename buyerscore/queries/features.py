@@ -40,8 +40,8 @@ def incremental_feature_refresh(
     delivery = F.when(load_date < run.days_earlier(2).as_of, "backlog").otherwise(daily)
     inbox = StoredTable(spark, new_folder(spark), SHIPMENTS)
     files = inbox.write_parts(shipments, delivery)
-    for name in sorted(files, key=lambda name: (name != "backlog", name)):
-        state.take_in(name, inbox.read_parts({name: files[name]}), run)
+    for name in ["backlog", *(str(run.days_earlier(back).as_of) for back in (2, 1, 0))]:
+        state.take_in(name, inbox.read_parts({name: files[name]} if name in files else {}), run)
     return store_as("features", state.features(run), root)
 
 
