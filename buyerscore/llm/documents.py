@@ -33,19 +33,15 @@ def text_hash() -> Column:
 
 
 def one_row_per_id(docs: DataFrame) -> DataFrame:
-    """One row of each ``doc_id``, the same in every run. Rows without an id are left out."""
-    ranked = docs.where("doc_id IS NOT NULL").select(
-        F.struct("*").alias("row"),
-        F.row_number()
-        .over(Window.partitionBy("doc_id").orderBy(text_hash(), F.xxhash64(_beside_text(docs))))
-        .alias("rank"),
-    )
-    return ranked.where("rank = 1").select("row.*")
-
-
-def _beside_text(docs: DataFrame) -> Column:
-    quoted = (name.replace("`", "``") for name in docs.columns if name != "text")
-    return F.to_json(F.struct(*(f"`{name}`" for name in quoted)))
+    """One row of each ``doc_id``, the same in every run. Rows without an id are left out.
+
+    The result is partitioned by ``doc_id``, so a join on it does not move the texts again.
+    """
+    others = (f"`{name.replace('`', '``')}`" for name in docs.columns if name != "text")
+    order = Window.partitionBy("doc_id").orderBy(text_hash(), F.to_json(F.struct(*others)))
+    unused_name = "_" * (1 + max(map(len, docs.columns)))
+    ranked = docs.where("doc_id IS NOT NULL").withColumn(unused_name, F.row_number().over(order))
+    return ranked.where(F.col(unused_name) == 1).drop(unused_name)
 
 
 @dataclass(frozen=True)
