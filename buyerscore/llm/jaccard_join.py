@@ -6,16 +6,18 @@
 3. The others take as their *home* the least member of their nodes, in a pseudo-random order, and
    also visit the lesser homes of those with whom they share a node. So each possible pair meets in
    exactly one home, however many trees suggest it, and no pair is ever written as a row.
-4. A home is cut into *tiles* of a bounded number of residents and visitors. In a tile, each visitor
+4. In a large home, the residents very close to its typical text form its *core*. Any two are
+   provably linked, so they are counted without being compared, in time linear in their number.
+5. A home is cut into *tiles* of a bounded number of residents and visitors. In a tile, each visitor
    climbs the residents' tries, and its candidates are verified on the whole sets of shingles.
-5. Tiles return link counts and spanning stars, whose connected components are the classes.
+6. Cores and tiles return link counts and spanning stars, whose components are the classes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
-from fractions import Fraction
 from functools import partial
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +35,10 @@ from buyerscore.llm.texts import Texts, Words, small_batches
 
 # Towards the size of a tile, a document counts once for every so many shingles, and at least once.
 _SHINGLES_PER_PLACE = 4096
+# A home's typical text has the shingles that most of this many residents have.
+_VOTERS = 9
+
+_VISIT = ["doc_id", "host"]
 
 
 def jaccard_join(
@@ -58,14 +64,17 @@ def jaccard_join(
             F.first("nodes").alias("nodes"),
         )
     )
-    seats = _seats(_visits(representatives), tile_size)
-    tiles = one_row_per_id(ids_and_texts(docs)).join(seats, "doc_id").groupBy("host", "tile")
-    links = materialize(
-        tiles.applyInArrow(
-            lambda tile: _search_tile(tile, forest, shingle_words),
-            "doc_id long, links long, centre long",
-        )
+    visits = _visits(representatives)
+    residents = materialize(
+        one_row_per_id(ids_and_texts(docs)).join(_residents(visits, tile_size), "doc_id")
+    )
+    cores = materialize(_cores(residents, forest, shingle_words))
+    tiles = _seats(visits, residents, cores, tile_size).groupBy("host", "tile")
+    searched = tiles.applyInArrow(
+        lambda tile: _search_tile(tile, forest, shingle_words),
+        "doc_id long, links long, centre long",
     )
+    links = materialize(searched.unionByName(_links_within(cores)))
 
     counts = links.groupBy("doc_id").agg(F.sum("links").alias("links"))
     components = connected_components(links.selectExpr("doc_id AS a", "centre AS b"))
@@ -131,34 +140,81 @@ def _visits(representatives: DataFrame) -> DataFrame:
     return materialize(visits.distinct().join(sized, "doc_id"))
 
 
-def _seats(visits: DataFrame, tile_size: int) -> DataFrame:
-    """Lay each home out as a grid of tiles. A resident fills one row, and a visitor one column."""
-    grids = visits.groupBy("host").agg(
-        F.expr(f"ceil(sum(IF(home = host, places, 0)) / {tile_size}) AS height"),
-        F.expr(f"ceil(sum(places) / {tile_size}) AS width"),
+def _residents(visits: DataFrame, tile_size: int) -> DataFrame:
+    """Those who have a home, each in one row ``y`` of the ``height`` rows of its tiles."""
+    at_home = visits.where("home = host").drop("host")
+    heights = at_home.groupBy("home").agg(F.expr(f"ceil(sum(places) / {tile_size}) AS height"))
+    return lookup_join(at_home, heights, "home", "inner").selectExpr(
+        "doc_id", "home", "copies", "height", "pmod(xxhash64(doc_id, 'y'), height) AS y"
+    )
+
+
+def _cores(residents: DataFrame, forest: Forest, shingle_words: int) -> DataFrame:
+    """The residents in the cores of the homes that need more than one row of tiles."""
+    crowded = residents.where("height > 1")
+    turn = F.row_number().over(Window.partitionBy("home").orderBy(F.xxhash64("doc_id"), "doc_id"))
+    voters = (
+        crowded.withColumn("turn", turn)
+        .where(F.col("turn") <= _VOTERS)
+        .selectExpr("home", "text", "explode(sequence(0, height - 1)) AS y")
+    )
+    rows = crowded.unionByName(voters, allowMissingColumns=True).groupBy("home", "y")
+    return rows.applyInArrow(
+        lambda row: _in_core(row, forest, shingle_words), "doc_id long, home long, copies long"
+    )
+
+
+def _in_core(rows: pa.Table, forest: Forest, shingle_words: int) -> pa.Table:
+    """The residents who use up at most half of the distance that the threshold allows.
+
+    Two sets that lack ``m`` shingles of a set ``C`` between them, and have ``e`` others, share at
+    least ``|C| - m`` shingles out of at most ``|C| + e``. Voters are the rows without an id.
+    """
+    sets = shingle_sets(Words(Texts(rows["text"])), shingle_words)
+    is_voter = rows["doc_id"].is_null().to_numpy()
+    shingles, votes = np.unique(np.concatenate([*compress(sets, is_voter)]), return_counts=True)
+    typical, everyone = shingles[2 * votes > is_voter.sum()], _Residents(sets)
+    shared = everyone.overlaps(typical, np.arange(len(sets)))
+    part, whole = forest.threshold_ratio()
+    used = (len(typical) - shared) * whole + (everyone.sizes - shared) * part
+    is_close = 2 * used <= len(typical) * (whole - part)
+    return rows.select(["doc_id", "home", "copies"]).filter(is_close & ~is_voter)
+
+
+def _links_within(cores: DataFrame) -> DataFrame:
+    totals = cores.groupBy("home").agg(
+        F.sum("copies").alias("all"), F.min("doc_id").alias("centre")
+    )
+    members = lookup_join(cores, totals, "home", "inner")
+    return members.select("doc_id", (F.col("all") - F.col("copies")).alias("links"), "centre")
+
+
+def _seats(visits: DataFrame, residents: DataFrame, cores: DataFrame, tile_size: int) -> DataFrame:
+    """The texts of each tile. A resident fills one row of its grid, and a visitor one column.
+
+    The members of a core do not visit their own home.
+    """
+    flagged = materialize(
+        visits.join(cores.selectExpr("doc_id", "home AS host", "true AS in_core"), _VISIT, "left")
+        .fillna(False, "in_core")
+        .selectExpr(*_VISIT, "places", "in_core", "home = host AS at_home")
+    )
+    grids = flagged.groupBy("host").agg(
+        F.expr(f"ceil(sum(IF(at_home, places, 0)) / {tile_size}) AS height"),
+        F.expr(f"ceil(sum(IF(in_core, 0, places)) / {tile_size}) AS width"),
     )
+    placed = lookup_join(flagged, grids.where("width > 0"), "host", "inner")
+    tiles = """array_union(
+        IF(in_core, array(), sequence(x, height * width - 1, width)),
+        IF(at_home, sequence(y * width, y * width + width - 1), array()))"""
     return (
-        lookup_join(visits, grids, "host", "inner")
-        .selectExpr(
-            "*",
-            "IF(home = host, pmod(xxhash64(doc_id, 'y'), height), -1) AS y",
-            "pmod(xxhash64(doc_id, 'x'), width) AS x",
-        )
-        .selectExpr(
-            "*",
-            """explode(array_union(
-                sequence(x, height * width - 1, width),
-                IF(y < 0, array(), sequence(y * width, y * width + width - 1))
-            )) AS tile""",
-        )
+        placed.join(residents.select("doc_id", "copies", "y", "text"), "doc_id")
+        .withColumn("x", F.expr("pmod(xxhash64(doc_id, 'x'), width)"))
+        .withColumn("tile", F.explode(F.expr(tiles)))
         .selectExpr(
-            "doc_id",
-            "copies",
-            "host",
-            "tile",
-            "tile DIV width = y AS resides",
-            "tile % width = x AS visits",
-            "home = host AS at_home",
+            "* EXCEPT (places, height, width, x, y)",
+            "at_home AND tile DIV width = y AS resides",
+            "NOT in_core AND tile % width = x AS visits",
         )
     )
 
@@ -181,20 +237,22 @@ class _Residents:
 
 
 def _search_tile(tile: pa.Table, forest: Forest, shingle_words: int) -> pa.Table:
-    """For the documents with links in a tile: how many, and the centre of a star that spans them."""
+    """For the documents with links in a tile: how many, and the centre of a spanning star."""
     ids, copies, at_home = (tile[name].to_numpy() for name in ("doc_id", "copies", "at_home"))
     sets = shingle_sets(Words(Texts(tile["text"])), shingle_words)
     labels = forest.labels(sets)
     rows = np.flatnonzero(tile["resides"].to_numpy())
     tries, residents = Tries(forest, labels[rows]), _Residents([sets[row] for row in rows])
-    part, whole = Fraction(forest.threshold).limit_denominator().as_integer_ratio()
+    part, whole = forest.threshold_ratio()
+    in_core = tile["in_core"].to_numpy()[rows]
 
     links, centres = np.zeros(len(ids), np.int64), ids.copy()
     for visitor in np.flatnonzero(tile["visits"].to_numpy()):
         size = len(sets[visitor])
-        eligible = (residents.sizes * whole >= size * part) & (size * whole >= residents.sizes * part)
+        smaller, larger = np.minimum(residents.sizes, size), np.maximum(residents.sizes, size)
+        eligible = smaller * whole >= larger * part
         if at_home[visitor]:
-            eligible &= ids[rows] < ids[visitor]
+            eligible &= in_core | (ids[rows] < ids[visitor])
         if not eligible.any():
             continue
         candidates = tries.candidates(labels[visitor], eligible)

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from fractions import Fraction
 from itertools import pairwise
 
 import numpy as np
@@ -54,6 +55,10 @@ class Forest:
         if self.recall_at(1) < self.recall:
             raise ValueError(f"{self.trees} trees cannot reach a recall of {self.recall}")
 
+    def threshold_ratio(self) -> tuple[int, int]:
+        """The threshold as a ratio of whole numbers, so that a pair right on it is never missed."""
+        return Fraction(self.threshold).limit_denominator().as_integer_ratio()
+
     def recall_at(self, prefix: int) -> float:
         """The chance that a pair at the threshold shares a prefix of this length in some tree."""
         return 1 - (1 - self.threshold**prefix) ** self.trees

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from functools import partial
 from itertools import combinations
 
 import numpy as np
@@ -11,7 +12,7 @@ import pytest
 from buyerscore.llm.jaccard_join import jaccard_join
 from buyerscore.llm.lsh_forest import Forest, Tries
 from tests.llm.corpora import documents, odd_rows, prose, with_clashing_columns, words_of
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, shuffled_rows
 
 
 def brute_force(rows):
@@ -56,6 +57,16 @@ def test_every_link_is_counted_once(spark, no_broadcasts, tile_size):
     assert_same_rows(jaccard_join(documents(spark, rows), tile_size=tile_size), brute_force(rows))
 
 
+def test_the_work_for_a_tight_family_grows_with_its_size_and_not_its_pairs(spark):
+    def cost(size):
+        docs = documents(spark, [(n, f"{prose('page', 80)} visit{n}") for n in range(size)])
+        links = [(n, 0, size - 1) for n in range(size)]
+        join = partial(jaccard_join, docs, tile_size=8)
+        return shuffled_rows(spark, lambda: assert_same_rows(join(), links))
+
+    assert cost(4000) < 11 * cost(400)
+
+
 def test_the_threshold_itself_links(spark):
     words = [f"w{n}" for n in range(104)]
     rows = [(1, " ".join(words)), (2, "\n".join(words[:84])), (3, " ".join(words[21:]))]
