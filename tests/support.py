@@ -5,7 +5,10 @@ from __future__ import annotations
 import importlib
 import importlib.util
 import math
+import re
+import tempfile
 from contextlib import contextmanager
+from pathlib import Path
 from unittest.mock import patch
 
 import duckdb
@@ -110,17 +113,23 @@ def written_plans(spark):
 
 
 def shuffled_rows(spark, action):
-    """The number of rows that an action writes to shuffles."""
-    context = spark.sparkContext._jsc.sc()
-
-    def stages():
+    """The number of rows that an action writes to shuffles, by an event log of just that action."""
+    jvm, context = spark._jvm, spark.sparkContext._jsc.sc()
+    plain_file = context.getConf()
+    for setting in "spark.eventLog.compress", "spark.eventLog.rolling.enabled":
+        plain_file.set(setting, "false")
+    with tempfile.TemporaryDirectory() as folder:
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+            "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder), plain_file
+        )
+        log.start()
         context.listenerBus().waitUntilEmpty()
-        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
-        return context.statusStore().stageList(None, False, False, no_quantiles, None)
-
-    last_before = stages().head().stageId()
-    action()
-    newest_first, total = stages().iterator(), 0
-    while (stage := newest_first.next()).stageId() > last_before:
-        total += stage.shuffleWriteRecords()
-    return total
+        context.addSparkListener(log)
+        try:
+            action()
+            context.listenerBus().waitUntilEmpty()
+        finally:
+            context.removeSparkListener(log)
+            log.stop()
+        events = Path(folder, "events").read_text(encoding="utf-8")
+    return sum(map(int, re.findall(r'"Shuffle Records Written":(\d+)', events)))

@@ -187,7 +187,7 @@ def test_a_batch_shuffles_no_more_when_ten_times_as_much_is_stored(spark, tmp_pa
 def test_a_busy_phone_and_seller_are_merged_before_the_shuffle(spark, tmp_path):
     shipments(spark, [shipment("shared", 30)] * 20_000).write.parquet(landing := f"{tmp_path}/in")
     job = LiveRatings(spark, f"{tmp_path}/job", RUN)
-    assert shuffled_rows(spark, lambda: job.start(landing).awaitTermination()) < 100
+    assert 0 < shuffled_rows(spark, lambda: job.start(landing).awaitTermination()) < 100
     assert job.result().first().last_30_days_shipment == 20_000
 
 
