@@ -45,11 +45,13 @@ class ExcerptSearch:
     """A search for repeats among excerpts.
 
     ``compare`` gets the distinct excerpts of some whole routes, earliest first, and returns their
-    repeated stretches. ``within_documents`` says whether a document can repeat itself.
+    repeated stretches. ``within_documents`` says whether a document can repeat itself. ``cover``
+    gives the stretches of excerpts that turn out to be copies, if these stand for more than one.
     """
 
     compare: Callable[[pa.Table], pa.Table]
     within_documents: bool
+    cover: Callable[[pa.Table], pa.Table] = lambda copies: copies
 
     def cut(
         self, places: pa.Table, data: np.ndarray, starts: np.ndarray, stops: np.ndarray
@@ -88,7 +90,7 @@ class ExcerptSearch:
             yield arrived.filter(pc.is_null(arrived["content"]))
             filled = arrived.filter(pc.is_valid(arrived["content"]))
             distinct, copies = self._fold(pa.concat_tables([*unfinished, filled]))
-            yield copies
+            yield self.cover(copies)
             may_go_on = pc.equal(distinct["route"], arrived["route"][-1])
             unfinished = [distinct.filter(may_go_on)]
             yield from self._compare_routes(distinct.filter(pc.invert(may_go_on)))

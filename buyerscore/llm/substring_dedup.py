@@ -4,13 +4,13 @@ Every document is cut into non-overlapping *blocks* of half a window. A repeat o
 then contains a block of its source, wherever it starts.
 
 1. The blocks are indexed, and every rolling window of a block's length probes the index.
-2. A hit and the blocks that it hit meet with the words around them, where they are extended word
-   by word to both sides. All hits of a block are extended against all its occurrences at once, so
-   the work grows with their number and not with the number of pairs.
+2. The occurrences of a block that was hit meet with the words around them, and are extended word by
+   word to both sides. All are extended against all at once, so the work grows with their number and
+   not with the number of pairs. Of several hits in one window, only one needs to be extended.
 3. The extensions of neighbouring hits overlap, and together they are the maximal repeats.
 
-A block inside a common phrase has too many different surroundings for one task. Its hits are
-extended to each possible window first, and these windows are routed by their own hash.
+A block inside a common phrase has too many different surroundings for one task. The windows that
+have no other hit are routed one by one instead, by their own hash.
 
 Hashes only decide where a hit goes. What is removed is decided on the words.
 """
@@ -26,22 +26,16 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from buyerscore.llm.arrays import covered, hash_windows, owners_of, ranges
+from buyerscore.llm.arrays import covered, hash_windows, mix, owners_of, ranges, window_minima
 from buyerscore.llm.excerpts import EXCERPTS, ExcerptSearch, crowd_flags, repeats_table
-from buyerscore.llm.shards import (
-    CROWDED,
-    INDEXED,
-    REPEATED,
-    SHARD_BYTES,
-    KeyIndex,
-    Shard,
-    Shards,
-    Sightings,
-)
+from buyerscore.llm.shards import CROWDED, INDEXED, SHARD_BYTES, KeyIndex, Shard, Shards, Sightings
 from buyerscore.llm.texts import SPANS, Words, span_lists
 
 _BYTES_PER_WORD = 5
 
+# A window extends its hit with the least key. Crowded hits, and no hit at all, rank behind any key.
+_CROWDED_HIT, _NO_HIT = np.uint64(1 << 63), np.uint64((1 << 64) - 1)
+
 
 def remove_repeated_passages(
     docs: DataFrame, window: int = 13, crowd: int = 8192, shard_bytes: int = SHARD_BYTES
@@ -65,7 +59,7 @@ def remove_repeated_passages(
     anchors = _Anchors(window, crowd, index)
 
     hits = index.hits(shards, anchors.probes)
-    excerpts = shards.meet(hits, anchors.excerpts, f"{EXCERPTS}, lead long, is_block boolean")
+    excerpts = shards.meet(hits, anchors.excerpts, f"{EXCERPTS}, lead long, starts array<long>")
     repeats = anchors.search().repeats(excerpts)
     return shards.meet(repeats, _remove, f"doc_id long, n_words long, removed {SPANS}, kept string")
 
@@ -84,7 +78,7 @@ class _Probes:
         firsts, ends = np.repeat(firsts, counts), np.repeat(ends, counts)
         self.word_hashes = words.hashes()
         self.keys = hash_windows(self.word_hashes, block)[self.at]
-        self.is_block = (self.at - firsts) % block == 0
+        self.text_starts = firsts
         self.starts = np.maximum(self.at + block - window, firsts)
         self.stops = np.minimum(self.at + window, ends)
 
@@ -104,42 +98,73 @@ class _Anchors:
 
     def search(self) -> ExcerptSearch:
         """The search that extends the hits."""
-        return ExcerptSearch(self.extend, within_documents=False)
+        return ExcerptSearch(self.extend, within_documents=False, cover=_cover)
 
     def probes(self, shard: Shard) -> Sightings:
-        """The key of every rolling window. Those that are blocks are indexed."""
+        """The keys of all rolling windows, once for each text. Those of blocks are indexed."""
         probes = _Probes(Words(shard.texts), self.window, self.block)
         windows = hash_windows(probes.word_hashes, self.window)
         surroundings = windows[probes.starts] + 2 * windows[probes.stops - self.window]
-        return probes.keys, INDEXED * probes.is_block | crowd_flags(surroundings, self.crowd)
+        is_block = (probes.at - probes.text_starts) % self.block == 0
+        raised = np.uint8(INDEXED) * is_block | crowd_flags(surroundings, self.crowd)
+        sightings = pa.array(probes.keys + mix(probes.text_starts)).dictionary_encode()
+        keys, flags = (np.zeros(len(sightings.dictionary), kind) for kind in (np.uint64, np.uint8))
+        keys[sightings.indices] = probes.keys
+        np.bitwise_or.at(flags, sightings.indices.filter(raised > 0), raised[raised > 0])
+        return keys, flags
 
     def excerpts(self, shard: Shard, hits: pa.Table) -> pa.Table:
-        """The hits and their blocks, each with ``lead`` words before it and some after it."""
+        """The hits to extend, each with ``lead`` words before it and some after it.
+
+        One that a text has several times is sent once, with a list of all its ``starts``.
+        """
         words = Words(shard.texts)
         probes = _Probes(words, self.window, self.block)
-        flags = self.index.flags(hits, probes.keys)
-        plain, crowded = flags == INDEXED | REPEATED, flags & CROWDED > 0
-        singles = np.flatnonzero(
-            covered(len(words), probes.starts[crowded], probes.stops[crowded] - self.window + 1)
-        )
+        chosen, singles = self._choose(words, probes, self.index.flags(hits, probes.keys))
         single_keys = hash_windows(probes.word_hashes, self.window)[singles]
 
-        starts = np.append(probes.starts[plain], singles)
-        stops = np.append(probes.stops[plain], singles + self.window)
+        starts = np.append(probes.starts[chosen], singles)
+        stops = np.append(probes.stops[chosen], singles + self.window)
         places = {
-            "route": np.append(probes.keys[plain], single_keys).view(np.int64),
+            "route": np.append(probes.keys[chosen], single_keys).view(np.int64),
             "rank": shard.ranks()[np.searchsorted(words.offsets, starts, "right") - 1],
             "shard": np.full(len(starts), shard.number),
             "start": starts,
             "stop": stops,
-            "lead": np.append(probes.at[plain], singles) - starts,
-            "is_block": np.append(probes.is_block[plain], np.ones(len(singles), bool)),
+            "lead": np.append(probes.at[chosen], singles) - starts,
         }
         data, offsets = words.spaced()
-        return self.search().cut(pa.table(places), data, offsets[starts], offsets[stops] - 1)
+        cut = self.search().cut(pa.table(places), data, offsets[starts], offsets[stops] - 1)
+        distinct = (
+            cut.filter(pc.is_valid(cut["content"]))
+            .group_by(["route", "rank", "shard", "lead", "content"], use_threads=False)
+            .aggregate([("start", "min"), ("stop", "min"), ("start", "list")])
+            .rename_columns({"start_min": "start", "stop_min": "stop", "start_list": "starts"})
+        )
+        copies = cut.filter(pc.is_null(cut["content"]))
+        return pa.concat_tables([distinct, copies], promote_options="default").combine_chunks()
+
+    def _choose(
+        self, words: Words, probes: _Probes, flags: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """A mask of the probes to extend, and the starts of the windows with only crowded hits.
+
+        The choice rests on a window's words alone, so all its occurrences choose alike.
+        """
+        ranks, is_hit = np.full(len(words) + self.window, _NO_HIT), flags > 0
+        is_crowded = flags[is_hit] & CROWDED > 0
+        ranks[probes.at[is_hit]] = np.where(is_crowded, _CROWDED_HIT, probes.keys[is_hit] >> 1)
+        reach = self.window - self.block
+        windows = probes.at[probes.stops - probes.at == self.window]
+        best = window_minima(ranks, reach + 1)[windows]
+        anchored, anchors = windows[best < _CROWDED_HIT], best[best < _CROWDED_HIT]
+        chosen = np.zeros(len(words), bool)
+        for lead in range(reach + 1):
+            chosen[anchored + lead] |= ranks[anchored + lead] == anchors
+        return chosen[probes.at], windows[best == _CROWDED_HIT]
 
     def extend(self, excerpts: pa.Table) -> pa.Table:
-        """How far each hit reaches in common with blocks of earlier documents.
+        """How far each hit reaches in common with those of earlier documents.
 
         The excerpts start in classes of equal anchors, and each further word splits the classes.
         """
@@ -149,22 +174,34 @@ class _Anchors:
         leftwards = list(accumulate(columns[:reach][::-1], _split_classes, initial=anchors))
         rightwards = list(accumulate(columns[self.window :], _split_classes, initial=anchors))
 
-        ranks, is_block = excerpts["rank"].to_numpy(), excerpts["is_block"].to_numpy()
+        ranks = excerpts["rank"].to_numpy()
         left, right = np.full(len(ranks), -1), np.full(len(ranks), -1)
         for before in range(reach + 1):
             after = reach - before
             classes = _split_classes(leftwards[before], rightwards[after])
             earliest = np.full(len(ranks), np.iinfo(np.int64).max)
-            np.minimum.at(earliest, classes[is_block], ranks[is_block])
+            np.minimum.at(earliest, classes, ranks)
             is_whole = (columns[after] > 0) & (columns[after + self.window - 1] > 0)
             repeats = is_whole & (earliest[classes] < ranks)
             left[repeats] = before
             right[repeats] = np.maximum(right[repeats], after)
 
-        found = left >= 0
-        at = excerpts["start"].to_numpy() + excerpts["lead"].to_numpy()
-        shards = excerpts["shard"].to_numpy()
-        return repeats_table(shards[found], (at - left)[found], (at + self.block + right)[found])
+        found, lead = left >= 0, excerpts["lead"].to_numpy()
+        firsts, ends = lead - left, lead + self.block + right
+        return _wherever_found(excerpts.filter(found), firsts[found], ends[found])
+
+
+def _cover(excerpts: pa.Table) -> pa.Table:
+    lengths = excerpts["stop"].to_numpy() - excerpts["start"].to_numpy()
+    return _wherever_found(excerpts, np.zeros_like(lengths), lengths)
+
+
+def _wherever_found(excerpts: pa.Table, firsts: np.ndarray, ends: np.ndarray) -> pa.Table:
+    """The words of each excerpt from ``firsts`` up to ``ends``, at every one of its ``starts``."""
+    lists = excerpts["starts"].combine_chunks()
+    rows, starts = owners_of(lists.offsets.to_numpy()), lists.flatten().to_numpy()
+    shards = excerpts["shard"].to_numpy()[rows]
+    return repeats_table(shards, starts + firsts[rows], starts + ends[rows])
 
 
 def _aligned_words(excerpts: pa.Table, anchor_column: int, width: int) -> np.ndarray:

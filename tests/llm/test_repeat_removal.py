@@ -116,6 +116,12 @@ def test_a_hit_is_extended_against_every_occurrence_of_its_block(spark):
     assert found[2][1] == [] and found[3] == (16, [(2, 15)], "x y z")
 
 
+def test_a_passage_that_a_text_has_many_times_goes_everywhere_or_nowhere(spark):
+    refrain = f"{prose('refrain', 23)} " * 9
+    rows = [(n, f"{prose(n, n)} {refrain}") for n in range(12)]
+    assert results_of(remove_repeated_passages(documents(spark, rows))) == expected_passages(rows)
+
+
 @BOTH
 def test_routes_that_span_arrow_batches(spark, remove, expected):
     rows = patchwork("batches")
