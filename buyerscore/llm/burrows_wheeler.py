@@ -28,7 +28,8 @@ def suffix_array(string: np.ndarray) -> np.ndarray:
     suffixes, tied_rows, ranks = np.arange(size), np.arange(size), np.empty(size, np.int64)
     compared = _SYMBOLS_PER_KEY
     while len(tied_rows):
-        order = np.argsort(keys)
+        # After two rounds the keys are nearly in order, which suits the stable sort.
+        order = np.argsort(keys, stable=compared > 2 * _SYMBOLS_PER_KEY)
         suffixes[tied_rows] = tied = suffixes[tied_rows][order]
         is_first = changes(keys[order])
         ranks[tied] = np.maximum.accumulate(tied_rows * is_first)

@@ -2,8 +2,9 @@
 
 An excerpt is at least as long as the shortest repeat that counts. It has a ``route``, which it
 shares with all that it must be compared with, its ``content``, the ``rank`` of its document, and
-its ``start`` and ``stop`` in its ``shard``. Identical excerpts are folded into the earliest, both
-before and after the shuffle, so a passage with millions of copies is held and compared only once.
+its ``start`` and ``stop`` in its ``shard``. Of identical excerpts, the first two are compared.
+Further copies share the fate of the second and are folded away, both before and after the shuffle,
+so a passage with millions of copies takes no more room in a task than one with two.
 """
 
 from __future__ import annotations
@@ -16,14 +17,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from buyerscore.llm.arrays import mix
+from buyerscore.llm.arrays import changes, mix
 from buyerscore.llm.shards import CROWDED
 
 EXCERPTS = "route long, rank long, shard long, start long, stop long, content binary"
 _REPEATS = "shard long, start long, stop long"
 
 _CUT_AT_ONCE = 1 << 16
-_COMPARED_BYTES = 1 << 18
+_COMPARED_BYTES = 1 << 17
 
 
 def crowd_flags(content_hashes: np.ndarray, crowd: int) -> np.ndarray:
@@ -44,7 +45,7 @@ def repeats_table(shards: np.ndarray, starts: np.ndarray, stops: np.ndarray) ->
 class ExcerptSearch:
     """A search for repeats among excerpts.
 
-    ``compare`` gets the distinct excerpts of some whole routes, earliest first, and returns their
+    ``compare`` gets the excerpts of some whole routes, earliest first, and returns their
     repeated stretches. ``within_documents`` says whether a document can repeat itself. ``cover``
     gives the stretches of excerpts that turn out to be copies, if these stand for more than one.
     """
@@ -58,7 +59,7 @@ class ExcerptSearch:
     ) -> pa.Table:
         """Excerpts: ``places`` with the bytes from ``starts`` to ``stops`` as their content.
 
-        Copies travel without content, and on routes of their own.
+        Further copies travel without content, and on routes of their own.
         """
         source = data.tobytes()
         by_route = np.argsort(places["route"].to_numpy())
@@ -66,11 +67,11 @@ class ExcerptSearch:
         for rows in np.array_split(by_route, len(by_route) // _CUT_AT_ONCE + 1):
             bounds = zip(starts[rows].tolist(), stops[rows].tolist(), strict=True)
             contents = pa.array([source[start:stop] for start, stop in bounds], pa.binary())
-            distinct, copies = self._fold(places.take(rows).append_column("content", contents))
+            compared, copies = self._fold(places.take(rows).append_column("content", contents))
             scattered = mix(copies["shard"].to_numpy() << 32 | copies["start"].to_numpy() >> 12)
-            emptied = {"route": scattered.view(np.int64), "content": pa.nulls(len(copies), "binary")}
             columns = dict(zip(copies.column_names, copies.columns, strict=True))
-            parts += [distinct, pa.table(columns | emptied)]
+            columns.update(route=scattered.view(np.int64), content=pa.nulls(len(copies), "binary"))
+            parts += [compared, pa.table(columns)]
         return pa.concat_tables(parts).combine_chunks()
 
     def repeats(self, excerpts: DataFrame) -> DataFrame:
@@ -89,27 +90,33 @@ class ExcerptSearch:
             arrived = pa.table(batch)
             yield arrived.filter(pc.is_null(arrived["content"]))
             filled = arrived.filter(pc.is_valid(arrived["content"]))
-            distinct, copies = self._fold(pa.concat_tables([*unfinished, filled]))
+            compared, copies = self._fold(pa.concat_tables([*unfinished, filled]))
             yield self.cover(copies)
-            may_go_on = pc.equal(distinct["route"], arrived["route"][-1])
-            unfinished = [distinct.filter(may_go_on)]
-            yield from self._compare_routes(distinct.filter(pc.invert(may_go_on)))
-        for distinct in unfinished:
-            yield from self._compare_routes(distinct)
+            may_go_on = pc.equal(compared["route"], arrived["route"][-1])
+            unfinished = [compared.filter(may_go_on)]
+            yield from self._compare_routes(compared.filter(pc.invert(may_go_on)))
+        for compared in unfinished:
+            yield from self._compare_routes(compared)
 
-    def _compare_routes(self, distinct: pa.Table) -> Iterator[pa.Table]:
+    def _compare_routes(self, compared: pa.Table) -> Iterator[pa.Table]:
         """Compare whole routes, as many at a time as fit the processor's cache."""
-        _, routes = np.unique(distinct["route"].to_numpy(), return_inverse=True)
-        sizes = np.bincount(routes, pc.binary_length(distinct["content"]).to_numpy())
+        _, routes = np.unique(compared["route"].to_numpy(), return_inverse=True)
+        sizes = np.bincount(routes, pc.binary_length(compared["content"]).to_numpy())
         lots = (np.cumsum(sizes) // _COMPARED_BYTES)[routes]
         for lot in np.unique(lots):
-            yield self.compare(distinct.filter(lots == lot))
+            yield self.compare(compared.filter(lots == lot))
 
     def _fold(self, excerpts: pa.Table) -> tuple[pa.Table, pa.Table]:
-        """The excerpts that are no copy of an earlier one, earliest first, and those that are."""
+        """The first two occurrences of each content, earliest first, and the further copies.
+
+        Unless a document can repeat itself, all occurrences in one document count as one.
+        """
         excerpts = excerpts.sort_by([(name, "ascending") for name in ("rank", "shard", "start")])
         contents = excerpts["content"].combine_chunks().dictionary_encode().indices.to_numpy()
-        earliest = np.unique(contents, return_index=True)[1][contents]
-        order = np.arange(len(excerpts)) if self.within_documents else excerpts["rank"].to_numpy()
-        is_copy = order > order[earliest]
-        return excerpts.filter(~is_copy), excerpts.filter(is_copy)
+        rows = np.argsort(contents, stable=True)
+        is_first = changes(contents[rows])
+        occurrences = rows if self.within_documents else excerpts["rank"].to_numpy()[rows]
+        numbers = np.cumsum(is_first | changes(occurrences))
+        is_further = np.empty(len(rows), bool)
+        is_further[rows] = numbers - np.maximum.accumulate(numbers * is_first) >= 2
+        return excerpts.filter(~is_further), excerpts.filter(is_further)

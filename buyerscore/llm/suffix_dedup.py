@@ -8,7 +8,7 @@ with the same minimizer form a *piece*, and the pieces of one minimizer meet in
 1. The shards find out which minimizers occur twice. All other pieces can hold no repeat.
 2. A minimizer inside a common phrase has too many different pieces for one transform. Its windows
    are routed one by one instead, by their own hash.
-3. The distinct pieces are sorted into transforms, where breadth-first backward extension finds the
+3. The pieces are sorted into transforms, where breadth-first backward extension finds the
    suffixes that share ``min_length`` bytes. All but the earliest of them are repeats.
 4. The shards cut out what the repeats cover.
 
