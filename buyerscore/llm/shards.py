@@ -1,24 +1,25 @@
 """A corpus dealt into small shards that can find out which keys they have in common.
 
 Searching a corpus for repeats takes several passes over each text, with news from the rest of the
-corpus in between. The texts are shuffled into shards once, and all passes of one query read that
-same shuffle. The news is addressed to shards, so it carries neither document ids nor positions: a
-key costs four bytes, and one that fills a third of the corpus is still sent only once per shard.
+corpus in between. The texts are compressed and shuffled into shards once, and all passes of a query
+read that same shuffle. The news is addressed to shards, so it carries neither document ids nor
+positions: a key costs four bytes, and even the most frequent one is sent only once per shard.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from zstandard import ZstdCompressor, ZstdDecompressor
 
 from buyerscore.llm.arrays import changes, find_sorted, mix
 from buyerscore.llm.documents import ids_and_texts
-from buyerscore.llm.texts import Texts, binary_array
+from buyerscore.llm.texts import Texts, binary_array, small_batches
 
 SHARD_BYTES = 4 << 20
 
@@ -36,6 +37,8 @@ class Shard:
     """The documents of one shard, in an order that is the same in every pass."""
 
     def __init__(self, rows: pa.Table) -> None:
+        texts = map(ZstdDecompressor().decompress, rows["compressed"].to_pylist())
+        rows = rows.select(["shard", "doc_id"]).append_column("text", pa.array(texts, pa.binary()))
         rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
         self.number = rows["shard"][0].as_py()
         self.doc_ids = rows["doc_id"]
@@ -55,7 +58,8 @@ class Shards:
         self.text_bytes = rows.agg(F.sum(F.octet_length("text") + F.lit(16))).first()[0] or 0
         count = max(self.partitions, self.text_bytes // shard_bytes + 1)
         dealt_by = F.xxhash64("doc_id", F.when(F.isnull("doc_id"), F.col("text")))
-        self._rows = rows.withColumn("shard", F.pmod(dealt_by, F.lit(count)))
+        dealt = rows.withColumn("shard", F.pmod(dealt_by, F.lit(count)))
+        self._rows = dealt.mapInArrow(_compress, "doc_id long, shard long, compressed binary")
 
     def map(self, work: Callable[[Shard], pa.Table], schema: str) -> DataFrame:
         """The rows that ``work`` makes of each shard."""
@@ -69,6 +73,13 @@ class Shards:
         return rows.cogroup(news).applyInArrow(lambda own, told: work(Shard(own), told), schema)
 
 
+def _compress(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    compressor = ZstdCompressor(level=1)
+    for batch in small_batches(batches, SHARD_BYTES):
+        compressed = [compressor.compress(text.as_buffer()) for text in batch["text"]]
+        yield batch.drop_columns("text").append_column("compressed", pa.array(compressed))
+
+
 Sightings = tuple[np.ndarray, np.ndarray]
 
 
