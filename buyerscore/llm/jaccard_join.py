@@ -21,6 +21,7 @@ from itertools import compress
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_hexdigest
@@ -33,8 +34,8 @@ from buyerscore.llm.documents import ids_and_texts, one_row_per_id, text_hash
 from buyerscore.llm.lsh_forest import Forest, Tries, shingle_sets
 from buyerscore.llm.texts import Texts, Words, small_batches
 
-# Towards the size of a tile, a document counts once for every so many shingles, and at least once.
-_SHINGLES_PER_PLACE = 4096
+# Towards the size of a tile, a document counts once, and once more for every so many bytes.
+_BYTES_PER_PLACE = 32 << 10
 # A home's typical text has the shingles that most of this many residents have.
 _VOTERS = 9
 
@@ -60,7 +61,7 @@ def jaccard_join(
         sketches.groupBy("digest").agg(
             F.min("doc_id").alias("doc_id"),
             F.count("*").alias("copies"),
-            F.first("shingles").alias("shingles"),
+            F.max("bytes").alias("bytes"),
             F.first("nodes").alias("nodes"),
         )
     )
@@ -91,13 +92,13 @@ def jaccard_join(
 
 
 def _sketches(docs: DataFrame, forest: Forest, shingle_words: int) -> DataFrame:
-    """For each id: the number of its shingles, their digest, and its top node in every tree."""
+    """For each id: the size of its text, the digest of its shingles, and its top nodes."""
     rows = ids_and_texts(docs, text_hash().alias("text_hash")).where("doc_id IS NOT NULL")
-    schema = "doc_id long, text_hash long, digest string, shingles long, nodes array<long>"
+    schema = "doc_id long, text_hash long, digest string, bytes int, nodes array<long>"
     return (
         rows.mapInArrow(partial(_sketch, forest, shingle_words), schema)
         .groupBy("doc_id")
-        .agg(F.expr("min_by(struct(digest, shingles, nodes), text_hash) AS sketch"))
+        .agg(F.expr("min_by(struct(digest, bytes, nodes), text_hash) AS sketch"))
         .select("doc_id", "sketch.*")
     )
 
@@ -112,7 +113,7 @@ def _sketch(
                 "doc_id": batch["doc_id"],
                 "text_hash": batch["text_hash"],
                 "digest": [xxh3_128_hexdigest(shingles) for shingles in sets],
-                "shingles": [len(shingles) for shingles in sets],
+                "bytes": pc.binary_length(batch["text"]),
                 "nodes": list(forest.top_nodes(sets).view(np.int64)),
             }
         )
@@ -135,7 +136,7 @@ def _visits(representatives: DataFrame) -> DataFrame:
     hosts = housed.selectExpr("node", "home AS host").distinct()
     visits = lookup_join(housed, hosts, "node", "inner").where("host <= home").drop("node")
     sized = representatives.selectExpr(
-        "doc_id", "copies", f"ceil(shingles / {_SHINGLES_PER_PLACE}) AS places"
+        "doc_id", "copies", f"1 + bytes DIV {_BYTES_PER_PLACE} AS places"
     )
     return materialize(visits.distinct().join(sized, "doc_id"))
 
