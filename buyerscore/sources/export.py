@@ -16,6 +16,8 @@ _DIALECT = {
     "lineSep": "\n",
     "quote": '"',
     "escape": '"',
+    # By default this is the NUL character, which a reader then drops next to a quote.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "dateFormat": "yyyy-MM-dd",

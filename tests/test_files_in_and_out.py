@@ -1,6 +1,7 @@
 """Readers, line checks and the export. The broken lines are made up for the tests."""
 
 from datetime import date, datetime
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
@@ -149,6 +150,13 @@ def test_an_export_reads_back_bit_for_bit(spark, tmp_path_factory, drawn):
     assert sorted(map(repr, back.collect())) == sorted(map(repr, exported.collect()))
 
 
+def test_every_short_mixture_of_special_characters_reads_back(spark, tmp_path):
+    texts = ["".join(chars) for n in range(6) for chars in product('a |"\\\0\r\n', repeat=n)]
+    schema = schemas.schema_of(text=schemas.STRING, number=schemas.LONG)
+    exported = small_table(spark, [(text, n) for n, text in enumerate(texts)], schema)
+    assert_same_rows(export_delimited(exported, str(tmp_path)).read(), exported)
+
+
 def test_an_export_replaces_the_last_one_and_can_be_bulk_loaded(spark, tmp_path):
     rows = [shipment(phone, 1) for phone in ("0012", "a|b", 'say "hi"')]
     ratings = rate_customers(build_features(shipments(spark, rows), RUN), RUN)
