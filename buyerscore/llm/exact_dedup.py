@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_64_intdigest
 
-from buyerscore.distributed.scratch import materialize_and_measure, new_folder
+from buyerscore.distributed.scratch import materialize, materialize_and_measure, temporary_folder
 from buyerscore.llm.documents import ids_and_texts
 from buyerscore.llm.texts import small_batches
 from buyerscore.sources.files import Folder
@@ -59,14 +59,15 @@ def exact_duplicates(docs: DataFrame, index_path: str | None = None) -> DataFram
     """Group texts that are identical after lower-casing A-Z. The largest id of each group stays.
 
     Returns a row for each input row: ``doc_id``, the ``keep_id`` of its group, ``group_size``,
-    whether it is ``kept``, and ``text_sha256`` of the lower-cased text. The index goes to a new
-    shared folder, unless ``index_path`` names one to create or to add to.
+    whether it is ``kept``, and ``text_sha256`` of the lower-cased text. The index lies in a shared
+    folder that is removed afterwards, unless ``index_path`` names one to create or to add to.
 
     A null text is empty, and other columns are ignored. Repeated rows each count in their group and
     get the same result. A row with a null id counts too, but is never kept.
     """
     spark = docs.sparkSession
-    return HashIndex(spark, index_path or new_folder(spark)).insert(docs)
+    with temporary_folder(spark) as folder:
+        return HashIndex(spark, index_path or folder).insert(docs)
 
 
 @dataclass(frozen=True)
@@ -98,7 +99,7 @@ class Directory:
         return Directory(np.repeat(deeper, 2) if deeper.max() > self.depth else deeper)
 
     def fitted(self, loads: pa.Table, capacity: int, max_depth: int) -> Directory:
-        """Split until all buckets hold their ``loads``, have one key only or reach ``max_depth``."""
+        """Split until all buckets hold their ``loads``, have one key or reach ``max_depth``."""
         keys, sizes, more = (loads[name].to_numpy() for name in ("key", "size", "more"))
         buckets, members = np.unique(self.buckets(self.slots(keys)), return_inverse=True)
         overfull = (np.bincount(members, sizes) > capacity) & (np.bincount(members, 1 + more) > 1)
@@ -137,7 +138,10 @@ class HashIndex:
 
     def insert(self, docs: DataFrame) -> DataFrame:
         """Add documents, and return their groups in the whole index, as ``exact_duplicates``."""
-        groups, new_bytes = self._copy_groups(docs)
+        with temporary_folder(self._spark) as folder:
+            return materialize(self._insert_groups(*self._copy_groups(docs, folder)))
+
+    def _insert_groups(self, groups: DataFrame, new_bytes: int) -> DataFrame:
         touched = self._stored_buckets_of(groups)
         arrivals = groups.withColumn("tickets", F.array("ticket"))
         residents = self._read(touched).withColumn("tickets", F.array().cast("array<long>"))
@@ -163,7 +167,7 @@ class HashIndex:
             .select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
         )
 
-    def _copy_groups(self, docs: DataFrame) -> tuple[DataFrame, int]:
+    def _copy_groups(self, docs: DataFrame, folder: str) -> tuple[DataFrame, int]:
         """The copies that are read together, as one row with a ticket; and the bytes of all."""
         groups = (
             ids_and_texts(docs)
@@ -179,7 +183,7 @@ class HashIndex:
                 "bigint(size(doc_ids)) AS group_size",
             )
         )
-        return materialize_and_measure(groups, F.expr("coalesce(sum(size), 0)"))
+        return materialize_and_measure(groups, F.expr("coalesce(sum(size), 0)"), folder)
 
     def _stored_buckets_of(self, groups: DataFrame) -> set[int]:
         if not self.pages:
@@ -199,7 +203,8 @@ class HashIndex:
             slots = directory.slots(keys.to_numpy())
             spare_bits = directory.depth - directory.local_depths[slots]
             owner = (slots >> spare_bits << spare_bits) * owners >> directory.depth
-            return pa.StructArray.from_arrays([directory.buckets(slots), owner], ["bucket", "owner"])
+            bucket = directory.buckets(slots)
+            return pa.StructArray.from_arrays([bucket, owner], ["bucket", "owner"])
 
         place = F.arrow_udf(locate, "bucket long, owner long")("key").alias("place")
         (
