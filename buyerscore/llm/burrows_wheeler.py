@@ -17,8 +17,12 @@ _SYMBOLS_PER_KEY = 63 // _SYMBOL_BITS
 
 
 def suffix_array(string: np.ndarray) -> np.ndarray:
-    """The starts of all suffixes in sorted order, by prefix doubling on those that still tie."""
+    """The starts of all suffixes in sorted order.
+
+    Those that still tie are sorted again by the ranks of what follows them, as many as fit a key.
+    """
     size = len(string)
+    ranks_per_key = min(63 // size.bit_length(), 4)
     padded = np.append(string, np.zeros(_SYMBOLS_PER_KEY, np.int64))
     keys = np.zeros(size, np.int64)
     for step in range(_SYMBOLS_PER_KEY):
@@ -29,14 +33,16 @@ def suffix_array(string: np.ndarray) -> np.ndarray:
     compared = _SYMBOLS_PER_KEY
     while len(tied_rows):
         # After two rounds the keys are nearly in order, which suits the stable sort.
-        order = np.argsort(keys, stable=compared > 2 * _SYMBOLS_PER_KEY)
+        order = np.argsort(keys, stable=compared > ranks_per_key * _SYMBOLS_PER_KEY)
         suffixes[tied_rows] = tied = suffixes[tied_rows][order]
         is_first = changes(keys[order])
         ranks[tied] = np.maximum.accumulate(tied_rows * is_first)
         unresolved = np.flatnonzero(~(is_first & np.append(is_first[1:], True)))
         tied_rows, tied = tied_rows[unresolved], tied[unresolved]
-        keys = ranks[tied] * size + ranks[tied + compared]
-        compared *= 2
+        keys = ranks[tied]
+        for step in range(1, ranks_per_key):
+            keys = keys * size + ranks.take(tied + step * compared, mode="clip")
+        compared *= ranks_per_key
     return suffixes
 
 
