@@ -4,6 +4,9 @@ A document is toxic if any of its sentences is. Each sentence has a logistic sco
 which are words and beginnings of words, and a noisy-or combines the scores. Fitting that to the
 documents' labels puts the blame on single sentences without any of them being labelled.
 
+A beginning counts once for every different word that has it. Several forms of an insult thus weigh
+more than one stray word, and a few labelled documents teach forms that none of them contains.
+
 A sentence without a cue scores 0, and a *leak* stands for the toxic documents that no cue explains.
 So a clean text does not become toxic by being long.
 """
@@ -20,12 +23,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from buyerscore.distributed.scratch import materialize
-from buyerscore.llm.arrays import changes, find_sorted, hash_slices, owners_of, runs, sums_within
+from buyerscore.llm.arrays import find_sorted, hash_slices, mix, owners_of, runs, sums_within
 from buyerscore.llm.documents import SampleBound, ids_and_texts, whole_text
 from buyerscore.llm.texts import Characters, small_batches
 
 # Beginnings of these lengths let a word's other forms share what is learned about it.
-_STEM_LENGTHS = (4, 6)
+_STEM_LENGTHS = (4, 5, 6, 7)
 # The logit of a sentence before its cues are added. If it were fitted, it would take their place.
 _BIAS = -4.0
 _ALWAYS_END = [ord(mark) for mark in "\n。！？"]
@@ -44,10 +47,10 @@ class Training:
     """
 
     sample: SampleBound = SampleBound(documents=20_000, text_bytes=48 << 20)
-    min_evidence: float = 4.0
+    min_evidence: float = 6.0
     max_cues: int = 5000
     min_weight: float = 0.5
-    l2: float = 0.05
+    l2: float = 0.15
     steps: int = 400
     learning_rate: float = 1.0
 
@@ -137,7 +140,8 @@ def _chance(hazards: np.ndarray) -> np.ndarray:
 class _Sentences:
     """The sentences of a small batch of texts. Those of text ``i`` start at ``offsets[i]``.
 
-    ``features`` are the hashes of all words and their beginnings, each in one of ``sentences``.
+    ``features`` are the hashes of all words and their beginnings. Each comes from one of ``words``,
+    which are hashes too, and lies in one of ``sentences``.
     """
 
     def __init__(self, column: pa.Array) -> None:
@@ -148,20 +152,23 @@ class _Sentences:
         self.offsets = np.searchsorted(self._ends, characters.offsets)
 
         starts, stops = runs(characters.is_letter, characters.offsets)
-        data, sentences = codes.astype("<u2").view(np.uint8), np.searchsorted(self._ends, starts)
-        features, places = [hash_slices(data, 2 * starts, 2 * stops)], [sentences]
+        data = codes.astype("<u2").view(np.uint8)
+        words = hash_slices(data, 2 * starts, 2 * stops)
+        features, origins = [words], [np.arange(len(words))]
         for length in _STEM_LENGTHS:
-            longer = stops - starts > length
+            longer = np.flatnonzero(stops - starts > length)
             features.append(~hash_slices(data, 2 * starts[longer], 2 * (starts[longer] + length)))
-            places.append(sentences[longer])
+            origins.append(longer)
+        origin = np.concatenate(origins)
         self.features = np.concatenate(features).view(np.int64)
-        self.sentences = np.concatenate(places)
+        self.words, self.sentences = words[origin], np.searchsorted(self._ends, starts)[origin]
 
     def with_cues(self, cues: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct pairs of a sentence and the position of one of its cues, by sentence."""
+        """Sorted pairs of a sentence and a cue's position, one for each different word with it."""
         positions = find_sorted(cues, self.features)
-        found = positions >= 0
-        pairs = np.unique(self.sentences[found] << 32 | positions[found])
+        found = np.flatnonzero(positions >= 0)
+        found = found[_distinct_rows(self.sentences[found], self.words[found], positions[found])]
+        pairs = np.sort(self.sentences[found] << 32 | positions[found])
         return pairs >> 32, pairs & 0xFFFFFFFF
 
     def spans(self, sentences: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -173,21 +180,29 @@ class _Sentences:
         return starts - origins, lasts + 1 - origins
 
 
+def _distinct_rows(*columns: np.ndarray) -> np.ndarray:
+    """The position of one row for each different combination of values in integer columns."""
+    keys = np.zeros(len(columns[0]), np.uint64)
+    for column in columns:
+        keys = mix(keys + column.view(np.uint64))
+    return np.unique(keys, return_index=True)[1]
+
+
 def _possible_cues(sample: DataFrame, training: Training) -> np.ndarray:
-    """The features that are in more toxic documents than their share of all features explains."""
+    """The features that toxic documents use more than their share of all features explains."""
     counts = materialize(
-        sample.mapInArrow(_count_documents, "feature long, toxic long, documents long")
+        sample.mapInArrow(_count_uses, "feature long, toxic long, uses long")
         .groupBy("feature")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("documents").alias("documents"))
+        .agg(F.sum("toxic").alias("toxic"), F.sum("uses").alias("uses"))
     )
-    share = counts.agg(F.try_divide(F.sum("toxic"), F.sum("documents"))).first()[0]
+    share = counts.agg(F.try_divide(F.sum("toxic"), F.sum("uses"))).first()[0]
     if share in (None, 0, 1):
         return np.empty(0, np.int64)
-    rate = F.col("toxic") / F.col("documents")
+    rate = F.col("toxic") / F.col("uses")
     clean_term = F.when(rate < 1, (1 - rate) * F.ln((1 - rate) / (1 - share))).otherwise(0)
     best = (
         counts.where(rate > share)
-        .withColumn("evidence", F.col("documents") * (rate * F.ln(rate / share) + clean_term))
+        .withColumn("evidence", F.col("uses") * (rate * F.ln(rate / share) + clean_term))
         .where(F.col("evidence") >= training.min_evidence)
         .orderBy(F.desc("evidence"), "feature")
         .limit(training.max_cues)
@@ -195,18 +210,19 @@ def _possible_cues(sample: DataFrame, training: Training) -> np.ndarray:
     return np.sort(np.array([row.feature for row in best.collect()], np.int64))
 
 
-def _count_documents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_uses(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each feature's uses, and those in toxic documents. A document uses each word only once."""
     for batch in small_batches(batches, 2 << 20):
         parsed = _Sentences(batch["text"])
-        features, numbers = np.unique(parsed.features, return_inverse=True)
-        pairs = np.sort(numbers << 32 | owners_of(parsed.offsets)[parsed.sentences])
-        pairs = pairs[changes(pairs)]
-        is_toxic = batch["toxic"].to_numpy(zero_copy_only=False)[pairs & 0xFFFFFFFF]
+        documents = owners_of(parsed.offsets)[parsed.sentences]
+        uses = _distinct_rows(documents, parsed.words, parsed.features)
+        features, numbers = np.unique(parsed.features[uses], return_inverse=True)
+        is_toxic = batch["toxic"].to_numpy(zero_copy_only=False)[documents[uses]]
         yield pa.record_batch(
             {
                 "feature": features,
-                "toxic": np.bincount(pairs[is_toxic] >> 32, minlength=len(features)),
-                "documents": np.bincount(pairs >> 32),
+                "toxic": np.bincount(numbers[is_toxic], minlength=len(features)),
+                "uses": np.bincount(numbers),
             }
         )
 

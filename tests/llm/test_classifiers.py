@@ -102,6 +102,23 @@ def test_document_labels_locate_offending_sentences(spark, toxicity_model):
         assert [text[span.start : span.end] for span in found[n].sentences] == [rude] * bool(rude)
 
 
+def test_few_labels_teach_unseen_forms_and_one_stray_form_is_harmless(spark):
+    endings = (a + b for a in ascii_lowercase for b in ascii_lowercase)
+
+    def forms(count):
+        return [f"zorglub{next(endings)}" for _ in range(count)]
+
+    chance = random.Random(0)
+    counts = [5] * 4 + [1] * 8 + [0] * 48
+    texts = [". ".join([utterance("aa", 60, chance), *forms(count)]) for count in counts]
+    labels = labels_of(spark, [(n, int(count > 1)) for n, count in enumerate(counts)])
+    model = train_toxicity_model(documents(spark, list(enumerate(texts))), labels)
+
+    unseen = [". ".join(forms(5)), " ".join(forms(3)), *forms(1), " ".join(forms(1) * 9)]
+    found = by_key(score_toxicity(documents(spark, list(enumerate(unseen))), model))
+    assert [found[n].score >= 0.5 for n in range(4)] == [True, True, False, False]
+
+
 def test_sentences_combine_by_noisy_or(spark, toxicity_model):
     docs = documents(spark, [(1, None), (2, "Grumblor! PLONKLE?")])
     found = by_key(score_toxicity(docs, toxicity_model))
