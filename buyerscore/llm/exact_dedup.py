@@ -5,6 +5,9 @@ bucket. An overfull bucket is split by one more bit, and the directory doubles w
 left for that. Each bucket is a Parquet folder that only its owner task writes. An insertion writes
 the buckets that it touches anew and then publishes a new directory, so a stop changes nothing.
 
+The documents are read twice. Their digests alone decide which buckets split, and only then do the
+texts move: once, straight to their owners, and merged with the copies that were read beside them.
+
 See Fagin, Nievergelt, Pippenger and Strong, "Extendible Hashing" (ACM TODS, 1979).
 """
 
@@ -27,6 +30,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_64_intdigest
 
 from buyerscore.distributed.scratch import materialize, materialize_and_measure, temporary_folder
+from buyerscore.distributed.skew import lookup_join
 from buyerscore.llm.documents import ids_and_texts
 from buyerscore.llm.texts import small_batches
 from buyerscore.sources.files import Folder
@@ -40,7 +44,7 @@ MAX_DEPTH = 20
 _FOLDED_BYTES = 16 << 20
 _WRITTEN_BYTES = 1 << 20
 
-# One distinct text. Its tickets name the groups of copies that the latest insertion brought.
+# One distinct text.
 _ENTRY = pa.schema(
     {
         "key": pa.int64(),
@@ -49,10 +53,10 @@ _ENTRY = pa.schema(
         "text_sha256": pa.string(),
         "keep_id": pa.int64(),
         "group_size": pa.int64(),
-        "tickets": pa.list_(pa.int64()),
     }
 )
 _ENTRY_IN_BUCKET = _ENTRY.append(pa.field("bucket", pa.int64()))
+_DIGEST = ["key", "size", "text_sha256"]
 
 
 def exact_duplicates(docs: DataFrame, index_path: str | None = None) -> DataFrame:
@@ -63,7 +67,8 @@ def exact_duplicates(docs: DataFrame, index_path: str | None = None) -> DataFram
     folder that is removed afterwards, unless ``index_path`` names one to create or to add to.
 
     A null text is empty, and other columns are ignored. Repeated rows each count in their group and
-    get the same result. A row with a null id counts too, but is never kept.
+    get the same result. A row with a null id counts too, but is never kept. ``docs`` must give the
+    same rows each time it is read.
     """
     spark = docs.sparkSession
     with temporary_folder(spark) as folder:
@@ -138,19 +143,32 @@ class HashIndex:
 
     def insert(self, docs: DataFrame) -> DataFrame:
         """Add documents, and return their groups in the whole index, as ``exact_duplicates``."""
+        groups = self._copy_groups(docs)
         with temporary_folder(self._spark) as folder:
-            return materialize(self._insert_groups(*self._copy_groups(docs, folder)))
+            digests, new_bytes = materialize_and_measure(
+                groups.select(*_DIGEST, "doc_ids"), F.expr("coalesce(sum(size), 0)"), folder
+            )
+            entries = self._insert_groups(groups, digests, new_bytes)
+            answered = lookup_join(
+                digests.select(F.explode("doc_ids").alias("doc_id"), "text_sha256"),
+                entries.select("text_sha256", "keep_id", "group_size"),
+                "text_sha256",
+            )
+            kept = F.expr("coalesce(doc_id = keep_id, false) AS kept")
+            return materialize(
+                answered.select("doc_id", "keep_id", "group_size", kept, "text_sha256")
+            )
 
-    def _insert_groups(self, groups: DataFrame, new_bytes: int) -> DataFrame:
-        touched = self._stored_buckets_of(groups)
-        arrivals = groups.withColumn("tickets", F.array("ticket"))
-        residents = self._read(touched).withColumn("tickets", F.array().cast("array<long>"))
-        entries = arrivals.select(_ENTRY.names).union(residents.select(_ENTRY.names))
+    def _insert_groups(self, groups: DataFrame, digests: DataFrame, new_bytes: int) -> DataFrame:
+        """Merge groups of copies into their buckets, and return all entries of those buckets."""
+        touched = self._stored_buckets_of(digests)
+        residents = self._read(touched)
+        entries = groups.select(_ENTRY.names).union(residents.select(_ENTRY.names))
 
         # Loads are measured a few bits finer than evenly spread keys would need.
         needed = self.directory.depth + (new_bytes // self._bucket_bytes).bit_length()
         resolution = min(needed + 3, MAX_DEPTH)
-        loads = _loads(entries, resolution)
+        loads = _loads(digests.select(_DIGEST).union(residents.select(_DIGEST)), resolution)
         directory = self.directory.fitted(loads, self._bucket_bytes, resolution)
         written = np.unique(directory.buckets(directory.slots(loads["key"].to_numpy()))).tolist()
         generation = f"pages/{uuid.uuid4().hex}"
@@ -158,37 +176,28 @@ class HashIndex:
 
         pages = {bucket: page for bucket, page in self.pages.items() if bucket not in touched}
         self._publish(directory, pages | {n: f"{generation}/bucket={n}" for n in written})
-        answers = self._read(written).withColumn("ticket", F.explode("tickets"))
-        return (
-            groups.select("ticket", "doc_ids")
-            .join(answers, "ticket")
-            .withColumn("doc_id", F.explode("doc_ids"))
-            .withColumn("kept", F.expr("coalesce(doc_id = keep_id, false)"))
-            .select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
-        )
+        return self._read(written)
 
-    def _copy_groups(self, docs: DataFrame, folder: str) -> tuple[DataFrame, int]:
-        """The copies that are read together, as one row with a ticket; and the bytes of all."""
-        groups = (
+    def _copy_groups(self, docs: DataFrame) -> DataFrame:
+        """The copies that are read together, as one entry with their ``doc_ids``."""
+        return (
             ids_and_texts(docs)
             .mapInArrow(
                 partial(_fold_copies, self._hash_bits), "key long, text string, doc_ids array<long>"
             )
             .selectExpr(
                 "*",
-                "monotonically_increasing_id() AS ticket",
                 "octet_length(text) AS size",
                 "sha2(text, 256) AS text_sha256",
                 "array_max(doc_ids) AS keep_id",
                 "bigint(size(doc_ids)) AS group_size",
             )
         )
-        return materialize_and_measure(groups, F.expr("coalesce(sum(size), 0)"), folder)
 
-    def _stored_buckets_of(self, groups: DataFrame) -> set[int]:
+    def _stored_buckets_of(self, digests: DataFrame) -> set[int]:
         if not self.pages:
             return set()
-        slots = groups.select(F.shiftright("key", KEY_BITS - self.directory.depth)).distinct()
+        slots = digests.select(F.shiftright("key", KEY_BITS - self.directory.depth)).distinct()
         return self.pages.keys() & self.directory.buckets(slots.toArrow()[0].to_numpy()).tolist()
 
     def _read(self, buckets: Iterable[int]) -> DataFrame:
@@ -222,11 +231,10 @@ class HashIndex:
         self.directory, self.pages, self._version = directory, pages, self._version + 1
 
 
-def _loads(entries: DataFrame, bits: int) -> pa.Table:
+def _loads(digests: DataFrame, bits: int) -> pa.Table:
     """For each prefix of so many key bits: a key, whether it has more, and its distinct bytes."""
     return (
-        entries.select("key", "size", "text_sha256")
-        .distinct()
+        digests.distinct()
         .groupBy(F.shiftright("key", KEY_BITS - bits))
         .agg(*map(F.expr, ["min(key) AS key", "max(key) > min(key) AS more", "sum(size) AS size"]))
         .toArrow()
@@ -267,5 +275,4 @@ def _chain(colliding: Iterable[dict]) -> list[dict]:
         else:
             entry["keep_id"] = max({entry["keep_id"], arrival["keep_id"]} - {None}, default=None)
             entry["group_size"] += arrival["group_size"]
-            entry["tickets"] += arrival["tickets"]
     return chain

@@ -43,6 +43,11 @@ def test_splits_and_collisions_change_nothing(spark, tmp_path, hash_bits):
     assert min(4, hash_bits) <= index.directory.depth <= hash_bits
 
 
+def test_a_hot_text_over_many_partitions(spark, no_broadcasts):
+    rows = corpus(range(900))
+    assert_same_rows(exact_duplicates(documents(spark, rows).repartition(11)), brute_force(rows))
+
+
 def test_the_directory_doubles_only_for_a_bucket_with_one_slot():
     directory = Directory(np.zeros(1, np.int8)).split([0b1]).split([0b10])
     assert directory.local_depths.tolist() == [2, 2, 1, 1]
