@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_hexdigest
 
 from buyerscore.distributed.components import connected_components
+from buyerscore.distributed.prefilter import bloom_filter
 from buyerscore.distributed.scratch import materialize
 from buyerscore.distributed.skew import lookup_join
 from buyerscore.llm.arrays import find_sorted, offsets_of, ranges, sums_within
@@ -66,9 +67,7 @@ def jaccard_join(
         )
     )
     visits = _visits(representatives)
-    residents = materialize(
-        one_row_per_id(ids_and_texts(docs)).join(_residents(visits, tile_size), "doc_id")
-    )
+    residents = materialize(_with_texts(materialize(_residents(visits, tile_size)), docs))
     cores = materialize(_cores(residents, forest, shingle_words))
     tiles = _seats(visits, residents, cores, tile_size).groupBy("host", "tile")
     searched = tiles.applyInArrow(
@@ -150,6 +149,12 @@ def _residents(visits: DataFrame, tile_size: int) -> DataFrame:
     )
 
 
+def _with_texts(residents: DataFrame, docs: DataFrame) -> DataFrame:
+    """Fetch the residents' texts. A Bloom filter spares the other texts the join's shuffle."""
+    likely = bloom_filter(ids_and_texts(docs), residents.select("doc_id"))
+    return one_row_per_id(likely).join(residents, "doc_id")
+
+
 def _cores(residents: DataFrame, forest: Forest, shingle_words: int) -> DataFrame:
     """The residents in the cores of the homes that need more than one row of tiles."""
     crowded = residents.where("height > 1")
